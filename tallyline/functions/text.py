@@ -9,28 +9,33 @@ from pyspark.sql import functions as F
 PROSE_DELIMITERS = ",;.?!-:@[](){}_*/'"
 PROSE_STOP_WORDS = ("the", "a", "an", "and", "of", "to", "in", "am", "is", "are", "at", "not")
 
-# Unicode white space and the four information separators, as part of a character class.
+# Parts of character classes: Unicode white space with the four information separators, and everything up to a space.
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-_BLANKS = "".join(map(chr, range(0x21)))
+_BLANKS = r"\x00-\x20"
 
 
-def pieces(text: Column | str, delimiters: Iterable[str], *, white_space: bool = False) -> Column:
-    """The non-empty runs of characters between delimiters, as an array.
+def _escaped(characters: Iterable[str]) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in sorted(set(characters)))
 
-    A line feed always separates; any other white space does so only if `white_space` is set or it is a delimiter.
+
+def tokens(text: Column | str, delimiters: str) -> Column:
+    """The non-empty runs of characters between delimiters and white space, as an array."""
+    return F.regexp_extract_all(text, F.lit(f"[^{_escaped(delimiters)}{_WHITE_SPACE}]++"), 0)
+
+
+def trimmed_pieces(text: Column | str, delimiters: str) -> Column:
+    """The non-empty runs of characters between delimiters and line feeds, each with `trim_blanks`, as an array.
+
+    Trimming is part of the pattern, which is twice as fast as doing it afterwards. A run of blanks gives ``''``.
     """
-    escaped = "".join(rf"\x{{{ord(character):x}}}" for character in sorted({*delimiters, "\n"}))
-    return F.regexp_extract_all(text, F.lit(f"[^{escaped}{_WHITE_SPACE if white_space else ''}]++"), 0)
+    ends = _escaped(delimiters + "\n")
+    pattern = f"(?=[^{ends}])[{_BLANKS}&&[^{ends}]]*+((?:[^{ends}]*[^{ends}{_BLANKS}])?)[^{ends}]*+"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
 def trim_blanks(text: Column | str) -> Column:
     """The text without leading and trailing characters up to U+0020."""
-    return F.btrim(text, F.lit(_BLANKS))
-
-
-def fold(piece: Column | str) -> Column:
-    """The form in which a piece is counted as a word: trimmed and in lower case."""
-    return F.lower(trim_blanks(piece))
+    return F.btrim(text, F.lit("".join(map(chr, range(0x21)))))
 
 
 def anagram_signature(word: Column | str) -> Column:

@@ -20,7 +20,7 @@ def assign_kinds(questions: DataFrame, kinds: int = 8, seed: int = 0) -> DataFra
     points, figures = materialize_measuring(questions.groupBy(*TRAITS).count(), points=F.count("*"))
     if not figures["points"]:
         return questions.withColumn("cluster", F.lit(0))
-    learner = KMeans(k=kinds, seed=seed, weightCol="count", predictionCol="cluster", tol=1e-2)
+    learner = KMeans(k=kinds, seed=seed, weightCol="count", predictionCol="cluster", tol=1e-2, solver="row")
     model = learner.fit(points.withColumn("features", point))
     return model.transform(questions.withColumn("features", point)).drop("features")
 

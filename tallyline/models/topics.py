@@ -1,5 +1,7 @@
 """Topics of books, by latent Dirichlet allocation on their word counts."""
 
+import math
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -9,18 +11,23 @@ from pyspark.sql.types import StructType
 
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import first_rows
+from tallyline.session import shuffle_partitions
 from tallyline.storage.scratch import materialize, materialize_measuring, new_path
 
-# A word in more than this share of the books says nothing about any of them.
+# A word in fewer books than this, or in a larger share of them, says nothing about what books have in common.
+MIN_BOOKS = 3
 MAX_BOOK_SHARE = 0.25
 
 # The online learner updates the topics after looking at about this many books.
 BOOKS_PER_UPDATE = 50_000
 
+# Each task returns a whole topic matrix per update, so it should have at least this many books to look at.
+BOOKS_PER_TASK = 100
+
 
 def learn_topics(
     words: DataFrame,
-    topics: int = 12,
+    topics: int = 20,
     leading_words: int = 10,
     vocabulary_size: int = 100_000,
     iterations: int = 15,
@@ -38,8 +45,9 @@ def learn_topics(
     even_mix = F.array_repeat(F.lit(1 / topics), topics)
 
     if figures["size"]:
-        vectors = _count_vectors(counts, vocabulary, figures["size"])
         sampled = min(1.0, BOOKS_PER_UPDATE / census["books"])
+        tasks = math.ceil(sampled * census["books"] / BOOKS_PER_TASK)
+        vectors = _count_vectors(counts, vocabulary, figures["size"], min(tasks, shuffle_partitions(spark)))
         model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=sampled, learningOffset=1.0).fit(vectors)
         leading = (
             model.describeTopics(leading_words)
@@ -59,17 +67,17 @@ def learn_topics(
 def _vocabulary(counts: DataFrame, books: int, size: int) -> DataFrame:
     """(word, term) for the most widespread words that are in several books but not in too many."""
     spread = counts.groupBy("word").agg(F.count("*").alias("books"))
-    telling = spread.where(F.col("books").between(2, max(MAX_BOOK_SHARE * books, min(books, 10))))
+    telling = spread.where(F.col("books").between(MIN_BOOKS, max(MAX_BOOK_SHARE * books, min(books, 10))))
     return first_rows(telling, size, -F.col("books"), "word").selectExpr("word", "position - 1 AS term")
 
 
-def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int, tasks: int) -> DataFrame:
     """(book_id, features). Sparse vectors are written in their Parquet layout and read back, which needs no UDF."""
-    entries = attach(counts, vocabulary, ["word"]).groupBy("book_id")
+    entries = attach(counts, vocabulary, ["word"]).repartition(tasks, "book_id").groupBy("book_id")
     sparse = entries.agg(F.expr("sort_array(collect_list(struct(term, double(count) AS count))) AS e")).selectExpr(
         "book_id", f"named_struct('type', 0Y, 'size', {size}, 'indices', e.term, 'values', e.count) AS features"
     )
     spark = counts.sparkSession
     path = new_path(spark, "vectors")
-    sparse.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "book_id").write.parquet(path)
+    sparse.write.parquet(path)
     return spark.read.schema(StructType([counts.schema["book_id"]]).add("features", VectorUDT())).parquet(path)

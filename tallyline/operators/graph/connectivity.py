@@ -3,43 +3,66 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyline.operators.graph.adjacency import Adjacency, LinkGraph, propagate
+from tallyline.operators.graph.adjacency import HOPS_PER_SAVE, Adjacency, LinkGraph, propagate
 from tallyline.operators.joins import attach
-from tallyline.storage.scratch import materialize
+from tallyline.storage.scratch import materialize, materialize_measuring
+
+
+def name_groups(labels: DataFrame, label: str, name: str) -> DataFrame:
+    """Turn (page, `label`) into (page, <name>_id, <name>_size), where a group's id is its smallest page."""
+    groups = labels.groupBy(label).agg(F.min("page").alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))
+    return attach(labels, groups, [label]).select("page", f"{name}_id", f"{name}_size")
+
+
+def _take_lowest(gathered: GroupedData) -> DataFrame:
+    """Each page's lowest gathered label, where null is the lowest of all. It stays active if that is a new one."""
+    lowest = F.expr("IF(any(label IS NULL), NULL, min(label)) AS label")
+    return gathered.agg(lowest, F.expr("max(IF(own, label, NULL)) AS before")).selectExpr(
+        "page", "label", "NOT label <=> before AS active"
+    )
+
+
+def components(graph: LinkGraph) -> DataFrame:
+    """(page, component_id, component_size), following links in either direction."""
+    return name_groups(_component_labels(graph), "label", "component")
+
+
+def _component_labels(graph: LinkGraph) -> DataFrame:
+    """(page, label), with one label per component.
+
+    Each page takes the lowest hash within a few hops, and the pages with the same one become a single page of a
+    smaller graph. The hash is one-to-one on integer ids and puts them in random order, so even a path shrinks by a
+    constant factor, and the depth of the recursion is logarithmic.
+    """
+    labels = graph.pages.selectExpr("page", "xxhash64(page) AS label", "true AS active")
+    for _ in range(HOPS_PER_SAVE):
+        labels = _take_lowest(graph.undirected.gather(labels, senders="active").groupBy("page"))
+    labels, figures = materialize_measuring(labels, active=F.count_if("active"))
+    labels = labels.drop("active")
+    if not figures["active"]:
+        return labels
+
+    heard = attach(graph.undirected.send(labels.toDF("page", "other")), labels, ["page"])
+    bridges = materialize(heard.where("other < label").select("label", "other").distinct())
+    merged = _component_labels(LinkGraph(bridges.selectExpr("label AS page", "array(other) AS targets")))
+    relabelled = attach(labels, merged.toDF("label", "merged"), ["label"], "left")
+    return relabelled.selectExpr("page", "nvl(merged, xxhash64(label)) AS label")
 
 
 def _lowest_labels(adjacency: Adjacency, labels: DataFrame) -> DataFrame:
     """Give each page the lowest label that reaches it along `adjacency`. Null counts as the lowest of all.
 
     A label is the 64-bit hash of a page, which is one-to-one on integer ids. A page also adopts the label of the page
-    that its label stands for. With labels in random order, these jumps cross a long path in about log(length) steps.
+    that its label stands for. With labels in random order, these jumps cross a long ring in about log(length) steps.
     """
 
-    def update(gathered: GroupedData) -> DataFrame:
-        lowest = F.expr("IF(any(label IS NULL), NULL, min(label)) AS label")
-        return gathered.agg(lowest, F.expr("max(IF(own, label, NULL)) AS before")).selectExpr(
-            "page", "label", "NOT label <=> before AS active"
-        )
-
     def jump(state: DataFrame) -> DataFrame:
         onward = state.selectExpr("xxhash64(page) AS label", "label AS further")
         return attach(state, onward, ["label"], "left").selectExpr(
             "page", "further AS label", "active OR NOT further <=> label AS active"
         )
 
-    return propagate(adjacency, labels.selectExpr("page", "label", "true AS active"), update, jump)
-
-
-def name_groups(labels: DataFrame, label: str, name: str) -> DataFrame:
-    """Turn (page, `label`) into (page, <name>_id, <name>_size), where a group's id is its smallest page."""
-    groups = labels.groupBy(label).agg(F.min("page").alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))
-    return attach(labels, groups, [label]).select("page", f"{name}_id", f"{name}_size")
-
-
-def components(graph: LinkGraph) -> DataFrame:
-    """(page, component_id, component_size), following links in either direction."""
-    labels = _lowest_labels(graph.undirected, graph.pages.selectExpr("page", "xxhash64(page) AS label"))
-    return name_groups(labels, "label", "component")
+    return propagate(adjacency, labels.selectExpr("page", "label", "true AS active"), _take_lowest, jump)
 
 
 def spider_traps(graph: LinkGraph) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.session import shuffle_partitions
+
 ROWS_PER_TILE = 512
 
 
@@ -31,7 +33,7 @@ def tiled_join(
     stripes = [F.ceil(F.col(size) / ROWS_PER_TILE) for size in sizes]
     keys = [*on, "_left_stripe", "_right_stripe"]
     # A fixed number of partitions, because adaptive coalescing goes by the small input and not by the large output.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
 
     def own(side: int) -> Column:
         return F.pmod(F.xxhash64(ids[side]), stripes[side])

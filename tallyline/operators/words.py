@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import integer
-from tallyline.functions.text import PROSE_DELIMITERS, PROSE_STOP_WORDS, fold, pieces
+from tallyline.functions.text import PROSE_DELIMITERS, PROSE_STOP_WORDS, tokens, trimmed_pieces
 from tallyline.operators.cooccurrence import cooccurring_pairs
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import last_rows, top_per_group
@@ -25,12 +25,12 @@ class WordRules:
 
     def words(self, rows: DataFrame, *keep: str, text: str = "line") -> DataFrame:
         """One row per occurrence of a word: ``word`` and the columns in `keep`."""
-        split = rows.select(*keep, F.explode(pieces(text, self.delimiters)).alias("word"))
-        return split.withColumn("word", fold("word")).join(self.stop_words, "word", "left_anti")
+        split = rows.select(*keep, F.explode(trimmed_pieces(text, self.delimiters)).alias("word"))
+        return split.withColumn("word", F.lower("word")).join(self.stop_words, "word", "left_anti")
 
     def words_marking_repeats(self, rows: DataFrame, text: str = "line") -> DataFrame:
         """Like `words`, with ``repeat`` set on all but one occurrence of a word within a row."""
-        ordered = rows.select(F.sort_array(F.transform(pieces(text, self.delimiters), fold)).alias("words"))
+        ordered = rows.select(F.sort_array(F.transform(trimmed_pieces(text, self.delimiters), F.lower)).alias("words"))
         return (
             ordered.select("words", F.posexplode_outer("words").alias("place", "word"))
             .where("word IS NOT NULL")
@@ -47,8 +47,8 @@ def prose_tokens(
     stop_words: tuple[str, ...] = PROSE_STOP_WORDS,
 ) -> DataFrame:
     """One row per ``token`` as it is written. Any white space separates, and stop words are dropped in any case."""
-    tokens = rows.select(*keep, F.explode(pieces(text, delimiters, white_space=True)).alias("token"))
-    return tokens.where(~F.lower("token").isin(*stop_words))
+    split = rows.select(*keep, F.explode(tokens(text, delimiters)).alias("token"))
+    return split.where(~F.lower("token").isin(*stop_words))
 
 
 def word_counts(words: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ def top_word_stats(counts: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def token_usage(tokens: DataFrame) -> DataFrame:
+def token_usage(uses: DataFrame) -> DataFrame:
     """How often each token occurs, and in how many books."""
-    return tokens.groupBy("token").agg(F.count("*").alias("occurrences"), F.count_distinct("book_id").alias("books"))
+    return uses.groupBy("token").agg(F.count("*").alias("occurrences"), F.count_distinct("book_id").alias("books"))
 
 
 def top_words_by(words: DataFrame, group: str, n: int = 10) -> DataFrame:
@@ -118,7 +118,7 @@ def word_pairs(titles: DataFrame, rules: WordRules, min_titles: int = 3) -> Data
     distinct = titles.groupBy("line").agg(F.count("*").alias("weight"))
     # The numbers are stored with the words in the same task that draws them, so a task that is run again is harmless.
     numbered = distinct.withColumn("group", F.monotonically_increasing_id())
-    own_words = F.array_distinct(F.transform(pieces("line", rules.delimiters), fold))
+    own_words = F.array_distinct(F.transform(trimmed_pieces("line", rules.delimiters), F.lower))
     members = materialize(
         numbered.select("group", "weight", F.explode(own_words).alias("word"))
         .join(rules.stop_words, "word", "left_anti")
@@ -154,8 +154,9 @@ def frequent_words(words: DataFrame, share: float = 0.001) -> DataFrame:
     partial = words.groupBy(F.spark_partition_id() % SKETCH_FAN_IN).agg(
         F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("words")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(words) AS total_words")
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (word, estimate)", "total_words")
-        .where(F.col("estimate") >= 0.75 * share * F.col("total_words"))
+    # Grouping by a constant gives no row for a text without words, where there would be no sketch to finish.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("words").alias("total_words")
     )
+    leaders = F.expr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (word, estimate)")
+    return merged.select(leaders, "total_words").where(F.col("estimate") >= 0.75 * share * F.col("total_words"))

@@ -62,7 +62,7 @@ def question_clusters(
 
 
 def book_topics(
-    spark: SparkSession, inputs: Inputs, *, topics: int = 12, seed: int = 0, output: Output = None
+    spark: SparkSession, inputs: Inputs, *, topics: int = 20, seed: int = 0, output: Output = None
 ) -> DataFrame:
     """Learn the books' topics. Write ``topics`` and ``mixes``, and return them as (book_id, topic, share, words)."""
     folder = new_output_folder(spark, output, "book_topics")

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression makes iterative plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets the iterations of a loop share their generated code, which is then compiled and warmed up only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -23,6 +26,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session with few shuffle partitions, for trials and tests."""
-    return build_session(master=f"local[{cores}]", settings={"spark.sql.shuffle.partitions": "8", **(settings or {})})
+    sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": "8"}
+    return build_session(master=f"local[{cores}]", settings={**sizing, **(settings or {})})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

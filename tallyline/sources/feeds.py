@@ -28,6 +28,11 @@ SCHEMAS = {
 
 _SUFFIXES = (".parquet", ".txt", ".tsv", "")
 
+# A single Parquet file of this many bytes is often one row group, which only one task can read. Tokenising prose costs
+# far more than moving it, so such a file is spread over the cores first.
+_PROSE = ("book_lines", "documents")
+_ONE_ROW_GROUP = range(2**20, 2**27)
+
 
 def locate(spark: SparkSession, inputs: Inputs, feed: str) -> str:
     """The path of one feed."""
@@ -50,7 +55,9 @@ def read_feed(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
     """
     path = locate(spark, inputs, feed)
     if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[feed]).parquet(path)
+        rows = spark.read.schema(SCHEMAS[feed]).parquet(path)
+        lone_row_group = feed in _PROSE and (files.file_size(spark, path) or 0) in _ONE_ROW_GROUP
+        return rows.repartition(spark.sparkContext.defaultParallelism) if lone_row_group else rows
     if path.endswith(".tsv") and feed == "title_lines":
         return read_key_values(spark, path).toDF("page", "line")
     names = [column.split()[0] for column in SCHEMAS[feed].split(",")]

@@ -43,20 +43,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that is read several times."""
-    return write_table(rows, new_path(rows.sparkSession, "table"))
+    return LoopState().save(rows)
 
 
 def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the named aggregates over all rows in the same pass."""
-    return _write_measuring(rows, new_path(rows.sparkSession, "table"), aggregates)
-
-
-def _write_measuring(rows: DataFrame, path: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
-    if not aggregates:
-        return write_table(rows, path), {}
-    observation = Observation()
-    table = write_table(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), path)
-    return table, observation.get
+    once = LoopState()
+    return once.save(rows, **aggregates), once.figures
 
 
 class LoopState:
@@ -70,11 +63,20 @@ class LoopState:
         self.figures: dict[str, Any] = {}
 
     def save(self, state: DataFrame, /, **aggregates: Column) -> DataFrame:
-        """Write `state` and return it, read back. The aggregates' values are left in `figures`."""
-        spark = state.sparkSession
-        folder = TemporaryFolder(spark, shared_folder(spark), _unique("loop"))
-        saved, self.figures = _write_measuring(state, f"{folder.path}/state", aggregates)
+        """Write `state` and return it, read back. The aggregates' values are left in `figures`.
+
+        They are taken in the stage that writes, where Spark counts each partition once even if its task is repeated.
+        """
+        spark, observation = state.sparkSession, Observation()
+        if aggregates:
+            state = state.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        folder = TemporaryFolder(spark, shared_folder(spark), _unique("scratch"))
+        try:
+            saved = write_table(state, f"{folder.path}/rows")
+        except Exception:
+            folder.remove()
+            raise
         if self._folder:
             self._folder.remove()
-        self._folder = folder
+        self._folder, self.figures = folder, observation.get if aggregates else {}
         return saved

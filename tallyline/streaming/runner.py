@@ -1,5 +1,6 @@
 """Running streaming queries until they have caught up with a feed."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +23,8 @@ DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_starting = threading.Lock()
+
 
 def catch_up(spark: SparkSession, feed: str, landing: str, queries: Sequence[Query]) -> None:
     """Process the Parquet files that have appeared under `landing` since the queries last ran, then stop."""
@@ -63,11 +66,12 @@ def replay(lines: DataFrame, feed: str, folder: str, batches: int, queries: Sequ
 @contextmanager
 def _session_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the `DEFAULTS` just long enough for starting queries to copy them."""
-    unset = [name for name in DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, DEFAULTS[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [name for name in DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

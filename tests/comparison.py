@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyline.plans.definitions import with_views
 from tallyline.sources.feeds import SCHEMAS
 
 SPARK_TYPES = {
@@ -30,6 +31,11 @@ def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: Path | str, views: str, statement: str) -> list[tuple]:
+    """The rows of a statement that builds on the named views of the jobs' SQL."""
+    return database(folder).sql(with_views(f"-- uses: {views}\n{statement}")).fetchall()
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order. Floats may differ in their last digits."""
 

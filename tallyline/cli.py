@@ -14,7 +14,7 @@ from tallyline import metrics
 from tallyline.plans.catalog import JOBS
 from tallyline.session import build_session
 from tallyline.sources.feeds import SCHEMAS
-from tallyline.storage.scratch import write_table
+from tallyline.storage import scratch
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
@@ -53,12 +53,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = JOBS[given.command]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
     try:
-        with metrics.collect() as figures:
+        with metrics.collect() as figures, scratch.cleaned():
             result = job(build_session(f"tallyline {given.command}"), given.inputs or dict(given.feed), **options)
-        if given.save:
-            result = write_table(result, given.save)
-        if given.show:
-            result.show(given.show, truncate=80)
+            if given.save:
+                result = scratch.write_table(result, given.save)
+            if given.show:
+                result.show(given.show, truncate=80)
     except Exception as error:
         print(f"{given.command} failed: {error}", file=sys.stderr)
         return 1

@@ -22,23 +22,30 @@ def merge_crawl(change: Change, lines: DataFrame) -> None:
         .agg(F.max(F.struct("delivered_at", "line_id", "targets")).alias("latest"))
         .select("page", "latest.*")
     )
-    stored = change.read(LINK_LISTS, matching=crawled.select("page"))
+    stored = change.read(LINK_LISTS, matching=crawled)
     holding = stored.select("page", F.struct("delivered_at", "line_id").alias("holding"))
     newer = crawled.join(holding, "page", "left").where("holding IS NULL OR holding < struct(delivered_at, line_id)")
     added = change.write(LINK_LISTS, newer)
     replaced = stored.join(added, "page", "left_semi")
 
     gains = mentions(added, "line_id").selectExpr(
-        "page", "int(place > 0) AS in_degree", "IF(place = 0, listed, NULL) AS new_out", "IF(place = 0, line_id, NULL) AS new_line"
+        "page",
+        "int(place > 0) AS in_degree",
+        "IF(place = 0, listed, 0) AS out_degree",
+        "IF(place = 0, line_id, NULL) AS line_id",
+        "place = 0 AS recrawled",
+    )
+    losses = mentions(replaced).selectExpr(
+        "page", "-int(place > 0) AS in_degree", "IF(place = 0, -listed, 0) AS out_degree"
     )
-    losses = replaced.selectExpr("explode(targets) AS page", "-1 AS in_degree")
     moves = gains.unionByName(losses, allowMissingColumns=True)
-    change.merge(DEGREES, moves, _moved_degrees, deleted=F.expr("in_degree = 0 AND line_id IS NULL"))
+    change.merge(DEGREES, moves, _summed_degrees, deleted=F.expr("in_degree = 0 AND line_id IS NULL"))
 
 
-def _moved_degrees(rows: DataFrame) -> DataFrame:
+def _summed_degrees(rows: DataFrame) -> DataFrame:
     return rows.groupBy("page").agg(
         F.expr("sum(in_degree) AS in_degree"),
-        F.expr("coalesce(max(new_out), max(out_degree), 0) AS out_degree"),
-        F.expr("coalesce(max(new_line), max(line_id)) AS line_id"),
+        F.expr("sum(out_degree) AS out_degree"),
+        F.expr("nvl(max(IF(recrawled, line_id, NULL)), max(line_id)) AS line_id"),
+        F.expr("any(recrawled) AS recrawled"),
     )

@@ -35,7 +35,7 @@ TAG_TOTALS = Table("tag_totals", "tag string, solved bigint, unsolved bigint, an
 def merge_tag_totals(change: Change, lines: DataFrame) -> None:
     """Keep questions and answers per tag. A thread that changes leaves its old tag's totals and enters its new one's."""
     arrived = materialize(thread_summaries(POSTS.records(lines, *THREAD_FIELDS)))
-    before = change.read(THREADS, matching=arrived.select("question_id"))
+    before = change.read(THREADS, matching=arrived)
     combined = before.unionByName(arrived).groupBy("question_id")
     after = change.write(THREADS, combined.agg(F.max("question").alias("question"), F.sum("answers").alias("answers")))
     moves = _contribution(after, 1).union(_contribution(before, -1))

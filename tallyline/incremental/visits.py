@@ -63,7 +63,7 @@ def merge_sessions(change: Change, lines: DataFrame) -> None:
             F.count("*").alias("arrivals"),
         )
     )
-    stored = change.read(SESSIONS, matching=slots.select("host").distinct())
+    stored = _sessions_near(change, slots)
     spells = slots.unionByName(stored, allowMissingColumns=True).withColumn("is_new", F.isnotnull("slot"))
 
     in_order = Window.partitionBy("host").orderBy("first_arrival", "is_new")
@@ -83,3 +83,13 @@ def merge_sessions(change: Change, lines: DataFrame) -> None:
     )
     # The row that opens a changed session now stands for all of it, and the stored sessions it absorbed are deleted.
     change.write(SESSIONS, merged.where("changed AND (opens OR NOT is_new)"), deleted=~F.col("opens"))
+
+
+def _sessions_near(change: Change, slots: DataFrame) -> DataFrame:
+    """The stored sessions that reach into the span of their host's new arrivals. A session never shrinks."""
+    spans = slots.groupBy(F.col("host").alias("visited")).agg(
+        F.expr(f"min(first_arrival) - INTERVAL {SESSION_GAP} MINUTES AS earliest"),
+        F.expr(f"max(last_arrival) + INTERVAL {SESSION_GAP} MINUTES AS latest"),
+    )
+    overlapping = F.expr("host = visited AND last_arrival >= earliest AND first_arrival <= latest")
+    return change.read(SESSIONS, matching=spans, on=overlapping)

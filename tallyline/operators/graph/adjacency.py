@@ -5,32 +5,47 @@ being on their way into a partial aggregate. That takes care of pages with many
 outbound links is cut into shards that go to different tasks.
 """
 
+import itertools
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.operators.graph.degrees import links, page_degrees
+from tallyline.session import shuffle_partitions
 from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
 LINKS_PER_SHARD = 50_000
 
+# A task is worth starting for this many links, although they take up too few bytes for adaptive execution to think so.
+LINKS_WORTH_A_TASK = 10_000
+
 # Hops that run as one query, sharing one shuffle of the links, before the state is saved.
 HOPS_PER_SAVE = 4
 
+# Most searches end within this many saves. For those that do not, shrinking the graph pays off.
+SAVES_BEFORE_SHRINKING = 3
+
+# An upper bound of the length of a page's list, in each direction.
+_FANOUTS = {"outbound": "out_degree", "inbound": "in_degree", "both": "in_degree + out_degree"}
+
 
 class Adjacency:
     """Each page's neighbours in one direction, as stored rows (page, targets).
 
     `hubs` is (page, shards) for the pages whose list is cut up, or None if there are none. With hubs, the rows also
-    have a ``shard``.
+    have a ``shard``. `link_count` is roughly the number of entries.
     """
 
-    def __init__(self, lists: DataFrame, hubs: DataFrame | None):
+    def __init__(self, lists: DataFrame, hubs: DataFrame | None, link_count: int):
         self.lists = lists
         self._hubs = hubs
         self._key = ["page"] if hubs is None else ["page", "shard"]
+        tasks = shuffle_partitions(lists.sparkSession)
+        spread = lists.repartition(tasks, *self._key) if link_count >= tasks * LINKS_WORTH_A_TASK else lists
+        # A merge join keeps the partitioning of the previous hop's aggregate, so a hop takes a single shuffle.
+        self._join_side = spread.hint("merge")
 
     def edges(self) -> DataFrame:
         """One row (src, dst) per entry."""
@@ -57,12 +72,16 @@ class Adjacency:
             .selectExpr("page", "place = 0 AS own", *payload)
         )
 
+    def among(self, pages: DataFrame) -> "Adjacency":
+        """The distinct entries that have both ends in `pages`."""
+        inner = links(self.lists.join(pages, "page", "left_semi")).join(pages, F.expr("dst = page"), "left_semi")
+        return LinkGraph.of_edges(inner).forward
+
     def _with_targets(self, state: DataFrame, how: str) -> DataFrame:
         if self._hubs is not None:
             every_shard = F.expr("explode(sequence(0, nvl(shards, 1) - 1))")
             state = state.join(self._hubs, "page", "left").withColumn("shard", every_shard).drop("shards")
-        # A merge join keeps the partitioning of the previous hop's aggregate, so a hop takes a single shuffle.
-        return state.join(self.lists.hint("merge"), self._key, how)
+        return state.join(self._join_side, self._key, how)
 
 
 class LinkGraph:
@@ -77,17 +96,16 @@ class LinkGraph:
         """The graph of adjacency rows that are not stored yet."""
         return cls(materialize(lists.select("page", "targets")), links_per_shard)
 
+    @classmethod
+    def of_edges(cls, edges: DataFrame) -> "LinkGraph":
+        """The graph of rows (src, dst)."""
+        return cls.of(edges.selectExpr("src AS page", "array(dst) AS targets"))
+
     @cached_property
     def _census(self) -> tuple[DataFrame, dict[str, int]]:
-        return materialize_measuring(
-            page_degrees(self.lists),
-            pages=F.count("*"),
-            declared=F.count_if("declared"),
-            **{
-                name: F.expr(f"count_if({fanout} > {self.links_per_shard})")
-                for name, fanout in _FANOUTS.items()
-            },
-        )
+        hubs = {name: F.expr(f"count_if({fanout} > {self.links_per_shard})") for name, fanout in _FANOUTS.items()}
+        totals = {"pages": F.count("*"), "declared": F.count_if("declared"), "links": F.expr("nvl(sum(in_degree), 0)")}
+        return materialize_measuring(page_degrees(self.lists), **totals, **hubs)
 
     @property
     def pages(self) -> DataFrame:
@@ -109,12 +127,12 @@ class LinkGraph:
         """All links, repeats included. A page may have several rows, so this suits `Adjacency.send` only."""
         hubs = self._hubs("outbound")
         if hubs is None:
-            return Adjacency(self.lists, None)
+            return self._adjacency(self.lists, None)
         width = self.links_per_shard
         slices = self.lists.selectExpr("*", f"explode(sequence(1, size(targets) + 1, {width})) AS start").selectExpr(
             "page", f"slice(targets, start, {width}) AS targets", "monotonically_increasing_id() AS serial"
         )
-        return Adjacency(materialize(_sharded(slices, hubs, F.col("serial")).drop("serial")), hubs)
+        return self._adjacency(materialize(_sharded(slices, hubs, F.col("serial")).drop("serial")), hubs)
 
     @cached_property
     def forward(self) -> Adjacency:
@@ -132,6 +150,9 @@ class LinkGraph:
         both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
         return self._collect(links(self.lists).where("src != dst").selectExpr(both_ways), "both")
 
+    def _adjacency(self, lists: DataFrame, hubs: DataFrame | None) -> Adjacency:
+        return Adjacency(lists, hubs, self._census[1]["links"])
+
     def _hubs(self, direction: str) -> DataFrame | None:
         if not self._census[1][direction]:
             return None
@@ -139,16 +160,13 @@ class LinkGraph:
         return materialize(self.pages.selectExpr("page", shards).where("shards > 1"))
 
     def _collect(self, pairs: DataFrame, direction: str) -> Adjacency:
+        """Gather the pairs into lists. Hubs are salted first, so no list is much longer than one shard."""
         hubs = self._hubs(direction)
         entries = pairs.toDF("page", "target")
         if hubs is not None:
             entries = _sharded(entries, hubs, F.col("target"))
-        key = entries.drop("target").columns
-        return Adjacency(materialize(entries.groupBy(*key).agg(F.collect_set("target").alias("targets"))), hubs)
-
-
-# An upper bound of the length of a page's list in each direction.
-_FANOUTS = {"outbound": "out_degree", "inbound": "in_degree", "both": "in_degree + out_degree"}
+        lists = entries.groupBy(*entries.drop("target").columns).agg(F.collect_set("target").alias("targets"))
+        return self._adjacency(materialize(lists), hubs)
 
 
 def _sharded(rows: DataFrame, hubs: DataFrame, by: Column) -> DataFrame:
@@ -160,19 +178,29 @@ def propagate(
     adjacency: Adjacency,
     state: DataFrame,
     update: Callable[[GroupedData], DataFrame],
+    settled: str,
     shortcut: Callable[[DataFrame], DataFrame] = lambda state: state,
 ) -> DataFrame:
-    """Let pages pass their state to their neighbours until none is ``active`` any more.
+    """Let pages pass their state to their neighbours until none is ``active`` any more, however long that takes.
 
     `state` has one row per page. In each hop, the active pages send their row along `adjacency`, and `update` turns
-    what each page gathered (see `Adjacency.gather`) into its next row. Every few hops the state is saved, and
-    `shortcut` may then advance it by other means.
+    what each page gathered (see `Adjacency.gather`) into its next row.
+
+    A long search mostly crawls along a few chains. So after the first saves, the pages for which `settled` holds are
+    set aside with their links whenever they are the large majority, and `shortcut` may advance the rest by other means.
     """
-    loop = LoopState()
-    while True:
+    loop, set_aside = LoopState(), []
+    in_play = F.expr(f"active OR NOT ({settled})")
+    for saves in itertools.count(1):
         for _ in range(HOPS_PER_SAVE):
             state = update(adjacency.gather(state, senders="active").groupBy("page"))
-        state = loop.save(state, active=F.count_if("active"))
+        state = loop.save(state, pages=F.count("*"), active=F.count_if("active"), in_play=F.count_if(in_play))
         if not loop.figures["active"]:
-            return state.drop("active")
-        state = shortcut(state)
+            break
+        if saves >= SAVES_BEFORE_SHRINKING:
+            if 4 * loop.figures["in_play"] < loop.figures["pages"]:
+                set_aside.append(state.where(~in_play))
+                state, loop = state.where(in_play), LoopState()
+                adjacency = adjacency.among(state)
+            state = shortcut(state)
+    return reduce(DataFrame.unionByName, set_aside, state).drop("active")

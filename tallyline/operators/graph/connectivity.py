@@ -43,8 +43,8 @@ def _component_labels(graph: LinkGraph) -> DataFrame:
         return labels
 
     heard = attach(graph.undirected.send(labels.toDF("page", "other")), labels, ["page"])
-    bridges = materialize(heard.where("other < label").select("label", "other").distinct())
-    merged = _component_labels(LinkGraph(bridges.selectExpr("label AS page", "array(other) AS targets")))
+    bridges = heard.where("other < label").selectExpr("label AS src", "other AS dst").distinct()
+    merged = _component_labels(LinkGraph.of_edges(bridges))
     relabelled = attach(labels, merged.toDF("label", "merged"), ["label"], "left")
     return relabelled.selectExpr("page", "nvl(merged, xxhash64(label)) AS label")
 
@@ -62,7 +62,8 @@ def _lowest_labels(adjacency: Adjacency, labels: DataFrame) -> DataFrame:
             "page", "further AS label", "active OR NOT further <=> label AS active"
         )
 
-    return propagate(adjacency, labels.selectExpr("page", "label", "true AS active"), _take_lowest, jump)
+    start = labels.selectExpr("page", "label", "true AS active")
+    return propagate(adjacency, start, _take_lowest, settled="label IS NULL", shortcut=jump)
 
 
 def spider_traps(graph: LinkGraph) -> DataFrame:
@@ -76,8 +77,7 @@ def spider_traps(graph: LinkGraph) -> DataFrame:
     closed = _lowest_labels(graph.backward, start).where("label IS NOT NULL")
     edges = graph.backward.edges().toDF("dst", "src")
 
-    inner = _with_labels(edges, closed, "inner").where("src_label = dst_label")
-    among_equals = LinkGraph.of(inner.selectExpr("src AS page", "array(dst) AS targets"), graph.links_per_shard)
+    among_equals = LinkGraph.of_edges(_with_labels(edges, closed, "inner").where("src_label = dst_label"))
     returned = _lowest_labels(among_equals.forward, closed.selectExpr("page", "xxhash64(page) AS label"))
     members = materialize(returned.join(closed, ["page", "label"], "left_semi"))
 
@@ -107,21 +107,33 @@ def _with_labels(edges: DataFrame, labels: DataFrame, how: str) -> DataFrame:
 def pruned_dead_ends(graph: LinkGraph) -> DataFrame:
     """(page, removed_in) for the pages that go when dead ends are removed again and again; the first go in pass 1.
 
-    Each page counts down its targets that are left, and a page that goes tells only the pages that link to it.
+    Each page counts down its targets that are left, and a page that goes tells only the pages that link to it. If that
+    takes long, the pages that lead to a self-link are marked as staying (null), which takes them out of the search.
     """
 
     def update(gathered: GroupedData) -> DataFrame:
         return gathered.agg(
+            F.expr("any(own AND looped) AS looped"),
             F.expr("sum(IF(own, targets_left, -1)) AS targets_left"),
-            F.expr("max(removed_in + int(NOT own)) AS removed_in"),
-            F.expr("count(*) > 1 AS told"),
-        ).selectExpr("page", "targets_left", "removed_in", "told AND targets_left = 0 AS active")
-
-    targets = graph.backward.edges().groupBy(F.col("dst").alias("page")).count()
+            F.expr("IF(any(removed_in IS NULL), NULL, max(removed_in + int(NOT own))) AS removed_in"),
+            F.expr("count(*) > 1 AND any(own AND removed_in IS NOT NULL) AS told"),
+        ).selectExpr("* EXCEPT (told)", f"told AND ({settled}) AS active")
+
+    def mark_self_links(state: DataFrame) -> DataFrame:
+        active, removed_in = F.expr("active OR looped AND removed_in IS NOT NULL"), F.expr("IF(looped, NULL, removed_in)")
+        return state.withColumns({"active": active, "removed_in": removed_in})
+
+    settled = "targets_left = 0 OR removed_in IS NULL"
+    targets = (
+        graph.backward.edges()
+        .groupBy(F.col("dst").alias("page"))
+        .agg(F.count("*").alias("targets"), F.expr("any(src = dst) AS looped"))
+    )
     start = graph.pages.join(targets, "page", "left").selectExpr(
-        "page", "nvl(count, 0) AS targets_left", "1 AS removed_in", "count IS NULL AS active"
+        "page", "looped <=> true AS looped", "nvl(targets, 0) AS targets_left", "1 AS removed_in", "targets IS NULL AS active"
     )
-    return propagate(graph.backward, start, update).where("targets_left = 0").select("page", "removed_in")
+    outcome = propagate(graph.backward, start, update, settled, mark_self_links)
+    return outcome.where("targets_left = 0 AND removed_in IS NOT NULL").select("page", "removed_in")
 
 
 def distances_to(graph: LinkGraph, goals: DataFrame) -> DataFrame:
@@ -140,7 +152,29 @@ def distances_to(graph: LinkGraph, goals: DataFrame) -> DataFrame:
     start = graph.pages.join(goals.selectExpr("page", "0 AS distance").distinct(), "page", "left").selectExpr(
         "page", "distance", "IF(distance = 0, page, NULL) AS nearest_member", "distance <=> 0 AS active"
     )
-    return propagate(graph.backward, start, update)
+    return propagate(graph.backward, start, update, settled="distance IS NOT NULL")
+
+
+def bow_tie(graph: LinkGraph) -> DataFrame:
+    """(page, region): where each page lies around the graph's core (Broder and others, 2000).
+
+    The ``core`` is strongly connected with the page whose smaller degree is the highest (the smallest such id). Pages
+    that only lead to the core are ``in``, those only reached from it are ``out``, and the rest are ``aside``.
+    """
+    centre = materialize(graph.pages.orderBy(F.least("in_degree", "out_degree").desc(), "page").select("page").limit(1))
+    start = graph.pages.join(centre.selectExpr("page", "true AS found"), "page", "left")
+
+    def reached(adjacency: Adjacency, name: str) -> DataFrame:
+        return propagate(
+            adjacency,
+            start.selectExpr("page", "found <=> true AS found", "found <=> true AS active"),
+            lambda gathered: gathered.agg(F.expr("any(found) AS found"), F.expr("any(found) AND any(NOT found) AS active")),
+            settled="found",
+        ).toDF("page", name)
+
+    region = "CASE WHEN leads_in AND led_to THEN 'core' WHEN leads_in THEN 'in' WHEN led_to THEN 'out' ELSE 'aside' END"
+    both = reached(graph.backward, "leads_in").join(reached(graph.forward, "led_to"), "page")
+    return both.selectExpr("page", f"{region} AS region")
 
 
 def approx_reach(graph: LinkGraph, hops: int = 3, precision: int = 8) -> DataFrame:

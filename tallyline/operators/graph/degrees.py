@@ -1,8 +1,9 @@
 """Link counts, and what follows from them directly. Repeated lines, repeated links and self-links all count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions import clock
 from tallyline.operators.ranking import last_rows, rank_from_bottom
 
 
@@ -79,3 +80,16 @@ def health(lists: DataFrame) -> DataFrame:
     )
     both = by_page.unionByName(by_pair, allowMissingColumns=True)
     return both.selectExpr(*(f"nvl(max({name}), 0) AS {name}" for name in figures))
+
+
+def churn(lists: DataFrame) -> DataFrame:
+    """How each recrawl changed a page's distinct targets. A page's crawl of a date is its latest line of that date."""
+    latest = F.expr("array_distinct(max(struct(delivered_at, line_id, targets)).targets) AS now")
+    crawls = lists.groupBy("page", clock.date_of("delivered_at").alias("crawl_date")).agg(latest)
+    in_order = Window.partitionBy("page").orderBy("crawl_date")
+    return (
+        crawls.withColumns({"previous_date": F.lag("crawl_date").over(in_order), "before": F.lag("now").over(in_order)})
+        .where("previous_date IS NOT NULL")
+        .withColumn("kept", F.expr("bigint(size(array_intersect(now, before)))"))
+        .selectExpr("page", "crawl_date", "previous_date", "kept", "size(now) - kept AS added", "size(before) - kept AS removed")
+    )

@@ -4,11 +4,13 @@ Answers are counted before they meet their question, so a question with a third
 other.
 """
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach
-from tallyline.operators.ranking import first_rows, top_per_group
+from tallyline.operators.ranking import first_rows, top_per_group, value_at
 from tallyline.sources.layouts import ANSWER, QUESTION
 
 THREAD_FIELDS = ("post_type", "post_id", "accepted_answer_id", "parent_id", "tag")
@@ -129,3 +131,29 @@ def tag_top_questions(current: DataFrame, n: int = 10) -> DataFrame:
     """Each tag's `n` most answered questions. The greater id wins a tie."""
     questions = questions_with_answers(current).select("question_id", "tag", "answers", "accepted", "best_answer_id")
     return top_per_group(questions, ["tag"], n, F.desc("answers"), F.desc("question_id"))
+
+
+def tag_answer_delays(current: DataFrame) -> DataFrame:
+    """Per tag: its questions, the answered ones, and the median and 90th percentile of the days to the first answer.
+
+    Posts carry no time of their own, so days are counted between first deliveries. An answer that was delivered before
+    its question counts as 0 days. The percentiles are exact, from a histogram of the days.
+    """
+    first_answers = (
+        current.where(f"post_type = {ANSWER}")
+        .groupBy(F.col("parent_id").alias("post_id"))
+        .agg(F.min("first_delivered_at").alias("answered_at"))
+    )
+    days = F.expr("nvl2(answered_at, greatest(datediff(date(answered_at), date(first_delivered_at)), 0), NULL) AS days")
+    histogram = current.where(f"post_type = {QUESTION}").join(first_answers, "post_id", "left").groupBy("tag", days).count()
+    answered, tag = F.sum(F.expr("nvl2(days, count, 0)")), Window.partitionBy("tag")
+    return (
+        histogram.withColumns({"so_far": answered.over(tag.orderBy("days")), "total": answered.over(tag)})
+        .groupBy("tag")
+        .agg(
+            F.sum("count").alias("questions"),
+            answered.alias("answered"),
+            value_at("days", Fraction(1, 2)).alias("median_days"),
+            value_at("days", Fraction(9, 10)).alias("p90_days"),
+        )
+    )

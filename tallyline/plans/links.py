@@ -65,6 +65,11 @@ def link_graph_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return degrees.health(read_lists(spark, inputs))
 
 
+def link_churn(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Count the links that each recrawl of a page kept, added and removed, which tells how often to crawl it."""
+    return degrees.churn(read_lists(spark, inputs))
+
+
 def league_related_pages(spark: SparkSession, inputs: Inputs, *, n: int = 10) -> DataFrame:
     """Find, for each league page, the `n` pages that are most often linked along with it."""
     return similarity.cocited_pages(read_graph(spark, inputs).lists, read_league(spark, inputs), n)
@@ -101,6 +106,11 @@ def link_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return connectivity.components(read_graph(spark, inputs))
 
 
+def link_bow_tie(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Tell for each page whether it is in the graph's core, only feeds rank into it, only drains it, or neither."""
+    return connectivity.bow_tie(read_graph(spark, inputs))
+
+
 def league_distance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the league page that is the fewest clicks away from each page."""
     return connectivity.distances_to(read_graph(spark, inputs), read_league(spark, inputs))

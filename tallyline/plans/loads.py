@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import digest
+from tallyline.operators import deliveries
 from tallyline.sinks.outputs import Output, output_folder
 from tallyline.sinks.quarantine import write_with_quarantine
 from tallyline.sources.feeds import Inputs, read_feed
@@ -59,20 +60,26 @@ def load_link_graph(spark: SparkSession, inputs: Inputs, *, text_ids: bool = Fal
     return edges.union(lists.where("size(targets) = 0").selectExpr("line_id", "0", "page", "NULL"))
 
 
-def input_validation_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Count the lines of the four delivered feeds by verdict: ``ok``, or the defect that would stop a strict job."""
-    verdicts = (
+def _verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every line of the four delivered feeds as (source, verdict, line_id, delivered_at, text), with a digest as text."""
+    feeds = (
         layout.parse(read_feed(spark, inputs, layout.feed)).select(
-            F.lit(layout.feed).alias("source"), F.expr("nvl(defect, 'ok') AS verdict"), "line_id", digest("line").alias("text")
+            F.lit(layout.feed).alias("source"),
+            F.expr("nvl(defect, 'ok') AS verdict"),
+            "line_id",
+            "delivered_at",
+            digest("line").alias("text"),
         )
         for layout in (LINKS, VISITS, POSTS, TRIPS)
     )
-    return (
-        reduce(DataFrame.union, verdicts)
-        .groupBy("source", "verdict")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("text").alias("distinct_lines"),
-            F.min("line_id").alias("first_line_id"),
-        )
-    )
+    return reduce(DataFrame.union, feeds)
+
+
+def input_validation_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Count the lines of the four delivered feeds by verdict: ``ok``, or the defect that would stop a strict job."""
+    return deliveries.verdict_counts(_verdicts(spark, inputs))
+
+
+def delivery_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Count each feed's lines, malformed lines and resent lines per day of delivery, so that a bad one stands out."""
+    return deliveries.daily_counts(_verdicts(spark, inputs))

@@ -1,27 +1,4 @@
--- uses: link_lists, visits, posts, trips
-SELECT
-    source,
-    CASE
-        WHEN line IS NULL THEN 'unreadable'
-        WHEN trim(line, ' ') = '' THEN 'blank'
-        WHEN short THEN 'short'
-        WHEN NOT sound THEN 'bad_value'
-        ELSE 'ok'
-    END AS verdict,
-    count(*) AS line_count,
-    count(DISTINCT line) AS distinct_lines,
-    min(line_id) AS first_line_id
-FROM (
-    SELECT 'link_lines', line_id, line, trim(line, ' :') = '', line_id IN (SELECT line_id FROM link_lists)
-    FROM link_lines
-    UNION ALL
-    SELECT 'visit_lines', line_id, line, len(string_split(line, ',')) < 21, line_id IN (SELECT line_id FROM visits)
-    FROM visit_lines
-    UNION ALL
-    SELECT 'post_lines', line_id, line, len(string_split(line, ',')) < 6, line_id IN (SELECT line_id FROM posts)
-    FROM post_lines
-    UNION ALL
-    SELECT 'trip_lines', line_id, line, len(string_split(line, ',')) < 14, line_id IN (SELECT line_id FROM trips)
-    FROM trip_lines
-) AS checked (source, line_id, line, short, sound)
+-- uses: verdicts
+SELECT source, verdict, count(*) AS line_count, count(DISTINCT line) AS distinct_lines, min(line_id) AS first_line_id
+FROM verdicts
 GROUP BY ALL

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     # Adaptive execution sizes shuffles, broadcasts the sides it has measured as small and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
@@ -26,12 +28,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A single-machine session with few shuffle partitions, for trials and tests."""
-    sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": "8"}
+def local_session(
+    cores: int | str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A single-machine session with few, small shuffle partitions, for trials and tests."""
+    sizing = {
+        "spark.driver.memory": memory,
+        SHUFFLE_PARTITIONS: "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
     return build_session(master=f"local[{cores}]", settings={**sizing, **(settings or {})})
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions for a shuffle that adaptive execution will not resize: as set, or else one per local core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

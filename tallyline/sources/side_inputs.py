@@ -15,7 +15,8 @@ from tallyline.sources.feeds import Inputs, read_feed
 
 def read_delimiters(spark: SparkSession, inputs: Inputs) -> str:
     """The distinct characters of the delimiter file. Whatever its size, Unicode bounds their number."""
-    characters = read_feed(spark, inputs, "delimiter_lines").select(F.explode(F.split("line", ""))).distinct()
+    lines = read_feed(spark, inputs, "delimiter_lines").coalesce(1)
+    characters = lines.select(F.explode(F.split("line", ""))).distinct()
     return "".join(sorted(character for (character,) in characters.collect()))
 
 

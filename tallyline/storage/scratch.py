@@ -6,21 +6,27 @@ of the result, so that it is broadcast only if it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyline.session import is_single_machine
 from tallyline.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_to_clean: ContextVar[list[TemporaryFolder]] = ContextVar("to_clean")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
     return spark.sparkContext.getCheckpointDir()
@@ -35,6 +41,22 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_unique(purpose)}"
 
 
+@contextmanager
+def cleaned() -> Iterator[None]:
+    """Remove, when the block ends, the intermediate results that were made inside it.
+
+    The DataFrame that a job returns may read them, so use it inside the block. The jobs' output folders are kept.
+    """
+    folders: list[TemporaryFolder] = []
+    token = _to_clean.set(folders)
+    try:
+        yield
+    finally:
+        _to_clean.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it, read back."""
     rows.write.parquet(path, mode="errorifexists")
@@ -71,6 +93,7 @@ class LoopState:
         if aggregates:
             state = state.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
         folder = TemporaryFolder(spark, shared_folder(spark), _unique("scratch"))
+        _to_clean.get([]).append(folder)
         try:
             saved = write_table(state, f"{folder.path}/rows")
         except Exception:

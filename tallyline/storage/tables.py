@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.storage.scratch import materialize, write_table
+from tallyline.storage.scratch import cleaned, materialize, write_table
 from tallyline.storage.versions import VersionedFolder
 
 # So many segments of one tier are rewritten as one segment of the next. A table thus has few segments to read, and
@@ -63,7 +63,8 @@ class Store:
         if batch_id in state["batches"]:
             return False
         change = Change(self._folder, state["segments"])
-        merge(change, rows)
+        with cleaned():
+            merge(change, rows)
         self._folder.commit(change.draft, batches=[*state["batches"], batch_id], segments=change.segments_after)
         return True
 
@@ -83,12 +84,16 @@ class Snapshot:
         self._folder = folder
         self._segments = segments
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that agree with a row of `matching`, whose columns must be key columns."""
+    def read(self, table: Table, matching: DataFrame | None = None, on: Column | None = None) -> DataFrame:
+        """A table's rows, or only those that have a partner in `matching`: by key, or by the condition `on`.
+
+        The condition is applied before older rows are dropped. So if it holds for a row, it must hold for the rows
+        that replaced it.
+        """
         segments = self._segments.get(table.name, [])
         rows = self._scan(table, segments)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(matching, list(table.key) if on is None else on, "left_semi")
         if len(segments) > 1:
             rows = _newest(rows, table.key)
         return rows.where("NOT _deleted").drop("_version", "_deleted")
@@ -140,20 +145,20 @@ class Change(Snapshot):
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], deleted: Column | None = None
     ) -> None:
-        """Put `rows` together with the stored rows of the same keys, and write what `combine` reduces them to."""
+        """Combine `rows` with the stored rows of the same keys, and write the outcome.
+
+        `combine` reduces rows to one per key, with the same columns. It is applied to the batch on its own first.
+        """
+        rows = combine(rows)
         if table.name in self._segments:
-            rows = materialize(rows)
-        stored = self.read(table, matching=rows.select(*table.key))
-        self.write(table, combine(stored.unionByName(rows, allowMissingColumns=True)), deleted)
+            arrived = materialize(rows)
+            rows = combine(self.read(table, matching=arrived).unionByName(arrived, allowMissingColumns=True))
+        self.write(table, rows, deleted)
 
     def add_up(self, table: Table, amounts: DataFrame, deleted: Column | None = None) -> None:
         """`merge` for a table whose columns, apart from the key, are all sums."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.key]
-
-        def totals(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*table.key).agg(*sums)
-
-        self.merge(table, totals(amounts), totals, deleted)
+        self.merge(table, amounts, lambda rows: rows.groupBy(*table.key).agg(*sums), deleted)
 
     def append_unseen(self, table: Table, rows: DataFrame, identity: str) -> DataFrame:
         """Append, once each, the rows whose `identity` is not stored yet, and return them.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.incremental.batches import pending_batches
+from tallyline.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tallyline.sources.feeds import SCHEMAS
 from tallyline.storage import files
 from tallyline.storage.versions import VersionedFolder
@@ -66,10 +67,11 @@ def replay(lines: DataFrame, feed: str, folder: str, batches: int, queries: Sequ
 @contextmanager
 def _session_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the `DEFAULTS` just long enough for starting queries to copy them."""
+    defaults = {**DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     with _starting:
-        unset = [name for name in DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

@@ -108,7 +108,7 @@ _LINKS = [
     (200, "900005:"),
     (200, "900007: 900008"),
     (200, "900007: 900009"),
-    *[f"{910000 + step}: {910001 + step}" for step in range(13)],
+    *[f"{910000 + step}: {910001 + step}" for step in range(25)],
     *[f"{920000 + step}: {920000 + (step + 1) % 30}" for step in range(30)],
     "930001: 930002",
     "930002: 930001 920005",
@@ -194,5 +194,5 @@ AWKWARD_ROWS = {
     "trip_lines": from_vendor(None, delivered(_TRIPS)),
     "stop_words": [None, "Twin", " words"],
     "delimiter_lines": [None, "", "&&"],
-    "league_lines": [" +0910013\t", "-5", "900003", "77777777", "8 8"],
+    "league_lines": [" +0910025\t", "-5", "900003", "77777777", "8 8"],
 }

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
-from tallyline.operators.posts import POST_FIELDS, THREAD_FIELDS, current_posts, thread_summaries
-from tallyline.sources.layouts import ANSWER, POSTS, QUESTION
+from tallyline.operators.posts import ANSWER, POST_FIELDS, QUESTION, THREAD_FIELDS, current_posts, thread_summaries
+from tallyline.sources.layouts import POSTS
 from tallyline.storage.scratch import materialize
 from tallyline.storage.tables import Change, Table
 
@@ -33,7 +33,7 @@ TAG_TOTALS = Table("tag_totals", "tag string, solved bigint, unsolved bigint, an
 
 
 def merge_tag_totals(change: Change, lines: DataFrame) -> None:
-    """Keep questions and answers per tag. A thread that changes leaves its old tag's totals and enters its new one's."""
+    """Keep questions and answers per tag. A changed thread leaves its old tag's totals and enters its new one's."""
     arrived = materialize(thread_summaries(POSTS.records(lines, *THREAD_FIELDS)))
     before = change.read(THREADS, matching=arrived)
     combined = before.unionByName(arrived).groupBy("question_id")

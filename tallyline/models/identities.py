@@ -15,7 +15,8 @@ from tallyline.storage.scratch import LoopState, materialize
 
 VISIT_FIELDS = ("visitor", "last_name", "first_name", "mid_name", "booking", "host", "appointment_ts")
 
-# The points for each sign that name a is a variant of name b, and how many it takes.
+# The points for each sign that name a is a variant of name b, and how many it takes. A name's core is its last and
+# first name.
 POINTS = {
     "core_a = core_b": 4,
     "core_a != core_b AND length(core_b) >= 10": 2,
@@ -42,10 +43,8 @@ def person_histories(visits: DataFrame) -> DataFrame:
 
     Like the history by name, ``visits`` counts the lines with a valid appointment.
     """
-    core = "concat_ws(',', lower(trim(last_name)), lower(trim(first_name)))"
-    lines = materialize(
-        visits.selectExpr("visitor", "booking", "host", "appointment_ts", f"{core} || ',' || lower(trim(mid_name)) AS name")
-    )
+    name = "lower(concat_ws(',', trim(last_name), trim(first_name), trim(mid_name))) AS name"
+    lines = materialize(visits.selectExpr("visitor", "booking", "host", "appointment_ts", name))
     spellings = materialize(
         lines.groupBy("name", "visitor").agg(
             F.count("*").alias("lines"),
@@ -102,7 +101,8 @@ def _with_common_ground(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     seats = lines.where("booking != ''").select("booking", "name").distinct()
     own_seats = compared.where("booking != ''").select("booking", "name").distinct()
     parties = seats.groupBy("booking").count().where(f"count <= {LARGEST_PARTY}")
-    companions = attach(own_seats, attach(seats, parties, ["booking"]).selectExpr("booking", "name AS tie"), ["booking"])
+    party_seats = attach(seats, parties, ["booking"]).selectExpr("booking", "name AS tie")
+    companions = attach(own_seats, party_seats, ["booking"])
 
     ties = materialize(
         hosts.selectExpr("name", "'host' AS kind", "host AS tie")
@@ -126,7 +126,8 @@ def _best_matches(pairs: DataFrame) -> DataFrame:
     likely = pairs.selectExpr("name_a AS name", "name_b AS joins", f"{points} AS points")
     leaders = top_per_group(likely.where(f"points >= {POINTS_NEEDED}"), ["name"], 2, F.desc("points"), "joins")
     runner_up = F.lead("points", default=0).over(Window.partitionBy("name").orderBy("position"))
-    return leaders.withColumn("runner_up", runner_up).where("position = 1 AND points > runner_up").select("name", "joins")
+    clear = leaders.withColumn("runner_up", runner_up).where("position = 1 AND points > runner_up")
+    return clear.select("name", "joins")
 
 
 def _follow_to_the_end(matches: DataFrame) -> DataFrame:

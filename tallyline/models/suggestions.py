@@ -39,7 +39,8 @@ def _tier(place: str) -> str:
 
 def _ranked_targets(graph: LinkGraph, members: DataFrame, n: int) -> DataFrame:
     """(community_id, target, place), with places from 1."""
-    cast = attach(graph.forward.lists, members, ["page"]).selectExpr("community_id", "explode(targets) AS page", "1 AS n")
+    ballots = attach(graph.forward.lists, members, ["page"])
+    cast = ballots.selectExpr("community_id", "explode(targets) AS page", "1 AS n")
     favourites = graph.pages.orderBy(F.desc("in_degree"), "page").limit(2 * n).agg(F.collect_list("page")).scalar()
     fallback = members.select("community_id").distinct().select("community_id", favourites.alias("pages"))
     votes = (

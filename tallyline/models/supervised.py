@@ -94,6 +94,7 @@ def _ranking_quality(label: str) -> Callable[[DataFrame], dict[str, float | None
 # The label is the tip as a share of the fare, cut off at the whole fare so that a few huge tips do not pull the fit.
 # A trip without a usable fare is scaled by this amount instead.
 _STAND_IN_FARE = 10.0
+_PREDICTED_TIP = "base * greatest(prediction, 0) AS predicted_tip"
 
 
 def _tip_examples(trips: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ TIPS = Predictor(
     examples=_tip_examples,
     hashed_features=2048,
     learner=lambda: LinearRegression(solver="normal", regParam=1e-5, standardization=False),
-    result=lambda rows: rows.selectExpr("line_id", "held_out", "tip", "base * greatest(prediction, 0) AS predicted_tip"),
+    result=lambda rows: rows.selectExpr("line_id", "held_out", "tip", _PREDICTED_TIP),
     quality=_tip_quality,
 )
 

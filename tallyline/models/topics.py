@@ -41,7 +41,8 @@ def learn_topics(
     spark = words.sparkSession
     counts = materialize(words.groupBy("book_id", "word").count())
     books, census = materialize_measuring(counts.select("book_id").distinct(), books=F.count("*"))
-    vocabulary, figures = materialize_measuring(_vocabulary(counts, census["books"], vocabulary_size), size=F.count("*"))
+    chosen = _vocabulary(counts, census["books"], vocabulary_size)
+    vocabulary, figures = materialize_measuring(chosen, size=F.count("*"))
     even_mix = F.array_repeat(F.lit(1 / topics), topics)
 
     if figures["size"]:

@@ -120,7 +120,8 @@ def pruned_dead_ends(graph: LinkGraph) -> DataFrame:
         ).selectExpr("* EXCEPT (told)", f"told AND ({settled}) AS active")
 
     def mark_self_links(state: DataFrame) -> DataFrame:
-        active, removed_in = F.expr("active OR looped AND removed_in IS NOT NULL"), F.expr("IF(looped, NULL, removed_in)")
+        active = F.expr("active OR looped AND removed_in IS NOT NULL")
+        removed_in = F.expr("IF(looped, NULL, removed_in)")
         return state.withColumns({"active": active, "removed_in": removed_in})
 
     settled = "targets_left = 0 OR removed_in IS NULL"
@@ -130,7 +131,11 @@ def pruned_dead_ends(graph: LinkGraph) -> DataFrame:
         .agg(F.count("*").alias("targets"), F.expr("any(src = dst) AS looped"))
     )
     start = graph.pages.join(targets, "page", "left").selectExpr(
-        "page", "looped <=> true AS looped", "nvl(targets, 0) AS targets_left", "1 AS removed_in", "targets IS NULL AS active"
+        "page",
+        "nvl(looped, false) AS looped",
+        "nvl(targets, 0) AS targets_left",
+        "1 AS removed_in",
+        "targets IS NULL AS active",
     )
     outcome = propagate(graph.backward, start, update, settled, mark_self_links)
     return outcome.where("targets_left = 0 AND removed_in IS NOT NULL").select("page", "removed_in")
@@ -141,18 +146,23 @@ def distances_to(graph: LinkGraph, goals: DataFrame) -> DataFrame:
 
     Both are null if no goal can be reached. The search runs backward from all goals at once.
     """
+    return _search(graph, graph.backward, goals).toDF("page", "distance", "nearest_member")
+
+
+def _search(graph: LinkGraph, adjacency: Adjacency, origins: DataFrame) -> DataFrame:
+    """Breadth-first search: (page, distance, origin). All that a page hears in one hop comes from equally far."""
 
     def update(gathered: GroupedData) -> DataFrame:
         return gathered.agg(
             F.expr("min(distance + int(NOT own)) AS distance"),
-            F.expr("nvl(max(IF(own, nearest_member, NULL)), min(nearest_member)) AS nearest_member"),
+            F.expr("nvl(max(IF(own, origin, NULL)), min(origin)) AS origin"),
             F.expr("count(*) > 1 AND any(distance IS NULL) AS active"),
         )
 
-    start = graph.pages.join(goals.selectExpr("page", "0 AS distance").distinct(), "page", "left").selectExpr(
-        "page", "distance", "IF(distance = 0, page, NULL) AS nearest_member", "distance <=> 0 AS active"
+    start = graph.pages.join(origins.selectExpr("page", "0 AS distance").distinct(), "page", "left").selectExpr(
+        "page", "distance", "IF(distance = 0, page, NULL) AS origin", "distance <=> 0 AS active"
     )
-    return propagate(graph.backward, start, update, settled="distance IS NOT NULL")
+    return propagate(adjacency, start, update, settled="distance IS NOT NULL")
 
 
 def bow_tie(graph: LinkGraph) -> DataFrame:
@@ -162,19 +172,10 @@ def bow_tie(graph: LinkGraph) -> DataFrame:
     that only lead to the core are ``in``, those only reached from it are ``out``, and the rest are ``aside``.
     """
     centre = materialize(graph.pages.orderBy(F.least("in_degree", "out_degree").desc(), "page").select("page").limit(1))
-    start = graph.pages.join(centre.selectExpr("page", "true AS found"), "page", "left")
-
-    def reached(adjacency: Adjacency, name: str) -> DataFrame:
-        return propagate(
-            adjacency,
-            start.selectExpr("page", "found <=> true AS found", "found <=> true AS active"),
-            lambda gathered: gathered.agg(F.expr("any(found) AS found"), F.expr("any(found) AND any(NOT found) AS active")),
-            settled="found",
-        ).toDF("page", name)
-
+    upstream = _search(graph, graph.backward, centre).selectExpr("page", "distance IS NOT NULL AS leads_in")
+    downstream = _search(graph, graph.forward, centre).selectExpr("page", "distance IS NOT NULL AS led_to")
     region = "CASE WHEN leads_in AND led_to THEN 'core' WHEN leads_in THEN 'in' WHEN led_to THEN 'out' ELSE 'aside' END"
-    both = reached(graph.backward, "leads_in").join(reached(graph.forward, "led_to"), "page")
-    return both.selectExpr("page", f"{region} AS region")
+    return upstream.join(downstream, "page").selectExpr("page", f"{region} AS region")
 
 
 def approx_reach(graph: LinkGraph, hops: int = 3, precision: int = 8) -> DataFrame:

@@ -91,5 +91,6 @@ def churn(lists: DataFrame) -> DataFrame:
         crawls.withColumns({"previous_date": F.lag("crawl_date").over(in_order), "before": F.lag("now").over(in_order)})
         .where("previous_date IS NOT NULL")
         .withColumn("kept", F.expr("bigint(size(array_intersect(now, before)))"))
-        .selectExpr("page", "crawl_date", "previous_date", "kept", "size(now) - kept AS added", "size(before) - kept AS removed")
+        .withColumns({"added": F.expr("size(now) - kept"), "removed": F.expr("size(before) - kept")})
+        .drop("now", "before")
     )

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import first_rows, top_per_group, value_at
-from tallyline.sources.layouts import ANSWER, QUESTION
+
+# The two post types that make up a thread.
+QUESTION = 1
+ANSWER = 2
 
 THREAD_FIELDS = ("post_type", "post_id", "accepted_answer_id", "parent_id", "tag")
 POST_FIELDS = ("post_type", "post_id", "accepted_answer_id", "parent_id", "score", "tag")
@@ -110,7 +113,7 @@ def questions_with_answers(current: DataFrame) -> DataFrame:
 
 
 def accepted_answer_audit(current: DataFrame) -> DataFrame:
-    """Whether each accepted answer is ``missing``, belongs to an ``other_question``, is ``outscored`` or is ``best``."""
+    """Whether each accepted answer is ``missing``, belongs to an ``other_question``, is ``outscored`` or ``best``."""
     answers = current.where(f"post_type = {ANSWER}").selectExpr(
         "post_id AS accepted_answer_id", "parent_id", "nvl(score, 0) AS accepted_score"
     )
@@ -145,7 +148,8 @@ def tag_answer_delays(current: DataFrame) -> DataFrame:
         .agg(F.min("first_delivered_at").alias("answered_at"))
     )
     days = F.expr("nvl2(answered_at, greatest(datediff(date(answered_at), date(first_delivered_at)), 0), NULL) AS days")
-    histogram = current.where(f"post_type = {QUESTION}").join(first_answers, "post_id", "left").groupBy("tag", days).count()
+    questions = current.where(f"post_type = {QUESTION}").join(first_answers, "post_id", "left")
+    histogram = questions.groupBy("tag", days).count()
     answered, tag = F.sum(F.expr("nvl2(days, count, 0)")), Window.partitionBy("tag")
     return (
         histogram.withColumns({"so_far": answered.over(tag.orderBy("days")), "total": answered.over(tag)})

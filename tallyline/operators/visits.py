@@ -65,7 +65,9 @@ def top_visitor_host_pairs(visits: DataFrame, n: int = 10) -> DataFrame:
 def visitor_history(visits: DataFrame) -> DataFrame:
     """Each visitor's first and last appointment and number of lines."""
     return _booked(visits).groupBy("visitor").agg(
-        F.min("appointment_ts").alias("first_ts"), F.max("appointment_ts").alias("last_ts"), F.count("*").alias("visits")
+        F.min("appointment_ts").alias("first_ts"),
+        F.max("appointment_ts").alias("last_ts"),
+        F.count("*").alias("visits"),
     )
 
 

@@ -140,7 +140,8 @@ def search_index(words: DataFrame, degrees: DataFrame, n: int = 10) -> DataFrame
     postings = words.select("word", "page").distinct()
     linked = attach(postings, degrees.select("page", "in_degree"), ["page"], "left")
     leaders = top_per_group(linked, ["word"], n, F.expr("nvl(in_degree, 0)").desc(), F.desc("page"))
-    top_pages = leaders.groupBy("word").agg(F.expr("sort_array(collect_list(struct(position, page))).page AS top_pages"))
+    in_order = F.expr("sort_array(collect_list(struct(position, page))).page AS top_pages")
+    top_pages = leaders.groupBy("word").agg(in_order)
     return postings.groupBy("word").agg(F.count("*").alias("page_count")).join(top_pages, "word")
 
 

@@ -88,7 +88,8 @@ def link_suggestions(
             f"filter(targets, target -> target != page AND {hide}) AS hidden",
         )
     )
-    suggested = materialize(suggestions.suggest_links(LinkGraph(lists.selectExpr("page", "visible AS targets")), n, seed))
+    visible = LinkGraph(lists.selectExpr("page", "visible AS targets"))
+    suggested = materialize(suggestions.suggest_links(visible, n, seed))
     hidden = lists.selectExpr("page", "explode(hidden) AS target")
     metrics.record("link_suggestions.recovered_share", suggestions.recovered_share(suggested, hidden))
     return suggested

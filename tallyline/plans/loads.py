@@ -56,12 +56,13 @@ def load_link_graph(spark: SparkSession, inputs: Inputs, *, text_ids: bool = Fal
         lists = write_with_quarantine(parsed, version)
         write_table(lists.select("page").distinct(), f"{version}/vertices")
         links = lists.selectExpr("line_id", "page", "posexplode(targets)")
-        edges = write_table(links.selectExpr("line_id", "pos + 1 AS position", "page AS src", "col AS dst"), f"{version}/edges")
+        numbered = links.selectExpr("line_id", "pos + 1 AS position", "page AS src", "col AS dst")
+        edges = write_table(numbered, f"{version}/edges")
     return edges.union(lists.where("size(targets) = 0").selectExpr("line_id", "0", "page", "NULL"))
 
 
 def _verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every line of the four delivered feeds as (source, verdict, line_id, delivered_at, text), with a digest as text."""
+    """The lines of the four delivered feeds with their verdicts. A digest stands in for the text."""
     feeds = (
         layout.parse(read_feed(spark, inputs, layout.feed)).select(
             F.lit(layout.feed).alias("source"),

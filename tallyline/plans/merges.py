@@ -39,7 +39,8 @@ def link_recrawl_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3,
 def visitor_history_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep the visitor histories, counting a line once however often it is sent."""
     folder = output_folder(spark, output, "visitor_history_merge")
-    return _catch_up(read_feed(spark, inputs, "visit_lines"), folder, batches, visits.merge_history).read(visits.HISTORY)
+    store = _catch_up(read_feed(spark, inputs, "visit_lines"), folder, batches, visits.merge_history)
+    return store.read(visits.HISTORY)
 
 
 def tip_totals_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:

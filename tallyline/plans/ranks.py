@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import metrics
+from tallyline.incremental.pagerank import run_or_resume
 from tallyline.operators.graph import pagerank as ranking
 from tallyline.operators.graph.adjacency import LinkGraph
 from tallyline.operators.words import titles_by_page
@@ -37,7 +38,9 @@ def pagerank(
     return ranks
 
 
-def pagerank_with_links(spark: SparkSession, inputs: Inputs, *, iterations: int = 15, damping: float = 1.0) -> DataFrame:
+def pagerank_with_links(
+    spark: SparkSession, inputs: Inputs, *, iterations: int = 15, damping: float = 1.0
+) -> DataFrame:
     """List each page with its links and PageRank, the highest first. Undamped, dead ends and traps show plainly."""
     lines = materialize(read_lists(spark, inputs, NAMED_LINKS))
     ranks = ranking.pagerank(LinkGraph(lines.drop("line")), iterations, damping)
@@ -47,7 +50,9 @@ def pagerank_with_links(spark: SparkSession, inputs: Inputs, *, iterations: int
     return rows.orderBy(F.desc("rank"), "page")
 
 
-def pagerank_round_trace(spark: SparkSession, inputs: Inputs, *, iterations: int = 10, damping: float = 0.8) -> DataFrame:
+def pagerank_round_trace(
+    spark: SparkSession, inputs: Inputs, *, iterations: int = 10, damping: float = 0.8
+) -> DataFrame:
     """Show for each iteration of `pagerank` how much the ranks still move and how much of them is about to leak."""
     return ranking.trace(read_graph(spark, inputs, NAMED_LINKS), iterations, damping)
 
@@ -57,34 +62,17 @@ def resumable_pagerank(
 ) -> DataFrame:
     """Run PageRank on ``link_lines``, saving every iteration, or go on from the last one that `output` holds in full.
 
-    The graph is saved with the starting ranks, so a resumed run does not read the feed again. ``resumed_from`` is the
-    iteration that was found, or null for a fresh start. The states are the versions of ``<output>/states``, and the
-    text report is the current version of ``<output>/report``.
+    ``resumed_from`` is the iteration that was found, or null for a fresh start. The iterations are the versions of
+    ``<output>/states``, and the text report is the current version of ``<output>/report``.
     """
     folder = output_folder(spark, output, "resumable_pagerank")
     states = VersionedFolder(spark, f"{folder}/states")
-    state = found = states.current()
-    if found:
-        if found.note["damping"] != damping or found.note["iteration"] > iterations:
-            raise ValueError(f"{folder} holds a run that cannot lead to this one: {found.note}")
-        flow = ranking.RankFlow.uniform(LinkGraph(spark.read.parquet(f"{states.path(found.note['start'])}/graph")), damping)
-        ranks = spark.read.parquet(f"{found.path}/ranks")
-    else:
-        draft = states.draft()
-        lists = write_table(read_lists(spark, inputs).select("page", "targets"), f"{draft.path}/graph")
-        flow = ranking.RankFlow.uniform(LinkGraph(lists), damping)
-        ranks = write_table(flow.initial_ranks, f"{draft.path}/ranks")
-        state = states.commit(draft, iteration=0, damping=damping, start=draft.number)
-
-    for iteration in range(state.note["iteration"] + 1, iterations + 1):
-        draft = states.draft()
-        ranks = write_table(flow.step(ranks), f"{draft.path}/ranks")
-        state = states.commit(draft, **{**state.note, "iteration": iteration})
-
+    ranks, found = run_or_resume(
+        states, lambda: read_lists(spark, inputs).select("page", "targets"), iterations, damping
+    )
     with VersionedFolder(spark, f"{folder}/report").replacing() as report:
         report_formats.write_ranks(ranks, report)
-    resumed_from = found.note["iteration"] if found else None
-    return ranks.select("page", "rank", F.lit(resumed_from).cast("int").alias("resumed_from"))
+    return ranks.withColumn("resumed_from", F.lit(found).cast("int"))
 
 
 def pagerank_converged(

@@ -62,10 +62,9 @@ def write_history(history: DataFrame, folder: str) -> None:
 
 def punctuality_line() -> Column:
     """``hour<TAB>planned late delay early earliness error``, with the means to one decimal."""
-    delay, earliness, error = (
-        mean_to_tenths(total, count, undefined="0.0")
-        for total, count in (("-minutes_late", "late"), ("minutes_early", "early"), ("minutes_late + minutes_early", "planned"))
-    )
+    delay = mean_to_tenths("-minutes_late", "late", undefined="0.0")
+    earliness = mean_to_tenths("minutes_early", "early", undefined="0.0")
+    error = mean_to_tenths("minutes_late + minutes_early", "planned", undefined="0.0")
     return F.format_string(PUNCTUALITY_LINE, "hour", "planned", "late", delay, "early", earliness, error)
 
 
@@ -97,4 +96,5 @@ def write_tip_averages(averages: DataFrame, folder: str) -> None:
 
 def write_best_days(best: DataFrame, folder: str) -> None:
     """``hour<TAB>WEEKDAY<TAB>average`` by hour."""
-    write_short_report(best, folder, ["hour", F.upper("weekday"), F.format_string(BEST_DAY_AVERAGE, "avg_tip")], ["hour"])
+    average = F.format_string(BEST_DAY_AVERAGE, "avg_tip")
+    write_short_report(best, folder, ["hour", F.upper("weekday"), average], ["hour"])

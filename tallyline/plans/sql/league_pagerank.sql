@@ -1,7 +1,7 @@
 -- uses: members
 WITH RECURSIVE
     starts AS (
-        SELECT page, out_degree, is_member, CASE WHEN is_member THEN 1 / (SELECT count(*) FROM members) ELSE 0 END AS share
+        SELECT *, CASE WHEN is_member THEN 1 / (SELECT count(*) FROM members) ELSE 0 END AS share
         FROM (SELECT *, page IN (SELECT page FROM members) AS is_member FROM degrees)
     ),
     state (iteration, page, rank) AS (

@@ -7,7 +7,8 @@ UNION ALL
 SELECT
     'top_title_word_stats',
     unnest([1, 2, 3, 4, 5]),
-    unnest(['Mean', 'Sum', 'Min', 'Max', 'Var']) || chr(9) || unnest([count_mean, count_sum, count_min, count_max, count_var])
+    unnest(['Mean', 'Sum', 'Min', 'Max', 'Var'])
+        || chr(9) || unnest([count_mean, count_sum, count_min, count_max, count_var])
 FROM top_five_stats
 UNION ALL
 SELECT 'orphan_pages', row_number() OVER (ORDER BY page), page::VARCHAR FROM degrees WHERE in_degree = 0

@@ -20,7 +20,10 @@ FROM (
             THEN try_strptime(x, '%Y-%m-%d %H:%M:%S') END
             FOR x IN [f[2], f[3]]
         ] AS times,
-        [CASE WHEN regexp_full_match(x, '[+-]?\d{1,18}') THEN TRY_CAST(x AS BIGINT) END FOR x IN [f[8], f[10]]] AS codes,
+        [
+            CASE WHEN regexp_full_match(x, '[+-]?\d{1,18}') THEN TRY_CAST(x AS BIGINT) END
+            FOR x IN [f[8], f[10]]
+        ] AS codes,
         [
             CASE WHEN regexp_full_match(x, '[+-]?(\d{1,9}|\d{0,9}\.\d{1,6})') THEN TRY_CAST(x AS DECIMAL(15, 6)) END
             FOR x IN [f[5], f[11], f[14]]

@@ -13,7 +13,8 @@ SELECT
     concat_ws(' ', f[1], f[2], f[3]) AS visitor,
     concat_ws(' ', f[20], f[21]) AS host,
     [
-        CASE WHEN regexp_full_match(t, '\d\d?/\d\d?/(19|[2-9]\d)\d\d \d\d?:\d\d?') THEN try_strptime(t, '%m/%d/%Y %H:%M') END
+        CASE WHEN regexp_full_match(t, '\d\d?/\d\d?/(19|[2-9]\d)\d\d \d\d?:\d\d?')
+        THEN try_strptime(t, '%m/%d/%Y %H:%M') END
         FOR t IN [f[7], f[9], f[12]]
     ] AS times,
     times[1] AS arrival_ts,

@@ -2,7 +2,9 @@
 WITH
     booked AS (SELECT visitor, date_trunc('month', appointment_ts)::DATE AS month FROM visits WHERE month IS NOT NULL),
     firsts AS (
-        SELECT visitor, min(month) AS cohort, count(*) OVER (PARTITION BY min(month)) AS size FROM booked GROUP BY visitor
+        SELECT visitor, min(month) AS cohort, count(*) OVER (PARTITION BY min(month)) AS size
+        FROM booked
+        GROUP BY visitor
     )
 SELECT
     cohort,

@@ -5,6 +5,8 @@ Parquet files keep landing, and the job takes the files that are new. Either way
 same `output` goes on where it stopped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.incremental import posts, trips, visits
@@ -28,8 +30,8 @@ def stream_title_word_count(
 ) -> DataFrame:
     """Keep running counts of the title words."""
     store, table = Store(spark, output_folder(spark, output, "stream_title_word_count")), aggregates.WORD_COUNTS
-    rules = read_word_rules(spark, inputs)
-    _follow(store, inputs, "title_lines", batches, live, into_table(store, table, lambda s: aggregates.word_counts(s, rules)))
+    count_words = partial(aggregates.word_counts, rules=read_word_rules(spark, inputs))
+    _follow(store, inputs, "title_lines", batches, live, into_table(store, table, count_words))
     return store.read(table)
 
 

@@ -30,7 +30,9 @@ class JobFailedError(RuntimeError):
         self.job = job
 
 
-def _run(spark: SparkSession, jobs: Mapping[str, Callable[[str], object]], folder: str, only: str | None) -> dict[str, str]:
+def _run(
+    spark: SparkSession, jobs: Mapping[str, Callable[[str], object]], folder: str, only: str | None
+) -> dict[str, str]:
     """Call each job, or `only` that one, with the folder to write. Returns those folders by job."""
     if only is not None and only not in jobs:
         raise ValueError(f"unknown job {only!r}; choose from {', '.join(jobs)}")
@@ -47,7 +49,13 @@ def _run(spark: SparkSession, jobs: Mapping[str, Callable[[str], object]], folde
 
 
 def title_and_link_reports(
-    spark: SparkSession, inputs: Inputs, *, job: str | None = None, n: int = 5, output: Output = None, strict: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    job: str | None = None,
+    n: int = 5,
+    output: Output = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the three word reports and the three link reports, or only `job`. Each feed is read once for all."""
 

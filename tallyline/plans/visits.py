@@ -20,7 +20,13 @@ _TIMES = ("arrival_ts", "appointment_ts")
 
 
 def visit_sample(
-    spark: SparkSession, inputs: Inputs, *, percentage: int = 1, seed: int = 0, output: Output = None, strict: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    percentage: int = 1,
+    seed: int = 0,
+    output: Output = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write a random `percentage` of the lines that have both an arrival and an appointment."""
     folder = new_output_folder(spark, output, "visit_sample")
@@ -51,7 +57,9 @@ def visitor_history(spark: SparkSession, inputs: Inputs, *, output: Output = Non
     return history
 
 
-def hourly_punctuality(spark: SparkSession, inputs: Inputs, *, output: Output = None, strict: bool = False) -> DataFrame:
+def hourly_punctuality(
+    spark: SparkSession, inputs: Inputs, *, output: Output = None, strict: bool = False
+) -> DataFrame:
     """Report for each hour of the day how many visitors were late or early, and by how many minutes on average."""
     folder = new_output_folder(spark, output, "hourly_punctuality")
     scan = CheckedScan(spark, inputs, VISITS, *_TIMES, strict=strict)

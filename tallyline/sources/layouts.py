@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import INTEGER, amount, integer, log_time, matches, meter_time
+from tallyline.operators.posts import ANSWER
 from tallyline.sources.feeds import Inputs, read_feed
 
 # Builds one typed column from the array of a line's parts.
@@ -41,7 +42,7 @@ class Layout:
         typed = lines.withColumn("parts", self.split(F.col("line"))).withColumns(
             {name: self.columns[name](parts) for name in dict.fromkeys((*self.required, *columns))}
         )
-        too_short = F.expr("CASE WHEN line IS NULL THEN 'unreadable' WHEN trim(line) = '' THEN 'blank' ELSE 'short' END")
+        too_short = F.expr("IF(line IS NULL, 'unreadable', IF(trim(line) = '', 'blank', 'short'))")
         defect = F.when(F.size(parts) >= self.min_parts, F.when(self.valid(), None).otherwise("bad_value"))
         record = F.struct(*columns, defect.otherwise(too_short).alias("defect"))
         # Filters cannot be pushed below a generator. Without it, each filter on a typed column would be rewritten in
@@ -104,9 +105,6 @@ VISITS = Layout(
     },
 )
 
-QUESTION = 1
-ANSWER = 2
-
 POSTS = Layout(
     feed="post_lines",
     min_parts=6,

@@ -82,8 +82,8 @@ _TEXTS = [
     "_\t_\tpadded\x01_",
     "The_THE_the_Roth_BUT",
     "a]b^c\\d-e–f[g",
-    "no break em space unit\x1fseparator next\x85line",
-    "𠀋Ｗ Ｗ𠀋 é ́e é",
+    "no\u00a0break em\u2003space unit\x1fseparator next\x85line",
+    "𠀋Ｗ Ｗ𠀋 e\u0301 \u0301e é",
     "Stop stop pots tops don't \"quoted\"",
     *["twin_words_twin"] * 3,
     "_".join(f"long{number}" for number in range(300)),
@@ -140,7 +140,8 @@ _VISITS = [
     (400, visit(arrival="6/1/2022 23:10", host="BRIDGE,AL")),
     *[visit(arrival="7/1/2022 22:00", leaves=time, building="WEST") for time in ("7/2/2022 0:00", "7/1/2022 22:00")],
     *[visit(arrival="7/5/2022 9:00", leaves=time, building="WEST") for time in ("7/6/2022 9:00", "7/6/2022 9:01")] * 2,
-    *[visit(f"{last}, Jo,", host=",") for last in ("MÜLLER", "muller ", "MULLLER", "MULER", "MU𠀋LER", "UMLLER", "MUL")],
+    *[visit(f"{last}, Jo,", host=",") for last in ("MÜLLER", "muller ", "MULLLER", "MULER", "MU𠀋LER")],
+    *[visit(f"{last},JO,") for last in ("UMLLER", "MUL", "MULE")],
 ]
 
 _POSTS = [

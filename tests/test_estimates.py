@@ -63,7 +63,9 @@ def test_every_host_gets_twenty_lines_drawn_evenly(spark, medium):
 
 def test_punctuality_estimate_is_within_its_margin(spark, data_root):
     large = data_root / "sf0.1"
-    exact = "SELECT hour(appointment_ts), count(*), avg((delay > 0)::INTEGER) FROM visits WHERE delay IS NOT NULL GROUP BY 1"
+    exact = """
+        SELECT hour(appointment_ts), count(*), avg((delay > 0)::INTEGER)
+        FROM visits WHERE delay IS NOT NULL GROUP BY 1"""
     estimates = {row.hour: row for row in visits.punctuality_estimate(spark, large).collect()}
     for hour, planned, late_share in sql_rows(large, "visits", exact):
         row = estimates.pop(hour, None)
@@ -79,7 +81,7 @@ def test_distinct_visitors_from_stored_sketches(spark, request, tmp_path, size):
     folder = request.getfixturevalue(size)
     exact = """
         SELECT host, period, count(*), count(DISTINCT visitor)
-        FROM visits, unnest([strftime(appointment_ts, '%Y-%m'), year(appointment_ts)::VARCHAR, 'all']) AS labels (period)
+        FROM visits, unnest([strftime(appointment_ts, '%Y-%m'), year(appointment_ts)::VARCHAR, 'all']) AS p (period)
         WHERE appointment_ts IS NOT NULL GROUP BY ALL"""
     estimates = visits.approx_distinct_visitors(spark, folder, output=tmp_path / "sketches").collect()
     stored = spark.read.parquet(f"{tmp_path}/sketches")
@@ -174,7 +176,7 @@ def test_communities_have_a_high_modularity(spark, medium):
 
 
 def test_two_cliques_joined_by_one_link_are_two_communities(spark, tmp_path):
-    cliques = [f"{page}: {' '.join(map(str, range(first, page)))}" for first in (10, 20) for page in range(first, first + 6)]
+    cliques = [f"{a}: {b}" for first in (10, 20) for a in range(first, first + 6) for b in range(first, a)]
     result = links.link_communities(spark, write_text(tmp_path, link_lines=[*cliques, "15: 25", "1: 1", "junk"]))
     assert_same_rows(result, [(1, 1, 1), *((page, first, 6) for first in (10, 20) for page in range(first, first + 6))])
 

@@ -29,14 +29,14 @@ def test_pieces_are_split_then_trimmed(spark):
 
 
 def test_tokens_are_split_at_all_white_space(spark):
-    texts = random_texts("aB\"'[* \t\x1c\x85\xa0 ​　\x01", 8)
+    texts = random_texts("aB\"'[* \t\x1c\x85\xa0 \u200b\u3000\x01", 8)
     as_spaces = str.maketrans(dict.fromkeys(text.PROSE_DELIMITERS, " "))
     actual = applied(spark, lambda column: text.tokens(column, text.PROSE_DELIMITERS), texts)
     assert actual == {line: line.translate(as_spaces).split() for line in texts}
 
 
 def test_signatures_are_ordered_by_code_point(spark):
-    texts = random_texts("aBéＷ𠀋́", 5)
+    texts = random_texts("aBéＷ𠀋\u0301", 5)
     assert applied(spark, text.anagram_signature, texts) == {word: "".join(sorted(word)) for word in texts}
 
 

@@ -7,14 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyline.incremental import links, posts, trips, visits
-from tallyline.plans import merges, streams
+from tallyline.plans import merges, ranks, streams
 from tallyline.plans.definitions import sql_definition
 from tallyline.sources.feeds import read_feed
 from tallyline.storage.tables import Store
 from tallyline.storage.versions import VersionedFolder
 from tallyline.streaming import aggregates
 from tests.comparison import assert_matches_sql, assert_same_rows, database
-from tests.feeds import delivered, from_vendor, trip, write_tables
+from tests.feeds import delivered, from_vendor, report_lines, trip, write_tables, write_text
 
 MERGES = [
     ("posts_upsert", "post_lines", posts.merge_posts, posts.CURRENT_POSTS),
@@ -85,9 +85,31 @@ def test_a_live_stream_takes_the_files_that_have_landed(spark, tmp_path):
 
 
 def test_untimely_trips_are_set_aside_and_displace_nothing(spark, tmp_path):
-    dropoffs = [(0, "2088-01-01 00:00:00"), (0, "2023-03-01 00:00:00"), (2, "2023-03-01 00:00:00"), (3, "2023-03-01 00:00:00")]
+    dropoffs = [(0, "2088-01-01 00:00:00"), *((day, "2023-03-01 00:00:00") for day in (0, 2, 3))]
     rows = from_vendor("a", delivered((day, trip(time, "2", zone="7")) for day, time in dropoffs))
-    periods = streams.stream_zone_tip_windows(spark, write_tables(tmp_path, {"trip_lines": rows}), output=tmp_path / "out")
+    inputs = write_tables(tmp_path, {"trip_lines": rows})
+    periods = streams.stream_zone_tip_windows(spark, inputs, output=tmp_path / "out")
     assert [row.trips for row in periods.collect()] == [2, 2]
     set_aside = Store(spark, tmp_path / "out" / "untimely").read(aggregates.UNTIMELY_TRIPS)
     assert_same_rows(set_aside.select("line_id", "reason"), [(1, "dated_ahead"), (4, "late")])
+
+
+def test_pagerank_goes_on_from_the_last_complete_iteration(spark, tmp_path, monkeypatch):
+    inputs, output = write_text(tmp_path, link_lines=["1: 2 2 3", "2: 1"]), tmp_path / "out"
+    commit = VersionedFolder.commit
+
+    def dies(folder, draft, **note):
+        if note["iteration"] == 2:
+            raise InterruptedError
+        return commit(folder, draft, **note)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedFolder, "commit", dies)
+        ranks.resumable_pagerank(spark, inputs, iterations=2, damping=1, output=output)
+    with pytest.raises(ValueError, match="cannot lead"):
+        ranks.resumable_pagerank(spark, inputs, iterations=2, damping=0.5, output=output)
+
+    result = ranks.resumable_pagerank(spark, {}, iterations=2, damping=1, output=output)
+    assert_same_rows(result, [(1, 1 / 3, 1), (2, 1 / 3, 1), (3, 1 / 6, 1)])
+    assert VersionedFolder(spark, output / "states").numbers() == [1, 2, 3, 4]
+    assert [line.split()[0] for line in report_lines(output / "report" / "v000001")] == ["3", "1", "2"]

@@ -37,7 +37,7 @@ def test_tips_are_predicted_much_better_than_by_the_average(spark, medium, tmp_p
     assert json.loads((tmp_path / "out" / "quality.json").read_text())["mean_abs_error"] == pytest.approx(error)
 
     # The saved model scores trips with values that it has never seen, or with none.
-    odd = [trip("2023-03-01 08:00:00", "1", fare=fare, payment=payment) for fare in ("", "0", "-5") for payment in ("", "99")]
+    odd = [trip("2023-03-01 08:00:00", "1", fare=fare, payment=kind) for fare in ("", "0", "-5") for kind in ("", "99")]
     examples = TIPS.examples(TRIPS.read(spark, write_text(tmp_path, trip_lines=odd), *TRIP_FIELDS))
     assert np.isfinite(as_pandas(TIPS.score(examples, f"{tmp_path}/out/model")).predicted_tip).sum() == len(odd)
 
@@ -122,7 +122,7 @@ def test_suggestions_recover_more_hidden_links_than_the_most_linked_pages(spark,
 
 def test_planted_topics_are_found(spark, tmp_path):
     draw, subjects = random.Random(3), ("sea", "war", "art", "law")
-    books = [(book, " ".join(f"the {subjects[book % 4]}{draw.randrange(30)} very" for _ in range(40))) for book in range(80)]
+    books = [(book, f"the {subjects[book % 4]}{draw.randrange(30)} very") for book in range(80) for _ in range(40)]
     rows = {"book_lines": [*books, (80, "unique"), (81, None)], "stop_words": ["the"], "delimiter_lines": [" "]}
     mixes = as_pandas(learning.book_topics(spark, write_tables(tmp_path, rows), topics=8))
     assert mixes.groupby("book_id").share.sum().to_dict() == pytest.approx(dict.fromkeys(range(81), 1))
@@ -143,9 +143,9 @@ def test_spellings_are_merged_only_on_enough_evidence(spark, tmp_path):
         # Twins who came together.
         *[("HARTMANN,MARIA,J", "T1"), ("HARTMANN,MARTA,J", "T1")],
     ]
-    lines = [visit(name, "", f"1/{day}/2022 9:00", f"HOST,{day}", booking) for day, (name, booking) in enumerate(seats, 1)]
+    lines = [visit(name, "", f"1/{n}/2022 9:00", f"HOST,{n}", booking) for n, (name, booking) in enumerate(seats, 1)]
     people = learning.visitor_identities(spark, write_text(tmp_path, visit_lines=[*lines, "cut,line"])).collect()
-    merged = {row.person: (row.spellings, row.first_ts.day, row.last_ts.day, row.visits) for row in people if row.spellings[1:]}
+    merged = {p.person: (p.spellings, p.first_ts.day, p.last_ts.day, p.visits) for p in people if p.spellings[1:]}
     edith = ["MARLOW EDITH K", "MARLOWE EDITH ", "MARLOWE EDITH K", "MARLOWE EDYTH K", "marlowe   Edith k"]
     assert merged == {"MARLOWE EDITH K": (edith, 1, 10, 10), "LI BO ": (["LI BO ", "LU BO "], 14, 16, 3)}
     assert sum(row.visits for row in people) == len(lines)

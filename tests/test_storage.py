@@ -45,6 +45,15 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert len(set(os.listdir(scratch.shared_folder(spark))) - before) == 1
 
 
+def test_a_cleaned_block_removes_its_own_intermediate_results_only(spark):
+    earlier = scratch.materialize(spark.range(1))
+    before = set(os.listdir(scratch.shared_folder(spark)))
+    with scratch.cleaned():
+        output = scratch.new_path(spark, "output")
+        scratch.write_table(scratch.materialize(earlier), output)
+    assert set(os.listdir(scratch.shared_folder(spark))) == before | {os.path.basename(output)}
+
+
 def test_an_existing_folder_cannot_become_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.TemporaryFolder(spark, str(tmp_path.parent), tmp_path.name)

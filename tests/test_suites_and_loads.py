@@ -15,7 +15,8 @@ def current(spark, folder) -> str:
 
 def test_a_run_replaces_finished_and_unfinished_output(spark, tmp_path):
     output = tmp_path / "reports"
-    suites.title_and_link_reports(spark, write_text(tmp_path / "a", link_lines=["1: 2"]), job="orphan_pages", output=output)
+    older = write_text(tmp_path / "a", link_lines=["1: 2"])
+    suites.title_and_link_reports(spark, older, job="orphan_pages", output=output)
     write_text(output / "orphan_pages" / "v000002", **{"part-00000": ["left by a run that died"]})
     assert report_lines(current(spark, output / "orphan_pages")) == ["1"]
 
@@ -27,7 +28,8 @@ def test_a_run_replaces_finished_and_unfinished_output(spark, tmp_path):
 
 
 def test_a_suite_stops_at_the_first_failed_job(spark, tmp_path):
-    inputs = write_text(tmp_path, title_lines=["a"], stop_words=[], delimiter_lines=[], link_lines=["x"], league_lines=[])
+    side_files = {"stop_words": [], "delimiter_lines": [], "league_lines": []}
+    inputs = write_text(tmp_path, title_lines=["a"], link_lines=["x"], **side_files)
     with pytest.raises(suites.JobFailedError, match="malformed line") as failure:
         suites.title_and_link_reports(spark, inputs, output=tmp_path / "reports", strict=True)
     assert failure.value.job == "orphan_pages"
@@ -37,9 +39,11 @@ def test_a_suite_stops_at_the_first_failed_job(spark, tmp_path):
 
 def test_the_visit_suite_writes_its_sample_without_returning_it(spark, tmp_path):
     line = visit(arrival="1/5/2010 9:10", appointment="1/5/2010 9:00")
-    result = suites.visit_reports(spark, write_text(tmp_path, visit_lines=[line]), percentage=100, output=tmp_path / "out")
+    inputs = write_text(tmp_path, visit_lines=[line])
+    result = suites.visit_reports(spark, inputs, percentage=100, output=tmp_path / "out")
     assert report_lines(current(spark, tmp_path / "out" / "visit_sample")) == [line]
-    assert {row.report for row in result.collect()} == {"top_visitor_host_pairs", "visitor_history", "hourly_punctuality"}
+    returned = {row.report for row in result.collect()}
+    assert returned == {"top_visitor_host_pairs", "visitor_history", "hourly_punctuality"}
 
 
 def test_an_unknown_job_is_refused(spark, tmp_path):

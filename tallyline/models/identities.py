@@ -92,7 +92,8 @@ def _comparable_pairs(spellings: DataFrame) -> DataFrame:
 
 def _with_common_ground(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the flags ``shared_host``, ``shared_companion`` and ``shared_booking``."""
-    compared = lines.join(pairs.selectExpr("explode(array(name_a, name_b)) AS name"), "name", "left_semi")
+    names = pairs.selectExpr("explode(array(name_a, name_b)) AS name").distinct()
+    compared = attach(lines, names, ["name"], "left_semi")
     busy_from = F.greatest(lines.agg(F.count("*")).scalar() * LARGEST_HOST_SHARE, F.lit(LARGEST_PARTY))
     busy_hosts = lines.groupBy("host").count().where(F.col("count") > busy_from)
     # At most 1 / LARGEST_HOST_SHARE hosts can be that busy, which bounds the broadcast.

@@ -123,8 +123,8 @@ def _tip_quality(scored: DataFrame) -> dict[str, float | None]:
 
 TIPS = Predictor(
     examples=_tip_examples,
-    hashed_features=2048,
-    learner=lambda: LinearRegression(solver="normal", regParam=1e-5, standardization=False),
+    hashed_features=1024,
+    learner=lambda: LinearRegression(solver="normal", regParam=1e-4),
     result=lambda rows: rows.selectExpr("line_id", "held_out", "tip", _PREDICTED_TIP),
     quality=_tip_quality,
 )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.operators.graph.degrees import links, page_degrees
+from tallyline.operators.joins import attach, broadcast_if_small
 from tallyline.session import shuffle_partitions
 from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
@@ -74,8 +75,8 @@ class Adjacency:
 
     def among(self, pages: DataFrame) -> "Adjacency":
         """The distinct entries that have both ends in `pages`."""
-        inner = links(self.lists.join(pages, "page", "left_semi")).join(pages, F.expr("dst = page"), "left_semi")
-        return LinkGraph.of_edges(inner).forward
+        sent = links(attach(self.lists, pages, ["page"], "left_semi"))
+        return LinkGraph.of_edges(attach(sent, pages.selectExpr("page AS dst"), ["dst"], "left_semi")).forward
 
     def _with_targets(self, state: DataFrame, how: str) -> DataFrame:
         if self._hubs is not None:
@@ -154,10 +155,11 @@ class LinkGraph:
         return Adjacency(lists, hubs, self._census[1]["links"])
 
     def _hubs(self, direction: str) -> DataFrame | None:
-        if not self._census[1][direction]:
+        count = self._census[1][direction]
+        if not count:
             return None
         shards = f"ceil(({_FANOUTS[direction]}) / {self.links_per_shard}) AS shards"
-        return materialize(self.pages.selectExpr("page", shards).where("shards > 1"))
+        return broadcast_if_small(materialize(self.pages.selectExpr("page", shards).where("shards > 1")), count)
 
     def _collect(self, pairs: DataFrame, direction: str) -> Adjacency:
         """Gather the pairs into lists. Hubs are salted first, so no list is much longer than one shard."""
@@ -171,7 +173,7 @@ class LinkGraph:
 
 def _sharded(rows: DataFrame, hubs: DataFrame, by: Column) -> DataFrame:
     shard = F.pmod(F.xxhash64(by), F.expr("nvl(shards, 1)"))
-    return rows.join(hubs, "page", "left").withColumn("shard", shard).drop("shards")
+    return attach(rows, hubs, ["page"], "left").withColumn("shard", shard).drop("shards")
 
 
 def propagate(

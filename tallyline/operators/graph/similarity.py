@@ -10,7 +10,7 @@ from tallyline.functions.fields import digest
 from tallyline.operators.cooccurrence import cooccurring_pairs
 from tallyline.operators.graph.adjacency import LinkGraph
 from tallyline.operators.graph.degrees import links
-from tallyline.operators.joins import attach, suffixed, tiled_join
+from tallyline.operators.joins import attach, broadcast_if_small, suffixed, tiled_join
 from tallyline.operators.ranking import top_per_group
 from tallyline.storage.scratch import materialize, materialize_measuring
 
@@ -45,8 +45,8 @@ def triangles(graph: LinkGraph) -> DataFrame:
 
 def cocited_pages(lists: DataFrame, members: DataFrame, n: int = 10) -> DataFrame:
     """For each page of `members`, the `n` other pages that the most distinct pages link to along with it."""
-    citing = links(lists).join(members.toDF("dst"), "dst", "left_semi").selectExpr("src", "dst AS page").distinct()
-    their_lists = lists.join(citing.selectExpr("src AS page"), "page", "left_semi")
+    citing = attach(links(lists).toDF("src", "page"), members, ["page"], "left_semi").distinct()
+    their_lists = attach(lists, citing.selectExpr("src AS page"), ["page"], "left_semi")
     shared = (
         attach(links(their_lists).distinct(), citing, ["src"])
         .where("dst != page")
@@ -64,19 +64,19 @@ def similar_pages(graph: LinkGraph, threshold: float = 0.7, min_targets: int = 5
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     bar, longest = Fraction(str(threshold)), graph.links_per_shard
-    sizes, figures = materialize_measuring(
-        graph.forward.sizes().where(f"size >= {min_targets}"), too_long=F.expr(f"count_if(size > {longest})")
-    )
+    sizes, figures = materialize_measuring(graph.forward.sizes(), too_long=F.expr(f"count_if(size > {longest})"))
+    too_long = broadcast_if_small(sizes.where(f"size > {longest}"), figures["too_long"])
     sets = (
-        graph.forward.lists.join(sizes.where(f"size <= {longest}"), "page", "left_semi")
+        attach(graph.forward.lists, too_long, ["page"], "left_anti")
         .groupBy("page")
         .agg(F.expr("sort_array(flatten(collect_list(targets))) AS targets"))
+        .where(f"size(targets) >= {min_targets}")
     )
     pairs = _similar_sets(materialize(sets.withColumn("content", digest(F.col("targets").cast("string")))), bar)
     if not figures["too_long"]:
         return pairs
-    partners = sizes.where(f"size >= {math.ceil(bar * longest)}")
-    entries = links(graph.forward.lists.join(partners, "page", "left_semi"))
+    partners = sizes.where(f"size >= {max(math.ceil(bar * longest), min_targets)}")
+    entries = links(attach(graph.forward.lists, partners, ["page"], "left_semi"))
     long_pairs = (
         cooccurring_pairs(materialize(entries.selectExpr("dst AS group", "src AS item", "1 AS weight")), 1)
         .withColumn("either", F.expr("support_a + support_b - shared"))

@@ -9,6 +9,14 @@ from tallyline.session import shuffle_partitions
 
 ROWS_PER_TILE = 512
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 48
+
+
+def broadcast_if_small(narrow: DataFrame, rows: int, text_bytes: int = 0) -> DataFrame:
+    """Mark a table of a few columns for broadcast if its measured size allows. Otherwise joins shuffle it."""
+    return F.broadcast(narrow) if rows * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES else narrow
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose key may be hot, to a `lookup` that has few rows per key.

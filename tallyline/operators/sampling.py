@@ -7,10 +7,12 @@ from tallyline.functions.draws import drawn, lot
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.visits import punctuality_totals
 
+COMPLETE = "arrival_raw != '' AND appointment_raw != ''"
+
 
 def complete(visits: DataFrame) -> DataFrame:
     """The visits whose arrival and appointment are both filled in, readably or not."""
-    return visits.where("arrival_raw != '' AND appointment_raw != ''")
+    return visits.where(COMPLETE)
 
 
 def sample_by(rows: DataFrame, key: str, percentage: int, seed: int) -> DataFrame:

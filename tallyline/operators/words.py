@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import integer
@@ -26,18 +26,28 @@ class WordRules:
     def words(self, rows: DataFrame, *keep: str, text: str = "line") -> DataFrame:
         """One row per occurrence of a word: ``word`` and the columns in `keep`."""
         split = rows.select(*keep, F.explode(trimmed_pieces(text, self.delimiters)).alias("word"))
-        return split.withColumn("word", F.lower("word")).join(self.stop_words, "word", "left_anti")
+        return self._without_stop_words(split.withColumn("word", F.lower("word")))
+
+    def distinct_words(self, rows: DataFrame, *keep: str, text: str = "line") -> DataFrame:
+        """Like `words`, with each word only once per row."""
+        own_words = F.array_distinct(self._folded(text))
+        return self._without_stop_words(rows.select(*keep, F.explode(own_words).alias("word")))
 
     def words_marking_repeats(self, rows: DataFrame, text: str = "line") -> DataFrame:
         """Like `words`, with ``repeat`` set on all but one occurrence of a word within a row."""
-        ordered = rows.select(F.sort_array(F.transform(trimmed_pieces(text, self.delimiters), F.lower)).alias("words"))
-        return (
+        ordered = rows.select(F.sort_array(self._folded(text)).alias("words"))
+        return self._without_stop_words(
             ordered.select("words", F.posexplode_outer("words").alias("place", "word"))
             .where("word IS NOT NULL")
             .selectExpr("word", "word <=> get(words, place - 1) AS repeat")
-            .join(self.stop_words, "word", "left_anti")
         )
 
+    def _folded(self, text: str) -> Column:
+        return F.transform(trimmed_pieces(text, self.delimiters), F.lower)
+
+    def _without_stop_words(self, words: DataFrame) -> DataFrame:
+        return attach(words, self.stop_words, ["word"], "left_anti")
+
 
 def prose_tokens(
     rows: DataFrame,
@@ -118,12 +128,7 @@ def word_pairs(titles: DataFrame, rules: WordRules, min_titles: int = 3) -> Data
     distinct = titles.groupBy("line").agg(F.count("*").alias("weight"))
     # The numbers are stored with the words in the same task that draws them, so a task that is run again is harmless.
     numbered = distinct.withColumn("group", F.monotonically_increasing_id())
-    own_words = F.array_distinct(F.transform(trimmed_pieces("line", rules.delimiters), F.lower))
-    members = materialize(
-        numbered.select("group", "weight", F.explode(own_words).alias("word"))
-        .join(rules.stop_words, "word", "left_anti")
-        .withColumnRenamed("word", "item")
-    )
+    members = materialize(rules.distinct_words(numbered, "group", "weight").withColumnRenamed("word", "item"))
     worded_titles = members.select("group", "weight").distinct().agg(F.sum("weight")).scalar()
     lift = F.col("shared").cast("double") * worded_titles / F.expr("double(support_a) * support_b")
     pairs = cooccurring_pairs(members, min_titles).select("item_a", "item_b", "shared", lift)

@@ -1,7 +1,7 @@
 """Jobs that check the delivered feeds and load them into typed Parquet tables.
 
-A load publishes its tables, among them ``quarantine`` (line_id, reason, line), as the next version of its output
-folder. Running it again therefore replaces the earlier load as a whole and never adds to it.
+A load publishes its tables, among them a quarantine of the malformed lines with their id and a reason, as the next
+version of its output folder. Running it again therefore replaces the earlier load as a whole and never adds to it.
 """
 
 from functools import reduce

@@ -17,10 +17,13 @@ from tallyline.storage.tables import Store
 from tallyline.streaming import aggregates, runner
 from tallyline.streaming.sink import Query, into_store, into_table
 
+# A backlog in a landing folder is worked off in micro-batches of this size.
+LIVE_BATCH_BYTES = 256 * 2**30
+
 
 def _follow(store: Store, inputs: Inputs, feed: str, batches: int, live: bool, *queries: Query) -> None:
     if live:
-        runner.catch_up(store.spark, feed, locate(store.spark, inputs, feed), queries)
+        runner.catch_up(store.spark, feed, locate(store.spark, inputs, feed), queries, LIVE_BATCH_BYTES)
     else:
         runner.replay(read_feed(store.spark, inputs, feed), feed, store.root, batches, queries)
 

@@ -5,18 +5,22 @@ not. A suite returns the lines it wrote, read back as (report, line_no, line).
 """
 
 from collections.abc import Callable, Mapping
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline import metrics
-from tallyline.operators import words
+from tallyline.functions.draws import drawn
+from tallyline.operators import sampling, visits, words
 from tallyline.operators.graph import degrees
-from tallyline.plans import report_formats, visits
+from tallyline.plans import report_formats
 from tallyline.sinks.outputs import Output, output_folder
 from tallyline.sinks.reports import read_reports
+from tallyline.sources.checked import CheckedScan
 from tallyline.sources.feeds import Inputs, read_feed
 from tallyline.sources.graphs import scan_lists
+from tallyline.sources.layouts import VISITS
 from tallyline.sources.side_inputs import read_league, read_word_rules
 from tallyline.storage.scratch import materialize
 from tallyline.storage.versions import VersionedFolder
@@ -94,19 +98,29 @@ def visit_reports(
     output: Output = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the sample and the three reports of the visitor log, or only `job`.
+    """Write the sample and the three reports of the visitor log, or only `job`. The log is parsed once for all.
 
     The sample's lines are returned only if it is the one job asked for.
     """
 
-    def writing(function: Callable[..., DataFrame]) -> Callable[[str], DataFrame]:
-        return lambda to: function(spark, inputs, output=to, strict=strict)
+    @cache
+    def log() -> DataFrame:
+        columns = ("visitor", "host", "arrival_ts", "appointment_ts")
+        scan = CheckedScan(spark, inputs, VISITS, *columns, "arrival_raw", "appointment_raw", strict=strict)
+        line_if_sampled = F.when(F.expr(sampling.COMPLETE) & drawn(percentage, seed, "line_id"), F.col("line"))
+        return scan.finish(scan.records.select("line_id", *columns, line_if_sampled.alias("line")))
+
+    def history() -> DataFrame:
+        return visits.visitor_history(log()).withColumn("report_line", report_formats.history_line())
+
+    def punctuality() -> DataFrame:
+        return visits.hourly_punctuality(log()).withColumn("report_line", report_formats.punctuality_line())
 
     jobs = {
-        "visit_sample": writing(partial(visits.visit_sample, percentage=percentage, seed=seed)),
-        "top_visitor_host_pairs": writing(partial(visits.top_visitor_host_pairs, n=n)),
-        "visitor_history": writing(visits.visitor_history),
-        "hourly_punctuality": writing(visits.hourly_punctuality),
+        "visit_sample": lambda to: report_formats.write_sample(log().where("line IS NOT NULL"), to),
+        "top_visitor_host_pairs": lambda to: report_formats.write_top_list(visits.top_visitor_host_pairs(log(), n), to),
+        "visitor_history": lambda to: report_formats.write_history(history(), to),
+        "hourly_punctuality": lambda to: report_formats.write_punctuality(punctuality(), to),
     }
     written = _run(spark, jobs, output_folder(spark, output, "visit_reports"), job)
     if job is None:

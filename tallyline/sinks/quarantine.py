@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.sources.layouts import accepted, rejected
 from tallyline.storage import files
 from tallyline.storage.scratch import write_table
 
+# The subfolders of a load.
+RECORDS = "table=records"
+QUARANTINE = "table=quarantine"
+
 
 def write_with_quarantine(parsed: DataFrame, folder: str, *, keep_line: bool = False) -> DataFrame:
-    """Write ``<folder>/records`` and ``<folder>/quarantine`` (line_id, reason, line), and return the former.
+    """Write the well-formed lines to `RECORDS` and the others, with a ``reason``, to `QUARANTINE`; return the former.
 
-    The feed is parsed once: a partitioned write separates the two kinds of lines.
+    One partitioned write does both, so the feed is parsed once. Records keep their raw line only with `keep_line`.
     """
-    spark, staging = parsed.sparkSession, f"{folder}/staging"
+    spark, rows = parsed.sparkSession, parsed.withColumnRenamed("defect", "reason")
     if not keep_line:
-        parsed = parsed.withColumn("line", F.expr("IF(defect IS NULL, NULL, line)"))
-    parsed.withColumn("sound", F.isnull("defect")).write.partitionBy("sound").parquet(staging)
-
-    records = accepted(parsed) if keep_line else accepted(parsed).drop("line")
-    if files.exists(spark, f"{staging}/sound=true"):
-        files.publish(spark, f"{staging}/sound=true", f"{folder}/records")
-    else:
-        write_table(records.limit(0), f"{folder}/records")
-    write_table(rejected(spark.read.schema(parsed.schema).parquet(staging)), f"{folder}/quarantine")
-    return spark.read.schema(records.schema).parquet(f"{folder}/records")
+        rows = rows.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
+    table = F.expr("IF(reason IS NULL, 'records', 'quarantine')")
+    rows.withColumn("table", table).write.partitionBy("table").parquet(folder, mode="errorifexists")
+    for name in {RECORDS, QUARANTINE} - set(files.names(spark, folder)):
+        write_table(rows.limit(0), f"{folder}/{name}")
+    records = spark.read.schema(rows.schema).parquet(f"{folder}/{RECORDS}").drop("reason")
+    return records if keep_line else records.drop("line")

@@ -1,18 +1,22 @@
-"""The small lists that steer jobs: delimiters, stop words and the league.
-
-Stop words and the league stay DataFrames and are joined without a hint. Spark broadcasts them while their files are
-small, and shuffles them otherwise.
-"""
+"""The small lists that steer jobs: delimiters, stop words and the league."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import integer
 from tallyline.functions.text import trim_blanks
+from tallyline.operators.joins import broadcast_if_small
 from tallyline.operators.words import WordRules
 from tallyline.sources.feeds import Inputs, read_feed
 
 
+def read_lookup(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
+    """A side file's lines. They are measured, and joins broadcast them only if they really are few."""
+    lines = read_feed(spark, inputs, feed)
+    rows, text_bytes = lines.coalesce(1).selectExpr("count(*)", "nvl(sum(octet_length(line)), 0)").collect()[0]
+    return broadcast_if_small(lines, rows, text_bytes)
+
+
 def read_delimiters(spark: SparkSession, inputs: Inputs) -> str:
     """The distinct characters of the delimiter file. Whatever its size, Unicode bounds their number."""
     lines = read_feed(spark, inputs, "delimiter_lines").coalesce(1)
@@ -22,9 +26,9 @@ def read_delimiters(spark: SparkSession, inputs: Inputs) -> str:
 
 def read_word_rules(spark: SparkSession, inputs: Inputs) -> WordRules:
     """The delimiters, and the stop words exactly as they are written."""
-    return WordRules(read_delimiters(spark, inputs), read_feed(spark, inputs, "stop_words").toDF("word"))
+    return WordRules(read_delimiters(spark, inputs), read_lookup(spark, inputs, "stop_words").toDF("word"))
 
 
 def read_league(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The league as (page), possibly with repeats. Lines that are no integer after trimming are ignored."""
-    return read_feed(spark, inputs, "league_lines").select(integer(trim_blanks("line")).alias("page")).dropna()
+    return read_lookup(spark, inputs, "league_lines").select(integer(trim_blanks("line")).alias("page")).dropna()

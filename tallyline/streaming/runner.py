@@ -27,9 +27,15 @@ DEFAULTS = {
 _starting = threading.Lock()
 
 
-def catch_up(spark: SparkSession, feed: str, landing: str, queries: Sequence[Query]) -> None:
-    """Process the Parquet files that have appeared under `landing` since the queries last ran, then stop."""
-    stream = spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True).parquet(landing)
+def catch_up(
+    spark: SparkSession, feed: str, landing: str, queries: Sequence[Query], max_bytes: int | None = None
+) -> None:
+    """Process the Parquet files that have appeared under `landing` since the queries last ran, then stop.
+
+    They make one micro-batch or, oldest first, several of at most `max_bytes`.
+    """
+    reader = spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
+    stream = (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(landing)
     running = []
     try:
         with _session_defaults(spark):

@@ -16,12 +16,20 @@ from tests.comparison import assert_same_rows, sql_rows
 from tests.feeds import write_text
 
 COMPLETE = "arrival_raw <> '' AND appointment_raw <> ''"
+LATE_SHARES = """
+    SELECT hour(appointment_ts), count(*), avg((delay > 0)::INTEGER) FROM visits WHERE delay IS NOT NULL GROUP BY 1"""
 
 
 def within_five_sigma(kept: int, n: int, probability: float) -> bool:
     return abs(kept - probability * n) <= 1 + 5 * math.sqrt(probability * (1 - probability) * n)
 
 
+@pytest.fixture(params=["awkward", "medium"])
+def folder(request):
+    """Small tables with awkward rows, then larger ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def reshuffled(spark, medium, tmp_path_factory):
     """The same visitor log in another order and in several files."""
@@ -37,9 +45,9 @@ def test_a_sample_depends_on_the_seed_and_not_on_storage(spark, medium, reshuffl
     assert set(job(spark, medium, seed=1).collect()) != set(sample)
 
 
-def test_line_sample(spark, medium):
-    eligible = set(sql_rows(medium, "visits", f"SELECT line_id, line FROM visits WHERE {COMPLETE}"))
-    sample = [tuple(row) for row in visits.visit_sample(spark, medium, percentage=20).collect()]
+def test_line_sample(spark, folder):
+    eligible = set(sql_rows(folder, "visits", f"SELECT line_id, line FROM visits WHERE {COMPLETE}"))
+    sample = [tuple(row) for row in visits.visit_sample(spark, folder, percentage=20).collect()]
     assert set(sample) <= eligible
     assert within_five_sigma(len(sample), len(eligible), 0.2)
 
@@ -52,9 +60,9 @@ def test_a_visitor_is_sampled_with_all_lines_or_none(spark, awkward):
     assert within_five_sigma(len(chosen), len({visitor for _, visitor, _ in lines}), 0.5)
 
 
-def test_every_host_gets_twenty_lines_drawn_evenly(spark, medium):
-    eligible = dict(sql_rows(medium, "visits", f"SELECT host, list(line_id) FROM visits WHERE {COMPLETE} GROUP BY 1"))
-    sample = visits.visit_sample_per_host(spark, medium).collect()
+def test_every_host_gets_twenty_lines_drawn_evenly(spark, folder):
+    eligible = dict(sql_rows(folder, "visits", f"SELECT host, list(line_id) FROM visits WHERE {COMPLETE} GROUP BY 1"))
+    sample = visits.visit_sample_per_host(spark, folder).collect()
     assert Counter(row.host for row in set(sample)) == {host: min(20, len(ids)) for host, ids in eligible.items()}
     assert all(row.eligible == len(eligible[row.host]) and row.weight == max(1, row.eligible / 20) for row in sample)
     lower = [2 * sorted(eligible[row.host]).index(row.line_id) < row.eligible for row in sample if row.eligible > 20]
@@ -63,11 +71,8 @@ def test_every_host_gets_twenty_lines_drawn_evenly(spark, medium):
 
 def test_punctuality_estimate_is_within_its_margin(spark, data_root):
     large = data_root / "sf0.1"
-    exact = """
-        SELECT hour(appointment_ts), count(*), avg((delay > 0)::INTEGER)
-        FROM visits WHERE delay IS NOT NULL GROUP BY 1"""
     estimates = {row.hour: row for row in visits.punctuality_estimate(spark, large).collect()}
-    for hour, planned, late_share in sql_rows(large, "visits", exact):
+    for hour, planned, late_share in sql_rows(large, "visits", LATE_SHARES):
         row = estimates.pop(hour, None)
         assert within_five_sigma(row.sampled if row else 0, planned, 0.1)
         if row:
@@ -76,9 +81,12 @@ def test_punctuality_estimate_is_within_its_margin(spark, data_root):
     assert not estimates
 
 
-@pytest.mark.parametrize("size", ["awkward", "medium"])
-def test_distinct_visitors_from_stored_sketches(spark, request, tmp_path, size):
-    folder = request.getfixturevalue(size)
+def test_an_estimate_from_all_lines_is_exact(spark, awkward):
+    estimate = visits.punctuality_estimate(spark, awkward, percentage=100)
+    assert_same_rows(estimate.drop("sampled", "margin"), sql_rows(awkward, "visits", LATE_SHARES))
+
+
+def test_distinct_visitors_from_stored_sketches(spark, folder, tmp_path):
     exact = """
         SELECT host, period, count(*), count(DISTINCT visitor)
         FROM visits, unnest([strftime(appointment_ts, '%Y-%m'), year(appointment_ts)::VARCHAR, 'all']) AS p (period)
@@ -108,9 +116,7 @@ def test_frequent_words_of_a_tiny_text(spark, tmp_path):
     assert_same_rows(text.approx_frequent_words(spark, inputs), [("a", 2, 3), ("", 1, 3)])
 
 
-@pytest.mark.parametrize("size", ["awkward", "medium"])
-def test_tip_quantiles_are_real_tips_near_their_position(spark, request, size):
-    folder = request.getfixturevalue(size)
+def test_tip_quantiles_are_real_tips_near_their_position(spark, folder):
     exact = sql_rows(folder, "trips", "SELECT weekday, hour, list(tip::DOUBLE ORDER BY tip) FROM trips GROUP BY ALL")
     estimates = trips.approx_tip_quantiles(spark, folder).collect()
     for row, (weekday, hour, tips) in zip(sorted(estimates), sorted(exact), strict=True):
@@ -125,9 +131,7 @@ def pages_and_links(folder, view="links"):
     return pages, sql_rows(folder, view, f"SELECT src, dst FROM {view}")
 
 
-@pytest.mark.parametrize("size", ["awkward", "medium"])
-def test_reach_is_close_to_a_search_from_every_page(spark, request, size):
-    folder = request.getfixturevalue(size)
+def test_reach_is_close_to_a_search_from_every_page(spark, folder):
     pages, edges = pages_and_links(folder)
     reach = {page: {page} for page in pages}
     for _ in range(3):
@@ -181,6 +185,12 @@ def test_two_cliques_joined_by_one_link_are_two_communities(spark, tmp_path):
     assert_same_rows(result, [(1, 1, 1), *((page, first, 6) for first in (10, 20) for page in range(first, first + 6))])
 
 
+def test_communities_do_not_depend_on_partitioning(spark, awkward, settings):
+    first = links.link_communities(spark, awkward, sweeps=2).collect()
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(links.link_communities(spark, awkward, sweeps=2), first)
+
+
 def test_pruning_writes_the_links_that_remain(spark, tmp_path):
     inputs = write_text(tmp_path, link_lines=["1: 2 2 4", "2: 1", "3: 3 5", "4: 5", "6: 4 5"])
     assert_same_rows(links.dead_end_pruning(spark, inputs, output=tmp_path / "rest"), [(5, 1), (4, 2), (6, 3)])

@@ -42,13 +42,43 @@ def test_tips_are_predicted_much_better_than_by_the_average(spark, medium, tmp_p
     assert np.isfinite(as_pandas(TIPS.score(examples, f"{tmp_path}/out/model")).predicted_tip).sum() == len(odd)
 
 
-def test_held_out_tips_do_not_reach_the_model(spark, tmp_path):
-    def predictions(held_out_tip: str) -> list[float]:
-        lines = [trip(f"2023-03-{day} 08:00:00", held_out_tip if day > 24 else "2") for day in range(1, 32)]
-        result = learning.tip_model(spark, write_text(tmp_path / held_out_tip, trip_lines=lines))
-        return [row.predicted_tip for row in sorted(result.collect())]
+def planted_tips(flipped: bool) -> dict:
+    """On even days people pay by card and tip. `flipped` reverses the outcome of the held-out rows."""
+    tipped = {day: (day % 2 == 0) != (flipped and day > 24) for day in range(1, 31)}
+    lines = [trip(f"2023-03-{day} 8:0:0", str(2 * tipped[day]), payment=str(1 + day % 2)) for day in tipped]
+    return {"trip_lines": [*lines, "cut,line"]}
 
-    assert predictions("0") == pytest.approx(predictions("9"), abs=1e-9)
+
+def planted_no_shows(flipped: bool) -> dict:
+    """On even days, appointments are at eight and nobody comes."""
+    missed = {day: (day % 2 == 0) != (flipped and day > 24) for day in range(1, 31)}
+    lines = [visit(arrival="" if missed[day] else "?", appointment=f"3/{day}/2023 {8 + day % 2}:00") for day in missed]
+    return {"visit_lines": [*lines, visit(appointment="soon")]}
+
+
+def planted_acceptance(flipped: bool) -> dict:
+    """The questions with an even id have a tag and an accepted answer."""
+    accepted = {n: (n % 2 == 0) != (flipped and n % 5 == 0) for n in range(1, 31)}
+    lines = [f"1,{n},{'99' if accepted[n] else ''},,,{'' if n % 2 else 'Easy'}" for n in accepted]
+    return {"post_lines": [*lines, "2,98,,97,,"]}
+
+
+@pytest.mark.parametrize(
+    ("job", "planted"),
+    [
+        (learning.tip_model, planted_tips),
+        (learning.no_show_model, planted_no_shows),
+        (learning.solved_question_model, planted_acceptance),
+    ],
+)
+def test_a_planted_rule_is_learned_from_the_training_rows_alone(spark, tmp_path, job, planted):
+    plain, flipped = (
+        [row[-1] for row in sorted(job(spark, write_text(tmp_path / str(flip), **planted(flip))).collect())]
+        for flip in (False, True)
+    )
+    assert len(plain) == 30
+    assert max(plain[0::2]) < 0.5 < min(plain[1::2])
+    assert flipped == pytest.approx(plain, abs=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -96,6 +126,22 @@ def test_question_clusters_explain_most_of_the_spread(spark, medium, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/centres").select("cluster", "size"), Counter(rows.cluster).items())
 
 
+@pytest.mark.parametrize(("scores", "kinds"), [([], 0), ([""], 1), (["", "0", "-70", "70"], 3)])
+def test_fewer_distinct_questions_than_clusters(spark, tmp_path, scores, kinds):
+    inputs = write_text(tmp_path, post_lines=["junk", *(f"1,{n},,,{score}," for n, score in enumerate(scores))])
+    clusters = [row.cluster for row in learning.question_clusters(spark, inputs).collect()]
+    assert (len(clusters), len(set(clusters))) == (len(scores), kinds)
+
+
+def test_the_link_that_a_clique_lacks_is_suggested_first(spark, tmp_path):
+    edges = {(a, b) for first in (10, 20) for a in range(first, first + 7) for b in range(first, first + 7)}
+    lines = [f"{a}: {b} {b}" for a, b in edges - {(10, 11), (22, 25)}]
+    inputs = write_text(tmp_path, link_lines=[*lines, "1: 1", "2:", "junk"])
+    best = learning.link_suggestions(spark, inputs, n=1, hold_out=False).collect()
+    assert {(10, 11, 1), (22, 25, 1)} <= set(map(tuple, best))
+    assert all(row.page >= 10 for row in best)
+
+
 def test_suggestions_recover_more_hidden_links_than_the_most_linked_pages(spark, medium):
     edges = set(sql_rows(medium, "edges", "SELECT src, dst FROM edges WHERE src <> dst"))
     hidden = {edge for edge in edges if sum(edge) % 10 == 0}

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyline.plans import loads, suites
+from tallyline.sinks.quarantine import QUARANTINE, RECORDS
 from tallyline.sources.feeds import read_feed
 from tallyline.storage.versions import VersionedFolder
 from tests.comparison import assert_same_rows
@@ -71,7 +72,7 @@ def test_after_a_rerun_each_line_is_loaded_or_quarantined_once(spark, awkward, t
     first = job(spark, awkward, output=tmp_path).collect()
     assert_same_rows(job(spark, awkward, output=tmp_path), first)
 
-    quarantine = spark.read.parquet(f"{current(spark, tmp_path)}/quarantine").collect()
+    quarantine = spark.read.parquet(f"{current(spark, tmp_path)}/{QUARANTINE}").collect()
     accounted = [*{row.line_id for row in first}, *(row.line_id for row in quarantine)]
     lines = {row.line_id: row.line for row in read_feed(spark, awkward, feed).collect()}
     assert sorted(accounted) == sorted(lines)
@@ -80,8 +81,8 @@ def test_after_a_rerun_each_line_is_loaded_or_quarantined_once(spark, awkward, t
 
 def test_loaded_visits_keep_the_raw_line(spark, tmp_path):
     loads.load_visits(spark, write_text(tmp_path, visit_lines=[visit()]), output=tmp_path / "out")
-    assert spark.read.parquet(f"{current(spark, tmp_path / 'out')}/records").first().line == visit()
-    assert spark.read.parquet(f"{current(spark, tmp_path / 'out')}/quarantine").isEmpty()
+    assert spark.read.parquet(f"{current(spark, tmp_path / 'out')}/{RECORDS}").first().line == visit()
+    assert spark.read.parquet(f"{current(spark, tmp_path / 'out')}/{QUARANTINE}").isEmpty()
 
 
 def test_a_graph_with_text_ids(spark, tmp_path):

@@ -21,7 +21,8 @@ class Batch:
 def pending_batches(lines: DataFrame, count: int, done: list[str]) -> list[Batch]:
     """Up to `count` batches that hold the lines delivered after the batches whose ids are in `done`.
 
-    A feed without delivery times cannot grow in this sense. It is cut into `count` shares by a hash of its rows.
+    Each gets about the same number of deliveries. A feed without delivery times cannot grow in this sense, and is cut
+    into `count` shares by a hash of its rows.
     """
     if count < 1:
         raise ValueError(f"the number of batches must be positive, not {count}")
@@ -34,14 +35,26 @@ def pending_batches(lines: DataFrame, count: int, done: list[str]) -> list[Batch
     return [batch for batch in shares if batch.id not in done]
 
 
+def with_id_ranges(lines: DataFrame, batches: list[Batch]) -> list[Batch]:
+    """The same batches, each also confined to the range of its line ids.
+
+    Spark hands a filter on ids to Parquet, but not one on timestamps without zone. So if the feed is stored roughly in
+    the order of delivery, a batch now skips the row groups of all the others.
+    """
+    if not batches:
+        return []
+    ids = [F.when(batch.rows, F.col("line_id")) for batch in batches]
+    ranges = lines.agg(*(F.array(F.min(own), F.max(own)) for own in ids)).first()
+    return [Batch(batch.id, batch.rows & F.col("line_id").between(*ends)) for batch, ends in zip(batches, ranges)]
+
+
 def _by_delivery(lines: DataFrame, count: int, done: list[str]) -> list[Batch]:
     marks = [datetime.strptime(batch_id, _ID) for batch_id in done if batch_id.startswith("until-")]
     pending = _after(max(marks)) if marks else F.lit(True)
-    first, last = lines.where(pending).agg(F.min("delivered_at"), F.max("delivered_at")).first()
-    if first is None:
-        return []
+    moments = lines.where(pending).select("delivered_at").distinct()
+    cuts = (F.percentile_approx("delivered_at", i / count) for i in range(1, count))
     batches = []
-    for end in sorted({last - (last - first) * i // count for i in range(count)}):
+    for end in sorted(set(moments.agg(F.max("delivered_at"), *cuts).first()) - {None}):
         batches.append(Batch(end.strftime(_ID), pending & ~_after(end)))
         pending = _after(end)
     return batches

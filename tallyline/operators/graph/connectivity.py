@@ -178,7 +178,7 @@ def bow_tie(graph: LinkGraph) -> DataFrame:
     return upstream.join(downstream, "page").selectExpr("page", f"{region} AS region")
 
 
-def approx_reach(graph: LinkGraph, hops: int = 3, precision: int = 8) -> DataFrame:
+def approx_reach(graph: LinkGraph, hops: int = 3, precision: int = 9) -> DataFrame:
     """(page, reach): about how many pages, itself included, lead to the page within `hops` links.
 
     Each page keeps a HyperLogLog sketch of 2**`precision` bytes and merges those of the pages that link to it

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.draws import drawn, lot
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.visits import punctuality_totals
+from tallyline.storage.scratch import materialize
 
 COMPLETE = "arrival_raw != '' AND appointment_raw != ''"
 
@@ -22,8 +23,9 @@ def sample_by(rows: DataFrame, key: str, percentage: int, seed: int) -> DataFram
 
 def sample_per_host(visits: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly `n` lines of each host, or all if fewer. ``weight`` is how many lines a drawn one stands for."""
-    sizes = visits.groupBy("host").agg(F.count("*").alias("eligible"))
-    chosen = top_per_group(visits.select("host", "line_id"), ["host"], n, lot(seed, "line_id"))
+    lines = materialize(visits.select("host", "line_id"))
+    sizes = lines.groupBy("host").agg(F.count("*").alias("eligible"))
+    chosen = top_per_group(lines, ["host"], n, lot(seed, "line_id"))
     return chosen.join(sizes, "host").selectExpr(
         "line_id", "host", "eligible", f"eligible / least(eligible, {n}) AS weight"
     )

@@ -121,6 +121,6 @@ def approx_page_reach(spark: SparkSession, inputs: Inputs, *, hops: int = 3) ->
     return connectivity.approx_reach(read_graph(spark, inputs), hops)
 
 
-def link_communities(spark: SparkSession, inputs: Inputs, *, sweeps: int = 8, seed: int = 0) -> DataFrame:
+def link_communities(spark: SparkSession, inputs: Inputs, *, max_sweeps: int = 30, seed: int = 0) -> DataFrame:
     """Assign each page to a community of pages that link mostly to each other."""
-    return communities(read_graph(spark, inputs), sweeps, seed)
+    return communities(read_graph(spark, inputs), max_sweeps, seed)

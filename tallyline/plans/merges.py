@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.incremental import links, posts, trips, visits
-from tallyline.incremental.batches import pending_batches
+from tallyline.incremental.batches import pending_batches, with_id_ranges
 from tallyline.operators.trips import AVG_TIP
 from tallyline.sinks.outputs import Output, output_folder
 from tallyline.sources.feeds import Inputs, read_feed
@@ -18,7 +18,7 @@ from tallyline.storage.tables import Change, Store
 
 def _catch_up(lines: DataFrame, folder: str, batches: int, merge: Callable[[Change, DataFrame], None]) -> Store:
     store = Store(lines.sparkSession, folder)
-    for batch in pending_batches(lines, batches, store.batches()):
+    for batch in with_id_ranges(lines, pending_batches(lines, batches, store.batches())):
         store.apply(batch.id, lines.where(batch.rows), merge)
     return store
 

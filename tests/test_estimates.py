@@ -186,9 +186,9 @@ def test_two_cliques_joined_by_one_link_are_two_communities(spark, tmp_path):
 
 
 def test_communities_do_not_depend_on_partitioning(spark, awkward, settings):
-    first = links.link_communities(spark, awkward, sweeps=2).collect()
+    first = links.link_communities(spark, awkward, max_sweeps=2).collect()
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(links.link_communities(spark, awkward, sweeps=2), first)
+    assert_same_rows(links.link_communities(spark, awkward, max_sweeps=2), first)
 
 
 def test_pruning_writes_the_links_that_remain(spark, tmp_path):

@@ -1,84 +1,91 @@
-"""Topics of books, by latent Dirichlet allocation on their word counts."""
+"""Topics of books, by non-negative factorisation of their TF-IDF matrix.
+
+Alternating least squares keeps both the books' and the words' factors distributed, so neither the vocabulary nor the
+length of a book has to be cut.
+"""
 
 import math
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyline.operators.joins import attach
-from tallyline.operators.ranking import first_rows
+from tallyline.operators.ranking import top_per_group
 from tallyline.session import shuffle_partitions
-from tallyline.storage.scratch import materialize, materialize_measuring, new_path
+from tallyline.storage.scratch import materialize, materialize_measuring
 
-# A word in fewer books than this, or in a larger share of them, says nothing about what books have in common.
+# A word in fewer books than this, or in a larger share of them, says nothing about what books have in common. The
+# share does not apply to words in only a handful of books.
 MIN_BOOKS = 3
 MAX_BOOK_SHARE = 0.25
+HANDFUL = 10
 
-# The online learner updates the topics after looking at about this many books.
-BOOKS_PER_UPDATE = 50_000
+# Every book's TF-IDF vector is scaled to this length, so that a long book counts no more than a short one.
+BOOK_LENGTH = 20
 
-# Each task returns a whole topic matrix per update, so it should have at least this many books to look at.
-BOOKS_PER_TASK = 100
+ENTRIES_PER_BLOCK = 25_000
+_ID_BANDS = 4096
 
 
 def learn_topics(
-    words: DataFrame,
-    topics: int = 20,
-    leading_words: int = 10,
-    vocabulary_size: int = 100_000,
-    iterations: int = 15,
-    seed: int = 0,
+    words: DataFrame, topics: int = 20, leading_words: int = 10, iterations: int = 10, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """From (book_id, word) rows, the tables (topic, leading_words) and (book_id, topic, share).
 
-    Every book with a word gets a share for every topic, and its shares sum to 1. The model is a matrix of `topics` by
-    at most `vocabulary_size` numbers, and a book is a vector of at most as many counts, however long it is.
+    Every book with a word gets a share for every topic. Its shares sum to 1, and are equal if nothing is known of it.
     """
-    spark = words.sparkSession
     counts = materialize(words.groupBy("book_id", "word").count())
-    books, census = materialize_measuring(counts.select("book_id").distinct(), books=F.count("*"))
-    chosen = _vocabulary(counts, census["books"], vocabulary_size)
-    vocabulary, figures = materialize_measuring(chosen, size=F.count("*"))
-    even_mix = F.array_repeat(F.lit(1 / topics), topics)
-
-    if figures["size"]:
-        sampled = min(1.0, BOOKS_PER_UPDATE / census["books"])
-        tasks = math.ceil(sampled * census["books"] / BOOKS_PER_TASK)
-        vectors = _count_vectors(counts, vocabulary, figures["size"], min(tasks, shuffle_partitions(spark)))
-        model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=sampled, learningOffset=1.0).fit(vectors)
-        leading = (
-            model.describeTopics(leading_words)
-            .selectExpr("topic", "posexplode(termIndices) AS (place, term)")
-            .join(vocabulary, "term")
-            .groupBy("topic")
-            .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS leading_words"))
-        )
-        learned = model.transform(vectors).select("book_id", vector_to_array("topicDistribution").alias("mix"))
-        mixes = books.join(learned, "book_id", "left").withColumn("mix", F.coalesce("mix", even_mix))
-    else:
-        leading = spark.range(topics).selectExpr("int(id) AS topic", "CAST(array() AS array<string>) AS leading_words")
-        mixes = books.withColumn("mix", even_mix)
-    return leading, mixes.selectExpr("book_id", "posexplode_outer(mix) AS (topic, share)")
-
-
-def _vocabulary(counts: DataFrame, books: int, size: int) -> DataFrame:
-    """(word, term) for the most widespread words that are in several books but not in too many."""
+    books, census = materialize_measuring(_with_ids(counts.select("book_id").distinct(), "book_id"), n=F.count("*"))
     spread = counts.groupBy("word").agg(F.count("*").alias("books"))
-    telling = spread.where(F.col("books").between(MIN_BOOKS, max(MAX_BOOK_SHARE * books, min(books, 10))))
-    return first_rows(telling, size, -F.col("books"), "word").selectExpr("word", "position - 1 AS term")
+    telling = spread.where(F.col("books").between(MIN_BOOKS, max(MAX_BOOK_SHARE * census["n"], HANDFUL)))
+    vocabulary = materialize(_with_ids(telling, "word"))
+
+    book_weights, word_weights = _factorise(_tf_idf(counts, books, vocabulary, census["n"]), topics, iterations, seed)
+    leading = (
+        top_per_group(word_weights.join(vocabulary, "id"), ["topic"], leading_words, F.desc("weight"), "word")
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list(struct(position, word))).word AS words"))
+        .join(words.sparkSession.range(topics).selectExpr("int(id) AS topic"), "topic", "right")
+        .selectExpr("topic", "nvl(words, array()) AS leading_words")
+    )
+    masses = word_weights.groupBy("topic").agg(F.sum("weight").alias("mass"))
+    amounts = attach(book_weights, masses, ["topic"]).selectExpr("id", "topic", "weight * mass AS amount")
+    share = F.try_divide(F.expr("nvl(amount, 0)"), F.sum("amount").over(Window.partitionBy("id")))
+    mixes = (
+        books.selectExpr("*", f"explode(sequence(0, {topics - 1})) AS topic")
+        .join(amounts, ["id", "topic"], "left")
+        .select("book_id", "topic", F.coalesce(share, F.lit(1 / topics)).alias("share"))
+    )
+    return leading, mixes
 
 
-def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int, tasks: int) -> DataFrame:
-    """(book_id, features). Sparse vectors are written in their Parquet layout and read back, which needs no UDF."""
-    entries = attach(counts, vocabulary, ["word"]).repartition(tasks, "book_id").groupBy("book_id")
-    sparse = entries.agg(F.expr("sort_array(collect_list(struct(term, double(count) AS count))) AS e")).selectExpr(
-        "book_id", f"named_struct('type', 0Y, 'size', {size}, 'indices', e.term, 'values', e.count) AS features"
+def _with_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Add the distinct 32-bit ``id`` that the learner needs. Rows are numbered within bands, by many tasks."""
+    band = F.pmod(F.xxhash64(key), F.lit(_ID_BANDS))
+    place = F.row_number().over(Window.partitionBy(band).orderBy(key)).cast("bigint")
+    return rows.withColumn("id", (place * _ID_BANDS + band).cast("int"))
+
+
+def _tf_idf(counts: DataFrame, books: DataFrame, vocabulary: DataFrame, book_count: int) -> DataFrame:
+    """The non-zero entries of the matrix, under the learner's names: ``user`` is a book and ``item`` a word."""
+    entries = attach(counts, vocabulary, ["word"]).selectExpr(
+        "book_id", "id AS item", f"count * ln({book_count + 1} / books) AS value"
     )
-    spark = counts.sparkSession
-    path = new_path(spark, "vectors")
-    sparse.write.parquet(path)
-    return spark.read.schema(StructType([counts.schema["book_id"]]).add("features", VectorUDT())).parquet(path)
+    lengths = entries.groupBy("book_id").agg(F.expr("sqrt(sum(value * value)) AS length")).join(books, "book_id")
+    scaled = f"{BOOK_LENGTH} * value / length AS rating"
+    return attach(entries, lengths, ["book_id"]).selectExpr("id AS user", "item", scaled)
+
+
+def _factorise(entries: DataFrame, topics: int, iterations: int, seed: int) -> list[DataFrame]:
+    """The positive factors of the books and of the words, each as (id, topic, weight)."""
+    matrix, figures = materialize_measuring(entries, entries=F.count("*"))
+    if not figures["entries"]:
+        return [matrix.selectExpr(f"{side} AS id", "0 AS topic", "rating AS weight") for side in ("`user`", "item")]
+    blocks = min(math.ceil(figures["entries"] / ENTRIES_PER_BLOCK), shuffle_partitions(entries.sparkSession))
+    learner = ALS(rank=topics, maxIter=iterations, regParam=1e-3, implicitPrefs=True, nonnegative=True, seed=seed)
+    model = learner.setNumBlocks(blocks).fit(matrix)
+    return [
+        materialize(factors.selectExpr("id", "posexplode(features) AS (topic, weight)").where("weight > 0"))
+        for factors in (model.userFactors, model.itemFactors)
+    ]

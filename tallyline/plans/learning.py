@@ -64,7 +64,7 @@ def question_clusters(
 def book_topics(
     spark: SparkSession, inputs: Inputs, *, topics: int = 20, seed: int = 0, output: Output = None
 ) -> DataFrame:
-    """Learn the books' topics. Write ``topics`` and ``mixes``, and return them as (book_id, topic, share, words)."""
+    """Learn topics, write their leading words to ``topics`` and each book's shares to ``mixes``, and return both."""
     folder = new_output_folder(spark, output, "book_topics")
     words = read_word_rules(spark, inputs).words(read_feed(spark, inputs, "book_lines"), "book_id")
     leading, mixes = learn_topics(words, topics, seed=seed)

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -176,6 +177,20 @@ def test_planted_topics_are_found(spark, tmp_path):
         assert {word[:3] for word in book.leading_words} == {subjects[book.book_id % 4]}
 
 
+def test_leading_words_go_together_in_the_books(spark, data_root, tmp_path):
+    large = data_root / "sf0.1"
+    uses = sql_rows(large, "book_words", "SELECT word, list(DISTINCT book_id) FROM book_words GROUP BY word")
+    books = {word: set(ids) for word, ids in uses}
+    learning.book_topics(spark, large, output=tmp_path / "out")
+    topics = [row.leading_words for row in spark.read.parquet(f"{tmp_path}/out/topics").collect()]
+    overlaps = [
+        np.mean([len(books[a] & books[b]) / len(books[a] | books[b]) for a, b in combinations(words, 2)])
+        for words in topics
+    ]
+    assert len({word for words in topics for word in words}) >= 190
+    assert np.median(overlaps) >= 0.4
+
+
 def test_spellings_are_merged_only_on_enough_evidence(spark, tmp_path):
     # Made-up people, as (name, booking).
     seats = [

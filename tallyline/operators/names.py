@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from tallyline.operators.joins import suffixed
 from tallyline.storage.scratch import materialize
 
+# Wildcard patterns cost the square of a text's length. Texts of twice this length and more are filed under their two
+# ends of this length instead, of which one edit leaves at least one as it is.
+END_LENGTH = 256
+
 
 def one_edit_apart(rows: DataFrame, text: str, *same: str) -> DataFrame:
     """Pairs of rows that agree in `same` and whose `text` differs by one inserted, deleted or replaced code point.
@@ -15,10 +19,14 @@ def one_edit_apart(rows: DataFrame, text: str, *same: str) -> DataFrame:
     characters. Texts share such a pattern only if they are one edit apart, so a common first name costs nothing extra.
     """
     others = [name for name in rows.columns if name not in same]
-    before, after = f"left({text}, slot DIV 2)", f"substr({text}, (slot + 1) DIV 2 + 1)"
-    filed = rows.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS slot").select(
-        *rows.columns, F.expr(f"xxhash64(slot DIV 2, {before}, {after}) AS pattern")
-    )
+    wildcards = f"""transform(
+        sequence(0, 2 * length({text})),
+        slot -> xxhash64(slot DIV 2, left({text}, slot DIV 2), substr({text}, (slot + 1) DIV 2 + 1)))"""
+    ends = f"array(xxhash64(left({text}, {END_LENGTH})), xxhash64(right({text}, {END_LENGTH})))"
+    patterns = f"""concat(
+        IF(length({text}) <= {2 * END_LENGTH}, {wildcards}, array()),
+        IF(length({text}) >= {2 * END_LENGTH}, {ends}, array()))"""
+    filed = rows.selectExpr("*", f"explode({patterns}) AS pattern")
     return (
         suffixed(filed, "a", *others)
         .join(suffixed(filed, "b", *others).hint("merge"), ["pattern", *same])

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tallyline.functions import clock
 from tallyline.storage import files
 
-# Either a folder with one entry per feed, named after the feed, or a path for each feed name.
+# A folder with one entry per feed, named after the feed; or a path for each feed name; or, for a job that reads only
+# one feed, that feed's own file or folder.
 Inputs = str | os.PathLike | Mapping[str, str | os.PathLike]
 
+SIDE_FILES = ("stop_words", "delimiter_lines", "league_lines")
+
 SCHEMAS = {
     "title_lines": "page string, line string",
     "book_lines": "book_id bigint, line string",
@@ -21,9 +24,7 @@ SCHEMAS = {
     "visit_lines": "line_id bigint, delivered_at timestamp_ntz, line string",
     "post_lines": "line_id bigint, delivered_at timestamp_ntz, line string",
     "trip_lines": "line_id bigint, delivered_at timestamp_ntz, vendor string, line string",
-    "stop_words": "line string",
-    "delimiter_lines": "line string",
-    "league_lines": "line string",
+    **dict.fromkeys(SIDE_FILES, "line string"),
 }
 
 _SUFFIXES = (".parquet", ".txt", ".tsv", "")
@@ -40,11 +41,14 @@ def locate(spark: SparkSession, inputs: Inputs, feed: str) -> str:
         if feed not in inputs:
             raise FileNotFoundError(f"no path was given for the feed {feed}")
         return str(inputs[feed]).rstrip("/")
+    root = str(inputs).rstrip("/")
     for suffix in _SUFFIXES:
-        path = f"{str(inputs).rstrip('/')}/{feed}{suffix}"
-        if files.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{inputs} holds no feed named {feed}")
+        if files.exists(spark, f"{root}/{feed}{suffix}"):
+            return f"{root}/{feed}{suffix}"
+    holds_feeds = any(files.exists(spark, f"{root}/{other}{suffix}") for other in SCHEMAS for suffix in _SUFFIXES)
+    if holds_feeds or feed in SIDE_FILES or not files.exists(spark, root):
+        raise FileNotFoundError(f"{root} holds no feed named {feed}")
+    return root
 
 
 def read_feed(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:

@@ -142,6 +142,7 @@ _VISITS = [
     *[visit(arrival="7/5/2022 9:00", leaves=time, building="WEST") for time in ("7/6/2022 9:00", "7/6/2022 9:01")] * 2,
     *[visit(f"{last}, Jo,", host=",") for last in ("MÜLLER", "muller ", "MULLLER", "MULER", "MU𠀋LER")],
     *[visit(f"{last},JO,") for last in ("UMLLER", "MUL", "MULE")],
+    *[visit(f"{'A' * half}{middle}{'Z' * 256},JO,") for half in (254, 255, 256, 257) for middle in ("", "M", "N")],
 ]
 
 _POSTS = [

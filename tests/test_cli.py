@@ -25,7 +25,7 @@ def test_a_job_runs_from_paths_and_prints_its_figures(spark, tmp_path, capsys):
 
 
 def test_a_failure_is_reported_with_an_exit_code(spark, tmp_path, capsys):
-    assert cli.main(["orphan_pages", "--inputs", str(tmp_path)]) == 1
+    assert cli.main(["orphan_pages", "--inputs", f"{tmp_path}/missing"]) == 1
     assert "no feed named link_lines" in capsys.readouterr().err
 
 

@@ -126,8 +126,8 @@ def word_pairs(titles: DataFrame, rules: WordRules, min_titles: int = 3) -> Data
     Copies of a title are paired once and weighted.
     """
     distinct = titles.groupBy("line").agg(F.count("*").alias("weight"))
-    # The numbers are stored with the words in the same task that draws them, so a task that is run again is harmless.
-    numbered = distinct.withColumn("group", F.monotonically_increasing_id())
+    # Sorted, so that a task that is run again hands out the same numbers.
+    numbered = distinct.sortWithinPartitions("line").withColumn("group", F.monotonically_increasing_id())
     members = materialize(rules.distinct_words(numbered, "group", "weight").withColumnRenamed("word", "item"))
     worded_titles = members.select("group", "weight").distinct().agg(F.sum("weight")).scalar()
     lift = F.col("shared").cast("double") * worded_titles / F.expr("double(support_a) * support_b")

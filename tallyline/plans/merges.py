@@ -4,48 +4,51 @@ Each applies, in so many `batches`, the lines delivered since it last ran with t
 backfills a new table, finishes an interrupted run, and takes in the latest deliveries.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.incremental import links, posts, trips, visits
 from tallyline.incremental.batches import pending_batches, with_id_ranges
 from tallyline.operators.trips import AVG_TIP
 from tallyline.sinks.outputs import Output, output_folder
-from tallyline.sources.feeds import Inputs, read_feed
-from tallyline.storage.tables import Change, Store
-
-
-def _catch_up(lines: DataFrame, folder: str, batches: int, merge: Callable[[Change, DataFrame], None]) -> Store:
-    store = Store(lines.sparkSession, folder)
-    for batch in with_id_ranges(lines, pending_batches(lines, batches, store.batches())):
+from tallyline.sources.feeds import Inputs, is_table, locate, read_feed
+from tallyline.storage.tables import Merge, Store
+
+
+def _catch_up(store: Store, inputs: Inputs, feed: str, batches: int, merge: Merge) -> None:
+    spark = store.spark
+    lines = read_feed(spark, inputs, feed)
+    pending = pending_batches(lines, batches, store.batches())
+    # The lines of text files are numbered anew by each scan, so only a table's ids can narrow a batch.
+    if is_table(spark, locate(spark, inputs, feed)):
+        pending = with_id_ranges(lines, pending)
+    for batch in pending:
         store.apply(batch.id, lines.where(batch.rows), merge)
-    return store
 
 
 def posts_upsert(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep a table of each post's latest line, as exports bring new, edited and resent posts."""
-    folder = output_folder(spark, output, "posts_upsert")
-    store = _catch_up(read_feed(spark, inputs, "post_lines"), folder, batches, posts.merge_posts)
+    store = Store(spark, output_folder(spark, output, "posts_upsert"))
+    _catch_up(store, inputs, "post_lines", batches, posts.merge_posts)
     return store.read(posts.CURRENT_POSTS).drop("delivered_at")
 
 
 def link_recrawl_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep the graph of each page's latest crawl, and the degrees that follow from it."""
-    folder = output_folder(spark, output, "link_recrawl_merge")
-    return _catch_up(read_feed(spark, inputs, "link_lines"), folder, batches, links.merge_crawl).read(links.DEGREES)
+    store = Store(spark, output_folder(spark, output, "link_recrawl_merge"))
+    _catch_up(store, inputs, "link_lines", batches, links.merge_crawl)
+    return store.read(links.DEGREES)
 
 
 def visitor_history_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep the visitor histories, counting a line once however often it is sent."""
-    folder = output_folder(spark, output, "visitor_history_merge")
-    store = _catch_up(read_feed(spark, inputs, "visit_lines"), folder, batches, visits.merge_history)
+    store = Store(spark, output_folder(spark, output, "visitor_history_merge"))
+    _catch_up(store, inputs, "visit_lines", batches, visits.merge_history)
     return store.read(visits.HISTORY)
 
 
 def tip_totals_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep tip totals per date and hour, from which averages follow without reading old trips again."""
-    folder = output_folder(spark, output, "tip_totals_merge")
-    store = _catch_up(read_feed(spark, inputs, "trip_lines"), folder, batches, trips.merge_tip_totals)
+    store = Store(spark, output_folder(spark, output, "tip_totals_merge"))
+    _catch_up(store, inputs, "trip_lines", batches, trips.merge_tip_totals)
     totals = store.read(trips.TIP_TOTALS)
     return totals.selectExpr("dropoff_date", "hour", "trips", "double(tip_sum) AS tip_sum", AVG_TIP, "late_trips")

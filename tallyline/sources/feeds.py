@@ -51,14 +51,19 @@ def locate(spark: SparkSession, inputs: Inputs, feed: str) -> str:
     return root
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether the path ends in ``.parquet`` or is a folder of files that do."""
+    return path.endswith(".parquet") or files.any_match(spark, f"{path}/*.parquet")
+
+
 def read_feed(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
     """A feed's raw rows, with the columns listed in `SCHEMAS`.
 
-    A path that ends in ``.parquet`` is a table. Titles in a path that ends in ``.tsv`` are ``page<TAB>title`` lines.
-    Any other path is a text file or a folder of them.
+    Unless it `is_table`, the feed is a text file or a folder of them. Titles in a path that ends in ``.tsv`` are
+    ``page<TAB>title`` lines.
     """
     path = locate(spark, inputs, feed)
-    if path.endswith(".parquet"):
+    if is_table(spark, path):
         rows = spark.read.schema(SCHEMAS[feed]).parquet(path)
         lone_row_group = feed in _PROSE and (files.file_size(spark, path) or 0) in _ONE_ROW_GROUP
         return rows.repartition(spark.sparkContext.defaultParallelism) if lone_row_group else rows

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in a single file; None for anything else."""
     file_system, location = _resolve(spark, path)

@@ -20,6 +20,9 @@ SEGMENTS_PER_TIER = 8
 # A batch that touches more dates than this reads the table without a date filter.
 MAX_DATES_IN_FILTER = 5_000
 
+# Turns the rows of one batch into changes to a store.
+Merge = Callable[["Change", DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,7 +57,7 @@ class Store:
         """The current rows of a table."""
         return Snapshot(self._folder, self._state()["segments"]).read(table)
 
-    def apply(self, batch_id: str, rows: DataFrame, merge: Callable[["Change", DataFrame], None]) -> bool:
+    def apply(self, batch_id: str, rows: DataFrame, merge: Merge) -> bool:
         """Let `merge` turn `rows` into changes and commit them, unless this batch was applied before.
 
         Returns whether anything was done. If `merge` fails, the tables stay as they were.

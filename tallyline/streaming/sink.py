@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyline.storage.tables import Change, Store, Table
+from tallyline.storage.tables import Merge, Store, Table
 
 # Given a stream of a feed's rows, a writer that only lacks a trigger and the call to start it.
 Query = Callable[[DataFrame], DataStreamWriter]
 
 
-def into_store(store: Store, merge: Callable[[Change, DataFrame], object]) -> Query:
+def into_store(store: Store, merge: Merge) -> Query:
     """A query that applies `merge` to each micro-batch.
 
     Its checkpoint lies in the store's folder. After a stop, Spark offers the last micro-batch again under the same

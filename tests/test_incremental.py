@@ -1,6 +1,8 @@
 """Merges and streams: the order of batches, repeats, stops and restarts make no difference."""
 
+import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -49,6 +51,15 @@ def test_a_later_run_takes_only_the_new_deliveries(spark, tmp_path):
         assert len(Store(spark, tmp_path / "store").batches()) == batches
 
 
+def test_text_files_are_merged_in_the_order_in_which_they_were_changed(spark, tmp_path):
+    exports = write_text(tmp_path / "exports", a=["1,7,,,0,New", "1,7,,,0,Newest"], b=["1,7,,,0,Old"])
+    for name, day in (("a", 2), ("b", 1)):
+        os.utime(exports / f"{name}.txt", (day * 86400, day * 86400))
+    table = merges.posts_upsert(spark, exports, output=tmp_path / "store")
+    assert_same_rows(table.select("tag", "first_delivered_at"), [("Newest", datetime(1970, 1, 2))])
+    assert len(Store(spark, tmp_path / "store").batches()) == 2
+
+
 @pytest.mark.parametrize(
     ("job", "after_commit"),
     [(streams.stream_title_word_count, False), (streams.stream_orphan_watch, True), (streams.stream_tag_totals, True)],

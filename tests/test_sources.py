@@ -8,7 +8,7 @@ from tallyline.plans.links import page_degrees
 from tallyline.sources.feeds import locate
 from tallyline.sources.side_inputs import read_lookup
 from tests.comparison import assert_same_rows
-from tests.feeds import write_text
+from tests.feeds import delivered, write_tables, write_text
 
 
 def test_a_single_feed_may_be_given_as_its_own_file_or_folder(spark, tmp_path):
@@ -17,6 +17,11 @@ def test_a_single_feed_may_be_given_as_its_own_file_or_folder(spark, tmp_path):
     assert_same_rows(page_degrees(spark, folder), [(1, True, 1, 2), (2, False, 1, 0)])
 
 
+def test_a_folder_of_parquet_files_is_a_table_whatever_its_name(spark, tmp_path):
+    table = write_tables(tmp_path / "crawl", {"link_lines": delivered(["1:"])})
+    assert_same_rows(page_degrees(spark, {"link_lines": table}), [(1, True, 0, 0)])
+
+
 def test_a_missing_feed_is_never_replaced_by_another(spark, tmp_path):
     feeds, plain = write_text(tmp_path / "feeds", visit_lines=[]), write_text(tmp_path / "plain", monday=[])
     for inputs, feed in ((feeds, "link_lines"), (plain, "stop_words"), ({"visit_lines": plain}, "link_lines")):

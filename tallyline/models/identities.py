@@ -8,10 +8,11 @@ two have in common, and a name joins the one better attested name with which it
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.graph.propagation import chain_heads
 from tallyline.operators.joins import attach, suffixed
 from tallyline.operators.names import one_edit_apart
 from tallyline.operators.ranking import top_per_group
-from tallyline.storage.scratch import LoopState, materialize
+from tallyline.storage.scratch import materialize
 
 VISIT_FIELDS = ("visitor", "last_name", "first_name", "mid_name", "booking", "host", "appointment_ts")
 
@@ -54,7 +55,8 @@ def person_histories(visits: DataFrame) -> DataFrame:
         )
     )
     pairs = materialize(_comparable_pairs(spellings))
-    merged = _follow_to_the_end(_best_matches(_with_common_ground(pairs, lines)))
+    matches = _best_matches(_with_common_ground(pairs, lines))
+    merged = chain_heads(matches.toDF("page", "head")).selectExpr("page AS name", "head AS joins")
     return (
         spellings.join(merged, "name", "left")
         .groupBy(F.coalesce("joins", "name"))
@@ -129,15 +131,3 @@ def _best_matches(pairs: DataFrame) -> DataFrame:
     runner_up = F.lead("points", default=0).over(Window.partitionBy("name").orderBy("position"))
     clear = leaders.withColumn("runner_up", runner_up).where("position = 1 AND points > runner_up")
     return clear.select("name", "joins")
-
-
-def _follow_to_the_end(matches: DataFrame) -> DataFrame:
-    """Point each name at the end of its chain of matches. Every pass halves the chains."""
-    loop = LoopState()
-    matches = loop.save(matches, moved=F.count("*"))
-    while loop.figures["moved"]:
-        onward = attach(matches, matches.selectExpr("name AS joins", "joins AS further"), ["joins"], "left")
-        matches = loop.save(
-            onward.selectExpr("name", "nvl(further, joins) AS joins", "further"), moved=F.count("further")
-        ).drop("further")
-    return matches

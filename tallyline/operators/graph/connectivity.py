@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyline.operators.graph.adjacency import HOPS_PER_SAVE, Adjacency, LinkGraph, propagate
+from tallyline.operators.graph.adjacency import Adjacency, LinkGraph
+from tallyline.operators.graph.propagation import HOPS_PER_SAVE, propagate
 from tallyline.operators.joins import attach
 from tallyline.storage.scratch import materialize, materialize_measuring
 
+_OWN_STEP = "max(IF(own, step, NULL))"
+
 
 def name_groups(labels: DataFrame, label: str, name: str) -> DataFrame:
     """Turn (page, `label`) into (page, <name>_id, <name>_size), where a group's id is its smallest page."""
@@ -112,10 +115,12 @@ def pruned_dead_ends(graph: LinkGraph) -> DataFrame:
     """
 
     def update(gathered: GroupedData) -> DataFrame:
+        latest = f"greatest(max(IF(own, removed_in, NULL)), max(IF(own, NULL, removed_in)) + {_OWN_STEP})"
         return gathered.agg(
+            F.expr(f"{_OWN_STEP} AS step"),
             F.expr("any(own AND looped) AS looped"),
             F.expr("sum(IF(own, targets_left, -1)) AS targets_left"),
-            F.expr("IF(any(removed_in IS NULL), NULL, max(removed_in + int(NOT own))) AS removed_in"),
+            F.expr(f"IF(any(removed_in IS NULL), NULL, {latest}) AS removed_in"),
             F.expr("count(*) > 1 AND any(own AND removed_in IS NOT NULL) AS told"),
         ).selectExpr("* EXCEPT (told)", f"told AND ({settled}) AS active")
 
@@ -132,12 +137,13 @@ def pruned_dead_ends(graph: LinkGraph) -> DataFrame:
     )
     start = graph.pages.join(targets, "page", "left").selectExpr(
         "page",
+        "1 AS step",
         "nvl(looped, false) AS looped",
         "nvl(targets, 0) AS targets_left",
         "1 AS removed_in",
         "targets IS NULL AS active",
     )
-    outcome = propagate(graph.backward, start, update, settled, mark_self_links)
+    outcome = propagate(graph.backward, start, update, settled, mark_self_links, skip_chains=True)
     return outcome.where("targets_left = 0 AND removed_in IS NOT NULL").select("page", "removed_in")
 
 
@@ -150,19 +156,22 @@ def distances_to(graph: LinkGraph, goals: DataFrame) -> DataFrame:
 
 
 def _search(graph: LinkGraph, adjacency: Adjacency, origins: DataFrame) -> DataFrame:
-    """Breadth-first search: (page, distance, origin). All that a page hears in one hop comes from equally far."""
+    """Breadth-first search: (page, distance, origin), for the nearest and then the smallest origin."""
 
     def update(gathered: GroupedData) -> DataFrame:
-        return gathered.agg(
-            F.expr("min(distance + int(NOT own)) AS distance"),
-            F.expr("nvl(max(IF(own, origin, NULL)), min(origin)) AS origin"),
-            F.expr("count(*) > 1 AND any(distance IS NULL) AS active"),
+        heard = gathered.agg(
+            F.expr(f"{_OWN_STEP} AS step"),
+            F.expr("min(IF(own, best, NULL)) AS before"),
+            F.expr("min(IF(own, NULL, best)) AS offer"),
         )
+        best = F.expr("least(before, nvl2(offer, struct(offer.distance + step AS distance, offer.origin), NULL))")
+        return heard.withColumn("best", best).selectExpr("page", "step", "best", "NOT best <=> before AS active")
 
-    start = graph.pages.join(origins.selectExpr("page", "0 AS distance").distinct(), "page", "left").selectExpr(
-        "page", "distance", "IF(distance = 0, page, NULL) AS origin", "distance <=> 0 AS active"
+    at_origins = origins.selectExpr("page", "struct(0 AS distance, page AS origin) AS best").distinct()
+    start = graph.pages.join(at_origins, "page", "left").selectExpr(
+        "page", "1 AS step", "best", "best IS NOT NULL AS active"
     )
-    return propagate(adjacency, start, update, settled="distance IS NOT NULL")
+    return propagate(adjacency, start, update, settled="best IS NOT NULL", skip_chains=True).select("page", "best.*")
 
 
 def bow_tie(graph: LinkGraph) -> DataFrame:

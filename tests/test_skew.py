@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from tallyline.operators import joins, ranking
 from tallyline.operators.cooccurrence import cooccurring_pairs
 from tallyline.operators.graph import connectivity, pagerank, similarity
 from tallyline.operators.graph.adjacency import LinkGraph
+from tallyline.plans.catalog import JOBS
 from tallyline.plans.definitions import sql_definition
 from tallyline.sources.graphs import read_lists
 from tallyline.sources.side_inputs import read_league
 from tallyline.storage.scratch import LoopState
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.feeds import frame
+from tests.feeds import delivered, frame, write_tables
 
 
 def executed_plan(rows, capsys) -> str:
@@ -117,9 +118,35 @@ def test_the_links_of_one_page_are_sent_by_many_tasks(spark, settings, view):
     assert largest_task_share(getattr(graph, view).send(graph.pages)) < 0.3
 
 
-def test_a_long_path_takes_few_steps(spark, monkeypatch):
+@pytest.fixture
+def saves(monkeypatch):
+    """One entry for each intermediate result that is saved."""
+    saved, save = [], LoopState.save
+    monkeypatch.setattr(LoopState, "save", lambda *given, **named: saved.append(1) or save(*given, **named))
+    return saved
+
+
+def test_a_long_path_takes_few_steps(spark, request):
     graph = LinkGraph.of(spark.range(3000).selectExpr("id AS page", "array(id + 1) AS targets"))
-    saves, save = [], LoopState.save
-    monkeypatch.setattr(LoopState, "save", lambda *given, **named: saves.append(1) or save(*given, **named))
+    saves = request.getfixturevalue("saves")
     assert_same_rows(connectivity.components(graph).drop("page").distinct(), [(0, 3001)])
     assert len(saves) < 20
+
+
+@pytest.mark.parametrize("job", ["league_distance", "dead_end_pruning"])
+def test_searches_skip_long_chains(spark, tmp_path, saves, job):
+    paths = [
+        # Page 9000 has three ways to the league. The longest is one chain, and so is heard of first.
+        [9001, 9000, *range(1500, 1000, -1), 1],
+        [9000, 9010, 9011, 9012, *range(2100, 2000, -1), 3],
+        [9010, 9013, 9012],
+        [9000, 9020, 9021, 9022, 9023, *range(3099, 3000, -1), 2],
+        [9020, 9024, 9022, 9025, 3099],
+        # A tail that ends in a ring, and a branch off a chain.
+        [*range(4040, 4000, -1), 4005],
+        [*range(5030, 5000, -1), 1200],
+    ]
+    lines = [f"{src}: {dst}" for path in paths for src, dst in pairwise(path)]
+    inputs = write_tables(tmp_path, {"link_lines": delivered(lines), "league_lines": ["1", "2", "3"]})
+    assert_matches_sql(JOBS[job](spark, inputs), sql_definition(job), inputs)
+    assert len(saves) < 30

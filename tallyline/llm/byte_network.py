@@ -60,15 +60,15 @@ class ByteNetwork(NamedTuple):
     output_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, random: np.random.Generator, probability: float) -> "ByteNetwork":
-        """Random filters under an output layer that gives every text the same probability."""
+    def untrained(cls, random: np.random.Generator) -> "ByteNetwork":
+        """Random filters under an output layer that gives every text even odds."""
         return cls(
             random.normal(0, 0.3, (_PADDING + 1, EMBEDDING_SIZE)),
             random.normal(0, (FILTER_WIDTH * EMBEDDING_SIZE) ** -0.5, (FILTER_WIDTH, EMBEDDING_SIZE, FILTERS)),
             random.normal(0, FILTERS**-0.5, (FILTERS, FEATURES)),
             np.zeros(FEATURES),
             np.zeros(2 * FEATURES),
-            np.log([probability / (1 - probability)]),
+            np.zeros(1),
         )
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -85,17 +85,17 @@ class ByteNetwork(NamedTuple):
             peaks[owners] = np.maximum(peaks[owners], np.maximum.reduceat(features, firsts))
         return self._combine(np.hstack([sums / chunks.counts[:, None], peaks]))
 
-    def loss_and_gradient(self, symbols: np.ndarray, labels: np.ndarray, weights: np.ndarray):
-        """The weighted log loss of texts that have equally many chunks in `symbols`, and its slope in each weight."""
+    def loss_and_gradient(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, "ByteNetwork"]:
+        """The mean log loss of texts that have equally many chunks in `symbols`, and its slope in each weight."""
         responses = _convolve(self._tables(), symbols)
         strongest = responses.argmax(axis=0)
         maxima = np.take_along_axis(responses, strongest[None], axis=0)[0]
         features = self._features(maxima).reshape(len(labels), -1, FEATURES)
         pooled = np.hstack([features.mean(axis=1), features.max(axis=1)])
         outputs = self._combine(pooled)
-        loss = -weights @ np.log(np.maximum(np.where(labels, outputs, 1 - outputs), 1e-300))
+        loss = -np.log(np.maximum(np.where(labels, outputs, 1 - outputs), 1e-300)).mean()
 
-        at_output = weights * (outputs - labels)
+        at_output = (outputs - labels) / len(labels)
         at_mean, at_peak = np.split(np.outer(at_output, self.output)[:, None], 2, axis=2)
         is_peak = np.arange(features.shape[1])[:, None] == features.argmax(axis=1)[:, None]
         at_dense = ((at_mean / features.shape[1] + at_peak * is_peak) * (1 - features**2)).reshape(-1, FEATURES)
@@ -136,27 +136,39 @@ def _convolve(tables: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
     """Learn the probability of label 1 with Adam. Unless both labels occur, it is their smoothed share for any text.
 
-    A step draws equally many texts of each label, weighted by the labels' shares, and a few chunks from anywhere in
-    each.
+    A step draws equally many texts of each label, and a few chunks from anywhere in each text. In the end, the output
+    is shifted from even odds to the labels' real ones.
     """
-    random, share = np.random.default_rng(seed), (labels.sum() + 1) / (len(labels) + 2)
-    network = ByteNetwork.untrained(random, share)
+    random, log_odds = np.random.default_rng(seed), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    network = ByteNetwork.untrained(random)
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if not all(map(len, by_label)):
-        return network
+    if all(map(len, by_label)):
+        _descend(network, Chunks(texts), by_label, steps, random)
+    return network._replace(output_bias=network.output_bias + log_odds)
 
-    chunks = Chunks(texts)
+
+def _descend(
+    network: ByteNetwork, chunks: Chunks, by_label: list[np.ndarray], steps: int, random: np.random.Generator
+) -> None:
+    labels = np.repeat([0.0, 1.0], _TEXTS_PER_STEP // 2)
     slopes, spreads = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
         drawn = np.concatenate([random.choice(rows, _TEXTS_PER_STEP // 2) for rows in by_label])
         owners = np.repeat(drawn, _CHUNKS_PER_TEXT)
         symbols = chunks.symbols(random.integers(chunks.bounds[owners], chunks.bounds[owners + 1]))
-        importance = np.where(labels[drawn], share, 1 - share) * 2 / len(drawn)
-        _, gradient = network.loss_and_gradient(symbols, labels[drawn], importance)
+        _, gradient = network.loss_and_gradient(_with_shuffled_alphabets(symbols, random), labels)
         rate = _LEARNING_RATE * min(1, 2 * (steps + 1 - step) / steps)
         for weights, now, slope, spread in zip(network, gradient, slopes, spreads):
             slope += 0.1 * (now - slope)
             spread += 0.01 * (now**2 - spread)
             move = slope / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
             weights -= rate * (move + _WEIGHT_DECAY * weights)
-    return network
+
+
+def _with_shuffled_alphabets(symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Swap around the letters of every other text, so that a few examples teach their form and not their words."""
+    ciphers = np.tile(np.arange(_PADDING + 1), (_TEXTS_PER_STEP, 1))
+    shuffles = random.permuted(ciphers[::2, :26], axis=1)
+    for first in b"Aa":
+        ciphers[::2, first : first + 26] = first + shuffles
+    return ciphers[np.arange(symbols.shape[1]) // _CHUNKS_PER_TEXT, symbols]

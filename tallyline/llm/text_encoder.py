@@ -1,7 +1,8 @@
 """Encoding texts with the tokenizers library, without encoding the same word again and again."""
 
-import itertools
 import json
+import operator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from tallyline.llm.texts import Words, bounds_of, text_ranges
 # The words that a worker remembers. When there are more, it keeps those it met first, which are the frequent ones.
 REMEMBERED_WORDS = 2_000_000
 
-_BYTES_AT_ONCE = 2**17
+_BYTES_AT_ONCE = 2**13
+_IDS = pa.list_(pa.int32())
 
 # Tokenizer steps under which a word is encoded alike wherever it stands: normalisers that look no further than the
 # word, splitters that cut at white space and drop it, and steps that may follow those.
@@ -49,12 +51,12 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.by_word = _encodes_by_word(json.loads(definition))
         self._capacity = remembered_words
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the texts, which are UTF-8 bytes."""
         if not self.by_word:
-            return self._through_library(texts)
+            return _in_batches(self._encode_texts, texts)
         words = Words.of(texts)
         # Looking the remembered words up among the few at hand needs the smaller hash table.
         slots = pc.index_in(self._words, words.distinct).fill_null(-1).to_numpy()
@@ -62,19 +64,27 @@ class TextEncoder:
         entries[slots[slots >= 0]] = np.flatnonzero(slots >= 0)
         unknown = words.distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._through_library(unknown)])
+        ids = pa.concat_arrays([self._ids, _in_batches(self._encode_words, unknown)])
         kept = len(ids) if len(ids) <= self._capacity else self._capacity * 3 // 4
         self._words, self._ids = pa.concat_arrays([self._words, unknown])[:kept], ids[:kept]
         return words.expand(ids.take(entries))
 
-    def _through_library(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for part in text_ranges(texts, _BYTES_AT_ONCE):
-            decoded = [text.decode(errors="replace") for text in texts[part].to_numpy(zero_copy_only=False)]
-            ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            values = np.fromiter(itertools.chain.from_iterable(ids), np.int32)
-            parts.append(pa.ListArray.from_arrays(bounds_of(list(map(len, ids))), values))
-        return pa.concat_arrays(parts)
+    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
+        ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return pa.array(ids, _IDS)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """The library spends more on a call than on a word, so the words go as one text and are parted by offsets."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(operator.itemgetter(0), encoded.offsets), np.int64)
+        bounds = starts.searchsorted(bounds_of([len(word) + 1 for word in words]))
+        return pa.ListArray.from_arrays(bounds, np.array(encoded.ids, np.int32))
+
+
+def _in_batches(encode: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    batches = (texts[part].to_numpy(zero_copy_only=False) for part in text_ranges(texts, _BYTES_AT_ONCE))
+    encoded = (encode([text.decode(errors="replace") for text in batch]) for batch in batches)
+    return pa.concat_arrays([pa.array([], _IDS), *encoded])
 
 
 def _encodes_by_word(definition: dict) -> bool:

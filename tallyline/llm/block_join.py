@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import ROW_BYTES, binary_array, bounds_of, flat_bytes, text_ranges
+from tallyline.llm.texts import ROW_BYTES, bounds_of, flat_bytes, text_ranges
 from tallyline.session import shuffle_partitions
 
 BLOCK_BYTES = 8 * 2**20
@@ -27,7 +28,7 @@ BLOCK_BYTES = 8 * 2**20
 _ZSTD_LEVEL = 6
 
 # The two ends of a message, and how many messages its block sent.
-_ADDRESS = "block bigint, bucket bigint, siblings bigint"
+_ADDRESS = "block bigint, bucket int, siblings bigint"
 
 
 class Request(NamedTuple):
@@ -63,7 +64,7 @@ def join_by_blocks(
     def reply(messages: pa.Table) -> pa.Table:
         answers = answer(_bytes_in(messages["keys"]), _bytes_in(messages["amounts"]))
         bounds = bounds_of(messages["count"].to_numpy())
-        return messages.select(["block", "bucket", "siblings"]).append_column("answers", _regrouped(answers, bounds))
+        return messages.select(["block", "bucket", "siblings"]).append_column("answers", _compressed(answers, bounds))
 
     def rejoin(block: pa.Table, replies: pa.Table) -> pa.Table:
         if len(block) != 1 or not len(replies) or replies["siblings"][0].as_py() != len(replies):
@@ -78,7 +79,7 @@ def join_by_blocks(
     )
     replies = (
         blocks.mapInArrow(send, f"{_ADDRESS}, count bigint, keys binary, amounts binary")
-        .repartition(partitions, "bucket")
+        .repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(reply, f"{_ADDRESS}, answers binary")
     )
@@ -108,24 +109,25 @@ def _messages(block: pa.Scalar, request: Request, buckets: int) -> pa.RecordBatc
     owners = ((request.hashes >> 32) * buckets >> 32).astype(np.int64)
     addressed = owners[np.flatnonzero(np.diff(owners, prepend=-1))] if len(owners) else np.zeros(1, np.int64)
     bounds = np.append(owners.searchsorted(addressed), len(owners))
-    amounts = pa.repeat(b"", len(addressed)) if request.amounts is None else _regrouped(request.amounts, bounds)
+    amounts = pa.nulls(len(addressed), pa.binary()) if request.amounts is None else _compressed(request.amounts, bounds)
     return pa.record_batch(
         {
             "block": pa.repeat(block, len(addressed)),
-            "bucket": addressed,
+            "bucket": addressed.astype(np.int32),
             "siblings": np.full(len(addressed), len(addressed)),
             "count": np.diff(bounds),
-            "keys": _regrouped(request.keys, bounds),
+            "keys": _compressed(request.keys, bounds),
             "amounts": amounts,
         }
     )
 
 
-def _regrouped(items: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """Concatenate the binary items between each two neighbouring bounds."""
-    data, places = flat_bytes(items)
-    return binary_array(data, places[bounds])
+def _compressed(items: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The binary items between each two neighbouring bounds, concatenated and compressed."""
+    (data, places), compressor = flat_bytes(items), zstandard.ZstdCompressor(_ZSTD_LEVEL)
+    return pa.array([compressor.compress(group) for group in np.split(data, places[bounds[1:-1]])], pa.binary())
 
 
 def _bytes_in(column: pa.ChunkedArray) -> np.ndarray:
-    return flat_bytes(column.combine_chunks())[0]
+    groups = map(zstandard.ZstdDecompressor().decompress, column.drop_null().to_pylist())
+    return np.frombuffer(b"".join(groups), np.uint8)

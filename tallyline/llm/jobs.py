@@ -115,9 +115,9 @@ def nearest_embeddings(spark: SparkSession, inputs: str, *, k: int = 5, query_ev
 def piece_round_trip(spark: SparkSession, inputs: str, *, tokenizers: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, decode it again, and report the digests of both."""
     model = tokenizer_file(PIECE_MODEL, tokenizers)
-    return sentence_pieces.encode(read_table(spark, inputs, "documents"), model).select(
+    return sentence_pieces.encode(read_table(spark, inputs, "documents"), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode(spark, "ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

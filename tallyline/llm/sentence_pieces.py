@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyline.llm.block_join import BLOCK_BYTES, Request, join_by_blocks
-from tallyline.llm.texts import Words, bounds_of, hashes, ranges, utf8
+from tallyline.llm.texts import Words, bounds_of, hashes, utf8
 from tallyline.llm.varints import pack, unpack
 from tallyline.llm.vocabularies import on_workers
 
@@ -31,8 +31,6 @@ _CUT = b"\xff"
 # marker added in front, no squeezing of white space. Chunks have been through all that already.
 _WITHOUT_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
-_IDS_DECODED_AT_ONCE = 2**18
-
 
 def encode(
     docs: DataFrame,
@@ -40,9 +38,12 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """(doc_id, ids): the ids that the library gives each whole text, without begin or end ids.
 
+    With `round_trip`, the same task also adds what `decode` makes of them, as ``decoded``.
+
     There is one row per input row, repeated rows and null ids included. Null and empty texts have no ids, and a text
     longer than a block is a block of its own. Other columns are ignored. Raises ValueError for a model whose pieces can
     cross markers.
@@ -69,26 +70,25 @@ def encode(
         ends = np.flatnonzero(raised == 0)
         table = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), raised[raised > 0] - 1)
         row_in_table = np.argsort(np.argsort(hashes(chunks.distinct), kind="stable"))
-        return pa.table({"doc_id": block["doc_id"], "ids": chunks.expand(table.take(row_in_table))})
+        ids = chunks.expand(table.take(row_in_table))
+        encoded = pa.table({"doc_id": block["doc_id"], "ids": ids})
+        return encoded.append_column("decoded", _decoded(ids, normaliser())) if round_trip else encoded
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), utf8(text_column).alias("text"))
-    return join_by_blocks(rows, list_chunks, segment, assemble, "doc_id bigint, ids array<int>", block_bytes)
+    schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
+    return join_by_blocks(rows, list_chunks, segment, assemble, schema, block_bytes)
 
 
 def decode(spark: SparkSession, ids: Column | str, model: str | os.PathLike) -> Column:
     """The text that the library decodes from an array of ids. A null or empty array gives the empty text."""
     processor = on_workers(spark, model, _processor)
+    return F.arrow_udf(lambda lists: _decoded(lists, processor()), "string")(ids)
 
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        texts = [pa.array([], pa.string())]
-        for part in ranges(np.diff(bounds) + 1, _IDS_DECODED_AT_ONCE):
-            some = (values[bounds[row] : bounds[row + 1]].tolist() for row in range(part.start, part.stop))
-            texts.append(pa.array([processor().decode(row) if row else "" for row in some], pa.string()))
-        return pa.concat_arrays(texts)
 
-    return decoded(ids)
+def _decoded(lists: pa.ListArray, model: SentencePieceProcessor) -> pa.Array:
+    values, bounds = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    rows = (values[start:end].tolist() for start, end in itertools.pairwise(bounds))
+    return pa.array([model.decode(ids) if ids else "" for ids in rows], pa.string())
 
 
 def _processor(content: bytes) -> SentencePieceProcessor:

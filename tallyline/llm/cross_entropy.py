@@ -4,7 +4,7 @@ A target and a background model count word n-grams over all of their texts. They
 and smoothing, the background's counts are scaled to the size of the target, and they share one vocabulary, which is
 every word of either side and an end mark. For each model::
 
-    P(w)     = (1 - pooled_share) * count(w) / tokens + pooled_share * (w's share of both sides' tokens)
+    P(w)     = (count(w) + pseudo_count) / (tokens + pseudo_count * size of the vocabulary)
     P(w | h) = (count(h w) + prior * P(w | h without its first word)) / (count(h) + prior)
 
 A document is scored with its own n-grams taken out of the counts, so it gains nothing from having been seen. No n-gram
@@ -12,6 +12,7 @@ is pruned: the count table is spread over buckets (see `block_join`) and never h
 by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline import metrics
 from tallyline.llm.block_join import BLOCK_BYTES, Request, join_by_blocks
-from tallyline.llm.texts import Words, binary_array, hashes, ranges, utf8
+from tallyline.llm.texts import Words, binary_array, hashes, ranges, text_ranges, utf8
 from tallyline.llm.varints import pack, unpack
 
 SCORES = "doc_id bigint, n_tokens bigint, target_entropy double, background_entropy double, score double"
@@ -37,12 +39,12 @@ class Smoothing:
     """The shape of both models: the length of the longest n-gram, and the weights in the module's formulas."""
 
     order: int = 2
-    prior: float = 100.0
-    pooled_share: float = 0.1
+    prior: float = 1000.0
+    pseudo_count: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.prior <= 0 or not 0 < self.pooled_share <= 1:
-            raise ValueError(f"order and prior must be positive and pooled_share in (0, 1]: {self}")
+        if min(self.order, self.prior, self.pseudo_count) <= 0:
+            raise ValueError(f"order, prior and pseudo_count must be positive: {self}")
 
 
 def cross_entropy_difference(
@@ -60,7 +62,7 @@ def cross_entropy_difference(
 
     Tokens are the words, with A to Z in lower case, and the end mark; a null or empty text is scored on that mark
     alone. Texts of any length are scored whole. Every row is counted and returned, repeated rows and null ids included,
-    and other columns are ignored. A model that has no text besides the document's own uses the pooled word shares.
+    and other columns are ignored. A model that has no text besides the document's own gives all words the same chance.
     """
 
     def sides(rows: DataFrame, doc_id: Column, in_target: Column, in_background: bool) -> DataFrame:
@@ -75,16 +77,33 @@ def cross_entropy_difference(
         rows = sides(docs, F.col(id_column), F.lit(False), True).union(sides(target, F.lit(None), F.lit(True), False))
     else:
         rows = sides(docs, F.col(id_column), target, True)
+    vocabulary = _vocabulary_size(rows, block_bytes)
+    metrics.record("cross_entropy.vocabulary", vocabulary)
     return join_by_blocks(
         rows,
         lambda block: _Grams(block, smoothing.order).counts(),
         _add_up,
-        lambda block, answers: _score(block, unpack(answers).reshape(-1, 2), smoothing),
+        lambda block, answers: _score(block, unpack(answers).reshape(-1, 2), vocabulary, smoothing),
         SCORES,
         block_bytes,
     )
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+
+
+def _vocabulary_size(rows: DataFrame, block_bytes: int) -> int:
+    """The distinct words of all texts, and one for the end mark."""
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_ranges(batch["text"], block_bytes):
+                yield pa.record_batch({"word": hashes(_words(batch["text"][part]).distinct).view(np.int64)})
+
+    return rows.select("text").mapInArrow(distinct_words, "word bigint").distinct().count() + 1
+
+
 class _Grams:
     """The n-grams of a block, whose texts are laid out one after the other between their two marks.
 
@@ -93,7 +112,7 @@ class _Grams:
     """
 
     def __init__(self, block: pa.RecordBatch, order: int):
-        words = Words.of(pc.ascii_lower(block["text"].cast(pa.binary()).view(pa.string())))
+        words = _words(block["text"])
         self.bounds = words.bounds + 2 * np.arange(len(words.bounds))
         self.members = [block[side].to_numpy(zero_copy_only=False) for side in ("in_target", "in_background")]
         marks = np.tile(np.array([_BEGIN, _END], np.uint64), len(block))
@@ -139,16 +158,16 @@ def _add_up(keys: np.ndarray, amounts: np.ndarray) -> pa.Array:
     return pack(counts.ravel(), 2 * np.arange(len(slots) + 1))
 
 
-def _score(block: pa.RecordBatch, totals: np.ndarray, smoothing: Smoothing) -> pa.Table:
+def _score(block: pa.RecordBatch, totals: np.ndarray, vocabulary: int, smoothing: Smoothing) -> pa.Table:
     grams = _Grams(block, smoothing.order)
     sizes = np.diff(grams.bounds)
-    parts = ranges(sizes, _TOKENS_SCORED_AT_ONCE)
-    target, background = np.hstack([_losses(grams, part, totals, smoothing) for part in parts]) / (sizes - 1)
+    losses = [_losses(grams, part, totals, vocabulary, smoothing) for part in ranges(sizes, _TOKENS_SCORED_AT_ONCE)]
+    target, background = np.hstack(losses) / (sizes - 1)
     scores = {"n_tokens": sizes - 1, "target_entropy": target, "background_entropy": background}
     return pa.table({"doc_id": block["doc_id"], **scores, "score": target - background}).filter(block["in_background"])
 
 
-def _losses(grams: _Grams, texts: slice, totals: np.ndarray, smoothing: Smoothing) -> np.ndarray:
+def _losses(grams: _Grams, texts: slice, totals: np.ndarray, vocabulary: int, smoothing: Smoothing) -> np.ndarray:
     """The summed loss of some of a block's texts: one row for the target model, one for the background model."""
     bounds = grams.bounds[texts.start : texts.stop + 1]
     sizes = np.diff(bounds)
@@ -157,17 +176,16 @@ def _losses(grams: _Grams, texts: slice, totals: np.ndarray, smoothing: Smoothin
     slots = [level[bounds[0] : bounds[-1]] for level in grams.slots]
     own_counts = [_occurrences(text_at * len(grams.keys) + level) for level in slots]
     corpus_counts, tokens = [totals[level] for level in slots], totals[0]
-    pooled = corpus_counts[0][predicted].sum(axis=1) / tokens.sum()
 
     losses = []
     for side, member in enumerate(grams.members):
         member = member[texts]
         counts = [corpus[:, side] - own * member[text_at] for corpus, own in zip(corpus_counts, own_counts)]
         others = (tokens[side] - (sizes - 1) * member)[text_at[predicted]]
-        plain = np.divide(counts[0][predicted], others, out=pooled.copy(), where=others > 0)
-        chance = (1 - smoothing.pooled_share) * plain + smoothing.pooled_share * pooled
-        # Raising the prior has the same effect as scaling the counts down to the target's size.
-        prior = smoothing.prior * (tokens[side] / tokens[0] if tokens.all() else 1)
+        # Raising the smoothing has the same effect as scaling the counts down to the target's size.
+        scale = tokens[side] / tokens[0] if tokens.all() else 1
+        pseudo_count, prior = scale * smoothing.pseudo_count, scale * smoothing.prior
+        chance = (counts[0][predicted] + pseudo_count) / (others + pseudo_count * vocabulary)
         for context, gram in zip(counts, counts[1:]):
             chance = (gram[predicted] + prior * chance) / (context[predicted - 1] + prior)
         losses.append(np.bincount(text_at[predicted], -np.log2(chance)))

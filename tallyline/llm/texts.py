@@ -83,10 +83,9 @@ class Words(NamedTuple):
     def of_lists(cls, lists: pa.ListArray) -> "Words":
         """Take texts that are split already. Empty items are no words."""
         items = lists.flatten().view(pa.binary())
-        filled = pc.binary_length(items).to_numpy() > 0
-        coded, bounds = items.dictionary_encode(), lists.offsets.to_numpy().astype(np.int64)
-        empty_before = np.flatnonzero(~filled).searchsorted(bounds)
-        return cls(coded.dictionary, coded.indices.to_numpy()[filled], bounds - empty_before)
+        filled, bounds = pc.binary_length(items).to_numpy() > 0, lists.offsets.to_numpy().astype(np.int64)
+        coded = items.filter(filled).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), bounds - np.flatnonzero(~filled).searchsorted(bounds))
 
     def expand(self, ids: pa.ListArray) -> pa.ListArray:
         """Each text's ids, given the ids of each of the distinct words."""

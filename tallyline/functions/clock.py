@@ -46,7 +46,7 @@ def slot_start(reading: Column | str, length: int) -> Column:
 
 
 def as_instant(reading: Column | str) -> Column:
-    """The reading taken as UTC, for watermarks, which need a timestamp with zone."""
+    """The reading taken as UTC, for time windows, which need a timestamp with zone."""
     return F.timestamp_seconds(to_seconds(reading))
 
 

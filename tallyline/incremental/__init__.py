@@ -2,7 +2,7 @@
 
 Each ``merge_*`` function turns a batch of raw lines into changes to a `tallyline.storage.tables.Store`::
 
-    Store(spark, folder).apply("export-2024-01-09", lines, merge_posts)
+    apply_unseen(Store(spark, folder), lines, merge_posts)
 
 The final tables do not depend on how the lines were cut into batches, nor on the order of the batches.
 """

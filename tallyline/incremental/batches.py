@@ -1,64 +1,94 @@
-"""Cutting a feed into batches, to backfill a stored table or to replay it as a stream."""
+"""Telling which of a feed's lines are new, and cutting them into batches.
 
-from dataclasses import dataclass
-from datetime import datetime
+A ledger has an entry for every line that has been taken. So a line is found whenever it is added and whatever its
+delivery time, and none is taken twice.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A batch of deliveries is named after the last moment that it covers.
-_ID = "until-%Y%m%dT%H%M%S.%f"
+from tallyline.functions.fields import digest
+from tallyline.operators.joins import attach
+from tallyline.operators.ranking import running_total
+from tallyline.sources.feeds import Inputs, is_table, locate, read_feed
+from tallyline.storage import files
+from tallyline.storage.scratch import cleaned, materialize, materialize_measuring
+from tallyline.storage.tables import Merge, Store, Table
 
+# A line of a table is known by its id. Text files and titles have no lasting ids, so there a line is known by its file
+# and its content, and equal ones are counted.
+LEDGER = Table("ledger", "known_id bigint, known_file string, known_content binary")
 
-@dataclass(frozen=True)
-class Batch:
-    """Some of a feed's rows. Ids sort in the order of delivery and are safe as folder names."""
+_LINES_PER_BAND = 2**20
 
-    id: str
-    rows: Column
 
+def pending_batches(
+    spark: SparkSession, inputs: Inputs, feed: str, ledger: DataFrame, count: int, folder: str
+) -> list[str]:
+    """Write the feed's lines that `ledger` lacks as up to `count` batches under `folder`; give their paths in order.
 
-def pending_batches(lines: DataFrame, count: int, done: list[str]) -> list[Batch]:
-    """Up to `count` batches that hold the lines delivered after the batches whose ids are in `done`.
-
-    Each gets about the same number of deliveries. A feed without delivery times cannot grow in this sense, and is cut
-    into `count` shares by a hash of its rows.
+    Each gets about the same number of deliveries or, if the feed has no delivery times, of rows. The rows also have the
+    ledger's columns. Raises ValueError if lines without ids were changed or removed instead of added.
     """
     if count < 1:
         raise ValueError(f"the number of batches must be positive, not {count}")
+    lines, by_id = _with_ledger_entries(spark, inputs, feed)
+    if not ledger.isEmpty():
+        lines = materialize(_with_unseen_ids(lines, ledger) if by_id else _added_copies(lines, ledger))
     if "delivered_at" in lines.columns:
-        return _by_delivery(lines, count, done)
-    share = F.pmod(F.xxhash64(*lines.columns), F.lit(count))
-    shares = [Batch(f"share-{i + 1:04d}-of-{count}", share == i) for i in range(count)]
-    if not set(done) <= {batch.id for batch in shares}:
-        raise ValueError(f"an earlier run cut this feed differently: {done[-1]}")
-    return [batch for batch in shares if batch.id not in done]
-
-
-def with_id_ranges(lines: DataFrame, batches: list[Batch]) -> list[Batch]:
-    """The same batches, each also confined to the range of its line ids.
-
-    Spark hands a filter on ids to Parquet, but not one on timestamps without zone. So if the feed is stored roughly in
-    the order of delivery, a batch now skips the row groups of all the others.
-    """
-    if not batches:
-        return []
-    ids = [F.when(batch.rows, F.col("line_id")) for batch in batches]
-    ranges = lines.agg(*(F.array(F.min(own), F.max(own)) for own in ids)).first()
-    return [Batch(batch.id, batch.rows & F.col("line_id").between(*ends)) for batch, ends in zip(batches, ranges)]
-
-
-def _by_delivery(lines: DataFrame, count: int, done: list[str]) -> list[Batch]:
-    marks = [datetime.strptime(batch_id, _ID) for batch_id in done if batch_id.startswith("until-")]
-    pending = _after(max(marks)) if marks else F.lit(True)
-    moments = lines.where(pending).select("delivered_at").distinct()
-    cuts = (F.percentile_approx("delivered_at", i / count) for i in range(1, count))
-    batches = []
-    for end in sorted(set(moments.agg(F.max("delivered_at"), *cuts).first()) - {None}):
-        batches.append(Batch(end.strftime(_ID), pending & ~_after(end)))
-        pending = _after(end)
-    return batches
-
-
-def _after(moment: datetime) -> Column:
-    return F.expr(f"delivered_at > TIMESTAMP_NTZ '{moment}'")
+        quantiles = F.percentile_approx("delivered_at", [step / count for step in range(1, count + 1)])
+        ends = lines.select("delivered_at").distinct().agg(quantiles).first()[0] or []
+        batch = sum((F.expr(f"int(delivered_at > TIMESTAMP_NTZ '{end}')") for end in ends[:-1]), F.lit(0))
+    else:
+        batch = F.pmod(F.xxhash64("known_content"), F.lit(count))
+    lines.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+    return [path for number in range(count) if files.exists(spark, path := f"{folder}/batch={number}")]
+
+
+def apply_batch(store: Store, batch: DataFrame, merge: Merge) -> None:
+    """Commit what `merge` makes of one of the `pending_batches`, together with its entries in the store's ledger."""
+    with store.change() as change:
+        merge(change, batch.drop(*change.append(LEDGER, batch).columns))
+
+
+def apply_unseen(store: Store, lines: DataFrame, merge: Merge) -> bool:
+    """Apply, as one batch, those of `lines` whose ``line_id`` is new to the store. Returns whether there were any."""
+    with cleaned():
+        unseen = _with_unseen_ids(_known_by_id(lines), store.read(LEDGER))
+        batch, figures = materialize_measuring(unseen, lines=F.count("*"))
+        if figures["lines"]:
+            apply_batch(store, batch, merge)
+    return bool(figures["lines"])
+
+
+def _with_ledger_entries(spark: SparkSession, inputs: Inputs, feed: str) -> tuple[DataFrame, bool]:
+    """A feed's rows with the ledger's columns, and whether they are known by their ids."""
+    lines = read_feed(spark, inputs, feed, file_column="known_file")
+    if "line_id" in lines.columns and is_table(spark, locate(spark, inputs, feed)):
+        return _known_by_id(lines), True
+    content = digest(F.to_json(F.struct(*(name for name in lines.columns if name in ("page", "line")))))
+    return lines.withColumns({"known_id": F.lit(None).cast("bigint"), "known_content": content}), False
+
+
+def _known_by_id(lines: DataFrame) -> DataFrame:
+    nothing = {"known_file": F.lit(""), "known_content": F.lit(None).cast("binary")}
+    return lines.withColumns({"known_id": F.col("line_id"), **nothing})
+
+
+def _with_unseen_ids(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Only the ids are compared with the ledger. If few are new, the lines themselves are not shuffled."""
+    unseen = materialize(lines.select("known_id").join(ledger, "known_id", "left_anti"))
+    return lines.join(unseen, "known_id", "left_semi")
+
+
+def _added_copies(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The copies of each line beyond as many as the ledger has. Files that have gone altogether do no harm."""
+    identity = ["known_file", "known_content"]
+    stored = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    taken = ledger.groupBy(*identity).agg(F.count("*").alias("taken"))
+    still_there = attach(taken, stored.select("known_file").distinct(), ["known_file"], "left_semi")
+    compared = still_there.join(stored.groupBy(*identity).count(), identity, "left")
+    if not compared.where("nvl(count, 0) < taken").isEmpty():
+        raise ValueError("lines that were applied earlier have been changed or removed, so the new ones cannot be told")
+    numbered = running_total(stored, identity, F.expr(f"serial DIV {_LINES_PER_BAND}"), "serial", F.lit(1))
+    return attach(numbered, taken, identity, "left").where("so_far > nvl(taken, 0)").select(*lines.columns)

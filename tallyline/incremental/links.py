@@ -5,47 +5,41 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.graph.degrees import mentions
 from tallyline.sources.layouts import LINKS
-from tallyline.storage.scratch import materialize
 from tallyline.storage.tables import Change, Table
 
 LINK_LISTS = Table(
     "link_lists", "page bigint, delivered_at timestamp_ntz, line_id bigint, targets array<bigint>", key=("page",)
 )
-DEGREES = Table("degrees", "page bigint, in_degree bigint, out_degree bigint, line_id bigint", key=("page",))
+DEGREES = Table(
+    "degrees",
+    "page bigint, in_degree bigint, out_degree bigint, delivered_at timestamp_ntz, line_id bigint",
+    key=("page",),
+)
 
 
 def merge_crawl(change: Change, lines: DataFrame) -> None:
     """Keep each page's latest link list, and move the degrees by the difference between the old and the new lists."""
-    crawled = materialize(
-        LINKS.records(lines, "page", "targets")
-        .groupBy("page")
-        .agg(F.max(F.struct("delivered_at", "line_id", "targets")).alias("latest"))
-        .select("page", "latest.*")
-    )
-    stored = change.read(LINK_LISTS, matching=crawled)
-    holding = stored.select("page", F.struct("delivered_at", "line_id").alias("holding"))
-    newer = crawled.join(holding, "page", "left").where("holding IS NULL OR holding < struct(delivered_at, line_id)")
-    added = change.write(LINK_LISTS, newer)
-    replaced = stored.join(added, "page", "left_semi")
+    before, after = change.merge(LINK_LISTS, LINKS.records(lines, "page", "targets"), _latest_lists)
+    moves = _degrees(after, 1).union(_degrees(before, -1))
+    change.merge(DEGREES, moves, _summed_degrees, keep="in_degree > 0 OR line_id IS NOT NULL")
+
+
+def _latest_lists(lists: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("delivered_at", "line_id", "targets")).alias("latest")
+    return lists.groupBy("page").agg(latest).select("page", "latest.*")
 
-    gains = mentions(added, "line_id").selectExpr(
+
+def _degrees(lists: DataFrame, sign: int) -> DataFrame:
+    return mentions(lists, "delivered_at", "line_id").selectExpr(
         "page",
-        "int(place > 0) AS in_degree",
-        "IF(place = 0, listed, 0) AS out_degree",
+        f"IF(place > 0, {sign}, 0) AS in_degree",
+        f"IF(place = 0, {sign} * listed, 0) AS out_degree",
+        "IF(place = 0, delivered_at, NULL) AS delivered_at",
         "IF(place = 0, line_id, NULL) AS line_id",
-        "place = 0 AS recrawled",
-    )
-    losses = mentions(replaced).selectExpr(
-        "page", "-int(place > 0) AS in_degree", "IF(place = 0, -listed, 0) AS out_degree"
     )
-    moves = gains.unionByName(losses, allowMissingColumns=True)
-    change.merge(DEGREES, moves, _summed_degrees, deleted=F.expr("in_degree = 0 AND line_id IS NULL"))
 
 
 def _summed_degrees(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("page").agg(
-        F.expr("sum(in_degree) AS in_degree"),
-        F.expr("sum(out_degree) AS out_degree"),
-        F.expr("nvl(max(IF(recrawled, line_id, NULL)), max(line_id)) AS line_id"),
-        F.expr("any(recrawled) AS recrawled"),
-    )
+    sums = (F.sum(degree).alias(degree) for degree in ("in_degree", "out_degree"))
+    holding = F.max(F.struct("delivered_at", "line_id")).alias("holding")
+    return rows.groupBy("page").agg(*sums, holding).select("page", "in_degree", "out_degree", "holding.*")

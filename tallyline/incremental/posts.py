@@ -1,12 +1,12 @@
-"""Stored posts, totals per tag, and answers matched to their questions."""
+"""Stored posts and their history, totals per tag, and answers matched to their questions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
 from tallyline.operators.posts import ANSWER, POST_FIELDS, QUESTION, THREAD_FIELDS, current_posts, thread_summaries
+from tallyline.operators.versions import versions
 from tallyline.sources.layouts import POSTS
-from tallyline.storage.scratch import materialize
 from tallyline.storage.tables import Change, Table
 
 CURRENT_POSTS = Table(
@@ -23,6 +23,28 @@ def merge_posts(change: Change, lines: DataFrame) -> None:
     change.merge(CURRENT_POSTS, arrived, lambda rows: current_posts(rows, first_seen="first_delivered_at"))
 
 
+_STATE = "post_type bigint, accepted_answer_id bigint, parent_id bigint, score bigint, tag string"
+
+POST_STATES = Table(
+    "post_states", f"post_id bigint, {_STATE}, line_id bigint, delivered_at timestamp_ntz", key=("post_id",)
+)
+POST_HISTORY = Table(
+    "post_history",
+    f"post_id bigint, version int, {_STATE}, line_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    key=("post_id",),
+)
+
+
+def merge_post_history(change: Change, lines: DataFrame) -> None:
+    """Keep every version of every post. The versions of the posts in the batch are worked out anew.
+
+    Every line's state is stored for that: a line that changed nothing starts a version once a different, older line
+    turns up just before it.
+    """
+    _, states = change.merge(POST_STATES, POSTS.records(lines, *POST_FIELDS), lambda rows: rows)
+    change.replace(POST_HISTORY, versions(states, "post_id", [name for name in POST_FIELDS if name != "post_id"]))
+
+
 THREADS = Table(
     "threads",
     "question_id bigint, question struct<delivered_at timestamp_ntz, line_id bigint, tag string, accepted boolean>, "
@@ -34,12 +56,12 @@ TAG_TOTALS = Table("tag_totals", "tag string, solved bigint, unsolved bigint, an
 
 def merge_tag_totals(change: Change, lines: DataFrame) -> None:
     """Keep questions and answers per tag. A changed thread leaves its old tag's totals and enters its new one's."""
-    arrived = materialize(thread_summaries(POSTS.records(lines, *THREAD_FIELDS)))
-    before = change.read(THREADS, matching=arrived)
-    combined = before.unionByName(arrived).groupBy("question_id")
-    after = change.write(THREADS, combined.agg(F.max("question").alias("question"), F.sum("answers").alias("answers")))
-    moves = _contribution(after, 1).union(_contribution(before, -1))
-    change.add_up(TAG_TOTALS, moves, deleted=F.expr("solved + unsolved = 0"))
+    before, after = change.merge(THREADS, thread_summaries(POSTS.records(lines, *THREAD_FIELDS)), _combined_threads)
+    change.add_up(TAG_TOTALS, _contribution(after, 1).union(_contribution(before, -1)), keep="solved + unsolved > 0")
+
+
+def _combined_threads(threads: DataFrame) -> DataFrame:
+    return threads.groupBy("question_id").agg(F.max("question").alias("question"), F.sum("answers").alias("answers"))
 
 
 def _contribution(threads: DataFrame, sign: int) -> DataFrame:
@@ -73,11 +95,11 @@ def merge_tagged_answers(change: Change, lines: DataFrame) -> None:
     """
     posts = POSTS.records(lines, *THREAD_FIELDS).where(f"post_type IN ({QUESTION}, {ANSWER})")
     thread = F.expr(f"IF(post_type = {QUESTION}, post_id, parent_id)")
-    new = change.write(
+    new = change.append(
         THREAD_LINES, posts.withColumns({"question_id": thread, "delivered_on": clock.date_of("delivered_at")})
     )
     old = change.read_dates_of(THREAD_LINES, new, margin=MATCH_DAYS)
-    change.write(TAGGED_ANSWERS, _matches(new, old.union(new)).union(_matches(old, new)))
+    change.append(TAGGED_ANSWERS, _matches(new, old.union(new)).union(_matches(old, new)))
 
 
 def _matches(answer_lines: DataFrame, question_lines: DataFrame) -> DataFrame:

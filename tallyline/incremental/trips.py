@@ -1,4 +1,4 @@
-"""Stored tip totals, and a clean table of distinct trips."""
+"""Stored tip totals by hour and by zone, and a clean table of distinct trips."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallyline.storage.tables import Change, Table
 DELIVERY_HOURS = 48
 
 
-def delivered_late() -> Column:
+def _delivered_late() -> Column:
     """Whether a trip missed the delivery deadline."""
     return F.expr(f"delivered_at - dropoff_ts > INTERVAL {DELIVERY_HOURS} HOURS")
 
@@ -29,7 +29,7 @@ def merge_tip_totals(change: Change, lines: DataFrame) -> None:
     totals = (
         TRIPS.records(lines, "dropoff_ts", "tip")
         .groupBy(clock.date_of("dropoff_ts").alias("dropoff_date"), F.hour("dropoff_ts").alias("hour"))
-        .agg(*tip_totals(), F.count_if(delivered_late()).alias("late_trips"))
+        .agg(*tip_totals(), F.count_if(_delivered_late()).alias("late_trips"))
     )
     change.add_up(TIP_TOTALS, totals)
 
@@ -45,4 +45,31 @@ def merge_distinct_trips(change: Change, lines: DataFrame) -> None:
     parsed = TRIPS.parse(lines, "dropoff_ts", "tip")
     trips = accepted(parsed).withColumn("dropoff_date", clock.date_of("dropoff_ts"))
     change.append_unseen(CLEAN_TRIPS, trips, identity="line")
-    change.write(QUARANTINE, rejected(parsed))
+    change.append(QUARANTINE, rejected(parsed))
+
+
+ZONE_PERIODS = Table(
+    "periods",
+    "pickup_zone bigint, period_start timestamp_ntz, trips bigint, tip_sum decimal(38,6)",
+    key=("pickup_zone", "period_start"),
+)
+UNTIMELY_TRIPS = Table(
+    "untimely_trips", "line_id bigint, delivered_at timestamp_ntz, dropoff_ts timestamp_ntz, reason string, line string"
+)
+
+
+def merge_zone_periods(change: Change, lines: DataFrame) -> None:
+    """Add the timely trips to their pickup zone's totals, in one-hour periods that start every half hour.
+
+    The others are set aside as ``late`` or ``dated_ahead``. That depends on a trip's own delivery time and not on when
+    it is read, so there is no watermark: a period takes a timely trip whatever has been read before it.
+    """
+    reason = F.when(_delivered_late(), "late").when(F.expr("dropoff_ts > delivered_at"), "dated_ahead")
+    trips = TRIPS.records(lines, "dropoff_ts", "pickup_zone", "tip").withColumn("reason", reason)
+    change.append(UNTIMELY_TRIPS, trips.where("reason IS NOT NULL"))
+    totals = (
+        trips.where("reason IS NULL AND pickup_zone IS NOT NULL")
+        .groupBy("pickup_zone", F.window(clock.as_instant("dropoff_ts"), "60 minutes", "30 minutes"))
+        .agg(*tip_totals())
+    )
+    change.add_up(ZONE_PERIODS, totals.withColumn("period_start", clock.from_instant("window.start")).drop("window"))

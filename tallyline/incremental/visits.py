@@ -7,7 +7,6 @@ from tallyline.functions import clock
 from tallyline.functions.fields import digest
 from tallyline.operators.visits import visitor_history
 from tallyline.sources.layouts import VISITS
-from tallyline.storage.scratch import materialize
 from tallyline.storage.tables import Change, Table
 
 SEEN_LINES = Table(
@@ -40,56 +39,57 @@ def _combined_histories(histories: DataFrame) -> DataFrame:
 # Arrivals at most this many minutes apart belong to one session.
 SESSION_GAP = 30
 
+# A host's spells are joined by a different task in each stretch of this many seconds.
+STRETCH = 7 * clock.DAY
+
 SESSIONS = Table(
-    "sessions",
-    "host string, first_arrival timestamp_ntz, last_arrival timestamp_ntz, arrivals bigint",
-    key=("host", "first_arrival"),
+    "sessions", "host string, first_arrival timestamp_ntz, last_arrival timestamp_ntz, arrivals bigint", key=("host",)
 )
 
 
 def merge_sessions(change: Change, lines: DataFrame) -> None:
     """Keep each host's busy spells. An arrival may extend a stored one or bridge several, however late it comes.
 
-    Arrivals within one slot of the gap's length always share a session, so they are aggregated first. Even the busiest
-    host then brings at most 48 rows per day to the window.
+    Arrivals within one slot of the gap's length always share a session, so they are aggregated first.
     """
-    slots = materialize(
+    slots = (
         VISITS.records(lines, "host", "arrival_ts")
         .where("arrival_ts IS NOT NULL")
-        .groupBy("host", clock.slot_start("arrival_ts", SESSION_GAP * clock.MINUTE).alias("slot"))
+        .groupBy("host", clock.slot_start("arrival_ts", SESSION_GAP * clock.MINUTE))
         .agg(
             F.min("arrival_ts").alias("first_arrival"),
             F.max("arrival_ts").alias("last_arrival"),
             F.count("*").alias("arrivals"),
         )
     )
-    stored = _sessions_near(change, slots)
-    spells = slots.unionByName(stored, allowMissingColumns=True).withColumn("is_new", F.isnotnull("slot"))
+    change.merge(SESSIONS, slots, joined_spells)
+
+
+def joined_spells(spells: DataFrame) -> DataFrame:
+    """Join the spells of each host that overlap or are at most the gap apart.
+
+    A spell goes to every stretch that it or the gap after it reaches into, and its arrivals count in the first. Only
+    what then still touches the edge of its stretch, at most two rows of each, meets in one task for the host.
+    """
+    first = F.floor(clock.to_seconds("first_arrival") / STRETCH)
+    last = F.floor((clock.to_seconds("last_arrival") + SESSION_GAP * clock.MINUTE) / STRETCH)
+    spread = spells.withColumn("stretch", F.explode(F.sequence(first, last)))
+    counted = spread.withColumn("arrivals", F.when(F.col("stretch") == first, F.col("arrivals")).otherwise(0))
+    edges_together = _joined_in_stretches(counted).withColumn("stretch", F.when(first == last, F.col("stretch")))
+    return _joined_in_stretches(edges_together).drop("stretch")
 
-    in_order = Window.partitionBy("host").orderBy("first_arrival", "is_new")
+
+def _joined_in_stretches(spells: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("host", "stretch").orderBy("first_arrival")
     busy_until = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    session = Window.partitionBy("host", "session")
-    merged = (
+    return (
         spells.withColumn("pause", clock.minutes_between(busy_until, "first_arrival"))
-        .withColumn("opens", F.expr(f"pause IS NULL OR pause > {SESSION_GAP}"))
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .withColumns(
-            {
-                "last_arrival": F.max("last_arrival").over(session),
-                "arrivals": F.sum("arrivals").over(session),
-                "changed": F.bool_or("is_new").over(session),
-            }
+        .withColumn("session", F.count_if(F.col("pause") > SESSION_GAP).over(in_order))
+        .groupBy("host", "stretch", "session")
+        .agg(
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
+            F.sum("arrivals").alias("arrivals"),
         )
+        .drop("session")
     )
-    # The row that opens a changed session now stands for all of it, and the stored sessions it absorbed are deleted.
-    change.write(SESSIONS, merged.where("changed AND (opens OR NOT is_new)"), deleted=~F.col("opens"))
-
-
-def _sessions_near(change: Change, slots: DataFrame) -> DataFrame:
-    """The stored sessions that reach into the span of their host's new arrivals. A session never shrinks."""
-    spans = slots.groupBy(F.col("host").alias("visited")).agg(
-        F.expr(f"min(first_arrival) - INTERVAL {SESSION_GAP} MINUTES AS earliest"),
-        F.expr(f"max(last_arrival) + INTERVAL {SESSION_GAP} MINUTES AS latest"),
-    )
-    overlapping = F.expr("host = visited AND last_arrival >= earliest AND first_arrival <= latest")
-    return change.read(SESSIONS, matching=spans, on=overlapping)

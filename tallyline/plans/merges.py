@@ -1,28 +1,27 @@
 """Jobs that bring stored tables up to date with a feed.
 
-Each applies, in so many `batches`, the lines delivered since it last ran with the same `output`. So the same call
-backfills a new table, finishes an interrupted run, and takes in the latest deliveries.
+Each applies, in so many `batches`, the lines that it has not applied to the same `output` before, whenever they were
+delivered. So the same call backfills a new table, finishes an interrupted run, and takes in the latest deliveries.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.incremental import links, posts, trips, visits
-from tallyline.incremental.batches import pending_batches, with_id_ranges
+from tallyline.incremental.batches import LEDGER, apply_batch, pending_batches
 from tallyline.operators.trips import AVG_TIP
 from tallyline.sinks.outputs import Output, output_folder
-from tallyline.sources.feeds import Inputs, is_table, locate, read_feed
+from tallyline.sources.feeds import Inputs
+from tallyline.storage.files import TemporaryFolder
+from tallyline.storage.scratch import cleaned, shared_folder
 from tallyline.storage.tables import Merge, Store
 
 
-def _catch_up(store: Store, inputs: Inputs, feed: str, batches: int, merge: Merge) -> None:
+def _catch_up(store: Store, inputs: Inputs, feed: str, batches: int, merge: Merge, newest_first: bool = False) -> None:
     spark = store.spark
-    lines = read_feed(spark, inputs, feed)
-    pending = pending_batches(lines, batches, store.batches())
-    # The lines of text files are numbered anew by each scan, so only a table's ids can narrow a batch.
-    if is_table(spark, locate(spark, inputs, feed)):
-        pending = with_id_ranges(lines, pending)
-    for batch in pending:
-        store.apply(batch.id, lines.where(batch.rows), merge)
+    with TemporaryFolder(spark, shared_folder(spark)) as staging, cleaned():
+        pending = pending_batches(spark, inputs, feed, store.read(LEDGER), batches, f"{staging.path}/batches")
+        for batch in reversed(pending) if newest_first else pending:
+            apply_batch(store, spark.read.parquet(batch), merge)
 
 
 def posts_upsert(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
@@ -32,11 +31,21 @@ def posts_upsert(spark: SparkSession, inputs: Inputs, *, batches: int = 3, outpu
     return store.read(posts.CURRENT_POSTS).drop("delivered_at")
 
 
+def post_history(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
+    """Keep every version of every post with the period in which it held, so that reports can be restated for any date.
+
+    A backlog is worked off from its newest end, so the posts' current states are right after the first batch.
+    """
+    store = Store(spark, output_folder(spark, output, "post_history"))
+    _catch_up(store, inputs, "post_lines", batches, posts.merge_post_history, newest_first=True)
+    return store.read(posts.POST_HISTORY)
+
+
 def link_recrawl_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep the graph of each page's latest crawl, and the degrees that follow from it."""
     store = Store(spark, output_folder(spark, output, "link_recrawl_merge"))
     _catch_up(store, inputs, "link_lines", batches, links.merge_crawl)
-    return store.read(links.DEGREES)
+    return store.read(links.DEGREES).drop("delivered_at")
 
 
 def visitor_history_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:

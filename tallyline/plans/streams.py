@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.incremental import posts, trips, visits
+from tallyline.operators.trips import AVG_TIP
 from tallyline.sinks.outputs import Output, output_folder
-from tallyline.sources.feeds import Inputs, locate, read_feed
+from tallyline.sources.feeds import Inputs, locate
 from tallyline.sources.side_inputs import read_word_rules
 from tallyline.storage.tables import Store
 from tallyline.streaming import aggregates, runner
@@ -21,11 +22,11 @@ from tallyline.streaming.sink import Query, into_store, into_table
 LIVE_BATCH_BYTES = 256 * 2**30
 
 
-def _follow(store: Store, inputs: Inputs, feed: str, batches: int, live: bool, *queries: Query) -> None:
+def _follow(store: Store, inputs: Inputs, feed: str, batches: int, live: bool, query: Query) -> None:
     if live:
-        runner.catch_up(store.spark, feed, locate(store.spark, inputs, feed), queries, LIVE_BATCH_BYTES)
+        runner.catch_up(store.spark, feed, locate(store.spark, inputs, feed), query, LIVE_BATCH_BYTES)
     else:
-        runner.replay(read_feed(store.spark, inputs, feed), feed, store.root, batches, queries)
+        runner.replay(store.spark, inputs, feed, store.root, batches, query)
 
 
 def stream_title_word_count(
@@ -95,9 +96,7 @@ def stream_trip_ingest(
 def stream_zone_tip_windows(
     spark: SparkSession, inputs: Inputs, *, batches: int = 3, live: bool = False, output: Output = None
 ) -> DataFrame:
-    """Keep each pickup zone's average tip in sliding hours. Untimely trips go to the store ``<output>/untimely``."""
+    """Keep each pickup zone's average tip in sliding hours. Untimely trips go to the table ``untimely_trips``."""
     store = Store(spark, output_folder(spark, output, "stream_zone_tip_windows"))
-    periods = into_table(store, aggregates.ZONE_PERIODS, aggregates.zone_periods)
-    set_aside = into_table(Store(spark, f"{store.root}/untimely"), aggregates.UNTIMELY_TRIPS, aggregates.untimely_trips)
-    _follow(store, inputs, "trip_lines", batches, live, periods, set_aside)
-    return store.read(aggregates.ZONE_PERIODS)
+    _follow(store, inputs, "trip_lines", batches, live, into_store(store, trips.merge_zone_periods))
+    return store.read(trips.ZONE_PERIODS).selectExpr("pickup_zone", "period_start", "trips", AVG_TIP)

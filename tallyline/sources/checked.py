@@ -1,5 +1,7 @@
 """Reading a feed while accounting for its malformed lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,18 @@ class CheckedScan:
     figure ``<feed>.skipped``. Like any Spark metric, it can be too high if a stage had to be run again.
     """
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, layout: Layout, *columns: str, strict: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: Inputs,
+        layout: Layout,
+        *columns: str,
+        strict: bool = False,
+        read: Callable[[SparkSession, Inputs, str], DataFrame] = read_feed,
+    ):
         self._feed = layout.feed
         self._observation = Observation()
-        self._parsed = layout.parse(read_feed(spark, inputs, layout.feed), *columns)
+        self._parsed = layout.parse(read(spark, inputs, layout.feed), *columns)
         if strict:
             complaint = F.format_string(f"malformed line in {layout.feed} (%s): %.200s", "defect", "line")
             self._parsed = self._parsed.where(F.isnull(F.assert_true(F.isnull("defect"), complaint)))

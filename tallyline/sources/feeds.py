@@ -1,6 +1,7 @@
 """Finding a feed and reading its raw lines, from a Parquet table or from text files."""
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ SIDE_FILES = ("stop_words", "delimiter_lines", "league_lines")
 
 SCHEMAS = {
     "title_lines": "page string, line string",
-    "book_lines": "book_id bigint, line string",
+    "book_lines": "book_id bigint, line_no int, line string",
     "documents": "lang string, text string",
     "link_lines": "line_id bigint, delivered_at timestamp_ntz, line string",
     "named_link_lines": "line string",
@@ -29,10 +30,8 @@ SCHEMAS = {
 
 _SUFFIXES = (".parquet", ".txt", ".tsv", "")
 
-# A single Parquet file of this many bytes is often one row group, which only one task can read. Tokenising prose costs
-# far more than moving it, so such a file is spread over the cores first.
-_PROSE = ("book_lines", "documents")
-_ONE_ROW_GROUP = range(2**20, 2**27)
+# The copies of a very frequent line are numbered by several tasks, so many at a time.
+_COPIES_PER_RUN = 2**16
 
 
 def locate(spark: SparkSession, inputs: Inputs, feed: str) -> str:
@@ -56,24 +55,40 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or files.any_match(spark, f"{path}/*.parquet")
 
 
-def read_feed(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
+def read_feed(spark: SparkSession, inputs: Inputs, feed: str, *, file_column: str | None = None) -> DataFrame:
     """A feed's raw rows, with the columns listed in `SCHEMAS`.
 
     Unless it `is_table`, the feed is a text file or a folder of them. Titles in a path that ends in ``.tsv`` are
-    ``page<TAB>title`` lines.
+    ``page<TAB>title`` lines. A further `file_column` gets a text file's path within the feed, and is empty for a table.
     """
     path = locate(spark, inputs, feed)
     if is_table(spark, path):
         rows = spark.read.schema(SCHEMAS[feed]).parquet(path)
-        lone_row_group = feed in _PROSE and (files.file_size(spark, path) or 0) in _ONE_ROW_GROUP
-        return rows.repartition(spark.sparkContext.defaultParallelism) if lone_row_group else rows
+        return rows.withColumn(file_column, F.lit("")) if file_column else rows
+    names, derived = [column.split()[0] for column in SCHEMAS[feed].split(",")], _columns_from_files()
     if path.endswith(".tsv") and feed == "title_lines":
-        return read_key_values(spark, path).toDF("page", "line")
-    names = [column.split()[0] for column in SCHEMAS[feed].split(",")]
-    derived = _columns_from_files()
+        derived["page"], derived["line"] = _key_and_value()
+    if file_column:
+        steps = F.split("_metadata.file_path", "/+")
+        within = F.slice(steps, len(re.split("/+", files.qualified(spark, path))) + 1, F.size(steps))
+        names, derived[file_column] = [*names, file_column], F.array_join(within, "/")
     return spark.read.text(path, recursiveFileLookup=True).select(*(derived[name].alias(name) for name in names))
 
 
+def read_for_sampling(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
+    """A feed's (line_id, line), with ids that do not depend on how it is cut into files or split among tasks.
+
+    A table has such ids. A line of text gets a hash of its content and of its number among its copies.
+    """
+    lines = read_feed(spark, inputs, feed)
+    if is_table(spark, locate(spark, inputs, feed)):
+        return lines.select("line_id", "line")
+    runs = lines.groupBy("line").count().withColumn("first", F.expr(f"explode(sequence(1, count, {_COPIES_PER_RUN}))"))
+    copies = F.expr(f"explode(sequence(first, least(count, first + {_COPIES_PER_RUN - 1}))) AS copy")
+    numbered = runs.repartition("line", "first").select("line", copies)
+    return numbered.selectExpr("xxhash64(line, copy) AS line_id", "line")
+
+
 def _columns_from_files() -> dict[str, Column]:
     """What stands in for a table's columns when the lines come from text files.
 
@@ -91,10 +106,15 @@ def _columns_from_files() -> dict[str, Column]:
         "vendor": folder,
         "lang": folder,
         "page": F.lit(None).cast("string"),
+        "line_no": F.raise_error("this job needs the books as a table, with line numbers").cast("int"),
     }
 
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     """Text lines as (key, value), split at the first tab. A line without a tab has an empty value."""
+    return spark.read.text(path).select(*_key_and_value()).toDF("key", "value")
+
+
+def _key_and_value() -> tuple[Column, Column]:
     parts = F.split("value", "\t", 2)
-    return spark.read.text(path).select(parts[0].alias("key"), F.coalesce(F.get(parts, 1), F.lit("")).alias("value"))
+    return parts[0], F.coalesce(F.get(parts, 1), F.lit(""))

@@ -1,7 +1,15 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import bisect
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# The folder in which output is kept, beside its old place, when a later run replaces it.
+SUPERSEDED = "_superseded"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,12 +34,6 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in a single file; None for anything else."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)
@@ -40,6 +42,14 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of the paths numbered 1, 2, 3 and so on exist, if there are no gaps. Nothing is listed to find out."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    return bisect.bisect_left(range(1, beyond), True, key=lambda number: not exists(spark, path_of(number)))
+
+
 def publish(spark: SparkSession, finished: str, path: str) -> None:
     """Give a fully written file or folder its final, so far unused, path in one step."""
     file_system, location = _resolve(spark, path)
@@ -72,15 +82,49 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 class TemporaryFolder:
-    """A folder that did not exist before this object, which is therefore free to remove it."""
+    """A folder that did not exist before this object, which is therefore free to remove it.
+
+    Without a `name`, it gets one that Spark's readers skip. As a context manager, it is removed when the block ends.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, name: str):
-        self.path = f"{parent}/{name}"
-        self._file_system, self._location = _resolve(spark, self.path)
-        if self._file_system.exists(self._location):
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None):
+        self._spark, self._name = spark, name or f"_pending-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self._name}"
+        file_system, location = _resolve(spark, self.path)
+        if file_system.exists(location):
             raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._location)
+        file_system.mkdirs(location)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def moved_with_parent(self, parent: str) -> "TemporaryFolder":
+        """Follow this folder to its new place, after the folder around it has been published as `parent`."""
+        self.path = f"{parent}/{self._name}"
+        return self
 
     def remove(self) -> None:
         """Delete the folder with its content."""
-        self._file_system.delete(self._location, True)
+        file_system, location = _resolve(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def staged(spark: SparkSession, folder: str, *, replace: bool = False) -> Iterator[str]:
+    """A path to write to. It becomes `folder` if the block succeeds, and leaves nothing behind if it fails.
+
+    With `replace`, whatever is at `folder` by then is kept as the next ``_superseded/<name>-<n>`` beside it.
+    """
+    parent, _, name = qualified(spark, folder).rpartition("/")
+
+    def kept_as(number: int) -> str:
+        return f"{parent}/{SUPERSEDED}/{name}-{number:06d}"
+
+    with TemporaryFolder(spark, parent) as pending:
+        yield f"{pending.path}/{name}"
+        if replace and exists(spark, folder):
+            publish(spark, folder, kept_as(count_numbered(spark, kept_as) + 1))
+        publish(spark, f"{pending.path}/{name}", folder)

@@ -1,21 +1,22 @@
-"""Parquet tables that are changed one batch at a time, exactly once.
+"""Parquet tables that are changed one batch at a time.
 
-A batch writes only the rows that it adds, changes or deletes, as one new version of the store's folder. All tables of
-a store change in the same commit. Reading takes the newest row of each key.
+A batch's files and its commit note appear together as the next folder ``batch-<n>`` of the store, so all tables change
+at once or not at all. A keyed table is partitioned by a hash of its key: a batch reads and rewrites only the parts that
+it touches, and the note says which batch wrote each part last. To other tables, a batch only adds files.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.storage.scratch import cleaned, materialize, write_table
-from tallyline.storage.versions import VersionedFolder
-
-# So many segments of one tier are rewritten as one segment of the next. A table thus has few segments to read, and
-# a row is rewritten only a logarithmic number of times.
-SEGMENTS_PER_TIER = 8
+from tallyline.session import shuffle_partitions
+from tallyline.storage import files
+from tallyline.storage.scratch import cleaned, materialize, materialize_measuring, write_table
+from tallyline.storage.versions import COMMIT_NOTE
 
 # A batch that touches more dates than this reads the table without a date filter.
 MAX_DATES_IN_FILTER = 5_000
@@ -26,9 +27,10 @@ Merge = Callable[["Change", DataFrame], object]
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Without a key, rows are only ever appended.
+    """A table of a store. Rows with the same `key` lie in one part and are replaced together.
 
-    Files are sorted by `date_column`, if there is one, so that Parquet statistics skip the dates a batch does not need.
+    Without a key, rows are only ever appended. The files are then sorted by `date_column`, if there is one, so that
+    Parquet statistics skip the dates a batch does not need.
     """
 
     name: str
@@ -36,76 +38,96 @@ class Table:
     key: tuple[str, ...] = ()
     date_column: str | None = None
 
+    def scan(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """The rows in these folders."""
+        if not paths:
+            return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>)) LIMIT 0")
+        return spark.read.schema(self.schema).parquet(*paths)
 
-class Store:
-    """The tables under one folder, with the record of the batches applied to them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._folder = VersionedFolder(spark, root)
-        self.root = self._folder.root
-
-    def _state(self) -> dict:
-        current = self._folder.current()
-        return current.note if current else {"batches": [], "segments": {}}
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, with the table's types."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.scan(rows.sparkSession).schema))
 
-    def batches(self) -> list[str]:
-        """The ids of the batches applied so far."""
-        return self._state()["batches"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of a table."""
-        return Snapshot(self._folder, self._state()["segments"]).read(table)
+class Store:
+    """The tables under one folder. One writer at a time is assumed.
 
-    def apply(self, batch_id: str, rows: DataFrame, merge: Merge) -> bool:
-        """Let `merge` turn `rows` into changes and commit them, unless this batch was applied before.
+    Keyed tables have so many `parts`, by default the session's shuffle partitions. The first batch fixes that number.
+    """
 
-        Returns whether anything was done. If `merge` fails, the tables stay as they were.
-        """
-        state = self._state()
-        if batch_id in state["batches"]:
-            return False
-        change = Change(self._folder, state["segments"])
-        with cleaned():
-            merge(change, rows)
-        self._folder.commit(change.draft, batches=[*state["batches"], batch_id], segments=change.segments_after)
-        return True
+    def __init__(self, spark: SparkSession, root: str, parts: int | None = None):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._parts = parts or shuffle_partitions(spark)
+
+    def folder(self, batch: int) -> str:
+        """Where the files of a batch lie. Batches count from 1."""
+        return f"{self.root}/batch-{batch:06d}"
+
+    def batches(self) -> int:
+        """The number of batches committed so far."""
+        return files.count_numbered(self.spark, self.folder)
+
+    def note(self) -> dict:
+        """The last commit note. Under ``written``, it has the batch that holds each part of each keyed table."""
+        if last := self.batches():
+            return json.loads(files.read_note(self.spark, f"{self.folder(last)}/{COMMIT_NOTE}"))
+        return {"batch": 0, "parts": self._parts, "written": {}}
+
+    def read(self, table: Table, parts: set[str] | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its parts."""
+        if not table.key:
+            appended = f"{self.root}/batch-*/{table.name}"
+            return table.scan(self.spark, appended) if files.any_match(self.spark, appended) else table.scan(self.spark)
+        written = self.note()["written"].get(table.name, {})
+        wanted = written if parts is None else parts & written.keys()
+        return table.scan(self.spark, *(f"{self.folder(written[part])}/{table.name}/{part}" for part in wanted))
+
+    @contextmanager
+    def change(self) -> Iterator["Change"]:
+        """The next batch, which is committed if the block succeeds. Otherwise the tables stay as they were."""
+        note = self.note()
+        note["batch"] += 1
+        with files.staged(self.spark, self.folder(note["batch"])) as draft, cleaned():
+            yield Change(self, draft, note)
+            files.write_note(self.spark, f"{draft}/{COMMIT_NOTE}", json.dumps(note))
 
     def superseded(self) -> list[str]:
-        """The version folders that no table needs any more, for whoever looks after retention."""
-        current = self._folder.current()
-        if current is None:
-            return []
-        needed = {version for segments in current.note["segments"].values() for version, _ in segments}
-        return [self._folder.path(n) for n in self._folder.numbers() if n < current.number and n not in needed]
+        """The folders of the parts that later batches have replaced, for whoever looks after retention."""
+        return [
+            f"{self.folder(batch)}/{table}/{part}"
+            for table, written in self.note()["written"].items()
+            for batch in range(1, self.batches())
+            for part in _parts_in(self.spark, f"{self.folder(batch)}/{table}")
+            if written.get(part) != batch
+        ]
 
 
-class Snapshot:
-    """The tables as of one commit. Each is a list of segments, given as (version, tier)."""
+class Change:
+    """One batch's view of a store: it reads the tables as they were before the batch, and writes each at most once."""
+
+    def __init__(self, store: Store, draft: str, note: dict):
+        self._store, self._draft, self._note = store, draft, note
 
-    def __init__(self, folder: VersionedFolder, segments: dict[str, list]):
-        self._folder = folder
-        self._segments = segments
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without a key. Returns them as written, so that they need not be computed again."""
+        rows = table.conform(rows)
+        ordered = rows.sortWithinPartitions(table.date_column) if table.date_column else rows
+        return write_table(ordered, f"{self._draft}/{table.name}")
 
-    def read(self, table: Table, matching: DataFrame | None = None, on: Column | None = None) -> DataFrame:
-        """A table's rows, or only those that have a partner in `matching`: by key, or by the condition `on`.
+    def append_unseen(self, table: Table, rows: DataFrame, identity: str) -> DataFrame:
+        """Append, once each, the rows whose `identity` is not stored yet, and return them.
 
-        The condition is applied before older rows are dropped. So if it holds for a row, it must hold for the rows
-        that replaced it.
+        Rows with the same identity must be equal in all the table's columns. So a copy can only be among the stored
+        rows of the same date, and only those dates are read.
         """
-        segments = self._segments.get(table.name, [])
-        rows = self._scan(table, segments)
-        if matching is not None:
-            rows = rows.join(matching, list(table.key) if on is None else on, "left_semi")
-        if len(segments) > 1:
-            rows = _newest(rows, table.key)
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+        distinct = materialize(table.conform(rows).distinct())
+        stored = self.read_dates_of(table, distinct).select(identity)
+        return self.append(table, distinct.join(stored, identity, "left_anti"))
 
     def read_dates_of(self, table: Table, batch: DataFrame, margin: int = 0) -> DataFrame:
-        """At least those rows of an append-only table whose date is within `margin` days of a date in `batch`."""
-        rows, date = self.read(table), table.date_column
-        if table.name not in self._segments:
-            return rows
+        """At least those rows of a table without a key whose date is within `margin` days of a date in `batch`."""
+        rows, date = self._store.read(table), table.date_column
         near = batch.select(date).distinct().selectExpr(f"explode(sequence(-{margin}, {margin})) AS shift", date)
         days = near.selectExpr(f"unix_date({date}) + shift").distinct().take(MAX_DATES_IN_FILTER + 1)
         if len(days) > MAX_DATES_IN_FILTER:
@@ -113,86 +135,46 @@ class Snapshot:
         listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
         return rows.where(f"{date} IN ({listed})") if days else rows.limit(0)
 
-    def _path(self, table: Table, version: int, tier: int) -> str:
-        return f"{self._folder.path(version)}/{table.name}.{tier}"
-
-    def _scan(self, table: Table, segments: list) -> DataFrame:
-        schema = f"{table.schema}, _version bigint, _deleted boolean"
-        if not segments:
-            return self._folder.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-        return self._folder.spark.read.schema(schema).parquet(*(self._path(table, *segment) for segment in segments))
-
-
-class Change(Snapshot):
-    """One batch's view of a store: it reads the tables as they were before the batch, and writes each at most once."""
-
-    def __init__(self, folder: VersionedFolder, segments: dict[str, list]):
-        super().__init__(folder, segments)
-        self.draft = folder.draft()
-        self.segments_after = dict(segments)
-
-    def write(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
-        """Add `rows`, replacing stored rows with the same key; where `deleted` holds, the key is removed instead.
-
-        Returns the rows as written, so that further steps need not compute them again.
-        """
-        version = self.draft.number
-        columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._scan(table, []).schema]
-        marked = rows.withColumns(
-            {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(False) if deleted is None else deleted}
-        )
-        written = self._write_segment(table, marked.selectExpr(*columns), tier=0)
-        self.segments_after[table.name] = self._compact(table, [*self._segments.get(table.name, []), (version, 0)])
-        return written.drop("_version", "_deleted")
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Put `rows` in the place of all stored rows that have one of their keys."""
+        key = list(table.key)
+        self._rewrite(table, rows, lambda stored, arrived: stored.join(arrived, key, "left_anti").unionByName(arrived))
 
     def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], deleted: Column | None = None
-    ) -> None:
-        """Combine `rows` with the stored rows of the same keys, and write the outcome.
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], keep: str = "true"
+    ) -> tuple[DataFrame, DataFrame]:
+        """Combine `rows` with the stored ones, and keep those of the outcome for which `keep` holds.
 
-        `combine` reduces rows to one per key, with the same columns. It is applied to the batch on its own first.
+        `combine` reduces the table's rows key by key, and is applied to the batch on its own first. Returns the rows of
+        the touched keys as they were before, and as they are now.
         """
-        rows = combine(rows)
-        if table.name in self._segments:
-            arrived = materialize(rows)
-            rows = combine(self.read(table, matching=arrived).unionByName(arrived, allowMissingColumns=True))
-        self.write(table, rows, deleted)
+        return self._rewrite(table, combine(rows), lambda stored, arrived: combine(stored.union(arrived)).where(keep))
 
-    def add_up(self, table: Table, amounts: DataFrame, deleted: Column | None = None) -> None:
+    def add_up(self, table: Table, amounts: DataFrame, keep: str = "true") -> None:
         """`merge` for a table whose columns, apart from the key, are all sums."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.key]
-        self.merge(table, amounts, lambda rows: rows.groupBy(*table.key).agg(*sums), deleted)
-
-    def append_unseen(self, table: Table, rows: DataFrame, identity: str) -> DataFrame:
-        """Append, once each, the rows whose `identity` is not stored yet, and return them.
-
-        Rows with the same identity must be equal in all the table's columns. So a copy can only be among the stored
-        rows of the same date, and only those dates are read.
-        """
-        distinct = rows.select(*self.read(table).columns).distinct()
-        if table.name in self._segments:
-            distinct = materialize(distinct)
-        stored = self.read_dates_of(table, distinct).select(identity)
-        return self.write(table, distinct.join(stored, identity, "left_anti"))
-
-    def _write_segment(self, table: Table, rows: DataFrame, tier: int) -> DataFrame:
-        if table.date_column:
-            rows = rows.sortWithinPartitions(table.date_column)
-        return write_table(rows, self._path(table, self.draft.number, tier))
-
-    def _compact(self, table: Table, segments: list) -> list:
-        older, newest = segments[:-SEGMENTS_PER_TIER], segments[-SEGMENTS_PER_TIER:]
-        tiers = {tier for _, tier in newest}
-        if len(newest) < SEGMENTS_PER_TIER or len(tiers) > 1:
-            return segments
-        tier = tiers.pop() + 1
-        self._write_segment(table, _newest(self._scan(table, newest), table.key), tier)
-        return self._compact(table, [*older, (self.draft.number, tier)])
-
-
-def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The last written row of each key. A key has at most one row per segment, so no key is hot."""
-    if not key:
-        return rows
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        self.merge(table, amounts, lambda rows: rows.groupBy(*table.key).agg(*sums), keep)
+
+    def _rewrite(
+        self, table: Table, rows: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        spark, folder = self._store.spark, f"{self._draft}/{table.name}"
+        arrived, figures = materialize_measuring(table.conform(rows), parts=F.collect_set(self._part(table)))
+        touched = {f"part={number}" for number in figures["parts"]}
+        stored = self._store.read(table, touched)
+        revised = table.conform(revise(stored, arrived)).withColumn("part", self._part(table))
+        revised.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+
+        filled, earlier = _parts_in(spark, folder), self._note["written"].get(table.name, {})
+        untouched = {part: batch for part, batch in earlier.items() if part not in touched}
+        self._note["written"][table.name] = untouched | dict.fromkeys(filled, self._note["batch"])
+        written = table.scan(spark, *(f"{folder}/{part}" for part in filled))
+        keys = arrived.select(*table.key).distinct()
+        return stored.join(keys, keys.columns, "left_semi"), written.join(keys, keys.columns, "left_semi")
+
+    def _part(self, table: Table) -> Column:
+        return F.pmod(F.xxhash64(*table.key), F.lit(self._note["parts"]))
+
+
+def _parts_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.names(spark, folder) if name.startswith("part=")]

@@ -2,11 +2,11 @@
 
 Each attempt writes to the next numbered subfolder and, once everything is there, adds a commit note. Readers take
 the newest subfolder that has one. So output is never seen half written, a failed attempt leaves the earlier output
-in force, and nothing has to be deleted. One writer at a time is assumed.
+in force, and nothing has to be deleted. One writer at a time is assumed. An old version may be emptied to free its
+space, but its folder must stay, as the numbers may have no gaps.
 """
 
 import json
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -39,9 +39,9 @@ class VersionedFolder:
         """Where a version lies."""
         return f"{self.root}/v{number:06d}"
 
-    def numbers(self) -> list[int]:
-        """The numbers of all versions, committed or not, in ascending order."""
-        return sorted(int(name[1:]) for name in files.names(self.spark, self.root) if re.fullmatch(r"v\d{6,}", name))
+    def numbers(self) -> range:
+        """The numbers of all versions, committed or not."""
+        return range(1, files.count_numbered(self.spark, self.path) + 1)
 
     def current(self) -> Version | None:
         """The newest committed version."""
@@ -53,7 +53,7 @@ class VersionedFolder:
 
     def draft(self) -> Version:
         """The next version to write. Readers ignore it until it is committed."""
-        number = max(self.numbers(), default=0) + 1
+        number = self.numbers().stop
         return Version(number, self.path(number), {})
 
     def commit(self, draft: Version, **note: Any) -> Version:

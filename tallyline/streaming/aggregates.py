@@ -3,16 +3,14 @@
 Rows are aggregated within their partition before they are shuffled to the state store, so hot keys are harmless.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
-from tallyline.incremental.trips import DELIVERY_HOURS, delivered_late
 from tallyline.operators.graph.degrees import mentions
-from tallyline.operators.trips import AVG_TIP, tip_totals
 from tallyline.operators.visits import MEAN_ABS_ERROR, punctuality_totals
 from tallyline.operators.words import WordRules
-from tallyline.sources.layouts import LINKS, TRIPS, VISITS
+from tallyline.sources.layouts import LINKS, VISITS
 from tallyline.storage.tables import Table
 
 WORD_COUNTS = Table("word_counts", "word string, occurrences bigint, titles bigint", key=("word",))
@@ -60,39 +58,3 @@ def punctuality(lines: DataFrame) -> DataFrame:
     visits = VISITS.records(lines, "arrival_ts", "appointment_ts")
     hour_start = clock.slot_start("appointment_ts", clock.HOUR).alias("hour_start")
     return punctuality_totals(visits, hour_start).selectExpr("*", MEAN_ABS_ERROR)
-
-
-ZONE_PERIODS = Table(
-    "periods",
-    "pickup_zone bigint, period_start timestamp_ntz, trips bigint, avg_tip double",
-    key=("pickup_zone", "period_start"),
-)
-UNTIMELY_TRIPS = Table(
-    "untimely_trips", "line_id bigint, delivered_at timestamp_ntz, dropoff_ts timestamp_ntz, reason string, line string"
-)
-
-
-def _untimely() -> Column:
-    return F.when(delivered_late(), "late").when(F.expr("dropoff_ts > delivered_at"), "dated_ahead")
-
-
-def zone_periods(lines: DataFrame) -> DataFrame:
-    """Timely trips and their average tip per pickup zone, in one-hour periods that start every half hour.
-
-    Untimely trips are taken out before the watermark sees them, so one dated decades ahead cannot close any period.
-    As long as deliveries are read in order, no timely trip is behind the watermark, and the state holds two days.
-    """
-    timely = TRIPS.records(lines, "dropoff_ts", "pickup_zone", "tip").where(_untimely().isNull())
-    return (
-        timely.where("pickup_zone IS NOT NULL")
-        .select("pickup_zone", "tip", clock.as_instant("dropoff_ts").alias("instant"))
-        .withWatermark("instant", f"{DELIVERY_HOURS} hours")
-        .groupBy("pickup_zone", F.window("instant", "60 minutes", "30 minutes"))
-        .agg(*tip_totals())
-        .select("pickup_zone", clock.from_instant("window.start").alias("period_start"), "trips", F.expr(AVG_TIP))
-    )
-
-
-def untimely_trips(lines: DataFrame) -> DataFrame:
-    """The trips that `zone_periods` sets aside, with the reason: ``late`` or ``dated_ahead``."""
-    return TRIPS.records(lines, "dropoff_ts").withColumn("reason", _untimely()).where("reason IS NOT NULL")

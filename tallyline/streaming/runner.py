@@ -1,17 +1,17 @@
-"""Running streaming queries until they have caught up with a feed."""
+"""Running a streaming query until it has caught up with a feed."""
 
 import threading
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tallyline.incremental.batches import pending_batches
+from tallyline.incremental.batches import LEDGER, pending_batches
 from tallyline.session import SHUFFLE_PARTITIONS, shuffle_partitions
-from tallyline.sources.feeds import SCHEMAS
+from tallyline.sources.feeds import SCHEMAS, Inputs
 from tallyline.storage import files
-from tallyline.storage.versions import VersionedFolder
+from tallyline.storage.scratch import cleaned
 from tallyline.streaming.sink import Query
 
 # Used unless the session says otherwise. RocksDB lets the state outgrow the executors' heap. All queries run in update
@@ -24,55 +24,52 @@ DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# By default, Spark ignores a new file if it was last changed over a week before the newest one.
+_ANY_FILE_AGE = "100000d"
+
 _starting = threading.Lock()
 
 
-def catch_up(
-    spark: SparkSession, feed: str, landing: str, queries: Sequence[Query], max_bytes: int | None = None
-) -> None:
-    """Process the Parquet files that have appeared under `landing` since the queries last ran, then stop.
+def catch_up(spark: SparkSession, feed: str, landing: str, query: Query, max_bytes: int | None = None) -> None:
+    """Process the Parquet files that have appeared under `landing` since the query last ran, then stop.
 
     They make one micro-batch or, oldest first, several of at most `max_bytes`.
     """
-    reader = spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[feed]).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     stream = (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(landing)
-    running = []
+    with _session_defaults(spark):
+        running = query(stream).trigger(availableNow=True).start()
     try:
-        with _session_defaults(spark):
-            for query in queries:
-                running.append(query(stream).trigger(availableNow=True).start())
-        for started in running:
-            started.awaitTermination()
+        running.awaitTermination()
     finally:
-        for started in running:
-            started.stop()
+        running.stop()
 
 
-def replay(lines: DataFrame, feed: str, folder: str, batches: int, queries: Sequence[Query]) -> None:
-    """Feed a table to the queries in the order of its deliveries, one batch at a time.
+def replay(spark: SparkSession, inputs: Inputs, feed: str, folder: str, batches: int, query: Query) -> None:
+    """Feed the lines that the query has not had yet to it in the order of their deliveries, one batch at a time.
 
-    The batches are cut in one pass and then land one by one under `folder`. The queries restart from their checkpoints
-    for each, just as they do when a replay was interrupted or the table has grown.
+    The batches are cut in one pass. Each lands under `folder` together with its ledger entries, and its lines are
+    removed again once they have been processed. The query restarts from its checkpoint for each, just as it does when
+    a replay was interrupted or the feed has grown.
     """
-    spark, landing = lines.sparkSession, f"{folder}/landing"
-    landed = files.names(spark, landing)
-    if landed:
-        catch_up(spark, feed, landing, queries)
-    pending = pending_batches(lines, batches, landed)
-    if not pending:
-        return
-    staging = VersionedFolder(spark, f"{folder}/staging").draft().path
-    batch_id = F.coalesce(*(F.when(batch.rows, batch.id) for batch in pending))
-    lines.withColumn("batch", batch_id).where("batch IS NOT NULL").write.partitionBy("batch").parquet(staging)
-    for name in files.names(spark, staging):
-        if name.startswith("batch="):
-            files.publish(spark, f"{staging}/{name}", f"{landing}/{name.removeprefix('batch=')}")
-            catch_up(spark, feed, landing, queries)
+    landed_lines, landed_entries = f"{folder}/landing/batch-*/lines", f"{folder}/landing/batch-*/{LEDGER.name}"
+    if files.any_match(spark, landed_lines):
+        catch_up(spark, feed, landed_lines, query)
+    ledger = LEDGER.scan(spark, landed_entries) if files.any_match(spark, landed_entries) else LEDGER.scan(spark)
+    with files.TemporaryFolder(spark, folder) as staging, cleaned():
+        for batch in pending_batches(spark, inputs, feed, ledger, batches, f"{staging.path}/batches"):
+            landing = f"{folder}/landing/batch-{uuid.uuid4().hex}"
+            with files.staged(spark, landing) as draft:
+                LEDGER.scan(spark, batch).write.parquet(f"{draft}/{LEDGER.name}")
+                lines = files.TemporaryFolder(spark, draft, "lines")
+                files.publish(spark, batch, f"{lines.path}/rows")
+            catch_up(spark, feed, landed_lines, query)
+            lines.moved_with_parent(landing).remove()
 
 
 @contextmanager
 def _session_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the `DEFAULTS` just long enough for starting queries to copy them."""
+    """Apply the `DEFAULTS` just long enough for a starting query to copy them."""
     defaults = {**DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]

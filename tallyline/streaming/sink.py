@@ -12,16 +12,22 @@ Query = Callable[[DataFrame], DataStreamWriter]
 
 
 def into_store(store: Store, merge: Merge) -> Query:
-    """A query that applies `merge` to each micro-batch.
+    """A query that commits what `merge` makes of each micro-batch as one batch of a store that nothing else writes to.
 
     Its checkpoint lies in the store's folder. After a stop, Spark offers the last micro-batch again under the same
-    number, and the store knows whether it has it already.
+    number, and the number of the store's batches tells whether it is there already.
     """
 
-    def apply(batch: DataFrame, number: int) -> None:
-        if not store.apply(f"micro-batch-{number}", batch, merge):
+    def apply(batch: DataFrame, earlier_batches: int) -> None:
+        committed = store.batches()
+        if committed == earlier_batches:
+            with store.change() as change:
+                merge(change, batch)
+        elif committed == earlier_batches + 1:
             # Spark's own state advances only if the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{store.root} has {committed} batches, but its checkpoint knows of {earlier_batches}")
 
     def query(stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
@@ -32,5 +38,5 @@ def into_store(store: Store, merge: Merge) -> Query:
 
 def into_table(store: Store, table: Table, transform: Callable[[DataFrame], DataFrame]) -> Query:
     """A query that writes what `transform` makes of the stream. Rows replace the stored ones with the same key."""
-    write = into_store(store, lambda change, rows: change.write(table, rows))
+    write = into_store(store, lambda change, rows: change.replace(table, rows))
     return lambda stream: write(transform(stream))

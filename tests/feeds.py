@@ -1,5 +1,7 @@
 """Building small feeds. All names, posts and trips here, also the corrupted ones, are made up for the tests."""
 
+import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,6 +14,7 @@ from tallyline.sources.feeds import SCHEMAS
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<bigint>": pa.list_(pa.int64()),
@@ -65,14 +68,20 @@ def from_vendor(vendor: str | None, rows: list[tuple]) -> list[tuple]:
     return [(line_id, moment, vendor, line) for line_id, moment, line in rows]
 
 
+def in_books(lines: Iterable[tuple[int, str | None]]) -> list[tuple]:
+    """Rows (book_id, line_no, line) from (book_id, line), numbered within each book."""
+    numbers = defaultdict(lambda: itertools.count(1))
+    return [(book, next(numbers[book]), line) for book, line in lines]
+
+
 def visit(name="DOE,JANE,A", arrival="", appointment="", host="KIM,LEE", booking="", leaves="", building="") -> str:
     """A line of the visitor log."""
     return f"{name},{booking},,,{arrival},,{leaves},,,{appointment},,,,,,,,{host}" + (building and f",{building}")
 
 
-def trip(dropoff: str, tip: str, pickup="", zone="", payment="1", fare="10") -> str:
+def trip(dropoff: str, tip: str, pickup="", zone="", payment="1", fare="10", to="1") -> str:
     """A line of the trip feed."""
-    return f"1,{pickup},{dropoff},1,1.0,1,N,{zone},1,{payment},{fare},0,0,{tip}"
+    return f"1,{pickup},{dropoff},1,1.0,1,N,{zone},{to},{payment},{fare},0,0,{tip}"
 
 
 _TEXTS = [
@@ -187,7 +196,7 @@ AWKWARD_ROWS = {
         ("15\t1", "tab\tbed"),
         ("15\n", "broken"),
     ],
-    "book_lines": [*[(1, text) for text in _TEXTS], (2, "the of"), (3, None)],
+    "book_lines": in_books([*[(1, text) for text in _TEXTS], (2, "the of"), (3, None)]),
     "documents": [(None, "two\nlines two"), ("", "empty language"), ("xx", None)],
     "link_lines": delivered(_LINKS),
     "named_link_lines": [None, ":", "a:A A", "a: Ä", "a:A A", "A", "𠀋: 𠀋", "Ｗ : tab\tbed"],

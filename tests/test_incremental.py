@@ -2,6 +2,8 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
@@ -9,17 +11,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyline.incremental import links, posts, trips, visits
+from tallyline.incremental.batches import apply_unseen
 from tallyline.plans import merges, ranks, streams
+from tallyline.plans.catalog import JOBS
 from tallyline.plans.definitions import sql_definition
 from tallyline.sources.feeds import read_feed
 from tallyline.storage.tables import Store
 from tallyline.storage.versions import VersionedFolder
-from tallyline.streaming import aggregates
 from tests.comparison import assert_matches_sql, assert_same_rows, database
 from tests.feeds import delivered, from_vendor, report_lines, trip, write_tables, write_text
 
 MERGES = [
     ("posts_upsert", "post_lines", posts.merge_posts, posts.CURRENT_POSTS),
+    ("post_history", "post_lines", posts.merge_post_history, posts.POST_HISTORY),
     ("stream_tag_totals", "post_lines", posts.merge_tag_totals, posts.TAG_TOTALS),
     ("stream_tagged_answers", "post_lines", posts.merge_tagged_answers, posts.TAGGED_ANSWERS),
     ("link_recrawl_merge", "link_lines", links.merge_crawl, links.DEGREES),
@@ -32,8 +36,8 @@ MERGES = [
 @pytest.mark.parametrize(("job", "feed", "merge", "table"), MERGES, ids=[case[0] for case in MERGES])
 def test_batches_that_ignore_delivery_order_give_the_same_table(spark, awkward, tmp_path, job, feed, merge, table):
     store, lines = Store(spark, tmp_path), read_feed(spark, awkward, feed)
-    for half in (1, 0, 1):
-        store.apply(f"half-{half}", lines.where(F.col("line_id") % 2 == half), merge)
+    applied = [apply_unseen(store, batch, merge) for batch in (lines.where(F.col("line_id") % 2 == 1), lines, lines)]
+    assert applied == [True, True, False]
     expected = database(awkward).sql(sql_definition(job))
     assert_same_rows(store.read(table).select(*expected.columns), expected.fetchall())
 
@@ -42,13 +46,43 @@ def trips_delivered_on(days):
     return {"trip_lines": from_vendor("a", delivered((day, trip("2023-03-01 08:00:00", "0.1")) for day in days))}
 
 
-def test_a_later_run_takes_only_the_new_deliveries(spark, tmp_path):
+def test_a_later_run_takes_every_new_line_whenever_it_was_delivered(spark, tmp_path):
     earlier = write_tables(tmp_path / "earlier", trips_delivered_on([1, 2, 3]))
-    later = write_tables(tmp_path / "later", trips_delivered_on([1, 2, 3, 9]))
-    for inputs, expected, batches in ((earlier, (3, 0.3, 1), 3), (earlier, (3, 0.3, 1), 3), (later, (4, 0.4, 2), 4)):
+    later = write_tables(tmp_path / "later", trips_delivered_on([1, 2, 3, 3, 2, 9]))
+    for inputs, expected, batches in ((earlier, (3, 0.3, 1), 3), (earlier, (3, 0.3, 1), 3), (later, (6, 0.6, 3), 6)):
         totals = merges.tip_totals_merge(spark, inputs, output=tmp_path / "store")
         assert tuple(totals.select("trips", "tip_sum", "late_trips").first()) == expected
-        assert len(Store(spark, tmp_path / "store").batches()) == batches
+        assert Store(spark, tmp_path / "store").batches() == batches
+
+
+def test_a_later_replay_takes_lines_at_and_before_the_last_delivery(spark, tmp_path):
+    rows = delivered([(1, "1: 9"), (3, "2: 9"), (3, "3: 9"), (0, "4: 9")])
+    for count in (2, 4):
+        inputs = write_tables(tmp_path / str(count), {"link_lines": rows[:count]})
+        pages = streams.stream_orphan_watch(spark, inputs, batches=1, output=tmp_path / "store")
+        assert_matches_sql(pages, sql_definition("stream_orphan_watch"), inputs)
+    assert not list(tmp_path.glob("store/landing/*/lines"))
+
+
+def test_a_later_replay_takes_new_titles_and_new_copies_of_old_ones(spark, tmp_path):
+    def count_words(*titles: tuple):
+        feeds = {"title_lines": titles, "stop_words": [], "delimiter_lines": ["_"]}
+        inputs = write_tables(tmp_path / str(len(titles)), feeds)
+        return streams.stream_title_word_count(spark, inputs, batches=1, output=tmp_path / "store")
+
+    first = [("1", "a_b"), ("1", "a_b"), (None, None)]
+    assert_same_rows(count_words(*first), [("a", 2, 2), ("b", 2, 2)])
+    assert_same_rows(count_words(("2", "c_c"), *first, ("1", "a_b")), [("a", 3, 3), ("b", 3, 3), ("c", 2, 1)])
+    with pytest.raises(ValueError, match="changed or removed"):
+        count_words(("1", "a_b"), ("3", "d"))
+
+
+def test_text_files_may_grow_come_and_go(spark, tmp_path):
+    line = trip("2023-03-01 08:00:00", "1")
+    states = [({"monday": [line]}, 1), ({"monday": [line] * 2, "tuesday": [line]}, 3), ({"friday": [line]}, 4)]
+    for number, (exports, expected) in enumerate(states):
+        inputs = write_text(tmp_path / f"state {number}", **exports)
+        assert merges.tip_totals_merge(spark, inputs, batches=1, output=tmp_path / "store").first().trips == expected
 
 
 def test_text_files_are_merged_in_the_order_in_which_they_were_changed(spark, tmp_path):
@@ -57,29 +91,53 @@ def test_text_files_are_merged_in_the_order_in_which_they_were_changed(spark, tm
         os.utime(exports / f"{name}.txt", (day * 86400, day * 86400))
     table = merges.posts_upsert(spark, exports, output=tmp_path / "store")
     assert_same_rows(table.select("tag", "first_delivered_at"), [("Newest", datetime(1970, 1, 2))])
-    assert len(Store(spark, tmp_path / "store").batches()) == 2
-
+    assert Store(spark, tmp_path / "store").batches() == 2
+
+
+# Each stream, and whether it is stopped just after its second batch is committed or just before.
+STOPPED_AFTER_COMMIT = {
+    "stream_title_word_count": False,
+    "stream_orphan_watch": True,
+    "stream_daily_punctuality": True,
+    "stream_host_sessions": False,
+    "stream_tag_totals": True,
+    "stream_tagged_answers": False,
+    "stream_trip_ingest": False,
+    "stream_zone_tip_windows": True,
+}
+
+
+@pytest.fixture(scope="module")
+def stopped(spark, awkward, tmp_path_factory):
+    """A folder with the store of each stream, as it is left when the stream dies in its second batch."""
+    folder, change = tmp_path_factory.mktemp("stopped"), Store.change
+
+    @contextmanager
+    def dies(store: Store):
+        fatal = store.batches() == 1
+        with change(store) as batch:
+            yield batch
+            if fatal and not STOPPED_AFTER_COMMIT[os.path.basename(store.root)]:
+                raise InterruptedError
+        if fatal:
+            raise InterruptedError
 
-@pytest.mark.parametrize(
-    ("job", "after_commit"),
-    [(streams.stream_title_word_count, False), (streams.stream_orphan_watch, True), (streams.stream_tag_totals, True)],
-)
-def test_a_stream_that_dies_in_its_second_batch_resumes(spark, awkward, tmp_path, monkeypatch, job, after_commit):
-    commit = VersionedFolder.commit
+    def run(job: str) -> None:
+        with pytest.raises(StreamingQueryException):
+            JOBS[job](spark, awkward, output=folder / job)
 
-    def dies(folder, draft, **note):
-        if draft.number != 2 or after_commit:
-            commit(folder, draft, **note)
-        if draft.number == 2:
-            raise InterruptedError
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(Store, "change", dies)
+        list(pool.map(run, STOPPED_AFTER_COMMIT))
+    return folder
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedFolder, "commit", dies)
-        job(spark, awkward, output=tmp_path)
-    assert len(Store(spark, tmp_path).batches()) == 1 + after_commit
 
-    assert_matches_sql(job(spark, awkward, output=tmp_path), sql_definition(job.__name__), awkward)
-    assert len(Store(spark, tmp_path).batches()) == len(list((tmp_path / "landing").iterdir())) >= 3
+@pytest.mark.parametrize("job", STOPPED_AFTER_COMMIT)
+def test_a_stream_that_dies_in_its_second_batch_resumes(spark, awkward, stopped, job):
+    store = Store(spark, stopped / job)
+    assert store.batches() == 1 + STOPPED_AFTER_COMMIT[job]
+    assert_matches_sql(JOBS[job](spark, awkward, output=store.root), sql_definition(job), awkward)
+    assert store.batches() == len(list((stopped / job / "landing").iterdir())) >= 3
 
 
 def test_a_live_stream_takes_the_files_that_have_landed(spark, tmp_path):
@@ -101,10 +159,21 @@ def test_untimely_trips_are_set_aside_and_displace_nothing(spark, tmp_path):
     inputs = write_tables(tmp_path, {"trip_lines": rows})
     periods = streams.stream_zone_tip_windows(spark, inputs, output=tmp_path / "out")
     assert [row.trips for row in periods.collect()] == [2, 2]
-    set_aside = Store(spark, tmp_path / "out" / "untimely").read(aggregates.UNTIMELY_TRIPS)
+    set_aside = Store(spark, tmp_path / "out").read(trips.UNTIMELY_TRIPS)
     assert_same_rows(set_aside.select("line_id", "reason"), [(1, "dated_ahead"), (4, "late")])
 
 
+def test_timely_trips_count_in_whatever_order_their_files_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for day in (10, 11, 1):
+        rows = from_vendor("a", delivered([(day, trip(f"2023-03-{day} 08:10:00", "2", zone="7"))]))
+        written = write_tables(landing / f"day-{day}", {"trip_lines": rows}) / "trip_lines.parquet"
+        os.utime(written, (day * 86400, day * 86400))
+        periods = streams.stream_zone_tip_windows(spark, {"trip_lines": landing}, live=True, output=tmp_path / "store")
+    starts = [datetime(2023, 3, day, *time) for day in (1, 10, 11) for time in ((7, 30), (8, 0))]
+    assert_same_rows(periods, [(7, start, 1, 2.0) for start in starts])
+
+
 def test_pagerank_goes_on_from_the_last_complete_iteration(spark, tmp_path, monkeypatch):
     inputs, output = write_text(tmp_path, link_lines=["1: 2 2 3", "2: 1"]), tmp_path / "out"
     commit = VersionedFolder.commit
@@ -122,5 +191,5 @@ def test_pagerank_goes_on_from_the_last_complete_iteration(spark, tmp_path, monk
 
     result = ranks.resumable_pagerank(spark, {}, iterations=2, damping=1, output=output)
     assert_same_rows(result, [(1, 1 / 3, 1), (2, 1 / 3, 1), (3, 1 / 6, 1)])
-    assert VersionedFolder(spark, output / "states").numbers() == [1, 2, 3, 4]
-    assert [line.split()[0] for line in report_lines(output / "report" / "v000001")] == ["3", "1", "2"]
+    assert VersionedFolder(spark, output / "states").numbers() == range(1, 5)
+    assert [line.split()[0] for line in report_lines(output / "report")] == ["3", "1", "2"]

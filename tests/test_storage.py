@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.storage import files, scratch, tables
+from tallyline.storage import files, scratch
 from tallyline.storage.tables import Store, Table
 from tests.comparison import assert_same_rows
 from tests.feeds import frame
@@ -15,9 +15,11 @@ STOCK = Table("stock", "item string, amount bigint", key=("item",))
 LEDGER = Table("ledger", "item string, amount bigint")
 
 
-def book(change, rows):
-    change.write(LEDGER, rows)
-    change.add_up(STOCK, rows, deleted=F.expr("amount = 0"))
+def book(store: Store, *entries: tuple) -> None:
+    rows = frame(store.spark, entries, STOCK.schema)
+    with store.change() as change:
+        change.append(LEDGER, rows)
+        change.add_up(STOCK, rows, keep="amount != 0")
 
 
 def session_with(master: str, folder: str | None):
@@ -59,35 +61,43 @@ def test_an_existing_folder_cannot_become_a_temporary_one(spark, tmp_path):
         files.TemporaryFolder(spark, str(tmp_path.parent), tmp_path.name)
 
 
-def test_a_failed_merge_changes_no_table_and_can_be_run_again(spark, tmp_path):
-    store, rows = Store(spark, tmp_path), frame(spark, [("nut", 2)], STOCK.schema)
-    assert store.read(STOCK).isEmpty()
-    assert store.apply("first", rows, book)
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 9])
+def test_numbered_paths_are_counted(spark, tmp_path, count):
+    for number in range(1, count + 1):
+        (tmp_path / str(number)).mkdir()
+    assert files.count_numbered(spark, lambda number: f"{tmp_path}/{number}") == count
+
 
-    def dies(change, batch):
-        book(change, batch)
+def test_a_failed_batch_changes_no_table_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    def dies(*_):
         raise InterruptedError
 
-    with pytest.raises(InterruptedError):
-        store.apply("second", rows, dies)
+    store = Store(spark, tmp_path)
+    assert store.read(STOCK).isEmpty() and store.read(LEDGER).isEmpty()
+    book(store, ("nut", 2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_note", dies)
+        book(store, ("nut", 3))
     assert_same_rows(store.read(STOCK), [("nut", 2)])
-    assert store.read(LEDGER).count() == 1
+    assert_same_rows(store.read(LEDGER), [("nut", 2)])
+    assert os.listdir(tmp_path) == ["batch-000001"]
 
-    assert Store(spark, tmp_path).apply("second", rows, book)
-    assert not store.apply("first", rows, book)
-    assert_same_rows(store.read(STOCK), [("nut", 4)])
-    assert store.superseded() == [f"{tmp_path}/v000002"]
+    book(Store(spark, tmp_path), ("nut", 3))
+    assert_same_rows(store.read(STOCK), [("nut", 5)])
+    book(store, ("nut", -5))
+    assert store.read(STOCK).isEmpty()
 
 
-def test_compaction_keeps_rows_and_deletions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SEGMENTS_PER_TIER", 2)
-    store = Store(spark, tmp_path)
-    entries = [("nut", 1), ("bolt", 5), ("nut", 2), ("pin", 1), ("bolt", -5), ("nut", 4)]
-    for number, entry in enumerate(entries):
-        store.apply(str(number), frame(spark, [entry], STOCK.schema), book)
-    assert_same_rows(store.read(STOCK), [("nut", 7), ("pin", 1)])
-    assert_same_rows(store.read(LEDGER), entries)
-
-    in_use = {path.split("/")[-3] for table in (STOCK, LEDGER) for path in store.read(table).inputFiles()}
-    assert in_use == {"v000004", "v000006"}
-    assert [os.path.basename(path) for path in store.superseded()] == ["v000001", "v000002", "v000003", "v000005"]
+def test_a_batch_with_one_key_reads_and_rewrites_only_its_part(spark, tmp_path, monkeypatch):
+    stock = [(f"item{number}", 1) for number in range(200)]
+    book(Store(spark, tmp_path, parts=16), *stock)
+    store, scanned, scan = Store(spark, tmp_path), [], Table.scan
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "scan", lambda table, spark, *paths: scanned.extend(paths) or scan(table, spark, *paths))
+        book(store, ("item0", 4))
+
+    (part,) = (folder.name for folder in (tmp_path / "batch-000002" / "stock").glob("part=*"))
+    assert [path.split("/")[-3:] for path in scanned] == [[f"batch-00000{batch}", "stock", part] for batch in (1, 2)]
+    assert store.superseded() == scanned[:1]
+    assert len(store.note()["written"]["stock"]) == 16
+    assert_same_rows(store.read(STOCK), [("item0", 5), *stock[1:]])

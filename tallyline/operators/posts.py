@@ -24,7 +24,8 @@ TAG_FIGURES = ("tag", "solved", "avg_answers_solved", "unsolved", "avg_answers_u
 def thread_summaries(posts: DataFrame) -> DataFrame:
     """Per ``question_id``: the number of answer lines, and the latest question line as the struct ``question``.
 
-    Summaries of different deliveries combine by ``sum(answers)`` and ``max(question)``.
+    ``ever_accepted`` says whether any question line, the latest or not, has an accepted id. Summaries of different
+    deliveries combine by ``sum(answers)`` and ``max(question)``.
     """
     question = "struct(delivered_at, line_id, tag, accepted_answer_id IS NOT NULL AS accepted)"
     return (
@@ -33,6 +34,7 @@ def thread_summaries(posts: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"max(IF(post_type = {QUESTION}, {question}, NULL)) AS question"),
             F.expr(f"count_if(post_type = {ANSWER}) AS answers"),
+            F.expr(f"any(post_type = {QUESTION} AND accepted_answer_id IS NOT NULL) AS ever_accepted"),
         )
     )
 
@@ -45,6 +47,7 @@ def threads(posts: DataFrame) -> DataFrame:
         "nvl(question.tag, '') AS tag",
         "nvl(question.accepted, false) AS accepted",
         "answers",
+        "ever_accepted",
     )
 
 
@@ -62,8 +65,8 @@ def _solved_and_unsolved(thread_rows: DataFrame, solved: Column) -> DataFrame:
 
 
 def tag_popularity(thread_rows: DataFrame) -> DataFrame:
-    """Solved and unsolved threads per tag. Solved takes an accepted id and at least one answer that has been seen."""
-    return _solved_and_unsolved(thread_rows, F.expr("accepted AND answers > 0"))
+    """Solved and unsolved threads per tag. Solved takes an answer, and an accepted id on any of the question lines."""
+    return _solved_and_unsolved(thread_rows, F.expr("ever_accepted AND answers > 0"))
 
 
 def tag_acceptance(thread_rows: DataFrame, n: int = 30) -> DataFrame:

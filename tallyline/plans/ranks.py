@@ -14,6 +14,7 @@ from tallyline.sources.feeds import Inputs, read_feed
 from tallyline.sources.graphs import read_graph, read_lists
 from tallyline.sources.layouts import NAMED_LINKS
 from tallyline.sources.side_inputs import read_league
+from tallyline.storage import files
 from tallyline.storage.scratch import materialize, write_table
 from tallyline.storage.versions import VersionedFolder
 
@@ -63,14 +64,14 @@ def resumable_pagerank(
     """Run PageRank on ``link_lines``, saving every iteration, or go on from the last one that `output` holds in full.
 
     ``resumed_from`` is the iteration that was found, or null for a fresh start. The iterations are the versions of
-    ``<output>/states``, and the text report is the current version of ``<output>/report``.
+    ``<output>/states``, and the text report is in ``<output>/report``.
     """
     folder = output_folder(spark, output, "resumable_pagerank")
     states = VersionedFolder(spark, f"{folder}/states")
     ranks, found = run_or_resume(
         states, lambda: read_lists(spark, inputs).select("page", "targets"), iterations, damping
     )
-    with VersionedFolder(spark, f"{folder}/report").replacing() as report:
+    with files.staged(spark, f"{folder}/report", replace=True) as report:
         report_formats.write_ranks(ranks, report)
     return ranks.withColumn("resumed_from", F.lit(found).cast("int"))
 

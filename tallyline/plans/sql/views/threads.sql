@@ -4,7 +4,8 @@ SELECT
     q.post_id IS NOT NULL AS has_question,
     coalesce(tag, '') AS tag,
     accepted_answer_id IS NOT NULL AS accepted,
-    coalesce(answers, 0) AS answers
+    coalesce(answers, 0) AS answers,
+    question_id IN (SELECT post_id FROM posts WHERE post_type = 1 AND accepted_answer_id IS NOT NULL) AS ever_accepted
 FROM (
     SELECT * FROM posts WHERE post_type = 1
     QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY delivered_at DESC, line_id DESC) = 1

@@ -1,7 +1,8 @@
 """Entry points that run a family of report jobs in one go.
 
-Each job writes the next version of ``<output>/<job>``, which replaces whatever an earlier run left there, finished or
-not. A suite returns the lines it wrote, read back as (report, line_no, line).
+Each job's text files lie directly in ``<output>/<job>``. They take the place of whatever an earlier run left there,
+finished or not, once they are whole; that is kept under ``<output>/_superseded``. A suite returns the lines it wrote,
+read back as (report, line_no, line).
 """
 
 from collections.abc import Callable, Mapping
@@ -14,16 +15,16 @@ from tallyline import metrics
 from tallyline.functions.draws import drawn
 from tallyline.operators import sampling, visits, words
 from tallyline.operators.graph import degrees
-from tallyline.plans import report_formats
+from tallyline.plans import posts, ranks, report_formats
 from tallyline.sinks.outputs import Output, output_folder
 from tallyline.sinks.reports import read_reports
 from tallyline.sources.checked import CheckedScan
-from tallyline.sources.feeds import Inputs, read_feed
+from tallyline.sources.feeds import Inputs, read_feed, read_for_sampling
 from tallyline.sources.graphs import scan_lists
 from tallyline.sources.layouts import VISITS
 from tallyline.sources.side_inputs import read_league, read_word_rules
-from tallyline.storage.scratch import materialize
-from tallyline.storage.versions import VersionedFolder
+from tallyline.storage import files
+from tallyline.storage.scratch import cleaned, materialize
 
 
 class JobFailedError(RuntimeError):
@@ -40,15 +41,15 @@ def _run(
     """Call each job, or `only` that one, with the folder to write. Returns those folders by job."""
     if only is not None and only not in jobs:
         raise ValueError(f"unknown job {only!r}; choose from {', '.join(jobs)}")
-    written = {}
-    for name in [only] if only else jobs:
-        try:
-            with VersionedFolder(spark, f"{folder}/{name}").replacing() as version:
-                jobs[name](version)
-        except Exception as error:
-            raise JobFailedError(name, error) from error
-        metrics.record(f"{name}.output", version)
-        written[name] = version
+    written = {name: f"{folder}/{name}" for name in ([only] if only else jobs)}
+    with cleaned():
+        for name, path in written.items():
+            try:
+                with files.staged(spark, path, replace=True) as draft:
+                    jobs[name](draft)
+            except Exception as error:
+                raise JobFailedError(name, error) from error
+            metrics.record(f"{name}.output", path)
     return written
 
 
@@ -106,7 +107,8 @@ def visit_reports(
     @cache
     def log() -> DataFrame:
         columns = ("visitor", "host", "arrival_ts", "appointment_ts")
-        scan = CheckedScan(spark, inputs, VISITS, *columns, "arrival_raw", "appointment_raw", strict=strict)
+        raw = ("arrival_raw", "appointment_raw")
+        scan = CheckedScan(spark, inputs, VISITS, *columns, *raw, strict=strict, read=read_for_sampling)
         line_if_sampled = F.when(F.expr(sampling.COMPLETE) & drawn(percentage, seed, "line_id"), F.col("line"))
         return scan.finish(scan.records.select("line_id", *columns, line_if_sampled.alias("line")))
 
@@ -126,3 +128,22 @@ def visit_reports(
     if job is None:
         del written["visit_sample"]
     return read_reports(spark, written)
+
+
+def rank_and_tag_reports(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    job: str | None = None,
+    iterations: int = 10,
+    damping: float = 0.8,
+    output: Output = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Refresh the PageRank report and the tag report, or only `job` in their fixed folders."""
+    ranking = {"iterations": iterations, "damping": damping}
+    jobs = {
+        "pagerank": lambda to: ranks.pagerank(spark, inputs, **ranking, output=to, strict=strict),
+        "tag_popularity": lambda to: posts.tag_popularity(spark, inputs, output=to, strict=strict),
+    }
+    return read_reports(spark, _run(spark, jobs, output_folder(spark, output, "rank_and_tag_reports"), job))

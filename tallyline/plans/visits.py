@@ -11,7 +11,7 @@ from tallyline.operators import names, sampling, visits
 from tallyline.plans import report_formats
 from tallyline.sinks.outputs import Output, new_output_folder
 from tallyline.sources.checked import CheckedScan
-from tallyline.sources.feeds import Inputs, read_feed
+from tallyline.sources.feeds import Inputs, read_for_sampling
 from tallyline.sources.layouts import VISITS
 from tallyline.storage.scratch import write_table
 
@@ -30,7 +30,7 @@ def visit_sample(
 ) -> DataFrame:
     """Write a random `percentage` of the lines that have both an arrival and an appointment."""
     folder = new_output_folder(spark, output, "visit_sample")
-    scan = CheckedScan(spark, inputs, VISITS, *_RAW_TIMES, strict=strict)
+    scan = CheckedScan(spark, inputs, VISITS, *_RAW_TIMES, strict=strict, read=read_for_sampling)
     drawn = sampling.sample_by(sampling.complete(scan.records), "line_id", percentage, seed)
     sample = scan.finish(drawn.select("line_id", "line"))
     report_formats.write_sample(sample, folder)
@@ -116,12 +116,13 @@ def visitor_keyed_sample(spark: SparkSession, inputs: Inputs, *, percentage: int
 
 def visit_sample_per_host(spark: SparkSession, inputs: Inputs, *, n: int = 20, seed: int = 0) -> DataFrame:
     """Draw `n` complete visits of every host, however large or small, with the weights that undo this."""
-    return sampling.sample_per_host(sampling.complete(VISITS.read(spark, inputs, "host", *_RAW_TIMES)), n, seed)
+    log = VISITS.records(read_for_sampling(spark, inputs, VISITS.feed), "host", *_RAW_TIMES)
+    return sampling.sample_per_host(sampling.complete(log), n, seed)
 
 
 def punctuality_estimate(spark: SparkSession, inputs: Inputs, *, percentage: int = 10, seed: int = 0) -> DataFrame:
     """Estimate each hour's share of late visitors from a sample. Only the sampled lines are parsed."""
-    sample = sampling.sample_by(read_feed(spark, inputs, VISITS.feed), "line_id", percentage, seed)
+    sample = sampling.sample_by(read_for_sampling(spark, inputs, VISITS.feed), "line_id", percentage, seed)
     return sampling.estimate_punctuality(VISITS.records(sample, *_TIMES), percentage)
 
 

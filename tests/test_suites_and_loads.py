@@ -2,9 +2,10 @@
 
 import pytest
 
-from tallyline.plans import loads, suites
+from tallyline.plans import loads, posts, report_formats, suites
 from tallyline.sinks.quarantine import QUARANTINE, RECORDS
 from tallyline.sources.feeds import read_feed
+from tallyline.storage import scratch
 from tallyline.storage.versions import VersionedFolder
 from tests.comparison import assert_same_rows
 from tests.feeds import report_lines, visit, write_text
@@ -16,16 +17,52 @@ def current(spark, folder) -> str:
 
 def test_a_run_replaces_finished_and_unfinished_output(spark, tmp_path):
     output = tmp_path / "reports"
-    older = write_text(tmp_path / "a", link_lines=["1: 2"])
-    suites.title_and_link_reports(spark, older, job="orphan_pages", output=output)
-    write_text(output / "orphan_pages" / "v000002", **{"part-00000": ["left by a run that died"]})
-    assert report_lines(current(spark, output / "orphan_pages")) == ["1"]
 
-    newer = write_text(tmp_path / "b", link_lines=["3: 1", "4:"])
-    result = suites.title_and_link_reports(spark, newer, job="orphan_pages", output=output)
-    assert_same_rows(result, [("orphan_pages", 1, "3"), ("orphan_pages", 2, "4")])
-    assert report_lines(current(spark, output / "orphan_pages")) == ["3", "4"]
-    assert [folder.name for folder in output.iterdir()] == ["orphan_pages"]
+    def run(*lines: str) -> None:
+        inputs = write_text(tmp_path / str(len(lines)), link_lines=lines)
+        suites.title_and_link_reports(spark, inputs, job="orphan_pages", output=output, strict=True)
+
+    def as_read() -> list[str]:
+        return sorted(row.value for row in spark.read.text(f"{output}/orphan_pages").collect())
+
+    run("1: 2")
+    assert as_read() == ["1"]
+    run("3: 1", "4:")
+    assert as_read() == ["3", "4"]
+    with pytest.raises(suites.JobFailedError):
+        run("5:", "6:", "junk")
+    assert as_read() == ["3", "4"]
+
+    for left_in in ("orphan_pages", "orphan_pages/_temporary/0", "_pending-0/orphan_pages"):
+        write_text(output / left_in, **{"part-99999": ["left by a run that died"]})
+    run("7: 8", "8: 9", "9:", "9:")
+    assert as_read() == ["7"]
+    assert_same_rows(spark.read.text(str(output), recursiveFileLookup=True), [("7",)])
+    assert report_lines(output / "_superseded" / "orphan_pages-000001") == ["1"]
+
+
+def test_one_report_is_refreshed_and_the_other_left_alone(spark, tmp_path):
+    older = write_text(tmp_path / "older", named_link_lines=["a: b", "b: a"], post_lines=["1,1,,,0,Go"])
+    suites.rank_and_tag_reports(spark, older, iterations=0, output=tmp_path / "out")
+    assert report_lines(tmp_path / "out" / "tag_popularity") == ["Go \t 0  NaN  |  1  0.0"]
+    newer = write_text(tmp_path / "newer", named_link_lines=["c:"], post_lines=[])
+    assert suites.rank_and_tag_reports(spark, newer, job="tag_popularity", output=tmp_path / "out").isEmpty()
+    assert report_lines(tmp_path / "out" / "tag_popularity") == []
+    assert report_lines(tmp_path / "out" / "pagerank") == ["a\t0.5", "b\t0.5"]
+
+
+def test_the_tag_report_leaves_no_temporary_folder(spark, tmp_path, monkeypatch):
+    def dies(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    inputs = write_text(tmp_path / "in", post_lines=["1,1,,,0,Go"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(report_formats, "write_tags", dies)
+        posts.tag_popularity(spark, inputs, output=tmp_path / "out" / "tags")
+    assert not [*tmp_path.glob("scratch/*"), *tmp_path.glob("out/*")]
+    assert posts.tag_popularity(spark, inputs, output=tmp_path / "out" / "tags").count() == 1
+    assert [*tmp_path.glob("scratch/*"), *tmp_path.glob("out/*")] == [tmp_path / "out" / "tags"]
 
 
 def test_a_suite_stops_at_the_first_failed_job(spark, tmp_path):
@@ -42,7 +79,7 @@ def test_the_visit_suite_writes_its_sample_without_returning_it(spark, tmp_path)
     line = visit(arrival="1/5/2010 9:10", appointment="1/5/2010 9:00")
     inputs = write_text(tmp_path, visit_lines=[line])
     result = suites.visit_reports(spark, inputs, percentage=100, output=tmp_path / "out")
-    assert report_lines(current(spark, tmp_path / "out" / "visit_sample")) == [line]
+    assert report_lines(tmp_path / "out" / "visit_sample") == [line]
     returned = {row.report for row in result.collect()}
     assert returned == {"top_visitor_host_pairs", "visitor_history", "hourly_punctuality"}
 

@@ -65,11 +65,6 @@ class Adjacency:
             .selectExpr("page", "place = 0 AS own", *payload)
         )
 
-    def among(self, pages: DataFrame) -> "Adjacency":
-        """The distinct entries that have both ends in `pages`."""
-        sent = links(attach(self.lists, pages, ["page"], "left_semi"))
-        return LinkGraph.of_edges(attach(sent, pages.selectExpr("page AS dst"), ["dst"], "left_semi")).forward
-
     def _with_targets(self, state: DataFrame, how: str) -> DataFrame:
         if self._hubs is not None:
             every_shard = F.expr("explode(sequence(0, nvl(shards, 1) - 1))")

@@ -1,14 +1,17 @@
 """What can be reached from where: components, traps, dead ends, distances and reach."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.operators.graph.adjacency import Adjacency, LinkGraph
-from tallyline.operators.graph.propagation import HOPS_PER_SAVE, propagate
+from tallyline.operators.graph.contraction import HOPS_PER_SAVE
+from tallyline.operators.graph.propagation import propagate
 from tallyline.operators.joins import attach
 from tallyline.storage.scratch import materialize, materialize_measuring
 
-_OWN_STEP = "max(IF(own, step, NULL))"
+_FINITE = "length < double('inf')"
 
 
 def name_groups(labels: DataFrame, label: str, name: str) -> DataFrame:
@@ -17,12 +20,12 @@ def name_groups(labels: DataFrame, label: str, name: str) -> DataFrame:
     return attach(labels, groups, [label]).select("page", f"{name}_id", f"{name}_size")
 
 
-def _take_lowest(gathered: GroupedData) -> DataFrame:
-    """Each page's lowest gathered label, where null is the lowest of all. It stays active if that is a new one."""
-    lowest = F.expr("IF(any(label IS NULL), NULL, min(label)) AS label")
-    return gathered.agg(lowest, F.expr("max(IF(own, label, NULL)) AS before")).selectExpr(
-        "page", "label", "NOT label <=> before AS active"
+def _take_lowest(gathered: GroupedData, column: str = "value", offer: str = "value") -> DataFrame:
+    """The lowest of each page's own `column` and the `offer` of each row sent to it. It is active if that is new."""
+    heard = gathered.agg(
+        F.expr(f"min(IF(own, {column}, {offer})) AS {column}"), F.expr(f"max(IF(own, {column}, NULL)) AS before")
     )
+    return heard.selectExpr("page", column, f"NOT {column} <=> before AS active")
 
 
 def components(graph: LinkGraph) -> DataFrame:
@@ -39,7 +42,7 @@ def _component_labels(graph: LinkGraph) -> DataFrame:
     """
     labels = graph.pages.selectExpr("page", "xxhash64(page) AS label", "true AS active")
     for _ in range(HOPS_PER_SAVE):
-        labels = _take_lowest(graph.undirected.gather(labels, senders="active").groupBy("page"))
+        labels = _take_lowest(graph.undirected.gather(labels, senders="active").groupBy("page"), "label", "label")
     labels, figures = materialize_measuring(labels, active=F.count_if("active"))
     labels = labels.drop("active")
     if not figures["active"]:
@@ -55,18 +58,11 @@ def _component_labels(graph: LinkGraph) -> DataFrame:
 def _lowest_labels(adjacency: Adjacency, labels: DataFrame) -> DataFrame:
     """Give each page the lowest label that reaches it along `adjacency`. Null counts as the lowest of all.
 
-    A label is the 64-bit hash of a page, which is one-to-one on integer ids. A page also adopts the label of the page
-    that its label stands for. With labels in random order, these jumps cross a long ring in about log(length) steps.
+    A label is the 64-bit hash of a page, which is one-to-one on integer ids and puts them in random order.
     """
-
-    def jump(state: DataFrame) -> DataFrame:
-        onward = state.selectExpr("xxhash64(page) AS label", "label AS further")
-        return attach(state, onward, ["label"], "left").selectExpr(
-            "page", "further AS label", "active OR NOT further <=> label AS active"
-        )
-
-    start = labels.selectExpr("page", "label", "true AS active")
-    return propagate(adjacency, start, _take_lowest, settled="label IS NULL", shortcut=jump)
+    start = labels.selectExpr("page", "struct(0D AS length, label AS origin) AS value", "true AS active")
+    lowest = propagate(adjacency, start, _take_lowest, settled="value.origin IS NULL", link_length=0)
+    return lowest.selectExpr("page", "origin AS label")
 
 
 def spider_traps(graph: LinkGraph) -> DataFrame:
@@ -110,41 +106,25 @@ def _with_labels(edges: DataFrame, labels: DataFrame, how: str) -> DataFrame:
 def pruned_dead_ends(graph: LinkGraph) -> DataFrame:
     """(page, removed_in) for the pages that go when dead ends are removed again and again; the first go in pass 1.
 
-    Each page counts down its targets that are left, and a page that goes tells only the pages that link to it. If that
-    takes long, the pages that lead to a self-link are marked as staying (null), which takes them out of the search.
+    Each page counts down its targets that are left, and a page that goes tells only the pages that link to it.
     """
 
     def update(gathered: GroupedData) -> DataFrame:
-        latest = f"greatest(max(IF(own, removed_in, NULL)), max(IF(own, NULL, removed_in)) + {_OWN_STEP})"
         return gathered.agg(
-            F.expr(f"{_OWN_STEP} AS step"),
-            F.expr("any(own AND looped) AS looped"),
             F.expr("sum(IF(own, targets_left, -1)) AS targets_left"),
-            F.expr(f"IF(any(removed_in IS NULL), NULL, {latest}) AS removed_in"),
-            F.expr("count(*) > 1 AND any(own AND removed_in IS NOT NULL) AS told"),
-        ).selectExpr("* EXCEPT (told)", f"told AND ({settled}) AS active")
-
-    def mark_self_links(state: DataFrame) -> DataFrame:
-        active = F.expr("active OR looped AND removed_in IS NOT NULL")
-        removed_in = F.expr("IF(looped, NULL, removed_in)")
-        return state.withColumns({"active": active, "removed_in": removed_in})
-
-    settled = "targets_left = 0 OR removed_in IS NULL"
-    targets = (
-        graph.backward.edges()
-        .groupBy(F.col("dst").alias("page"))
-        .agg(F.count("*").alias("targets"), F.expr("any(src = dst) AS looped"))
-    )
+            F.expr("struct(max(value.length + int(NOT own)) AS length, 0L AS origin) AS value"),
+            F.expr("count(*) > 1 AND sum(IF(own, targets_left, -1)) = 0 AS active"),
+        )
+
+    targets = graph.backward.edges().groupBy(F.col("dst").alias("page")).agg(F.count("*").alias("targets"))
     start = graph.pages.join(targets, "page", "left").selectExpr(
         "page",
-        "1 AS step",
-        "nvl(looped, false) AS looped",
         "nvl(targets, 0) AS targets_left",
-        "1 AS removed_in",
+        "struct(1D AS length, 0L AS origin) AS value",
         "targets IS NULL AS active",
     )
-    outcome = propagate(graph.backward, start, update, settled, mark_self_links, skip_chains=True)
-    return outcome.where("targets_left = 0 AND removed_in IS NOT NULL").select("page", "removed_in")
+    passes = propagate(graph.backward, start, update, settled="targets_left = 0", longest=True)
+    return passes.where(_FINITE).selectExpr("page", "int(length) AS removed_in")
 
 
 def distances_to(graph: LinkGraph, goals: DataFrame) -> DataFrame:
@@ -157,36 +137,65 @@ def distances_to(graph: LinkGraph, goals: DataFrame) -> DataFrame:
 
 def _search(graph: LinkGraph, adjacency: Adjacency, origins: DataFrame) -> DataFrame:
     """Breadth-first search: (page, distance, origin), for the nearest and then the smallest origin."""
-
-    def update(gathered: GroupedData) -> DataFrame:
-        heard = gathered.agg(
-            F.expr(f"{_OWN_STEP} AS step"),
-            F.expr("min(IF(own, best, NULL)) AS before"),
-            F.expr("min(IF(own, NULL, best)) AS offer"),
-        )
-        best = F.expr("least(before, nvl2(offer, struct(offer.distance + step AS distance, offer.origin), NULL))")
-        return heard.withColumn("best", best).selectExpr("page", "step", "best", "NOT best <=> before AS active")
-
-    at_origins = origins.selectExpr("page", "struct(0 AS distance, page AS origin) AS best").distinct()
+    at_origins = origins.selectExpr("page", "page AS origin").distinct()
     start = graph.pages.join(at_origins, "page", "left").selectExpr(
-        "page", "1 AS step", "best", "best IS NOT NULL AS active"
+        "page", "struct(nvl2(origin, 0D, double('inf')) AS length, origin) AS value", "origin IS NOT NULL AS active"
     )
-    return propagate(adjacency, start, update, settled="best IS NOT NULL", skip_chains=True).select("page", "best.*")
+    update = partial(_take_lowest, offer="struct(value.length + 1 AS length, value.origin)")
+    reached = propagate(adjacency, start, update, settled=f"value.{_FINITE}")
+    return reached.selectExpr("page", f"int(IF({_FINITE}, length, NULL)) AS distance", "origin")
 
 
 def bow_tie(graph: LinkGraph) -> DataFrame:
     """(page, region): where each page lies around the graph's core (Broder and others, 2000).
 
-    The ``core`` is strongly connected with the page whose smaller degree is the highest (the smallest such id). Pages
-    that only lead to the core are ``in``, those only reached from it are ``out``, and the rest are ``aside``.
+    The ``core`` is the largest strongly connected component; of equals, that with the smallest page. Pages that only
+    lead to it are ``in``, those only reached from it are ``out``, and the rest are ``aside``.
+
+    The component of the best linked page is tried first. Every other one lies within one of the three other regions,
+    so it is the largest if it is larger than each of those.
     """
-    centre = materialize(graph.pages.orderBy(F.least("in_degree", "out_degree").desc(), "page").select("page").limit(1))
+    best_linked = graph.pages.orderBy(F.least("in_degree", "out_degree").desc(), "page").select("page").limit(1)
+    sizes = {region: F.count_if(F.col("region") == region) for region in ("core", "in", "out", "aside")}
+    regions, sizes = materialize_measuring(_regions(graph, materialize(best_linked)), **sizes)
+    core = sizes.pop("core")
+    if core > max(sizes.values()) or not core:
+        return regions
+    return _regions(graph, _in_largest_component(graph, regions))
+
+
+def _regions(graph: LinkGraph, centre: DataFrame) -> DataFrame:
     upstream = _search(graph, graph.backward, centre).selectExpr("page", "distance IS NOT NULL AS leads_in")
     downstream = _search(graph, graph.forward, centre).selectExpr("page", "distance IS NOT NULL AS led_to")
     region = "CASE WHEN leads_in AND led_to THEN 'core' WHEN leads_in THEN 'in' WHEN led_to THEN 'out' ELSE 'aside' END"
     return upstream.join(downstream, "page").selectExpr("page", f"{region} AS region")
 
 
+def _in_largest_component(graph: LinkGraph, regions: DataFrame) -> DataFrame:
+    """The smallest page of the largest strongly connected component, given the `regions` around another one.
+
+    The pages of a component agree in the lowest label that reaches them and in the lowest that they reach, and where
+    the two are equal, those pages are a whole component. Classes of pages that agree are split in that way, with the
+    links between classes cut, until the largest class is a whole component.
+    """
+    classes = regions.selectExpr("page", "region AS label", "region = 'core' AS whole")
+    while True:
+        summaries = classes.groupBy("label", "whole").agg(F.count("*").alias("size"), F.min("page").alias("page"))
+        summaries, figures = materialize_measuring(
+            summaries,
+            largest=F.expr("min(struct(-size, page, whole))"),
+            to_beat=F.expr("max(IF(whole, size, 0))"),
+        )
+        if figures["largest"]["whole"]:
+            return summaries.where(F.col("page") == figures["largest"]["page"]).select("page")
+        rivals = attach(classes, summaries.where(f"size >= {figures['to_beat']}"), ["label"], "left_semi")
+        graph = LinkGraph.of_edges(_with_labels(graph.forward.edges(), rivals, "inner").where("src_label = dst_label"))
+        start = rivals.selectExpr("page", "xxhash64(page) AS label")
+        above, below = (_lowest_labels(links, start) for links in (graph.forward, graph.backward))
+        both = above.toDF("page", "above").join(below.toDF("page", "below"), "page")
+        classes = materialize(both.selectExpr("page", "struct(above, below) AS label", "above = below AS whole"))
+
+
 def approx_reach(graph: LinkGraph, hops: int = 3, precision: int = 9) -> DataFrame:
     """(page, reach): about how many pages, itself included, lead to the page within `hops` links.
 

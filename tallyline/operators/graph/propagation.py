@@ -1,22 +1,17 @@
 """Passing values from page to page until nothing changes any more."""
 
-import itertools
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyline.operators.graph.adjacency import Adjacency, LinkGraph
+from tallyline.operators.graph.adjacency import Adjacency
+from tallyline.operators.graph.contraction import HOPS_PER_SAVE, solve
 from tallyline.operators.joins import attach
 from tallyline.storage.scratch import LoopState
 
-# Hops that run as one query, sharing one shuffle of the links, before the state is saved.
-HOPS_PER_SAVE = 4
-
-# Most searches end within a few saves. Only for those that do not is it worth shrinking the graph or skipping chains.
-SAVES_BEFORE_SHRINKING = 3
-SAVES_BEFORE_SKIPPING = 5
+# Most searches end within a few saves. Only for those that do not is it worth contracting the graph.
+SAVES_BEFORE_CONTRACTING = 3
 
 
 def propagate(
@@ -24,49 +19,33 @@ def propagate(
     state: DataFrame,
     update: Callable[[GroupedData], DataFrame],
     settled: str,
-    shortcut: Callable[[DataFrame], DataFrame] = lambda state: state,
-    skip_chains: bool = False,
+    link_length: int = 1,
+    longest: bool = False,
 ) -> DataFrame:
-    """Let pages pass their state to their neighbours until none is ``active`` any more, however long that takes.
-
-    `state` has one row per page. In each hop, the active pages send their row along `adjacency`, and `update` turns
-    what each page gathered (see `Adjacency.gather`) into its next row.
+    """Give each page the least of its own value and of its senders' final values, lengthened by `link_length`.
 
-    A long search mostly crawls along a few chains. So after the first saves, the pages for which `settled` holds are
-    set aside with their links whenever they are the large majority, and `shortcut` may advance the rest by other means.
+    `state` has one row per page, with ``active`` and the struct ``value`` (length double, origin bigint). In each hop,
+    the active pages send their row along `adjacency`, and `update` turns what each page gathered (see
+    `Adjacency.gather`) into its next row. `settled` says that a row's value is final. Returns (page, length, origin).
+    With `longest`, it is the greatest value, which is infinite for a page that never settles.
 
-    With `skip_chains`, the pages of a chain later hear straight from its head. Their column ``step``, 1 until then,
-    says over how many links. `update` must then cope with hearing from far away before hearing from nearby.
+    A search that is still active after a few hops is crawling along thin parts of the graph. The pages that are not
+    settled by then are handed to `contraction.solve`, which needs about log(length) steps for those.
     """
-    loop, set_aside = LoopState(), []
-    in_play = F.expr(f"active OR NOT ({settled})")
-    for saves in itertools.count(1):
+    loop = LoopState()
+    for _ in range(SAVES_BEFORE_CONTRACTING):
         for _ in range(HOPS_PER_SAVE):
             state = update(adjacency.gather(state, senders="active").groupBy("page"))
-        state = loop.save(state, pages=F.count("*"), active=F.count_if("active"), in_play=F.count_if(in_play))
+        state = loop.save(state, active=F.count_if("active"))
         if not loop.figures["active"]:
-            break
-        if saves < SAVES_BEFORE_SHRINKING:
-            continue
-        if 4 * loop.figures["in_play"] < loop.figures["pages"]:
-            set_aside.append(state.where(~in_play))
-            state, loop = state.where(in_play), LoopState()
-            adjacency = adjacency.among(state)
-        if skip_chains and saves == SAVES_BEFORE_SKIPPING:
-            adjacency, state = _without_chains(adjacency, state, settled)
-            in_play = F.lit(True)
-        state = shortcut(state)
-    return reduce(DataFrame.unionByName, set_aside, state).drop("active")
+            length = f"IF({settled}, value.length, double('inf')) AS length" if longest else "value.length"
+            return state.selectExpr("page", length, "value.origin")
 
-
-def _without_chains(adjacency: Adjacency, state: DataFrame, settled: str) -> tuple[Adjacency, DataFrame]:
-    """Connect each unsettled page that hears from a single page to the head of its chain, and set its ``step``."""
-    edges = adjacency.edges().toDF("head", "page")
-    single = edges.groupBy("page").agg(F.min("head").alias("head"), F.count("*").alias("senders")).where("senders = 1")
-    heads = chain_heads(single.join(state.where(f"NOT ({settled})"), "page", "left_semi").select("page", "head"))
-    rewired = attach(edges, heads, ["page"], "left_anti").unionByName(heads.drop("step"))
-    with_steps = state.drop("step").join(heads.drop("head"), "page", "left").fillna({"step": 1})
-    return LinkGraph.of_edges(rewired.selectExpr("head AS src", "page AS dst")).forward, with_steps
+    in_play = F.expr(f"active OR NOT ({settled})")
+    sent = adjacency.send(state.where(in_play).selectExpr("page", "page AS src"))
+    links = attach(sent, state.where(f"NOT ({settled})"), ["page"], "left_semi").selectExpr("src", "page AS dst")
+    rest = solve(state.where(in_play).select("page", "value"), links, link_length, longest)
+    return state.where(~in_play).select("page", "value").union(rest).select("page", "value.*")
 
 
 def chain_heads(pointers: DataFrame) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import digest
-from tallyline.operators.cooccurrence import cooccurring_pairs
 from tallyline.operators.graph.adjacency import LinkGraph
-from tallyline.operators.graph.degrees import links
 from tallyline.operators.joins import attach, broadcast_if_small, suffixed, tiled_join
-from tallyline.operators.ranking import top_per_group
+from tallyline.operators.ranking import running_total, top_per_group
 from tallyline.storage.scratch import materialize, materialize_measuring
 
 
@@ -43,19 +41,22 @@ def triangles(graph: LinkGraph) -> DataFrame:
     )
 
 
-def cocited_pages(lists: DataFrame, members: DataFrame, n: int = 10) -> DataFrame:
+def cocited_pages(graph: LinkGraph, members: DataFrame, n: int = 10) -> DataFrame:
     """For each page of `members`, the `n` other pages that the most distinct pages link to along with it."""
-    citing = attach(links(lists).toDF("src", "page"), members, ["page"], "left_semi").distinct()
-    their_lists = attach(lists, citing.selectExpr("src AS page"), ["page"], "left_semi")
-    shared = (
-        attach(links(their_lists).distinct(), citing, ["src"])
-        .where("dst != page")
-        .groupBy("page", F.col("dst").alias("related_page"))
-        .agg(F.count("*").alias("shared_sources"))
-    )
+    shared = cocitations(graph, members).groupBy("page", "related_page").agg(F.count("*").alias("shared_sources"))
     return top_per_group(shared, ["page"], n, F.desc("shared_sources"), F.desc("related_page"))
 
 
+def cocitations(graph: LinkGraph, members: DataFrame) -> DataFrame:
+    """(page, related_page) once for each source that links to both. The pairs of a long list are tiled over tasks."""
+    citing = materialize(attach(graph.forward.edges().toDF("src", "page"), members, ["page"], "left_semi"))
+    cited = citing.groupBy("src").agg(F.count("*").alias("cited"))
+    sources = materialize(cited.join(graph.forward.sizes().toDF("src", "size"), "src"))
+    targets = graph.forward.send(sources.withColumn("page", F.col("src"))).withColumnRenamed("page", "related_page")
+    pairs = tiled_join(attach(citing, sources, ["src"]), targets, ["src"], ("page", "related_page"), ("cited", "size"))
+    return pairs.where("page != related_page").select("page", "related_page")
+
+
 def similar_pages(graph: LinkGraph, threshold: float = 0.7, min_targets: int = 5) -> DataFrame:
     """All pairs (page_a, page_b, similarity) whose target sets have a Jaccard similarity of at least `threshold`.
 
@@ -76,13 +77,29 @@ def similar_pages(graph: LinkGraph, threshold: float = 0.7, min_targets: int = 5
     if not figures["too_long"]:
         return pairs
     partners = sizes.where(f"size >= {max(math.ceil(bar * longest), min_targets)}")
-    entries = links(attach(graph.forward.lists, partners, ["page"], "left_semi"))
-    long_pairs = (
-        cooccurring_pairs(materialize(entries.selectExpr("dst AS group", "src AS item", "1 AS weight")), 1)
-        .withColumn("either", F.expr("support_a + support_b - shared"))
-        .where(f"greatest(support_a, support_b) > {longest} AND {_at_least('shared', bar, 'either')}")
+    return pairs.union(_similar_long_lists(graph, partners, bar))
+
+
+def _similar_long_lists(graph: LinkGraph, pages: DataFrame, bar: Fraction) -> DataFrame:
+    """The similar pairs among `pages` (page, size) that involve a list of several shards. No list is ever gathered."""
+    sent = graph.forward.send(pages.selectExpr("page", "page AS kind", "size"))
+    entries = materialize(sent.withColumnRenamed("page", "target"))
+    counted = attach(entries, entries.groupBy("target").count(), ["target"]).where("count > 1")
+    # Rarest first, as in `_candidates`. The hash orders the equally rare, and its top bits cut them into bands.
+    ordered = materialize(counted.withColumn("lot", F.xxhash64("target")))
+    placed = running_total(ordered, ["kind"], F.expr("struct(count, shiftright(lot, 56))"), "lot", F.lit(1))
+    candidates = _meetings(placed.selectExpr("kind", "size", "target", "total - so_far + 1 AS rest"), bar)
+    candidates = materialize(candidates.where(f"size_b > {graph.links_per_shard}"))
+
+    wanted = graph.forward.send(candidates.withColumn("page", F.col("kind_a"))).withColumnRenamed("page", "target")
+    return (
+        attach(wanted, entries.selectExpr("kind AS kind_b", "target"), ["kind_b", "target"], "left_semi")
+        .groupBy("kind_a", "kind_b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
+        .withColumn("either", F.expr("size_a + size_b - shared"))
+        .where(_at_least("shared", bar, "either"))
+        .selectExpr("least(kind_a, kind_b)", "greatest(kind_a, kind_b)", "shared / either")
     )
-    return pairs.union(long_pairs.selectExpr("item_a", "item_b", "shared / either"))
 
 
 def _at_least(part: str, share: Fraction, whole: str) -> str:
@@ -127,15 +144,20 @@ def _candidates(kinds: DataFrame, bar: Fraction) -> DataFrame:
     come. Popular targets stand last, so sharing a hub or a site's template brings no pair together.
     """
     entries = kinds.selectExpr("kind", "explode(targets) AS target")
-    early = materialize(
+    placed = (
         attach(entries, entries.groupBy("target").count(), ["target"])
         .groupBy("kind")
         .agg(F.expr("sort_array(collect_list(struct(count, target))) AS ordered"), F.count("*").alias("size"))
         .selectExpr("kind", "size", "posexplode(ordered)")
         .where("col.count > 1")
         .selectExpr("kind", "size", "col.target", "size - pos AS rest")
-        .where(_at_least("rest", bar, "size"))
     )
+    return _meetings(placed, bar).select("kind_a", "kind_b")
+
+
+def _meetings(placed: DataFrame, bar: Fraction) -> DataFrame:
+    """(kind_a, kind_b, size_a, size_b), from (kind, size, target, rest); `rest` counts the targets from there on."""
+    early = materialize(placed.where(_at_least("rest", bar, "size")))
     very_early = _at_least("rest", 2 * bar / (1 + bar), "size")
     crowds = early.groupBy("target").agg(F.expr(f"count_if({very_early}) AS shorter"), F.count("*").alias("longer"))
     early = attach(early, crowds.where("shorter > 0 AND longer > 1"), ["target"])
@@ -145,6 +167,6 @@ def _candidates(kinds: DataFrame, bar: Fraction) -> DataFrame:
         tiled_join(shorter, longer, ["target"], ids=("kind_a", "kind_b"), sizes=("shorter", "longer"))
         .where("size_a < size_b OR size_a = size_b AND kind_a < kind_b")
         .where(_at_least("least(rest_a, rest_b)", bar / (1 + bar), "size_a + size_b"))
-        .select("kind_a", "kind_b")
+        .select("kind_a", "kind_b", "size_a", "size_b")
         .distinct()
     )

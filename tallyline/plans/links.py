@@ -72,7 +72,7 @@ def link_churn(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def league_related_pages(spark: SparkSession, inputs: Inputs, *, n: int = 10) -> DataFrame:
     """Find, for each league page, the `n` pages that are most often linked along with it."""
-    return similarity.cocited_pages(read_graph(spark, inputs).lists, read_league(spark, inputs), n)
+    return similarity.cocited_pages(read_graph(spark, inputs), read_league(spark, inputs), n)
 
 
 def page_triangles(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -121,6 +121,6 @@ def approx_page_reach(spark: SparkSession, inputs: Inputs, *, hops: int = 3) ->
     return connectivity.approx_reach(read_graph(spark, inputs), hops)
 
 
-def link_communities(spark: SparkSession, inputs: Inputs, *, max_sweeps: int = 30, seed: int = 0) -> DataFrame:
-    """Assign each page to a community of pages that link mostly to each other."""
+def link_communities(spark: SparkSession, inputs: Inputs, *, max_sweeps: int = 200, seed: int = 0) -> DataFrame:
+    """Assign each page to a community of pages that link mostly to each other; fail after `max_sweeps`."""
     return communities(read_graph(spark, inputs), max_sweeps, seed)

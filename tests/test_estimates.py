@@ -13,7 +13,7 @@ from tallyline.operators.visits import distinct_visitors
 from tallyline.plans import links, ranks, text, trips, visits
 from tallyline.sources.feeds import read_feed
 from tests.comparison import assert_same_rows, sql_rows
-from tests.feeds import write_text
+from tests.feeds import visit, write_text
 
 COMPLETE = "arrival_raw <> '' AND appointment_raw <> ''"
 LATE_SHARES = """
@@ -45,6 +45,17 @@ def test_a_sample_depends_on_the_seed_and_not_on_storage(spark, medium, reshuffl
     assert set(job(spark, medium, seed=1).collect()) != set(sample)
 
 
+def test_a_sample_of_text_ignores_splits_and_files(spark, tmp_path, settings):
+    lines = [visit(f"DOE,N{number},", "x", "x") for number in range(200)] + [visit("COPY,,", "x", "x")] * 200
+    whole, cut = write_text(tmp_path / "a", log=lines), write_text(tmp_path / "b", x=lines[1::2], y=lines[-2::-2])
+    samples = []
+    for inputs, split in ((whole, "1m"), (whole, "2000"), (cut, "3000")):
+        settings({"spark.sql.files.maxPartitionBytes": split})
+        samples.append(sorted(visits.visit_sample(spark, inputs, percentage=30).collect()))
+    assert samples[0] == samples[1] == samples[2]
+    assert within_five_sigma(sum(row.line == lines[-1] for row in set(samples[0])), 200, 0.3)
+
+
 def test_line_sample(spark, folder):
     eligible = set(sql_rows(folder, "visits", f"SELECT line_id, line FROM visits WHERE {COMPLETE}"))
     sample = [tuple(row) for row in visits.visit_sample(spark, folder, percentage=20).collect()]
@@ -164,7 +175,7 @@ def test_ranks_that_do_not_settle_are_an_error(spark, awkward):
         ranks.pagerank_converged(spark, awkward, max_iterations=2)
 
 
-def test_communities_have_a_high_modularity(spark, medium):
+def test_communities_have_a_high_modularity_that_no_merger_raises(spark, medium):
     pages, ends = pages_and_links(medium, "neighbours")
     rows = links.link_communities(spark, medium).collect()
     community = {row.page: row.community_id for row in rows}
@@ -175,8 +186,11 @@ def test_communities_have_a_high_modularity(spark, medium):
     assert all(members[page] == [page] for page in set(pages) - {src for src, _ in ends})
 
     inner = np.mean([community[src] == community[dst] for src, dst in ends])
-    by_chance = sum((volume / len(ends)) ** 2 for volume in Counter(community[src] for src, _ in ends).values())
-    assert inner - by_chance >= 0.4
+    volumes = Counter(community[src] for src, _ in ends)
+    by_chance = sum((volume / len(ends)) ** 2 for volume in volumes.values())
+    assert inner - by_chance >= 0.45
+    between = Counter((community[src], community[dst]) for src, dst in ends if community[src] != community[dst])
+    assert all(links * len(ends) <= volumes[one] * volumes[other] for (one, other), links in between.items())
 
 
 def test_two_cliques_joined_by_one_link_are_two_communities(spark, tmp_path):
@@ -186,9 +200,15 @@ def test_two_cliques_joined_by_one_link_are_two_communities(spark, tmp_path):
 
 
 def test_communities_do_not_depend_on_partitioning(spark, awkward, settings):
-    first = links.link_communities(spark, awkward, max_sweeps=2).collect()
+    with metrics.collect() as figures:
+        first = links.link_communities(spark, awkward).collect()
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(links.link_communities(spark, awkward, max_sweeps=2), first)
+    assert_same_rows(links.link_communities(spark, awkward, max_sweeps=figures["communities.sweeps"]), first)
+
+
+def test_communities_that_do_not_settle_are_an_error(spark, awkward):
+    with pytest.raises(NotSettledError, match="after 2 sweeps"):
+        links.link_communities(spark, awkward, max_sweeps=2)
 
 
 def test_pruning_writes_the_links_that_remain(spark, tmp_path):

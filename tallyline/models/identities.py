@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.graph.propagation import chain_heads
-from tallyline.operators.joins import attach, suffixed
+from tallyline.operators.graph.walks import Walks
+from tallyline.operators.joins import suffixed
 from tallyline.operators.names import one_edit_apart
 from tallyline.operators.ranking import top_per_group
 from tallyline.storage.scratch import materialize
@@ -26,17 +27,24 @@ POINTS = {
     "middle_a = middle_b AND middle_a = ''": 1,
     "lines_a = 1 OR 4 * lines_a <= lines_b": 1,
     "core_a != core_b AND lines_a > 2 AND 2 * lines_a > lines_b": -2,
-    "shared_host": 1,
-    "shared_companion": 3,
-    "shared_booking AND 4 * lines_a > lines_b": -6,
+    "shared_booking AND 4 * lines_a > lines_b": -3,
 }
-POINTS_NEEDED = 4
 
-# People in a larger booking, such as a tour, are strangers to each other.
-LARGEST_PARTY = 12
+# The most points that common hosts and common companions give. Every tie counts, and the rarer it is, the more.
+HOST_POINTS = 1
+COMPANION_POINTS = 3
 
-# Sharing a host says nothing if the host has more than this share of all lines (and more than a party's worth).
-LARGEST_HOST_SHARE = 0.02
+POINTS_NEEDED = 3.5
+
+# By how many points the best match must beat the second best.
+LEAD_NEEDED = 0.5
+
+# A host counts in full if at most this share of all names has visited them, and less by the logarithm beyond that.
+RARE_HOST_SHARE = 0.01
+
+# A common companion counts for 1 divided by the others in a's booking, by the others in b's booking and by their own
+# other bookings. So much of that gives half the points, as a companion in two parties of a hundred does.
+HALF_COMPANY = 1e-4
 
 
 def person_histories(visits: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def person_histories(visits: DataFrame) -> DataFrame:
         )
     )
     pairs = materialize(_comparable_pairs(spellings))
-    matches = _best_matches(_with_common_ground(pairs, lines))
+    matches = _best_matches(_with_common_ground(pairs, lines, spellings.select("name").distinct().count()))
     merged = chain_heads(matches.toDF("page", "head")).selectExpr("page AS name", "head AS joins")
     return (
         spellings.join(merged, "name", "left")
@@ -92,42 +100,37 @@ def _comparable_pairs(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _with_common_ground(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the flags ``shared_host``, ``shared_companion`` and ``shared_booking``."""
-    names = pairs.selectExpr("explode(array(name_a, name_b)) AS name").distinct()
-    compared = attach(lines, names, ["name"], "left_semi")
-    busy_from = F.greatest(lines.agg(F.count("*")).scalar() * LARGEST_HOST_SHARE, F.lit(LARGEST_PARTY))
-    busy_hosts = lines.groupBy("host").count().where(F.col("count") > busy_from)
-    # At most 1 / LARGEST_HOST_SHARE hosts can be that busy, which bounds the broadcast.
-    hosts = compared.where("trim(host) != ''").join(F.broadcast(busy_hosts), "host", "left_anti")
-
-    seats = lines.where("booking != ''").select("booking", "name").distinct()
-    own_seats = compared.where("booking != ''").select("booking", "name").distinct()
-    parties = seats.groupBy("booking").count().where(f"count <= {LARGEST_PARTY}")
-    party_seats = attach(seats, parties, ["booking"]).selectExpr("booking", "name AS tie")
-    companions = attach(own_seats, party_seats, ["booking"])
-
-    ties = materialize(
-        hosts.selectExpr("name", "'host' AS kind", "host AS tie")
-        .union(own_seats.selectExpr("name", "'booking'", "booking"))
-        .union(companions.where("tie != name").selectExpr("name", "'companion'", "tie"))
-        .distinct()
-    )
-    kinds = ("host", "companion", "booking")
-    shared = (
-        attach(suffixed(ties, "a", "name"), pairs.select("name_a", "name_b"), ["name_a"])
-        .join(suffixed(ties, "b", "name"), ["name_b", "kind", "tie"])
-        .groupBy("name_a", "name_b")
-        .agg(*(F.expr(f"any(kind = '{kind}') AS shared_{kind}") for kind in kinds))
+def _with_common_ground(pairs: DataFrame, lines: DataFrame, names: int) -> DataFrame:
+    """Add the flag ``shared_booking``, and from 0 to 1 the evidence of common ``hosts`` and of common ``company``.
+
+    Ties are followed only from the given pairs, so the people of a booking are never paired with each other.
+    """
+
+    def graph(kind: str, weight: str) -> Walks:
+        ties = lines.where(f"trim({kind}) != ''").select("name", F.concat(F.lit(f"{kind} "), kind))
+        return Walks(materialize(ties.distinct()), F.expr(weight))
+
+    hosts = graph("host", f"log({RARE_HOST_SHARE}, degree / {max(names, 1)})")
+    bookings = graph("booking", "1 / greatest(degree - 1, 1)")
+    compared = pairs.select("name_a", "name_b")
+    for name, walks, length in (("hosts", hosts, 2), ("bookings", bookings, 2), ("company", bookings, 4)):
+        pairs = pairs.join(walks.between(compared, length).toDF(*compared.columns, name), compared.columns, "left")
+    # Two who are in one booking have its other people in common anyway.
+    return pairs.withColumns(
+        {
+            "shared_booking": F.expr("bookings IS NOT NULL"),
+            "hosts": F.expr("least(nvl(hosts, 0), 1)"),
+            "company": F.expr(f"IF(bookings IS NULL, nvl(company / (company + {HALF_COMPANY}), 0), 0)"),
+        }
     )
-    return pairs.join(shared, ["name_a", "name_b"], "left")
 
 
 def _best_matches(pairs: DataFrame) -> DataFrame:
-    """(name, joins). A name that fits two others equally well joins neither."""
-    points = " + ".join(f"IF({sign}, {value}, 0)" for sign, value in POINTS.items())
-    likely = pairs.selectExpr("name_a AS name", "name_b AS joins", f"{points} AS points")
+    """(name, joins). A name that fits two others about equally well joins neither."""
+    signs = " + ".join(f"IF({sign}, {value}, 0)" for sign, value in POINTS.items())
+    points = f"round({signs} + {HOST_POINTS} * hosts + {COMPANION_POINTS} * company, 6) AS points"
+    likely = pairs.selectExpr("name_a AS name", "name_b AS joins", points)
     leaders = top_per_group(likely.where(f"points >= {POINTS_NEEDED}"), ["name"], 2, F.desc("points"), "joins")
     runner_up = F.lead("points", default=0).over(Window.partitionBy("name").orderBy("position"))
-    clear = leaders.withColumn("runner_up", runner_up).where("position = 1 AND points > runner_up")
+    clear = leaders.withColumn("runner_up", runner_up).where(f"position = 1 AND points >= runner_up + {LEAD_NEEDED}")
     return clear.select("name", "joins")

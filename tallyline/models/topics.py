@@ -1,7 +1,7 @@
 """Topics of books, by non-negative factorisation of their TF-IDF matrix.
 
 Alternating least squares keeps both the books' and the words' factors distributed, so neither the vocabulary nor the
-length of a book has to be cut.
+length of a book has to be cut. Every word takes part, weighted by how few books use it.
 """
 
 import math
@@ -15,12 +15,6 @@ from tallyline.operators.ranking import top_per_group
 from tallyline.session import shuffle_partitions
 from tallyline.storage.scratch import materialize, materialize_measuring
 
-# A word in fewer books than this, or in a larger share of them, says nothing about what books have in common. The
-# share does not apply to words in only a handful of books.
-MIN_BOOKS = 3
-MAX_BOOK_SHARE = 0.25
-HANDFUL = 10
-
 # Every book's TF-IDF vector is scaled to this length, so that a long book counts no more than a short one.
 BOOK_LENGTH = 20
 
@@ -37,13 +31,13 @@ def learn_topics(
     """
     counts = materialize(words.groupBy("book_id", "word").count())
     books, census = materialize_measuring(_with_ids(counts.select("book_id").distinct(), "book_id"), n=F.count("*"))
-    spread = counts.groupBy("word").agg(F.count("*").alias("books"))
-    telling = spread.where(F.col("books").between(MIN_BOOKS, max(MAX_BOOK_SHARE * census["n"], HANDFUL)))
-    vocabulary = materialize(_with_ids(telling, "word"))
+    rarities = counts.groupBy("word").agg(F.expr(f"ln({census['n'] + 1} / count(*)) AS rarity"))
+    vocabulary = materialize(_with_ids(rarities, "word"))
 
-    book_weights, word_weights = _factorise(_tf_idf(counts, books, vocabulary, census["n"]), topics, iterations, seed)
+    book_weights, word_weights = _factorise(_tf_idf(counts, books, vocabulary), topics, iterations, seed)
+    telling = F.expr("weight * rarity").desc()
     leading = (
-        top_per_group(word_weights.join(vocabulary, "id"), ["topic"], leading_words, F.desc("weight"), "word")
+        top_per_group(word_weights.join(vocabulary, "id"), ["topic"], leading_words, telling, "word")
         .groupBy("topic")
         .agg(F.expr("sort_array(collect_list(struct(position, word))).word AS words"))
         .join(words.sparkSession.range(topics).selectExpr("int(id) AS topic"), "topic", "right")
@@ -67,11 +61,9 @@ def _with_ids(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("id", (place * _ID_BANDS + band).cast("int"))
 
 
-def _tf_idf(counts: DataFrame, books: DataFrame, vocabulary: DataFrame, book_count: int) -> DataFrame:
+def _tf_idf(counts: DataFrame, books: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The non-zero entries of the matrix, under the learner's names: ``user`` is a book and ``item`` a word."""
-    entries = attach(counts, vocabulary, ["word"]).selectExpr(
-        "book_id", "id AS item", f"count * ln({book_count + 1} / books) AS value"
-    )
+    entries = attach(counts, vocabulary, ["word"]).selectExpr("book_id", "id AS item", "count * rarity AS value")
     lengths = entries.groupBy("book_id").agg(F.expr("sqrt(sum(value * value)) AS length")).join(books, "book_id")
     scaled = f"{BOOK_LENGTH} * value / length AS rating"
     return attach(entries, lengths, ["book_id"]).selectExpr("id AS user", "item", scaled)

@@ -3,37 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import suffixed
+from tallyline.operators.joins import attach, suffixed
 from tallyline.storage.scratch import materialize
 
-# Wildcard patterns cost the square of a text's length. Texts of twice this length and more are filed under their two
-# ends of this length instead, of which one edit leaves at least one as it is.
-END_LENGTH = 256
+# A wildcard pattern is hashed from its block of this many characters and one hash of all that lies around the block.
+# Hashing every pattern in full would cost the square of a text's length.
+BLOCK_LENGTH = 256
 
 
 def one_edit_apart(rows: DataFrame, text: str, *same: str) -> DataFrame:
     """Pairs of rows that agree in `same` and whose `text` differs by one inserted, deleted or replaced code point.
 
     `rows` is stored and has each text once per value of `same`. All other columns come back as ``_a`` and ``_b``,
-    with the smaller text as ``_a``. A text is filed under every way of putting a wildcard on or between its
-    characters. Texts share such a pattern only if they are one edit apart, so a common first name costs nothing extra.
+    with the smaller text as ``_a``.
     """
-    others = [name for name in rows.columns if name not in same]
-    wildcards = f"""transform(
-        sequence(0, 2 * length({text})),
-        slot -> xxhash64(slot DIV 2, left({text}, slot DIV 2), substr({text}, (slot + 1) DIV 2 + 1)))"""
-    ends = f"array(xxhash64(left({text}, {END_LENGTH})), xxhash64(right({text}, {END_LENGTH})))"
-    patterns = f"""concat(
-        IF(length({text}) <= {2 * END_LENGTH}, {wildcards}, array()),
-        IF(length({text}) >= {2 * END_LENGTH}, {ends}, array()))"""
-    filed = rows.selectExpr("*", f"explode({patterns}) AS pattern")
-    return (
-        suffixed(filed, "a", *others)
-        .join(suffixed(filed, "b", *others).hint("merge"), ["pattern", *same])
-        .where(f"{text}_a < {text}_b AND levenshtein({text}_a, {text}_b, 1) = 1")
-        .drop("pattern")
-        .distinct()
+    keyed = rows.withColumn("key", F.xxhash64(text, *same))
+    filed = wildcard_patterns(keyed, text, *same)
+    met = suffixed(filed, "a", "key").join(suffixed(filed, "b", "key").hint("merge"), "pattern")
+    pairs = met.where("key_a != key_b").select("key_a", "key_b").distinct()
+    own = [name for name in keyed.columns if name not in same]
+    pairs = attach(attach(pairs, suffixed(keyed, "a", *own), ["key_a"]), suffixed(keyed, "b", *own), ["key_b", *same])
+    return pairs.where(f"{text}_a < {text}_b AND levenshtein({text}_a, {text}_b, 1) = 1").drop("key_a", "key_b")
+
+
+def wildcard_patterns(rows: DataFrame, text: str, *same: str) -> DataFrame:
+    """(key, pattern): a hash for every way of putting a wildcard on a character of a text, or between two.
+
+    Texts share a pattern only if they are one edit apart, however long they are and whatever else they have in common.
+    """
+    last_start = f"greatest(length({text}) + inserted - 1, 0)"
+    before, after = f"left({text}, start)", f"substr({text}, start + {BLOCK_LENGTH + 1} - inserted)"
+    blocks = (
+        rows.selectExpr("*", "explode(array(0, 1)) AS inserted")
+        .selectExpr("*", f"explode(sequence(0, {last_start}, {BLOCK_LENGTH})) AS start")
+        .select(
+            "key",
+            "inserted",
+            F.expr(f"substr({text}, start + 1, {BLOCK_LENGTH} - inserted) AS block"),
+            F.xxhash64(*same, "start", F.expr(before), F.expr(after)).alias("around"),
+        )
+        .where("length(block) + inserted > 0")
     )
+    places = blocks.selectExpr("*", "explode(sequence(0, length(block) + inserted - 1)) AS place")
+    pattern = "xxhash64(around, place, left(block, place), substr(block, place + 2 - inserted))"
+    return places.selectExpr("key", f"{pattern} AS pattern")
 
 
 def name_variants(visits: DataFrame, min_length: int = 4) -> DataFrame:

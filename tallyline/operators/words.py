@@ -10,11 +10,15 @@ from tallyline.functions.text import PROSE_DELIMITERS, PROSE_STOP_WORDS, tokens,
 from tallyline.operators.cooccurrence import cooccurring_pairs
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import last_rows, top_per_group
+from tallyline.session import shuffle_partitions
 from tallyline.storage.scratch import materialize
 
 # Sketches are merged in two steps, through at most this many intermediate ones.
 SKETCH_FAN_IN = 256
 
+# The words of a longer text than this many characters are handed to other tasks in pieces of as many words.
+PIECE_LENGTH = 4096
+
 
 @dataclass(frozen=True)
 class WordRules:
@@ -28,10 +32,24 @@ class WordRules:
         split = rows.select(*keep, F.explode(trimmed_pieces(text, self.delimiters)).alias("word"))
         return self._without_stop_words(split.withColumn("word", F.lower("word")))
 
+    def placed_words(self, rows: DataFrame, *keep: str, text: str = "line") -> DataFrame:
+        """Like `words`, with a ``place`` that ascends within each row."""
+        split = rows.select(*keep, F.posexplode(trimmed_pieces(text, self.delimiters)).alias("place", "word"))
+        return self._without_stop_words(split.withColumn("word", F.lower("word")))
+
     def distinct_words(self, rows: DataFrame, *keep: str, text: str = "line") -> DataFrame:
-        """Like `words`, with each word only once per row."""
-        own_words = F.array_distinct(self._folded(text))
-        return self._without_stop_words(rows.select(*keep, F.explode(own_words).alias("word")))
+        """Like `words`, with each word only once per row. `rows` is stored, and `keep` tells them apart."""
+        is_long = F.length(text) > PIECE_LENGTH
+        short = rows.where(~is_long).select(*keep, F.explode(F.array_distinct(self._folded(text))).alias("word"))
+        starts = f"sequence(1, size(words) + 1, {PIECE_LENGTH})"
+        pieces = (
+            rows.where(is_long)
+            .select(*keep, trimmed_pieces(text, self.delimiters).alias("words"))
+            .selectExpr(*keep, f"posexplode(transform({starts}, start -> slice(words, start, {PIECE_LENGTH})))")
+            .repartition(shuffle_partitions(rows.sparkSession), *keep, "pos")
+        )
+        spread = pieces.select(*keep, F.explode("col").alias("word")).withColumn("word", F.lower("word")).distinct()
+        return self._without_stop_words(short.union(spread))
 
     def words_marking_repeats(self, rows: DataFrame, text: str = "line") -> DataFrame:
         """Like `words`, with ``repeat`` set on all but one occurrence of a word within a row."""
@@ -110,14 +128,18 @@ def top_words_by(words: DataFrame, group: str, n: int = 10) -> DataFrame:
     )
 
 
-def keywords(words: DataFrame, n: int = 10) -> DataFrame:
-    """Each book's `n` words with the highest TF-IDF. Scores that agree to six decimals tie; the greater word wins."""
+def tf_idf(words: DataFrame) -> DataFrame:
+    """(book_id, word, occurrences, books, score), where the score is occurrences * ln(all books / books)."""
     counts = materialize(words.groupBy("book_id", "word").agg(F.count("*").alias("occurrences")))
     all_books = counts.agg(F.count_distinct("book_id")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("books"))
     score = F.col("occurrences") * F.log(all_books / F.col("books"))
-    scored = attach(counts, spread, ["word"]).select("book_id", "word", "occurrences", "books", score.alias("score"))
-    return top_per_group(scored, ["book_id"], n, F.round("score", 6).desc(), F.desc("word"))
+    return attach(counts, spread, ["word"]).select("book_id", "word", "occurrences", "books", score.alias("score"))
+
+
+def keywords(words: DataFrame, n: int = 10) -> DataFrame:
+    """Each book's `n` words with the highest TF-IDF. Scores that agree to six decimals tie; the greater word wins."""
+    return top_per_group(tf_idf(words), ["book_id"], n, F.round("score", 6).desc(), F.desc("word"))
 
 
 def word_pairs(titles: DataFrame, rules: WordRules, min_titles: int = 3) -> DataFrame:
@@ -127,7 +149,7 @@ def word_pairs(titles: DataFrame, rules: WordRules, min_titles: int = 3) -> Data
     """
     distinct = titles.groupBy("line").agg(F.count("*").alias("weight"))
     # Sorted, so that a task that is run again hands out the same numbers.
-    numbered = distinct.sortWithinPartitions("line").withColumn("group", F.monotonically_increasing_id())
+    numbered = materialize(distinct.sortWithinPartitions("line").withColumn("group", F.monotonically_increasing_id()))
     members = materialize(rules.distinct_words(numbered, "group", "weight").withColumnRenamed("word", "item"))
     worded_titles = members.select("group", "weight").distinct().agg(F.sum("weight")).scalar()
     lift = F.col("shared").cast("double") * worded_titles / F.expr("double(support_a) * support_b")

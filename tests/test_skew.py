@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.operators import joins, ranking
+from tallyline.incremental import visits
+from tallyline.operators import joins, names, ranking, versions, words
 from tallyline.operators.cooccurrence import cooccurring_pairs
 from tallyline.operators.graph import connectivity, pagerank, similarity
 from tallyline.operators.graph.adjacency import LinkGraph
+from tallyline.operators.graph.walks import Walks
 from tallyline.plans.catalog import JOBS
 from tallyline.plans.definitions import sql_definition
 from tallyline.sources.graphs import read_lists
@@ -101,6 +103,7 @@ SHARDED = {
     "league_pagerank": pagerank.personalized_pagerank,
     "league_distance": connectivity.distances_to,
     "dead_end_pruning": lambda graph, _: connectivity.pruned_dead_ends(graph),
+    "league_related_pages": similarity.cocited_pages,
     "page_triangles": lambda graph, _: similarity.triangles(graph),
     "similar_pages": lambda graph, _: similarity.similar_pages(graph),
 }
@@ -150,3 +153,85 @@ def test_searches_skip_long_chains(spark, tmp_path, saves, job):
     inputs = write_tables(tmp_path, {"link_lines": delivered(lines), "league_lines": ["1", "2", "3"]})
     assert_matches_sql(JOBS[job](spark, inputs), sql_definition(job), inputs)
     assert len(saves) < 30
+
+
+def test_a_paginated_archive_is_searched_in_few_steps(spark, saves):
+    # One hop at a time, these 2,000 pages with previous and next links would take 500 saves.
+    neighbours = "filter(array(id - 1, id + 1), other -> other BETWEEN 0 AND 1999) AS targets"
+    graph = LinkGraph.of(spark.range(2000).selectExpr("id AS page", neighbours))
+    distances = connectivity.distances_to(graph, frame(spark, [0, 40], "page bigint"))
+    assert_same_rows(distances, [(page, *min((page, 0), (abs(page - 40), 40))) for page in range(2000)])
+    assert len(saves) < 40
+
+
+@pytest.mark.parametrize("job", ["league_distance", "dead_end_pruning", "spider_traps"])
+def test_searches_contract_ladders(spark, tmp_path, saves, job):
+    # A ladder with links both ways, which is a trap, and a braid that leads one way into a dead end.
+    ladder = [f"{page}: {page ^ 1} {max(page - 2, page % 2)} {min(page + 2, 298 + page % 2)}" for page in range(300)]
+    braid = [f"{page}: {page + 1} {page + 3}" for page in range(1000, 1200)]
+    inputs = write_tables(tmp_path, {"link_lines": delivered(ladder + braid), "league_lines": ["0", "1201"]})
+    assert_matches_sql(JOBS[job](spark, inputs), sql_definition(job), inputs)
+    assert len(saves) < (70 if job == "spider_traps" else 37)
+
+
+def test_the_cocitations_of_one_long_list_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 50)
+    graph = LinkGraph.of(spark.range(1).selectExpr("id AS page", "sequence(1L, 5000L) AS targets"), links_per_shard=100)
+    pairs = similarity.cocitations(graph, frame(spark, [1, 2, 3], "page bigint"))
+    assert pairs.count() == 3 * 4999
+    assert largest_task_share(pairs) < 0.3
+
+
+def test_long_lists_that_share_only_a_template_are_never_compared(spark, monkeypatch):
+    # Half of each list is the same on all pages. Only pages 0 and 1 also agree in the rest.
+    targets = "concat(sequence(-100L, -1L), sequence(greatest(id, 1) * 1000, greatest(id, 1) * 1000 + 99)) AS targets"
+    graph = LinkGraph.of(spark.range(100).selectExpr("id AS page", targets), links_per_shard=50)
+    compared, meetings = [], similarity._meetings
+    monkeypatch.setattr(similarity, "_meetings", lambda *given: compared.append(meetings(*given)) or compared[-1])
+    assert_same_rows(similarity.similar_pages(graph), [(0, 1, 1.0)])
+    assert sum(pairs.count() for pairs in compared) == 1
+
+
+def test_the_words_of_a_giant_title_are_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    title = spark.range(1).selectExpr("id", "repeat(array_join(sequence(1, 50000), '_') || '_Stop_', 2) AS line")
+    distinct = words.WordRules("_", frame(spark, ["stop"], "word string")).distinct_words(title, "id")
+    assert distinct.count() == 50_000
+    assert largest_task_share(distinct) < 0.3
+
+
+def test_long_names_with_the_same_ends_share_no_bucket(spark):
+    middles = "IF(id = 0, 'x' || md5('1'), md5(string(id)))"
+    rows = spark.range(60).selectExpr("id AS key", f"repeat('a', 500) || {middles} || repeat('z', 300) AS name")
+    assert names.wildcard_patterns(rows, "name").groupBy("pattern").count().where("count > 1").count() == 1
+    assert names.one_edit_apart(rows.drop("key"), "name").count() == 1
+
+
+def test_a_busy_host_is_joined_stretch_by_stretch(spark, monkeypatch):
+    # An arrival every hour for a year, and a stored session of three weeks that swallows 505 of them.
+    start = "TIMESTAMP_NTZ '2022-01-01 00:00:00' + make_dt_interval(0, {}) AS {}_arrival"
+    hours = spark.range(8760).selectExpr("int(id) AS first", "int(id) AS last").union(spark.sql("SELECT 100, 604"))
+    spells = hours.selectExpr("'DESK' AS host", *(start.format(end, end) for end in hours.columns), "1L AS arrivals")
+    windows, join = [], visits._joined_in_stretches
+    monkeypatch.setattr(visits, "_joined_in_stretches", lambda rows: windows.append(rows) or join(rows))
+    assert_same_rows(visits.joined_spells(spells).groupBy("arrivals").count(), [(1, 8760 - 505), (506, 1)])
+    assert all(rows.groupBy("host", "stretch").count().agg(F.max("count")).first()[0] < 200 for rows in windows)
+
+
+def test_the_versions_of_a_hot_key_are_found_in_bands(spark, monkeypatch):
+    monkeypatch.setattr(versions, "IDS_PER_BAND", 3)
+    draw = random.Random(2)
+    rows = [(7, *row) for row in delivered((draw.randrange(6), draw.choice([None, *"aaaaab"])) for _ in range(200))]
+    starts = [next(run) for _, run in groupby(sorted(rows, key=lambda row: (row[2], row[1])), lambda row: row[3])]
+    ends = [*(row[2] for row in starts[1:]), None]
+    lines = frame(spark, rows, "key bigint, line_id bigint, delivered_at timestamp_ntz, tag string")
+    expected = [(7, n, tag, line, since, to) for n, ((_, line, since, tag), to) in enumerate(zip(starts, ends), 1)]
+    assert_same_rows(versions.versions(lines, "key", ["tag"]), expected)
+
+
+def test_a_huge_tour_is_looked_up_and_never_paired(spark):
+    # Everyone is on one tour, and has a double who shares a small booking with the next person of the tour.
+    people = spark.range(100_000)
+    seats = people.selectExpr("stack(3, id, -1L, id + 1000000, -2 - id, (id + 1) % 100000, -2 - id)")
+    ties = Walks(seats, F.lit(1.0)).between(people.selectExpr("id", "id + 1000000"), 4)
+    assert_same_rows(ties.groupBy("strength").count(), [(1.0, 100_000)])

@@ -182,3 +182,30 @@ def daily_trend(trips: DataFrame) -> DataFrame:
         average(-6, 0).alias("avg_tip_7_days"),
         average(-7, -7).alias("avg_tip_week_before"),
     )
+
+
+def zone_flows(trips: DataFrame) -> DataFrame:
+    """Per pickup and drop-off zone: trips both ways, average tip, and median and 90th percentile of the seconds.
+
+    A trip is ``timed`` if it ends after it begins. The percentiles are exact, from a histogram of the durations that is
+    summed in bands of one per cent, so even the busiest route is never sorted by one task.
+    """
+    route = ["pickup_zone", "dropoff_zone"]
+    seconds = F.when(F.expr("pickup_ts < dropoff_ts"), clock.seconds_between("pickup_ts", "dropoff_ts"))
+    histogram = materialize(trips.dropna(subset=route).groupBy(*route, seconds.alias("seconds")).agg(*tip_totals()))
+    band, timed = F.expr("nvl(floor(100 * ln(seconds)), -1)"), F.expr("nvl2(seconds, trips, 0)")
+    flows = materialize(
+        running_total(histogram, route, band, "seconds", timed)
+        .groupBy(*route)
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("tip_sum").alias("tip_sum"),
+            F.max("total").alias("timed"),
+            value_at("seconds", Fraction(1, 2)).alias("median_seconds"),
+            value_at("seconds", Fraction(9, 10)).alias("p90_seconds"),
+        )
+    )
+    opposite = flows.select(*reversed(route), "trips").toDF(*route, "back")
+    return flows.join(opposite, route, "left").selectExpr(
+        *route, "trips", "nvl(back, 0) AS return_trips", AVG_TIP, "timed", "median_seconds", "p90_seconds"
+    )

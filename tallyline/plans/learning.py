@@ -1,14 +1,16 @@
-"""Jobs that learn from the feeds: predictions, clusters, topics, link suggestions and visitor identities."""
+"""Jobs that learn from the feeds: predictions, forecasts, clusters, topics, suggestions and visitor identities."""
 
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import metrics
-from tallyline.models import identities, question_kinds, suggestions, supervised
+from tallyline.models import demand, identities, question_kinds, related, suggestions, supervised
 from tallyline.models.topics import learn_topics
 from tallyline.operators.graph.adjacency import LinkGraph
 from tallyline.operators.posts import questions_with_answers
+from tallyline.operators.words import tf_idf
 from tallyline.plans.posts import current_posts
 from tallyline.sinks.outputs import Output, new_output_folder
 from tallyline.sources.feeds import Inputs, read_feed
@@ -72,6 +74,20 @@ def book_topics(
     return described.select("book_id", "topic", "share", "leading_words")
 
 
+def related_books(spark: SparkSession, inputs: Inputs, *, n: int = 5, seed: int = 0) -> DataFrame:
+    """Recommend for each book up to `n` others that use the same uncommon words."""
+    words = read_word_rules(spark, inputs).words(read_feed(spark, inputs, "book_lines"), "book_id")
+    return related.related_books(tf_idf(words), n, seed)
+
+
+def zone_demand_forecast(
+    spark: SparkSession, inputs: Inputs, *, cut_off: str = "2023-04-24", hours: int = 336
+) -> DataFrame:
+    """Forecast each zone's pickups for so many `hours` from the `cut_off` on, and put what happened beside it."""
+    trips = TRIPS.read(spark, inputs, "pickup_ts", "pickup_zone")
+    return demand.forecast_pickups(trips, datetime.fromisoformat(cut_off), hours)
+
+
 def link_suggestions(
     spark: SparkSession, inputs: Inputs, *, n: int = 10, hold_out: bool = True, seed: int = 0
 ) -> DataFrame:

@@ -8,7 +8,8 @@ SELECT
     dayname(times[2]) AS weekday,
     hour(times[2])::INTEGER AS hour,
     codes[1] AS pickup_zone,
-    codes[2] AS payment_type,
+    codes[2] AS dropoff_zone,
+    codes[3] AS payment_type,
     amounts[1] AS miles,
     amounts[2] AS fare,
     amounts[3] AS tip
@@ -22,7 +23,7 @@ FROM (
         ] AS times,
         [
             CASE WHEN regexp_full_match(x, '[+-]?\d{1,18}') THEN TRY_CAST(x AS BIGINT) END
-            FOR x IN [f[8], f[10]]
+            FOR x IN [f[8], f[9], f[10]]
         ] AS codes,
         [
             CASE WHEN regexp_full_match(x, '[+-]?(\d{1,9}|\d{0,9}\.\d{1,6})') THEN TRY_CAST(x AS DECIMAL(15, 6)) END

@@ -7,7 +7,7 @@ A word is what `tallyline.operators.words.WordRules` makes of a text, given the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import anagrams, words
+from tallyline.operators import anagrams, phrases, words
 from tallyline.operators.graph.degrees import page_degrees
 from tallyline.plans import report_formats
 from tallyline.sinks.outputs import Output, new_output_folder
@@ -105,6 +105,13 @@ def book_keywords(spark: SparkSession, inputs: Inputs, *, n: int = 10) -> DataFr
     return words.keywords(_words(spark, inputs, "book_lines", "book_id"), n)
 
 
+def title_mentions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Link each book to the pages whose titles it mentions. The most linked page gets a title that several share."""
+    books, titles = read_feed(spark, inputs, "book_lines"), read_feed(spark, inputs, "title_lines")
+    degrees = page_degrees(read_lists(spark, inputs))
+    return phrases.title_mentions(books, words.titles_by_page(titles), degrees, read_word_rules(spark, inputs))
+
+
 def approx_frequent_words(spark: SparkSession, inputs: Inputs, *, share: float = 0.001) -> DataFrame:
     """Estimate the counts of the words that make up at least `share` of the books, in fixed memory."""
     return words.frequent_words(_words(spark, inputs, "book_lines"), share)

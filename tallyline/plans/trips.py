@@ -82,3 +82,8 @@ def daily_tip_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def approx_tip_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the median tip and the 90th and 99th percentile for each hour of the week."""
     return trips.approx_tip_quantiles(TRIPS.read(spark, inputs, *_TIPS))
+
+
+def zone_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give the trips, return trips, average tip and travel times between every two zones."""
+    return trips.zone_flows(TRIPS.read(spark, inputs, *_TIPS, "pickup_ts", "pickup_zone", "dropoff_zone"))

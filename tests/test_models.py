@@ -3,18 +3,25 @@
 import json
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from tallyline import metrics
+from tallyline.models import related
+from tallyline.models.identities import person_histories
 from tallyline.models.supervised import TIPS, TRIP_FIELDS
 from tallyline.plans import learning
 from tallyline.sources.layouts import TRIPS
 from tests.comparison import assert_same_rows, sql_rows
-from tests.feeds import trip, visit, write_tables, write_text
+from tests.feeds import in_books, trip, visit, write_tables, write_text
+
+WORD_RULES = {"stop_words": ["the"], "delimiter_lines": [" "]}
 
 
 def as_pandas(result) -> pd.DataFrame:
@@ -167,14 +174,15 @@ def test_suggestions_recover_more_hidden_links_than_the_most_linked_pages(spark,
     assert figures["link_suggestions.recovered_share"] == pytest.approx(len(suggested & hidden) / len(hidden))
 
 
-def test_planted_topics_are_found(spark, tmp_path):
+@pytest.mark.parametrize(("count", "topics"), [(2, 2), (3, 3), (4, 8)])
+def test_planted_topics_are_found(spark, tmp_path, count, topics):
     draw, subjects = random.Random(3), ("sea", "war", "art", "law")
-    books = [(book, f"the {subjects[book % 4]}{draw.randrange(30)} very") for book in range(80) for _ in range(40)]
-    rows = {"book_lines": [*books, (80, "unique"), (81, None)], "stop_words": ["the"], "delimiter_lines": [" "]}
-    mixes = as_pandas(learning.book_topics(spark, write_tables(tmp_path, rows), topics=8))
-    assert mixes.groupby("book_id").share.sum().to_dict() == pytest.approx(dict.fromkeys(range(81), 1))
-    for book in mixes.loc[mixes.groupby("book_id").share.idxmax()].query("book_id < 80").itertuples():
-        assert {word[:3] for word in book.leading_words} == {subjects[book.book_id % 4]}
+    books = [(book, f"the {subjects[book % count]}{draw.randrange(30)} very") for book in range(60) for _ in range(40)]
+    rows = {"book_lines": in_books([*books, (60, "unique"), (61, None)]), **WORD_RULES}
+    mixes = as_pandas(learning.book_topics(spark, write_tables(tmp_path, rows), topics=topics))
+    assert mixes.groupby("book_id").share.sum().to_dict() == pytest.approx(dict.fromkeys(range(61), 1))
+    for book in mixes.loc[mixes.groupby("book_id").share.idxmax()].query("book_id < 60").itertuples():
+        assert {word[:3] for word in book.leading_words} == {subjects[book.book_id % count]}
 
 
 def test_leading_words_go_together_in_the_books(spark, data_root, tmp_path):
@@ -217,3 +225,75 @@ def test_every_spelling_belongs_to_one_person(spark, awkward):
     visits = dict(sql_rows(awkward, "visits", "SELECT visitor, count(appointment_ts) FROM visits GROUP BY visitor"))
     assert sorted(spelling for row in people for spelling in row.spellings) == sorted(visits)
     assert all(row.person in row.spellings and row.visits == sum(map(visits.get, row.spellings)) for row in people)
+
+
+def test_a_companion_counts_in_parties_of_12_and_13_but_hardly_on_huge_tours(spark):
+    # Three short names each have a second spelling in another party of the same size, which shares one made-up friend.
+    parties = {"LI,BO": 12, "LU,BO": 12, "WU,AL": 13, "XU,AL": 13, "NG,ED": 5000, "NO,ED": 5000}
+    seats = []
+    for name, size in parties.items():
+        stranger = f"hex(xxhash64(id, '{name}')) || ','"
+        person = f"CASE id WHEN 0 THEN '{name}' WHEN 1 THEN 'FRIEND,{name[-2:] * 3}' ELSE {stranger} END"
+        seats.append(spark.range(size).selectExpr(f"'{name}' AS booking", f"{person} AS visitor"))
+    names = "split(visitor, ',')[0] AS last_name", "split(visitor, ',')[1] AS first_name", "'' AS mid_name"
+    visits = reduce(DataFrame.union, seats).selectExpr("*", *names, "'TOUR DESK' AS host", "now() AS appointment_ts")
+    merged = person_histories(visits).where("size(spellings) > 1").select("spellings")
+    assert_same_rows(merged, [(["LI,BO", "LU,BO"],), (["WU,AL", "XU,AL"],)])
+
+
+def cosines(folder) -> tuple[list[int], np.ndarray]:
+    counts = pd.DataFrame(sql_rows(folder, "book_words", "SELECT book_id, word, count(*) FROM book_words GROUP BY ALL"))
+    (rows, books), (columns, _) = pd.factorize(counts[0]), pd.factorize(counts[1])
+    vectors = np.zeros((len(books), columns.max() + 1))
+    vectors[rows, columns] = counts[2] * np.log(len(books) / np.bincount(columns))[columns]
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    return list(books), vectors @ vectors.T * (1 - np.eye(len(books)))
+
+
+def test_related_books_are_nearly_the_closest_ones(spark, data_root):
+    books, exact = cosines(data_root / "sf0.1")
+    rows = sorted(learning.related_books(spark, data_root / "sf0.1").collect(), key=lambda row: (row[0], row.position))
+    assert [row.similarity for row in rows] == pytest.approx([exact[tuple(map(books.index, row[:2]))] for row in rows])
+    assert rows == sorted(rows, key=lambda row: (row.book_id, -round(row.similarity, 6), -row.related_book_id))
+    assert {row.book_id for row in rows} == {book for book, best in zip(books, exact.max(axis=1)) if best > 0}
+    assert sum(row.similarity for row in rows) >= 0.95 * np.sort(exact)[:, -5:].sum()
+
+
+def test_the_search_for_related_books_widens_until_its_audit_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(related, "FIRST_BREADTH", 1)
+    monkeypatch.setattr(related, "REQUIRED_QUALITY", 0.9999)
+    draw = random.Random(1)
+    lines = [(book, " ".join(["all", *draw.sample("abcdefghijkl", 5)])) for book in range(12)]
+    inputs = write_tables(tmp_path, {"book_lines": in_books([*lines, (12, "all alone"), (13, "the")]), **WORD_RULES})
+    books, exact = cosines(inputs)
+    found = learning.related_books(spark, inputs, n=1).select("book_id", "similarity")
+    assert_same_rows(found, [(book, float(best)) for book, best in zip(books, exact.max(axis=1)) if book < 12])
+
+
+def test_pickups_are_forecast_much_better_than_by_repeating_last_week(spark, data_root):
+    hourly = "SELECT pickup_zone, date_trunc('hour', pickup_ts), count(*) FROM trips WHERE {} GROUP BY ALL"
+    counts = sql_rows(data_root / "sf0.1", "trips", hourly.format("pickup_zone IS NOT NULL AND pickup_ts IS NOT NULL"))
+    counts, cut_off = {(zone, hour): n for zone, hour, n in counts}, datetime(2023, 4, 24)
+    with metrics.collect() as figures:
+        rows = learning.zone_demand_forecast(spark, data_root / "sf0.1").collect()
+    assert len({row[:2] for row in rows}) == len(rows) == 336 * len({zone for zone, hour in counts if hour < cut_off})
+    assert all(row.pickups == counts.get(row[:2], 0) and 0 <= row.forecast < 1e6 for row in rows)
+    week = timedelta(7)
+    last_week = [counts.get((zone, cut_off - week + (hour - cut_off) % week), 0) for zone, hour, _, _ in rows]
+    pickups, forecast = np.array([row[2:] for row in rows]).T
+    errors = {"forecast": np.mean((forecast - pickups) ** 2), "baseline": np.mean((last_week - pickups) ** 2)}
+    assert errors["forecast"] <= 0.52 * errors["baseline"]
+    assert figures["zone_demand_forecast.errors"] == pytest.approx(errors)
+
+
+def test_a_forecast_ignores_later_trips_and_stray_dates(spark, tmp_path):
+    def forecast(*pickups: tuple[str, str]) -> list:
+        lines = [trip("2023-05-01 0:0:0", "1", f"{time}:00:00", zone) for time, zone in pickups]
+        inputs = write_text(tmp_path / str(len(lines)), trip_lines=lines)
+        return learning.zone_demand_forecast(spark, inputs, hours=10).where("pickups + forecast > 1e-9").collect()
+
+    mondays = [(f"2023-04-{day} 08", "7") for day in (3, 10, 17)] * 2
+    others = [("1970-01-01 03", "7"), ("2023-04-24 00", "7"), ("2023-04-24 08", "8")]
+    expected = [(7, datetime(2023, 4, 24, 0), 1, 0.0), (7, datetime(2023, 4, 24, 8), 0, 2.0)]
+    assert_same_rows(forecast(*mondays, *others), expected)
+    assert forecast(*others[1:]) == []

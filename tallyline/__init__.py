@@ -1,3 +1,3 @@
 """Spark jobs over line-oriented feeds: titles and prose, link graphs, visitor logs, posts and taxi trips."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

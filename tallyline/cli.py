@@ -8,7 +8,7 @@ import inspect
 import json
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tallyline import metrics
 from tallyline.plans.catalog import JOBS
@@ -28,11 +28,11 @@ def _feed_path(text: str) -> tuple[str, str]:
     return feed, path
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallyline", description="Run one job. Each has its own --help.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--inputs", metavar="FOLDER", help="a folder with one entry per feed")
@@ -47,10 +47,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run a job, print the start of its result and, as JSON, its figures. Returns 1 if it failed."""
-    given = build_parser().parse_args(arguments)
-    job = JOBS[given.command]
+    given = build_parser(jobs).parse_args(arguments)
+    job = jobs[given.command]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
     try:
         with metrics.collect() as figures, scratch.cleaned():

@@ -48,7 +48,8 @@ def pending_batches(
 def apply_batch(store: Store, batch: DataFrame, merge: Merge) -> None:
     """Commit what `merge` makes of one of the `pending_batches`, together with its entries in the store's ledger."""
     with store.change() as change:
-        merge(change, batch.drop(*change.append(LEDGER, batch).columns))
+        entries = change.append(LEDGER, batch)
+        merge(change, batch.drop(*entries.columns))
 
 
 def apply_unseen(store: Store, lines: DataFrame, merge: Merge) -> bool:

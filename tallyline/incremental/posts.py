@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
+from tallyline.incremental.appends import read_dates_of
 from tallyline.operators.posts import ANSWER, POST_FIELDS, QUESTION, THREAD_FIELDS, current_posts, thread_summaries
 from tallyline.operators.versions import versions
 from tallyline.sources.layouts import POSTS
@@ -98,7 +99,7 @@ def merge_tagged_answers(change: Change, lines: DataFrame) -> None:
     new = change.append(
         THREAD_LINES, posts.withColumns({"question_id": thread, "delivered_on": clock.date_of("delivered_at")})
     )
-    old = change.read_dates_of(THREAD_LINES, new, margin=MATCH_DAYS)
+    old = read_dates_of(change, THREAD_LINES, new, margin=MATCH_DAYS)
     change.append(TAGGED_ANSWERS, _matches(new, old.union(new)).union(_matches(old, new)))
 
 

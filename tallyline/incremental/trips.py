@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
+from tallyline.incremental.appends import append_unseen
 from tallyline.operators.trips import tip_totals
 from tallyline.sources.layouts import TRIPS, accepted, rejected
 from tallyline.storage.tables import Change, Table
@@ -44,7 +45,7 @@ def merge_distinct_trips(change: Change, lines: DataFrame) -> None:
     """Append the trips whose text has not been seen before, and quarantine the malformed lines."""
     parsed = TRIPS.parse(lines, "dropoff_ts", "tip")
     trips = accepted(parsed).withColumn("dropoff_date", clock.date_of("dropoff_ts"))
-    change.append_unseen(CLEAN_TRIPS, trips, identity="line")
+    append_unseen(change, CLEAN_TRIPS, trips, identity="line")
     change.append(QUARANTINE, rejected(parsed))
 
 

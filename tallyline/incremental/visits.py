@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import clock
 from tallyline.functions.fields import digest
+from tallyline.incremental.appends import append_unseen
 from tallyline.operators.visits import visitor_history
 from tallyline.sources.layouts import VISITS
 from tallyline.storage.tables import Change, Table
@@ -26,7 +27,7 @@ def merge_history(change: Change, lines: DataFrame) -> None:
         .where("appointment_ts IS NOT NULL")
         .withColumns({"digest": digest("line"), "appointment_date": clock.date_of("appointment_ts")})
     )
-    unseen = change.append_unseen(SEEN_LINES, booked, identity="digest")
+    unseen = append_unseen(change, SEEN_LINES, booked, identity="digest")
     change.merge(HISTORY, visitor_history(unseen), _combined_histories)
 
 

@@ -24,7 +24,7 @@ HOPS_PER_SAVE = 4
 # A page with more links than this, in and out together, is not taken out.
 MAX_LINKS = 16
 
-CONTRACTIONS_BETWEEN_HOPS = 4
+CONTRACTIONS_BETWEEN_HOPS = 6
 
 _UNKNOWN = "named_struct('length', double('inf'), 'origin', bigint(NULL))"
 
@@ -39,16 +39,21 @@ def solve(own: DataFrame, links: DataFrame, link_length: int, longest: bool) ->
     link = f"named_struct('length', {link_length}D, 'origin', bigint(NULL))"
     fixed = own.selectExpr("page AS src", "page AS dst", "true AS fixed", "value AS term")
     terms = materialize(fixed.union(links.selectExpr("src", "dst", "false", link)))
-    values, taken_out, loop = own.selectExpr("page", f"{_UNKNOWN} AS value"), [], LoopState()
-    contracting, seeds = True, itertools.count()
-    while loop.figures.get("changed", True):
-        for seed in itertools.islice(seeds, CONTRACTIONS_BETWEEN_HOPS):
+    values = own.selectExpr("page", f"{_UNKNOWN} AS value") if longest else own
+    taken_out, loop, contracting = [], LoopState(), True
+    for contractions in itertools.chain([0], itertools.repeat(CONTRACTIONS_BETWEEN_HOPS)):
+        values = _hop(terms, values, best, loop)
+        if not loop.figures["changed"]:
+            break
+        for _ in range(contractions):
             if contracting:
                 useful = terms if longest else terms.where("fixed OR src != dst")
-                marked, figures = materialize_measuring(_contracted(useful, seed, best), gone=F.count_if("gone"))
+                contracted = _contracted(useful, len(taken_out), best)
+                marked, figures = materialize_measuring(contracted, gone=F.count_if("gone"))
                 terms, contracting = marked.where("NOT gone").drop("gone"), figures["gone"] > 0
                 taken_out.append(marked.where("gone").drop("gone"))
-        values = _hop(terms, values, best, loop)
+    if not taken_out:
+        return values
 
     known = values.selectExpr("page AS src", "page AS dst", "true AS fixed", "value AS term")
     terms, loop = materialize(reduce(DataFrame.unionByName, taken_out, known)), LoopState()

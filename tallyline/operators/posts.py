@@ -9,8 +9,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions import clock
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import first_rows, top_per_group, value_at
+from tallyline.operators.versions import versions
+from tallyline.storage.scratch import materialize_measuring
 
 # The two post types that make up a thread.
 QUESTION = 1
@@ -164,3 +167,29 @@ def tag_answer_delays(current: DataFrame) -> DataFrame:
             value_at("days", Fraction(9, 10)).alias("p90_days"),
         )
     )
+
+
+def tag_monthly_questions(posts: DataFrame) -> DataFrame:
+    """(tag, month_start, questions, accepted): each tag's questions as they stood at the end of every month so far.
+
+    Months are not computed one by one. Each version of a question enters its tag's totals once and leaves them once,
+    and a tag's running totals have at most one row per month.
+    """
+    lines, figures = materialize_measuring(
+        posts.drop("line").withColumn("accepted", F.expr("int(accepted_answer_id IS NOT NULL)")),
+        last_month=F.max(clock.month_of("delivered_at")),
+    )
+    moves = "stack(2, valid_from, 1, valid_to, -1) AS (moment, step)"
+    by_month = Window.partitionBy("tag").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(figures["last_month"]))
+    return (
+        versions(lines, "post_id", ["post_type", "tag", "accepted"])
+        .where(f"post_type = {QUESTION}")
+        .selectExpr("tag", "accepted", moves)
+        .where("moment IS NOT NULL")
+        .groupBy("tag", clock.month_of("moment").alias("month"))
+        .agg(F.expr("sum(step) AS questions"), F.expr("sum(step * accepted) AS accepted"))
+        .withColumns({"until": until, **{name: F.sum(name).over(by_month) for name in ("questions", "accepted")}})
+        .where("questions > 0")
+        .selectExpr("tag", "explode(sequence(month, until, INTERVAL 1 MONTH)) AS month_start", "questions", "accepted")
+    )

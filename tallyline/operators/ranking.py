@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach
+from tallyline.storage.scratch import materialize
 
 
 def first_rows(rows: DataFrame, n: int, *by: Column | str) -> DataFrame:
@@ -72,6 +73,13 @@ def running_total(rows: DataFrame, group: Sequence[str], band: Column, order: st
     return attach(within, offsets, piece).selectExpr(*rows.columns, "_before + _within AS so_far", "total")
 
 
+def numbered_in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``position``, from 1 in ascending order of the distinct `key`. Each range of keys has its own task."""
+    ranges = materialize(rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
+    counted = running_total(ranges.withColumn("_all", F.col("_range") >= 0), ["_all"], F.col("_range"), key, F.lit(1))
+    return counted.selectExpr(*rows.columns, "so_far AS position")
+
+
 def value_at(value: str, quantile: Fraction) -> Column:
     """Aggregate a histogram that has ``so_far`` and ``total`` to the value at position ceil(quantile * total)."""
     return F.expr(f"min(IF(so_far * {quantile.denominator} >= total * {quantile.numerator}, {value}, NULL))")

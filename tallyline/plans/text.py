@@ -12,7 +12,7 @@ from tallyline.operators.graph.degrees import page_degrees
 from tallyline.plans import report_formats
 from tallyline.sinks.outputs import Output, new_output_folder
 from tallyline.sinks.reports import write_report
-from tallyline.sources.feeds import Inputs, read_feed, read_key_values
+from tallyline.sources.feeds import Inputs, read_feed, read_key_values, read_numbered_books
 from tallyline.sources.graphs import read_lists
 from tallyline.sources.side_inputs import read_word_rules
 from tallyline.storage.scratch import materialize, write_table
@@ -107,7 +107,7 @@ def book_keywords(spark: SparkSession, inputs: Inputs, *, n: int = 10) -> DataFr
 
 def title_mentions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Link each book to the pages whose titles it mentions. The most linked page gets a title that several share."""
-    books, titles = read_feed(spark, inputs, "book_lines"), read_feed(spark, inputs, "title_lines")
+    books, titles = read_numbered_books(spark, inputs), read_feed(spark, inputs, "title_lines")
     degrees = page_degrees(read_lists(spark, inputs))
     return phrases.title_mentions(books, words.titles_by_page(titles), degrees, read_word_rules(spark, inputs))
 

@@ -15,6 +15,8 @@ SETTINGS = {
     # Lets the iterations of a loop share their generated code, which is then compiled and warmed up only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan again after every stage, so that description is kept short.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

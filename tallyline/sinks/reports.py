@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.storage.scratch import materialize
+from tallyline.sources.numbering import places, with_line_numbers
 
 
 def write_report(
@@ -28,26 +28,9 @@ def write_short_report(
 
 
 def read_reports(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The lines of the named report folders as (report, line_no, line), numbered from 1 within each report.
-
-    Lines are numbered within the file block that a task read; only one row per block goes through a running total.
-    """
+    """The lines of the named report folders as (report, line_no, line), numbered from 1 within each report."""
     scans = (
-        spark.read.text(folder).select(
-            F.lit(report).alias("report"),
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
+        spark.read.text(folder).select(F.lit(report).alias("report"), F.col("value").alias("line"), *places())
         for report, folder in folders.items()
     )
-    lines = materialize(reduce(DataFrame.unionByName, scans))
-    block = ["report", "file", "block"]
-    lines_so_far = F.sum("lines").over(Window.partitionBy("report").orderBy("file", "block"))
-    offsets = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block, (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return lines.join(offsets, block).selectExpr("report", "serial + shift AS line_no", "line")
+    return with_line_numbers(reduce(DataFrame.unionByName, scans), "report").select("report", "line_no", "line")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
+from tallyline.sources.numbering import places, with_line_numbers
 from tallyline.storage import files
 
 # A folder with one entry per feed, named after the feed; or a path for each feed name; or, for a job that reads only
@@ -72,7 +73,18 @@ def read_feed(spark: SparkSession, inputs: Inputs, feed: str, *, file_column: st
         steps = F.split("_metadata.file_path", "/+")
         within = F.slice(steps, len(re.split("/+", files.qualified(spark, path))) + 1, F.size(steps))
         names, derived[file_column] = [*names, file_column], F.array_join(within, "/")
-    return spark.read.text(path, recursiveFileLookup=True).select(*(derived[name].alias(name) for name in names))
+    columns = (derived[name].alias(name) for name in names if name != "line_no")
+    return spark.read.text(path, recursiveFileLookup=True).select(*columns)
+
+
+def read_numbered_books(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The books with their ``line_no``. Text gets that column only here, because numbering it takes a pass."""
+    path = locate(spark, inputs, "book_lines")
+    if is_table(spark, path):
+        return read_feed(spark, inputs, "book_lines")
+    columns = (_columns_from_files()[name].alias(name) for name in ("book_id", "line"))
+    lines = spark.read.text(path, recursiveFileLookup=True).select(*columns, *places())
+    return with_line_numbers(lines, "book_id").selectExpr("book_id", "int(line_no) AS line_no", "line")
 
 
 def read_for_sampling(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
@@ -106,7 +118,6 @@ def _columns_from_files() -> dict[str, Column]:
         "vendor": folder,
         "lang": folder,
         "page": F.lit(None).cast("string"),
-        "line_no": F.raise_error("this job needs the books as a table, with line numbers").cast("int"),
     }
 
 

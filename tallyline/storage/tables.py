@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyline.session import shuffle_partitions
 from tallyline.storage import files
-from tallyline.storage.scratch import cleaned, materialize, materialize_measuring, write_table
+from tallyline.storage.scratch import cleaned, materialize_measuring, write_table
 from tallyline.storage.versions import COMMIT_NOTE
 
-# A batch that touches more dates than this reads the table without a date filter.
-MAX_DATES_IN_FILTER = 5_000
-
 # Turns the rows of one batch into changes to a store.
 Merge = Callable[["Change", DataFrame], object]
 
@@ -104,10 +101,10 @@ class Store:
 
 
 class Change:
-    """One batch's view of a store: it reads the tables as they were before the batch, and writes each at most once."""
+    """One batch, which writes each table at most once. Its `store` still has the tables as they were before."""
 
     def __init__(self, store: Store, draft: str, note: dict):
-        self._store, self._draft, self._note = store, draft, note
+        self.store, self._draft, self._note = store, draft, note
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key. Returns them as written, so that they need not be computed again."""
@@ -115,26 +112,6 @@ class Change:
         ordered = rows.sortWithinPartitions(table.date_column) if table.date_column else rows
         return write_table(ordered, f"{self._draft}/{table.name}")
 
-    def append_unseen(self, table: Table, rows: DataFrame, identity: str) -> DataFrame:
-        """Append, once each, the rows whose `identity` is not stored yet, and return them.
-
-        Rows with the same identity must be equal in all the table's columns. So a copy can only be among the stored
-        rows of the same date, and only those dates are read.
-        """
-        distinct = materialize(table.conform(rows).distinct())
-        stored = self.read_dates_of(table, distinct).select(identity)
-        return self.append(table, distinct.join(stored, identity, "left_anti"))
-
-    def read_dates_of(self, table: Table, batch: DataFrame, margin: int = 0) -> DataFrame:
-        """At least those rows of a table without a key whose date is within `margin` days of a date in `batch`."""
-        rows, date = self._store.read(table), table.date_column
-        near = batch.select(date).distinct().selectExpr(f"explode(sequence(-{margin}, {margin})) AS shift", date)
-        days = near.selectExpr(f"unix_date({date}) + shift").distinct().take(MAX_DATES_IN_FILTER + 1)
-        if len(days) > MAX_DATES_IN_FILTER:
-            return rows
-        listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-        return rows.where(f"{date} IN ({listed})") if days else rows.limit(0)
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that have one of their keys."""
         key = list(table.key)
@@ -158,10 +135,10 @@ class Change:
     def _rewrite(
         self, table: Table, rows: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> tuple[DataFrame, DataFrame]:
-        spark, folder = self._store.spark, f"{self._draft}/{table.name}"
+        spark, folder = self.store.spark, f"{self._draft}/{table.name}"
         arrived, figures = materialize_measuring(table.conform(rows), parts=F.collect_set(self._part(table)))
         touched = {f"part={number}" for number in figures["parts"]}
-        stored = self._store.read(table, touched)
+        stored = self.store.read(table, touched)
         revised = table.conform(revise(stored, arrived)).withColumn("part", self._part(table))
         revised.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
 

@@ -5,7 +5,7 @@ import pytest
 from tallyline.operators import joins
 from tallyline.plans import text
 from tallyline.plans.links import page_degrees
-from tallyline.sources.feeds import locate
+from tallyline.sources.feeds import locate, read_numbered_books
 from tallyline.sources.side_inputs import read_lookup
 from tests.comparison import assert_same_rows
 from tests.feeds import delivered, write_tables, write_text
@@ -37,3 +37,10 @@ def test_a_side_file_is_broadcast_only_while_it_is_small(spark, tmp_path, settin
         spark.range(1).selectExpr("string(id) AS line").join(read_lookup(spark, inputs, "stop_words"), "line").explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
         assert_same_rows(text.title_word_count(spark, inputs), [("c", 2)])
+
+
+def test_each_text_file_is_a_book_with_its_own_line_numbers(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    books = read_numbered_books(spark, write_text(tmp_path, long=map(str, range(1, 200)), short=["1", "2"]))
+    assert_same_rows(books.drop("book_id"), [(number, str(number)) for number in (1, 2, *range(1, 200))])
+    assert books.select("book_id").distinct().count() == 2

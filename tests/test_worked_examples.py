@@ -68,6 +68,14 @@ def test_tag_answer_delays(spark, site):
     assert_same_rows(posts.tag_answer_delays(spark, site), expected)
 
 
+def test_tag_monthly_questions(spark, tmp_path):
+    # In May, question 1 is accepted and moves from Go to C. In June, question 2 becomes another kind of post.
+    lines = [(0, "1,1,,,0,Go"), (5, "1,2,9,,0,Go"), (70, "1,1,8,,0,C"), (100, "4,2,,,0,Go")]
+    months = posts.tag_monthly_questions(spark, write_tables(tmp_path, {"post_lines": delivered(lines)}))
+    expected = [("Go", 3, 2, 1), ("Go", 4, 2, 1), ("Go", 5, 1, 1), ("C", 5, 1, 1), ("C", 6, 1, 1)]
+    assert_same_rows(months, [(tag, date(2023, month, 1), *counts) for tag, month, *counts in expected])
+
+
 def test_an_older_line_splits_a_stored_version(spark, tmp_path):
     rows = delivered([(0, "1,7,,,x,A"), (4, "1,7,,,,A"), (6, "1,7,,,1,A"), (6, "1,7,,,2,A"), (2, "1,7,,,,B")])
     columns = "version", "score", "tag", "line_id", "valid_from", "valid_to"

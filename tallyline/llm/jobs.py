@@ -121,3 +121,20 @@ def piece_round_trip(spark: SparkSession, inputs: str, *, tokenizers: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        repetition_verdicts,
+        cross_entropy_scores,
+        source_mix,
+        simhash_groups,
+        token_id_files,
+        page_archives,
+        section_token_counts,
+        nearest_embeddings,
+        piece_round_trip,
+    )
+}

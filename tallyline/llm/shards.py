@@ -85,13 +85,10 @@ def require_new(spark: SparkSession, folder: str) -> None:
 def commit(spark: SparkSession, folder: str, write: Callable[[Destination], DataFrame]) -> None:
     """Evaluate the DataFrame that writes the files and has a row for each, and publish those rows as the manifest."""
     folder = files.qualified(spark, folder)
-    staging = files.TemporaryFolder(spark, folder, f"_pending-{uuid.uuid4().hex}")
-    try:
+    with files.TemporaryFolder(spark, folder) as staging:
         entries = write(Destination(folder, staging.path))
         entries.repartition(1).sortWithinPartitions("file").write.json(f"{staging.path}/{MANIFEST}")
         files.publish(spark, f"{staging.path}/{MANIFEST}", f"{folder}/{MANIFEST}")
-    finally:
-        staging.remove()
 
 
 def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tallyline.llm.texts import bounds_of, flat_bytes, ranges
 from tallyline.llm.vocabularies import on_workers
 
-# How byte-level BPE vocabularies of the GPT-2 kind split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 kind split a text before merging. The usual \s+(?!\S) is matched in steps
+# of a thousand here, because it overflows the matcher's stack on a million blanks.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,1000}(?!\S))+|\s+"""
 
 # A token that spans several sections goes to the first of them, to the last, or to the one that has most of its
 # characters (the first such).

@@ -111,11 +111,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(file: pa.NativeFile, entry: dict) -> Iterator[pa.RecordBatch]:
-        records = read_records(_verified_pieces(file, entry))
-        for _, nearby in itertools.groupby(records, lambda found: found[0] // _BYTES_AT_ONCE):
-            pages = ((offset, record) for offset, record in nearby if record.fields["WARC-Type"] != "warcinfo")
-            described = [{**_describe(record), "file": entry["file"], "offset": offset} for offset, record in pages]
-            yield pa.RecordBatch.from_pylist(described, schema)
+        pages, held = [], 0
+        for offset, record in read_records(_verified_pieces(file, entry)):
+            if held >= _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(pages, schema)
+                pages, held = [], 0
+            if record.fields["WARC-Type"] != "warcinfo":
+                pages.append({**_describe(record), "file": entry["file"], "offset": offset})
+                held += len(record.block)
+        yield pa.RecordBatch.from_pylist(pages, schema)
 
     return shards.read_files(shards.read_manifest(spark, folder, MANIFEST_SCHEMA), folder, read, RECORD_SCHEMA)
 

@@ -66,6 +66,13 @@ def test_the_lines_of_odd_documents_add_up(odd_docs, no_docs, spans_of):
     assert count_section_tokens(no_docs, lines("text"), RANKS).isEmpty()
 
 
+def test_very_long_runs_of_white_space(spark, spans_of):
+    docs = [(length, "a" + "\n" * length + " b" + " " * length) for length in (999, 1000, 1001, 2001)]
+    counts = count_section_tokens(table(spark, [*docs, (0, " " * 2_000_000 + "a")]), fields("text"), RANKS)
+    expected = [(doc_id, len(spans_of(text))) for doc_id, text in docs]
+    assert_same_rows(counts.select("doc_id", "n_tokens"), [*expected, (0, 2_000_000)])
+
+
 def test_counts_of_a_whole_table(spark, small, spans_of):
     docs = jobs.read_table(spark, small, "documents").collect()
     totals = jobs.section_token_counts(spark, small).groupBy("doc_id").agg(F.sum("n_tokens"), F.max("end"))

@@ -13,16 +13,19 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.draws import lot
 from tallyline.llm.texts import word_count
 from tallyline.operators.joins import attach, broadcast_if_small
+from tallyline.operators.ranking import numbered_in_order
 from tallyline.storage.scratch import materialize_measuring
 
-# Expected copies are summed as integers, in this many parts of one, so that no sum depends on its order.
+# Expected copies are summed as integers, in this many parts of one, and weights as decimals. So no sum depends on
+# its order.
 _ONE = 2**24
+_EXACT = "decimal(38,18)"
 
 _SIZE_CLASSES_PER_DOUBLING = 8
 
@@ -62,6 +65,7 @@ def assign_copies(
     however they are partitioned.
     """
     salts = max(1, math.ceil(math.sqrt(docs.count()) / 32))
+    # The key of a source is never null, and sorts the null source last.
     sized = docs.select(
         F.struct(*carried).alias("document"),
         F.coalesce(F.concat(F.lit("0"), F.col(source_column).cast("string")), F.lit("1")).alias("source_key"),
@@ -106,28 +110,27 @@ def _plan_bands(bands: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``target`` to a table with one row per source.
+    """Add ``target`` to a table with one row per source, of which there may be any number.
 
-    As the words per unit of weight rise, the sources reach their ceilings in the order of ceiling / weight. Taking
-    those before some source as full gives a level for the rest that is never too high, and is right for the first one
-    not full.
+    The words per unit of weight are raised, by sharing out what the full sources cannot take, until no more fill up.
     """
-    weighted = sources.withColumns(
-        {"weight": _weight(mixture.weights), "ceiling": F.col("source_size") * float(mixture.max_repeats)}
-    )
-    everything, filling = Window.partitionBy(), Window.orderBy(F.try_divide("ceiling", "weight"), "source_key")
-    budget = F.sum("source_size").over(everything) * float(mixture.total_share)
-    full = F.sum(F.expr("IF(weight > 0, ceiling, 0)")).over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum("weight").over(Window.orderBy(F.try_divide("ceiling", "weight").desc(), F.desc("source_key")))
-    levels = weighted.withColumn("level", F.try_divide(budget - F.coalesce(full, F.lit(0)), open_weight))
-    share = F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0))
-    return levels.select("source_key", "source_size", F.least("ceiling", share).alias("target"))
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+    ceiling = F.col("source_size") * float(mixture.max_repeats)
+    sources, figures = materialize_measuring(_with_weights(sources, mixture.weights), words=F.sum("source_size"))
+    budget, level = mixture.total_share * (figures["words"] or 0), 0.0
+    while True:
+        full = ceiling <= level * F.col("weight")
+        sums = F.sum(F.when(full, F.col("source_size"))), F.sum(F.when(~full, F.col("weight").cast(_EXACT)))
+        full_words, open_weight = sources.where("weight > 0").agg(*sums).first()
+        raised = (budget - mixture.max_repeats * (full_words or 0)) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return sources.withColumn("target", F.least(ceiling, level * F.col("weight")))
+        level = raised
+
+
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         keys = ["1" if source is None else f"0{source}" for source in weights]
         by_key = F.map_from_arrays(F.lit(keys), F.lit([float(weight) for weight in weights.values()]))
-        return F.coalesce(F.try_element_at(by_key, "source_key"), F.lit(0.0))
-    place = F.row_number().over(Window.orderBy("source_key")) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        return sources.withColumn("weight", F.coalesce(F.try_element_at(by_key, "source_key"), F.lit(0.0)))
+    in_turn = F.get(F.lit([float(weight) for weight in weights]), F.expr(f"int((position - 1) % {len(weights)})"))
+    return numbered_in_order(sources, "source_key").withColumn("weight", in_turn)

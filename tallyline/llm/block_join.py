@@ -4,8 +4,10 @@ Texts are grouped into compressed blocks. A block sends each of its distinct key
 key's range of hashes. A bucket so sees all uses of its keys in the corpus, works out its part of the table and answers
 in the order in which it was asked. The answers are grouped with their block again and matched by position.
 
-The most frequent key reaches its bucket only once per block, and there are as many buckets as blocks. So every task
-holds about one block's worth of keys, whatever the size and skew of the corpus, and nothing is broadcast.
+The most frequent key reaches its bucket only once per block, and the buckets grow in number with the blocks. So a task
+holds a few blocks' worth of keys at most, whatever the size and skew of the corpus, and nothing is broadcast. The more
+buckets there are, the fewer keys share a message, down to the one row per key of a plain join. Larger blocks put that
+off.
 """
 
 import math
@@ -14,18 +16,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import ROW_BYTES, bounds_of, flat_bytes, text_ranges
+from tallyline.llm.texts import ROW_BYTES, binary_array, bounds_of, flat_bytes, text_ranges
 from tallyline.session import shuffle_partitions
 
 BLOCK_BYTES = 8 * 2**20
 
+# Up to this many, each block brings a bucket of its own, so that small corpora are spread over many tasks too.
+_FIRST_BUCKETS = 256
+_MAX_BLOCKS_PER_TASK = 256
+
 _ZSTD_LEVEL = 6
+_WORTH_COMPRESSING = 512
 
 # The two ends of a message, and how many messages its block sent.
 _ADDRESS = "block bigint, bucket int, siblings bigint"
@@ -45,16 +53,19 @@ def join_by_blocks(
     answer: Callable[[np.ndarray, np.ndarray], pa.Array],
     finish: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
     schema: str,
+    blocks_per_bucket: int,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Run the three steps over `rows`, which have a binary column ``text``.
 
     `ask` lists a block's keys. `answer` gets the bytes of all keys and all amounts sent to a bucket, and returns one
     binary item per key. `finish` gets a block with the bytes of its answers, and returns rows of `schema`.
+    `blocks_per_bucket` is how many blocks' worth of keys `answer` can take at once.
     """
     total = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    buckets = math.ceil(total / block_bytes)
-    partitions = max(shuffle_partitions(rows.sparkSession), buckets // 64)
+    count = math.ceil(total / block_bytes)
+    buckets = max(min(count, _FIRST_BUCKETS), math.ceil(count / blocks_per_bucket))
+    partitions = max(shuffle_partitions(rows.sparkSession), count // _MAX_BLOCKS_PER_TASK)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,11 +134,22 @@ def _messages(block: pa.Scalar, request: Request, buckets: int) -> pa.RecordBatc
 
 
 def _compressed(items: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The binary items between each two neighbouring bounds, concatenated and compressed."""
-    (data, places), compressor = flat_bytes(items), zstandard.ZstdCompressor(_ZSTD_LEVEL)
-    return pa.array([compressor.compress(group) for group in np.split(data, places[bounds[1:-1]])], pa.binary())
+    """The binary items between each two neighbouring bounds, concatenated and, unless that is short, compressed."""
+    data, places = flat_bytes(items)
+    groups = binary_array(data, places[bounds])
+    chosen = pc.or_(pc.greater_equal(pc.binary_length(groups), _WORTH_COMPRESSING), _looks_compressed(groups))
+    return _replaced(groups, chosen, zstandard.ZstdCompressor(_ZSTD_LEVEL).compress)
 
 
 def _bytes_in(column: pa.ChunkedArray) -> np.ndarray:
-    groups = map(zstandard.ZstdDecompressor().decompress, column.drop_null().to_pylist())
-    return np.frombuffer(b"".join(groups), np.uint8)
+    groups = column.drop_null().combine_chunks()
+    return flat_bytes(_replaced(groups, _looks_compressed(groups), zstandard.ZstdDecompressor().decompress))[0]
+
+
+def _looks_compressed(groups: pa.Array) -> pa.Array:
+    return pc.starts_with(groups, zstandard.FRAME_HEADER)
+
+
+def _replaced(groups: pa.Array, chosen: pa.Array, convert: Callable[[bytes], bytes]) -> pa.Array:
+    converted = [convert(group) for group in groups.filter(chosen).to_pylist()]
+    return pc.replace_with_mask(groups, chosen, pa.array(converted, groups.type))

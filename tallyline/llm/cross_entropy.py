@@ -31,6 +31,7 @@ SCORES = "doc_id bigint, n_tokens bigint, target_entropy double, background_entr
 # Stand-ins for the hashes of the two marks. The key 0 counts all tokens.
 _BEGIN, _END = 1, 2
 
+_BLOCKS_PER_BUCKET = 2
 _TOKENS_SCORED_AT_ONCE = 2**16
 
 
@@ -85,6 +86,7 @@ def cross_entropy_difference(
         _add_up,
         lambda block, answers: _score(block, unpack(answers).reshape(-1, 2), vocabulary, smoothing),
         SCORES,
+        _BLOCKS_PER_BUCKET,
         block_bytes,
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyline.llm.block_join import BLOCK_BYTES, Request, join_by_blocks
-from tallyline.llm.texts import Words, bounds_of, hashes, utf8
+from tallyline.llm.texts import Words, bounds_of, hashes, text_ranges, utf8
 from tallyline.llm.varints import pack, unpack
 from tallyline.llm.vocabularies import on_workers
 
@@ -31,6 +31,9 @@ _CUT = b"\xff"
 # marker added in front, no squeezing of white space. Chunks have been through all that already.
 _WITHOUT_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
+_BLOCKS_PER_BUCKET = 8
+_BYTES_SEGMENTED_AT_ONCE = 2**20
+
 
 def encode(
     docs: DataFrame,
@@ -59,11 +62,10 @@ def encode(
         return Request(hashed[order], pc.binary_join_element_wise(chunks.take(order), b"", _CUT))
 
     def segment(keys: np.ndarray, _: np.ndarray) -> pa.Array:
-        """Each chunk's ids, raised by one and followed by a zero."""
         asked = pc.split_pattern(pa.array([keys.tobytes()]), _CUT).flatten()[:-1].dictionary_encode()
-        table = [[*ids, -1] for ids in segmenter().encode(asked.dictionary.to_pylist(), num_threads=1)]
-        raised = np.fromiter(itertools.chain.from_iterable(table), np.int64) + 1
-        return pack(raised, bounds_of([len(ids) for ids in table])).take(asked.indices)
+        parts = (asked.dictionary[part] for part in text_ranges(asked.dictionary, _BYTES_SEGMENTED_AT_ONCE))
+        table = pa.chunked_array([_segmented(chunks, segmenter()) for chunks in parts], pa.binary())
+        return table.combine_chunks().take(asked.indices)
 
     def assemble(block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
         chunks, raised = _chunks(block["text"], normaliser()), unpack(answers).astype(np.int32)
@@ -76,7 +78,7 @@ def encode(
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), utf8(text_column).alias("text"))
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
-    return join_by_blocks(rows, list_chunks, segment, assemble, schema, block_bytes)
+    return join_by_blocks(rows, list_chunks, segment, assemble, schema, _BLOCKS_PER_BUCKET, block_bytes)
 
 
 def decode(spark: SparkSession, ids: Column | str, model: str | os.PathLike) -> Column:
@@ -85,6 +87,13 @@ def decode(spark: SparkSession, ids: Column | str, model: str | os.PathLike) ->
     return F.arrow_udf(lambda lists: _decoded(lists, processor()), "string")(ids)
 
 
+def _segmented(chunks: pa.Array, model: SentencePieceProcessor) -> pa.Array:
+    """Each chunk's ids as varints, raised by one and followed by a zero."""
+    table = [[*ids, -1] for ids in model.encode(chunks.to_pylist(), num_threads=1)]
+    raised = np.fromiter(itertools.chain.from_iterable(table), np.int64) + 1
+    return pack(raised, bounds_of([len(ids) for ids in table]))
+
+
 def _decoded(lists: pa.ListArray, model: SentencePieceProcessor) -> pa.Array:
     values, bounds = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
     rows = (values[start:end].tolist() for start, end in itertools.pairwise(bounds))

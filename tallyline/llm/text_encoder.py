@@ -2,6 +2,7 @@
 
 import json
 import operator
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -17,17 +18,16 @@ REMEMBERED_WORDS = 2_000_000
 _BYTES_AT_ONCE = 2**13
 _IDS = pa.list_(pa.int32())
 
-# Tokenizer steps under which a word is encoded alike wherever it stands: normalisers that look no further than the
-# word, splitters that cut at white space and drop it, and steps that may follow those.
-_WITHIN_WORDS = (
+# Tokenizer steps under which a word is encoded alike wherever it stands, and a run of the letters a to z reaches the
+# model as it is: normalisers, splitters that drop white space and part letters from punctuation, and later splitters.
+_NORMALISERS = (
     {"type": "NFC"},
     {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_DROPPING_SPACE = (
+_FIRST_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -35,7 +35,10 @@ _DROPPING_SPACE = (
         "invert": True,
     },
 )
-_WITHIN_SPLITS = ({"type": "ByteLevel"}, {"type": "Digits"}, {"type": "Punctuation"}, {"type": "Split"})
+_LATER_SPLITTERS = ({"type": "ByteLevel", "add_prefix_space": False}, {"type": "Digits"})
+
+# Letters, perhaps followed by punctuation.
+_PLAIN_WORD = r"^([A-Za-z]*)([.,;:!?]*)$"
 
 
 class TextEncoder:
@@ -50,6 +53,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _encodes_by_word(json.loads(definition))
+        normaliser = self._tokenizer.normalizer
+        self._folds_case = normaliser is not None and normaliser.normalize_str("A") == "a"
         self._capacity = remembered_words
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
@@ -58,16 +63,34 @@ class TextEncoder:
         if not self.by_word:
             return _in_batches(self._encode_texts, texts)
         words = Words.of(texts)
+        parts = Words.of(self._respelt(words.distinct.view(pa.string())))
+        return words.expand(parts.expand(self._look_up(parts.distinct)))
+
+    def _respelt(self, words: pa.Array) -> pa.Array:
+        """Write "Word," as "word ,", which encodes alike, so that there are fewer distinct words."""
+        if self._folds_case:
+            words = pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_lower(words), words)
+        punctuated = pc.match_substring_regex(words, r"[.,;:!?]$")
+        parted = pc.replace_substring_regex(words.filter(punctuated), _PLAIN_WORD, r"\1 \2")
+        return pc.replace_with_mask(words, punctuated, parted)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
         # Looking the remembered words up among the few at hand needs the smaller hash table.
-        slots = pc.index_in(self._words, words.distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(words.distinct), -1)
+        slots = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
         entries[slots[slots >= 0]] = np.flatnonzero(slots >= 0)
-        unknown = words.distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, _in_batches(self._encode_words, unknown)])
+        unknown = np.flatnonzero(entries < 0)
+        bare = pc.match_substring_regex(words.take(unknown), "^[a-z]+$").to_numpy(zero_copy_only=False)
+        new_ids = (
+            _in_batches(self._encode_letters, words.take(unknown[bare])),
+            _in_batches(self._encode_words, words.take(unknown[~bare])),
+        )
+        added = np.append(unknown[bare], unknown[~bare])
+        entries[added] = len(self._words) + np.arange(len(added))
+        ids = pa.concat_arrays([self._ids, *new_ids])
         kept = len(ids) if len(ids) <= self._capacity else self._capacity * 3 // 4
-        self._words, self._ids = pa.concat_arrays([self._words, unknown])[:kept], ids[:kept]
-        return words.expand(ids.take(entries))
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(added)])[:kept], ids[:kept]
+        return ids.take(entries)
 
     def _encode_texts(self, texts: list[str]) -> pa.ListArray:
         ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -80,6 +103,11 @@ class TextEncoder:
         bounds = starts.searchsorted(bounds_of([len(word) + 1 for word in words]))
         return pa.ListArray.from_arrays(bounds, np.array(encoded.ids, np.int32))
 
+    def _encode_letters(self, words: list[str]) -> pa.ListArray:
+        """Runs of a to z need no normalising or splitting, which is most of the library's work."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], _IDS)
+
 
 def _in_batches(encode: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
     batches = (texts[part].to_numpy(zero_copy_only=False) for part in text_ranges(texts, _BYTES_AT_ONCE))
@@ -97,9 +125,9 @@ def _encodes_by_word(definition: dict) -> bool:
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         bool(splitters)
-        and among(splitters[0], _DROPPING_SPACE)
-        and all(among(step, _WITHIN_SPLITS) for step in splitters[1:])
-        and all(among(step, _WITHIN_WORDS) for step in steps("normalizer", "normalizers"))
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", ()))
+        and among(splitters[0], _FIRST_SPLITTERS)
+        and all(among(step, _LATER_SPLITTERS) for step in splitters[1:])
+        and all(among(step, _NORMALISERS) for step in steps("normalizer", "normalizers"))
+        and not any(re.search(rf"\s|{_PLAIN_WORD}", token["content"]) for token in definition.get("added_tokens", ()))
         and not definition["model"].get("dropout")
     )

@@ -29,6 +29,40 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
 
+# Plain statements, in DuckDB's dialect, of the two results that SQL can state.
+PAGE_ARCHIVES_SQL = """
+SELECT
+    page_id,
+    payload_bytes,
+    payload_digest,
+    CASE WHEN original IS NULL THEN 'response' ELSE 'revisit' END AS record_type,
+    original AS refers_to
+FROM (
+    SELECT
+        page_id,
+        strlen(coalesce(html, '')) AS payload_bytes,
+        sha1(coalesce(html, '')) AS payload_digest,
+        CASE WHEN strlen(html) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS original
+    FROM pages
+)"""
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM (
+    SELECT
+        asked.vec_id AS query_id,
+        offered.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asked.vector, offered.vector)]), 0)::BIGINT AS score
+    FROM vectors AS asked JOIN vectors AS offered ON asked.vec_id <> offered.vec_id
+    WHERE asked.vec_id % 50 = 0
+)
+QUALIFY rank <= 5"""
+
 
 def read_table(spark: SparkSession, inputs: str, name: str) -> DataFrame:
     """One of the input tables."""
@@ -97,7 +131,7 @@ def page_archives(spark: SparkSession, inputs: str, *, output: Output = None) ->
     folder = output_folder(spark, output, "page_archives")
     warc.write_archives(read_table(spark, inputs, "pages"), folder)
     records = warc.read_archives(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def section_token_counts(spark: SparkSession, inputs: str, *, tokenizers: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyline.llm import jobs
 from tallyline.llm.mixing import Mixture, assign_copies, mix
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import table, words_of
+from tests.parallel import side_by_side
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -22,7 +23,7 @@ def by_source(rows) -> dict:
     return grouped
 
 
-@pytest.mark.parametrize(
+@side_by_side(
     ("mixture", "targets"),
     [
         # B is full at once. Its excess then fills up the null source, and the last two share what is left.

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -11,6 +10,7 @@ from tallyline import metrics
 from tallyline.llm import jobs
 from tallyline.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import prose, table
+from tests.parallel import side_by_side
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -34,7 +34,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.ids == library.encode(clean[row.doc_id]) and row.n_tokens == len(row.ids) for row in result)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+@side_by_side(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_copes_with_odd_and_empty_tables(spark, odd_docs, tmp_path, name, stage):
     table(spark, [(100, 1), (101, None)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = odd_docs.withColumn("source", F.expr("IF(doc_id % 2 = 0, 'even', NULL)"))

@@ -11,6 +11,7 @@ from tallyline.llm import jobs
 from tallyline.llm.simhash import SimHash, cell_masks, compare_tiles, drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, prose, table
+from tests.parallel import side_by_side
 
 
 def plain_fingerprint(text: str | None, width: int = 3) -> int:
@@ -45,7 +46,7 @@ def test_groups_of_odd_documents(odd_docs):
     assert_same_rows(unsigned(near_duplicate_groups(odd_docs)), brute_force(ODD_DOCS, SimHash()))
 
 
-@pytest.mark.parametrize("settings", [SimHash(tile_size=8), SimHash(2, radius=4, tile_size=4, cell_size=16)], ids=str)
+@side_by_side("settings", [SimHash(tile_size=8), SimHash(2, radius=4, tile_size=4, cell_size=16)], ids=str)
 def test_chains_of_edits_are_found_across_tiles_and_cells(spark, settings):
     draw, texts = random.Random(5), []
     for family in range(12):

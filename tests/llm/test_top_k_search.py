@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 
 from tallyline.llm import jobs
 from tallyline.llm.top_k_search import NormSortedBlock, quantize, top_inner_products
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -70,8 +70,4 @@ def test_the_bounds_spare_most_products():
 
 
 def test_neighbours_in_a_whole_table(spark, small):
-    embeddings = jobs.read_table(spark, small, "embeddings").collect()
-    rows = [(row.vec_id, [math.floor(256 * x) for x in row.embedding]) for row in embeddings]
-    found = jobs.nearest_embeddings(spark, small)
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert_same_rows(found, brute_force([row for row in rows if row[0] % 50 == 0], rows, 5))
+    assert_matches_sql(jobs.nearest_embeddings(spark, small), jobs.NEAREST_EMBEDDINGS_SQL, small)

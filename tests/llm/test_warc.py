@@ -5,13 +5,14 @@ import gzip
 import hashlib
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from tallyline.llm import jobs, shards
 from tallyline.llm.warc import ArchiveSettings, read_archives, write_archives
 from tallyline.llm.warc_records import Record, compressed, read_records
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import prose, table, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -128,7 +129,8 @@ def test_an_empty_table_gives_no_files(spark, tmp_path):
     assert read_archives(spark, str(tmp_path)).isEmpty()
 
 
-def test_records_of_a_whole_table(spark, small):
-    payloads = [(row.page_id, row.html.encode()) for row in jobs.read_table(spark, small, "pages").collect()]
-    expected = [(page, len(html), hashlib.sha1(html).hexdigest(), "response", None) for page, html in payloads]
-    assert_same_rows(jobs.page_archives(spark, small).drop("file", "offset"), expected)
+def test_records_of_a_whole_table_with_copies(spark, small, tmp_path):
+    pages = jobs.read_table(spark, small, "pages")
+    copies = pages.selectExpr("explode(array(-1 - page_id, page_id + 1000))", "url", "IF(page_id % 9 = 0, NULL, html)")
+    pq.write_table(pages.union(copies).toArrow(), tmp_path / "pages.parquet")
+    assert_matches_sql(jobs.page_archives(spark, str(tmp_path)), jobs.PAGE_ARCHIVES_SQL, tmp_path)

@@ -77,9 +77,10 @@ def _known_by_id(lines: DataFrame) -> DataFrame:
 
 
 def _with_unseen_ids(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Only the ids are compared with the ledger. If few are new, the lines themselves are not shuffled."""
-    unseen = materialize(lines.select("known_id").join(ledger, "known_id", "left_anti"))
-    return lines.join(unseen, "known_id", "left_semi")
+    """Only the ids are compared with the ledger. Their range then lets Parquet skip the row groups of old lines."""
+    ends = {"first": F.min("known_id"), "last": F.max("known_id")}
+    unseen, ends = materialize_measuring(lines.select("known_id").join(ledger, "known_id", "left_anti"), **ends)
+    return lines.where(F.col("known_id").between(ends["first"], ends["last"])).join(unseen, "known_id", "left_semi")
 
 
 def _added_copies(lines: DataFrame, ledger: DataFrame) -> DataFrame:

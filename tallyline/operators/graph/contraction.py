@@ -18,8 +18,8 @@ from tallyline.functions.draws import lot
 from tallyline.operators.joins import attach
 from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
-# Hops that run as one query, sharing one shuffle of the links, before the state is saved.
-HOPS_PER_SAVE = 4
+# Hops that run as one query before the values are saved.
+HOPS_PER_SAVE = 8
 
 # A page with more links than this, in and out together, is not taken out.
 MAX_LINKS = 16

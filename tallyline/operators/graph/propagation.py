@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.operators.graph.adjacency import Adjacency
-from tallyline.operators.graph.contraction import HOPS_PER_SAVE, solve
+from tallyline.operators.graph.contraction import solve
 from tallyline.operators.joins import attach
 from tallyline.storage.scratch import LoopState
 
+# Hops that run as one query, sharing one shuffle of the links, before the state is saved.
+HOPS_PER_SAVE = 4
+
 # Most searches end within a few saves. Only for those that do not is it worth contracting the graph.
 SAVES_BEFORE_CONTRACTING = 3
 

@@ -1,7 +1,8 @@
 """Jobs that check the delivered feeds and load them into typed Parquet tables.
 
-A load publishes its tables, among them a quarantine of the malformed lines with their id and a reason, as the next
-version of its output folder. Running it again therefore replaces the earlier load as a whole and never adds to it.
+A load publishes its tables, among them a quarantine of the malformed lines with their id and a reason, as the folder
+``<output>/current``. Running it again replaces that as a whole and never adds to it; the earlier load is kept under
+``<output>/_superseded``.
 """
 
 from functools import reduce
@@ -12,17 +13,20 @@ from pyspark.sql import functions as F
 from tallyline.functions.fields import digest
 from tallyline.operators import deliveries
 from tallyline.sinks.outputs import Output, output_folder
-from tallyline.sinks.quarantine import write_with_quarantine
+from tallyline.sinks.quarantine import RECORDS, write_with_quarantine
 from tallyline.sources.feeds import Inputs, read_feed
 from tallyline.sources.layouts import LINKS, NAMED_LINKS, POSTS, TRIPS, VISITS, Layout
+from tallyline.storage import files
 from tallyline.storage.scratch import write_table
-from tallyline.storage.versions import VersionedFolder
+
+CURRENT = "current"
 
 
 def _load(spark: SparkSession, inputs: Inputs, layout: Layout, folder: str, *, keep_line: bool = False) -> DataFrame:
     parsed = layout.parse(read_feed(spark, inputs, layout.feed), *layout.columns)
-    with VersionedFolder(spark, folder).replacing() as version:
-        return write_with_quarantine(parsed, version, keep_line=keep_line)
+    with files.staged(spark, f"{folder}/{CURRENT}", replace=True) as draft:
+        records = write_with_quarantine(parsed, draft, keep_line=keep_line)
+    return spark.read.schema(records.schema).parquet(f"{folder}/{CURRENT}/{RECORDS}")
 
 
 def load_visits(spark: SparkSession, inputs: Inputs, *, output: Output = None) -> DataFrame:
@@ -52,13 +56,16 @@ def load_link_graph(spark: SparkSession, inputs: Inputs, *, text_ids: bool = Fal
     A line without links is returned as position 0 with a null target. With `text_ids`, any text is a valid id.
     """
     parsed = (NAMED_LINKS if text_ids else LINKS).parse(read_feed(spark, inputs, LINKS.feed), "page", "targets")
-    with VersionedFolder(spark, output_folder(spark, output, "load_link_graph")).replacing() as version:
-        lists = write_with_quarantine(parsed, version)
-        write_table(lists.select("page").distinct(), f"{version}/vertices")
+    folder = f"{output_folder(spark, output, 'load_link_graph')}/{CURRENT}"
+    with files.staged(spark, folder, replace=True) as draft:
+        lists = write_with_quarantine(parsed, draft)
+        write_table(lists.select("page").distinct(), f"{draft}/vertices")
         links = lists.selectExpr("line_id", "page", "posexplode(targets)")
-        numbered = links.selectExpr("line_id", "pos + 1 AS position", "page AS src", "col AS dst")
-        edges = write_table(numbered, f"{version}/edges")
-    return edges.union(lists.where("size(targets) = 0").selectExpr("line_id", "0", "page", "NULL"))
+        edges = links.selectExpr("line_id", "pos + 1 AS position", "page AS src", "col AS dst")
+        write_table(edges, f"{draft}/edges")
+    unlinked = spark.read.schema(lists.schema).parquet(f"{folder}/{RECORDS}").where("size(targets) = 0")
+    stored = spark.read.schema(edges.schema).parquet(f"{folder}/edges")
+    return stored.union(unlinked.selectExpr("line_id", "0", "page", "NULL"))
 
 
 def _verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:

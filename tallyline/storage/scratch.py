@@ -42,15 +42,15 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def cleaned() -> Iterator[None]:
-    """Remove, when the block ends, the intermediate results that were made inside it.
+def cleaned() -> Iterator[list[TemporaryFolder]]:
+    """Remove, when the block ends, the intermediate results that were made inside it. Gives their folders.
 
     The DataFrame that a job returns may read them, so use it inside the block. The jobs' output folders are kept.
     """
     folders: list[TemporaryFolder] = []
     token = _to_clean.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _to_clean.reset(token)
         for folder in folders:

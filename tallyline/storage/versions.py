@@ -1,4 +1,4 @@
-"""Output that is replaced by publishing a newer version of it.
+"""The saved states of a job that may be interrupted, as numbered versions.
 
 Each attempt writes to the next numbered subfolder and, once everything is there, adds a commit note. Readers take
 the newest subfolder that has one. So output is never seen half written, a failed attempt leaves the earlier output
@@ -7,8 +7,6 @@ space, but its folder must stay, as the numbers may have no gaps.
 """
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -60,10 +58,3 @@ class VersionedFolder:
         """Make a fully written draft the current version."""
         files.write_note(self.spark, f"{draft.path}/{COMMIT_NOTE}", json.dumps(note))
         return Version(draft.number, draft.path, note)
-
-    @contextmanager
-    def replacing(self) -> Iterator[str]:
-        """The path of a draft that becomes the current version if the block succeeds."""
-        draft = self.draft()
-        yield draft.path
-        self.commit(draft)

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyline.plans.definitions import with_views
-from tallyline.sources.feeds import SCHEMAS
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -23,11 +22,10 @@ SPARK_TYPES = {
 
 
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with each feed in `folder` as a view."""
+    """An in-process connection with each table in `folder` as a view."""
     connection = duckdb.connect()
-    for feed in SCHEMAS:
-        if Path(folder, f"{feed}.parquet").exists():
-            connection.read_parquet(f"{folder}/{feed}.parquet").create_view(feed)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

@@ -14,6 +14,7 @@ from tallyline.plans import links, ranks, text, trips, visits
 from tallyline.sources.feeds import read_feed
 from tests.comparison import assert_same_rows, sql_rows
 from tests.feeds import visit, write_text
+from tests.parallel import side_by_side
 
 COMPLETE = "arrival_raw <> '' AND appointment_raw <> ''"
 LATE_SHARES = """
@@ -38,7 +39,7 @@ def reshuffled(spark, medium, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", [visits.visit_sample, visits.visitor_keyed_sample, visits.visit_sample_per_host])
+@side_by_side("job", [visits.visit_sample, visits.visitor_keyed_sample, visits.visit_sample_per_host])
 def test_a_sample_depends_on_the_seed_and_not_on_storage(spark, medium, reshuffled, job):
     sample = job(spark, medium).collect()
     assert_same_rows(job(spark, reshuffled), sample)

@@ -20,6 +20,7 @@ from tallyline.storage.tables import Store
 from tallyline.storage.versions import VersionedFolder
 from tests.comparison import assert_matches_sql, assert_same_rows, database
 from tests.feeds import delivered, from_vendor, report_lines, trip, write_tables, write_text
+from tests.parallel import side_by_side
 
 MERGES = [
     ("posts_upsert", "post_lines", posts.merge_posts, posts.CURRENT_POSTS),
@@ -33,7 +34,7 @@ MERGES = [
 ]
 
 
-@pytest.mark.parametrize(("job", "feed", "merge", "table"), MERGES, ids=[case[0] for case in MERGES])
+@side_by_side(("job", "feed", "merge", "table"), MERGES, ids=[case[0] for case in MERGES])
 def test_batches_that_ignore_delivery_order_give_the_same_table(spark, awkward, tmp_path, job, feed, merge, table):
     store, lines = Store(spark, tmp_path), read_feed(spark, awkward, feed)
     applied = [apply_unseen(store, batch, merge) for batch in (lines.where(F.col("line_id") % 2 == 1), lines, lines)]
@@ -132,7 +133,7 @@ def stopped(spark, awkward, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", STOPPED_AFTER_COMMIT)
+@side_by_side("job", STOPPED_AFTER_COMMIT)
 def test_a_stream_that_dies_in_its_second_batch_resumes(spark, awkward, stopped, job):
     store = Store(spark, stopped / job)
     assert store.batches() == 1 + STOPPED_AFTER_COMMIT[job]

@@ -20,6 +20,7 @@ from tallyline.plans import learning
 from tallyline.sources.layouts import TRIPS
 from tests.comparison import assert_same_rows, sql_rows
 from tests.feeds import in_books, trip, visit, write_tables, write_text
+from tests.parallel import side_by_side
 
 WORD_RULES = {"stop_words": ["the"], "delimiter_lines": [" "]}
 
@@ -71,7 +72,7 @@ def planted_acceptance(flipped: bool) -> dict:
     return {"post_lines": [*lines, "2,98,,97,,"]}
 
 
-@pytest.mark.parametrize(
+@side_by_side(
     ("job", "planted"),
     [
         (learning.tip_model, planted_tips),
@@ -89,7 +90,7 @@ def test_a_planted_rule_is_learned_from_the_training_rows_alone(spark, tmp_path,
     assert flipped == pytest.approx(plain, abs=1e-6)
 
 
-@pytest.mark.parametrize(
+@side_by_side(
     ("job", "view", "labels", "least_area"),
     [
         (
@@ -134,7 +135,7 @@ def test_question_clusters_explain_most_of_the_spread(spark, medium, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/centres").select("cluster", "size"), Counter(rows.cluster).items())
 
 
-@pytest.mark.parametrize(("scores", "kinds"), [([], 0), ([""], 1), (["", "0", "-70", "70"], 3)])
+@side_by_side(("scores", "kinds"), [([], 0), ([""], 1), (["", "0", "-70", "70"], 3)])
 def test_fewer_distinct_questions_than_clusters(spark, tmp_path, scores, kinds):
     inputs = write_text(tmp_path, post_lines=["junk", *(f"1,{n},,,{score}," for n, score in enumerate(scores))])
     clusters = [row.cluster for row in learning.question_clusters(spark, inputs).collect()]
@@ -174,7 +175,7 @@ def test_suggestions_recover_more_hidden_links_than_the_most_linked_pages(spark,
     assert figures["link_suggestions.recovered_share"] == pytest.approx(len(suggested & hidden) / len(hidden))
 
 
-@pytest.mark.parametrize(("count", "topics"), [(2, 2), (3, 3), (4, 8)])
+@side_by_side(("count", "topics"), [(2, 2), (3, 3), (4, 8)])
 def test_planted_topics_are_found(spark, tmp_path, count, topics):
     draw, subjects = random.Random(3), ("sea", "war", "art", "law")
     books = [(book, f"the {subjects[book % count]}{draw.randrange(30)} very") for book in range(60) for _ in range(40)]

@@ -17,9 +17,10 @@ from tallyline.plans.catalog import JOBS
 from tallyline.plans.definitions import sql_definition
 from tallyline.sources.graphs import read_lists
 from tallyline.sources.side_inputs import read_league
-from tallyline.storage.scratch import LoopState
+from tallyline.storage.scratch import cleaned
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.feeds import delivered, frame, write_tables
+from tests.parallel import side_by_side
 
 
 def executed_plan(rows, capsys) -> str:
@@ -73,7 +74,7 @@ def test_a_running_total_in_bands(spark):
     assert_same_rows(totals, [(n % 2, n, sum(range(n % 2, n + 1, 2)), sum(range(n % 2, 40, 2))) for n in range(40)])
 
 
-@pytest.mark.parametrize(("min_shared", "small_group"), [(2, 1), (3, 6), (5, 3)])
+@side_by_side(("min_shared", "small_group"), [(2, 1), (3, 6), (5, 3)])
 def test_pairs_are_exact_when_large_groups_are_sat_out(spark, min_shared, small_group):
     draw = random.Random(min_shared)
     groups = [(sorted(draw.sample(range(60), draw.randint(1, 14))), draw.choice([1, 1, 1, 2, 4])) for _ in range(40)]
@@ -109,7 +110,7 @@ SHARDED = {
 }
 
 
-@pytest.mark.parametrize("job", SHARDED)
+@side_by_side("job", SHARDED)
 def test_sharding_hubs_changes_no_result(spark, awkward, sharded, job):
     assert_matches_sql(SHARDED[job](sharded, read_league(spark, awkward)), sql_definition(job), awkward)
 
@@ -121,23 +122,15 @@ def test_the_links_of_one_page_are_sent_by_many_tasks(spark, settings, view):
     assert largest_task_share(getattr(graph, view).send(graph.pages)) < 0.3
 
 
-@pytest.fixture
-def saves(monkeypatch):
-    """One entry for each intermediate result that is saved."""
-    saved, save = [], LoopState.save
-    monkeypatch.setattr(LoopState, "save", lambda *given, **named: saved.append(1) or save(*given, **named))
-    return saved
-
-
-def test_a_long_path_takes_few_steps(spark, request):
+def test_a_long_path_takes_few_steps(spark):
     graph = LinkGraph.of(spark.range(3000).selectExpr("id AS page", "array(id + 1) AS targets"))
-    saves = request.getfixturevalue("saves")
-    assert_same_rows(connectivity.components(graph).drop("page").distinct(), [(0, 3001)])
+    with cleaned() as saves:
+        assert_same_rows(connectivity.components(graph).drop("page").distinct(), [(0, 3001)])
     assert len(saves) < 20
 
 
-@pytest.mark.parametrize("job", ["league_distance", "dead_end_pruning"])
-def test_searches_skip_long_chains(spark, tmp_path, saves, job):
+@side_by_side("job", ["league_distance", "dead_end_pruning"])
+def test_searches_skip_long_chains(spark, tmp_path, job):
     paths = [
         # Page 9000 has three ways to the league. The longest is one chain, and so is heard of first.
         [9001, 9000, *range(1500, 1000, -1), 1],
@@ -151,26 +144,29 @@ def test_searches_skip_long_chains(spark, tmp_path, saves, job):
     ]
     lines = [f"{src}: {dst}" for path in paths for src, dst in pairwise(path)]
     inputs = write_tables(tmp_path, {"link_lines": delivered(lines), "league_lines": ["1", "2", "3"]})
-    assert_matches_sql(JOBS[job](spark, inputs), sql_definition(job), inputs)
+    with cleaned() as saves:
+        assert_matches_sql(JOBS[job](spark, inputs), sql_definition(job), inputs)
     assert len(saves) < 30
 
 
-def test_a_paginated_archive_is_searched_in_few_steps(spark, saves):
+def test_a_paginated_archive_is_searched_in_few_steps(spark):
     # One hop at a time, these 2,000 pages with previous and next links would take 500 saves.
     neighbours = "filter(array(id - 1, id + 1), other -> other BETWEEN 0 AND 1999) AS targets"
-    graph = LinkGraph.of(spark.range(2000).selectExpr("id AS page", neighbours))
-    distances = connectivity.distances_to(graph, frame(spark, [0, 40], "page bigint"))
-    assert_same_rows(distances, [(page, *min((page, 0), (abs(page - 40), 40))) for page in range(2000)])
+    with cleaned() as saves:
+        graph = LinkGraph.of(spark.range(2000).selectExpr("id AS page", neighbours))
+        distances = connectivity.distances_to(graph, frame(spark, [0, 40], "page bigint"))
+        assert_same_rows(distances, [(page, *min((page, 0), (abs(page - 40), 40))) for page in range(2000)])
     assert len(saves) < 40
 
 
-@pytest.mark.parametrize("job", ["league_distance", "dead_end_pruning", "spider_traps"])
-def test_searches_contract_ladders(spark, tmp_path, saves, job):
+@side_by_side("job", ["league_distance", "dead_end_pruning", "spider_traps"])
+def test_searches_contract_ladders(spark, tmp_path, job):
     # A ladder with links both ways, which is a trap, and a braid that leads one way into a dead end.
     ladder = [f"{page}: {page ^ 1} {max(page - 2, page % 2)} {min(page + 2, 298 + page % 2)}" for page in range(300)]
     braid = [f"{page}: {page + 1} {page + 3}" for page in range(1000, 1200)]
     inputs = write_tables(tmp_path, {"link_lines": delivered(ladder + braid), "league_lines": ["0", "1201"]})
-    assert_matches_sql(JOBS[job](spark, inputs), sql_definition(job), inputs)
+    with cleaned() as saves:
+        assert_matches_sql(JOBS[job](spark, inputs), sql_definition(job), inputs)
     assert len(saves) < (70 if job == "spider_traps" else 37)
 
 

@@ -6,13 +6,9 @@ from tallyline.plans import loads, posts, report_formats, suites
 from tallyline.sinks.quarantine import QUARANTINE, RECORDS
 from tallyline.sources.feeds import read_feed
 from tallyline.storage import scratch
-from tallyline.storage.versions import VersionedFolder
 from tests.comparison import assert_same_rows
 from tests.feeds import report_lines, visit, write_text
-
-
-def current(spark, folder) -> str:
-    return VersionedFolder(spark, folder).current().path
+from tests.parallel import side_by_side
 
 
 def test_a_run_replaces_finished_and_unfinished_output(spark, tmp_path):
@@ -96,7 +92,7 @@ def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path, settings):
     assert_same_rows(result, [("orphan_pages", page, str(page)) for page in range(1, 1501)])
 
 
-@pytest.mark.parametrize(
+@side_by_side(
     ("job", "feed"),
     [
         (loads.load_link_graph, "link_lines"),
@@ -109,7 +105,7 @@ def test_after_a_rerun_each_line_is_loaded_or_quarantined_once(spark, awkward, t
     first = job(spark, awkward, output=tmp_path).collect()
     assert_same_rows(job(spark, awkward, output=tmp_path), first)
 
-    quarantine = spark.read.parquet(f"{current(spark, tmp_path)}/{QUARANTINE}").collect()
+    quarantine = spark.read.parquet(f"{tmp_path}/current/{QUARANTINE}").collect()
     accounted = [*{row.line_id for row in first}, *(row.line_id for row in quarantine)]
     lines = {row.line_id: row.line for row in read_feed(spark, awkward, feed).collect()}
     assert sorted(accounted) == sorted(lines)
@@ -118,13 +114,13 @@ def test_after_a_rerun_each_line_is_loaded_or_quarantined_once(spark, awkward, t
 
 def test_loaded_visits_keep_the_raw_line(spark, tmp_path):
     loads.load_visits(spark, write_text(tmp_path, visit_lines=[visit()]), output=tmp_path / "out")
-    assert spark.read.parquet(f"{current(spark, tmp_path / 'out')}/{RECORDS}").first().line == visit()
-    assert spark.read.parquet(f"{current(spark, tmp_path / 'out')}/{QUARANTINE}").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/current/{RECORDS}").first().line == visit()
+    assert spark.read.parquet(f"{tmp_path}/out/current/{QUARANTINE}").isEmpty()
 
 
 def test_a_graph_with_text_ids(spark, tmp_path):
     inputs = write_text(tmp_path, link_lines=["a: b 007", "a: a", "c:"])
     result = loads.load_link_graph(spark, inputs, text_ids=True, output=tmp_path / "out")
     assert_same_rows(result.drop("line_id"), [(1, "a", "b"), (2, "a", "007"), (1, "a", "a"), (0, "c", None)])
-    assert_same_rows(spark.read.parquet(f"{current(spark, tmp_path / 'out')}/vertices"), [("a",), ("c",)])
-    assert spark.read.parquet(f"{current(spark, tmp_path / 'out')}/edges").count() == 3
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/current/vertices"), [("a",), ("c",)])
+    assert spark.read.parquet(f"{tmp_path}/out/current/edges").count() == 3

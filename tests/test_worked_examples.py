@@ -7,6 +7,7 @@ import pytest
 from tallyline.plans import links, loads, merges, posts, ranks, text, trips, visits
 from tests.comparison import assert_same_rows
 from tests.feeds import delivered, from_vendor, in_books, trip, visit, write_tables, write_text
+from tests.parallel import side_by_side
 
 WORD_RULES = {"stop_words": ["the", "of"], "delimiter_lines": ["_ ,."]}
 
@@ -117,7 +118,7 @@ def test_hubs_and_authorities(spark, tmp_path):
     assert_same_rows(scores, [(1, 8 / 13, 0.0), (2, 5 / 13, 0.0), (3, 0.0, 5 / 8), (4, 0.0, 3 / 8)])
 
 
-@pytest.mark.parametrize(
+@side_by_side(
     ("lines", "regions"),
     [
         (

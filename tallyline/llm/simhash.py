@@ -85,10 +85,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of `docs`, unchanged, from each component: that with the smallest id, and only once if it is repeated."""
     printed = materialize(_printed(docs, settings, id_column, text_column))
-    firsts = _groups(printed, settings).where("holds_first").select(F.col("first").alias("document"))
-    rows = docs.select(F.struct("*").alias("row"), _document(id_column, text_column))
-    once = top_per_group(rows, ["document"], 1, F.xxhash64(F.col("row").cast("string")))
-    return once.join(firsts, "document", "left_semi").select("row.*")
+    firsts = _groups(printed, settings).where("holds_first").selectExpr("string(first) AS name")
+    rows = docs.select(F.struct("*").alias("row"), _document(id_column, text_column).cast("string").alias("name"))
+    once = top_per_group(rows, ["name"], 1, F.xxhash64(F.col("row").cast("string")))
+    # An inner join on a plain key shares the window's shuffle. A semi join would be pushed below the window.
+    return once.join(firsts, "name").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -66,10 +66,14 @@ def test_groups_of_a_whole_table(spark, small):
     assert_same_rows(jobs.simhash_groups(spark, small), expected)
 
 
-def test_one_unchanged_row_of_each_group_stays(odd_docs):
+def test_one_unchanged_row_of_each_group_stays(odd_docs, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     # The first four texts have no words, and so has the last row.
     expected = {row for row in odd_docs.collect() if row.doc_id not in (1, 2, 3) and row[:2] != (None, None)}
-    assert_same_rows(drop_near_duplicates(odd_docs), expected)
+    kept = drop_near_duplicates(odd_docs)
+    assert_same_rows(kept, expected)
+    kept.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("Exchange hashpartitioning(name#") == 2
 
 
 def test_an_empty_table(no_docs):

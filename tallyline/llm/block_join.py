@@ -55,12 +55,16 @@ def join_by_blocks(
     schema: str,
     blocks_per_bucket: int,
     block_bytes: int = BLOCK_BYTES,
+    listed: DataFrame | None = None,
 ) -> DataFrame:
     """Run the three steps over `rows`, which have a binary column ``text``.
 
     `ask` lists a block's keys. `answer` gets the bytes of all keys and all amounts sent to a bucket, and returns one
     binary item per key. `finish` gets a block with the bytes of its answers, and returns rows of `schema`.
     `blocks_per_bucket` is how many blocks' worth of keys `answer` can take at once.
+
+    `listed` is a table of any size with one column of ids. If it is given, the first column of `rows` must be a bigint
+    id, and blocks get a further column ``listed`` that says which ids are in the table. Only ids are shuffled for that.
     """
     total = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     count = math.ceil(total / block_bytes)
@@ -69,8 +73,8 @@ def join_by_blocks(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, packed in zip(batch["block"], batch["rows"]):
-                yield _messages(block, ask(_unpacked(packed)), buckets)
+            for place, block in enumerate(batch["block"]):
+                yield _messages(block, ask(_opened(batch, place)), buckets)
 
     def reply(messages: pa.Table) -> pa.Table:
         answers = answer(_bytes_in(messages["keys"]), _bytes_in(messages["amounts"]))
@@ -80,14 +84,16 @@ def join_by_blocks(
     def rejoin(block: pa.Table, replies: pa.Table) -> pa.Table:
         if len(block) != 1 or not len(replies) or replies["siblings"][0].as_py() != len(replies):
             raise RuntimeError("a partition of the input changed while it was read; store the input first")
-        return finish(_unpacked(block["rows"][0]), _bytes_in(replies.sort_by("bucket")["answers"]))
+        return finish(_opened(block, 0), _bytes_in(replies.sort_by("bucket")["answers"]))
 
-    # Sorted, a partition gives the same blocks when it is computed again. Both readers share the blocks' shuffle.
+    # Sorted, a partition gives the same blocks when it is computed again. All readers share the blocks' shuffle.
     blocks = (
         rows.sortWithinPartitions(*rows.columns)
         .mapInArrow(lambda batches: _packed(batches, block_bytes), "block bigint, rows binary")
         .repartition(partitions, "block")
     )
+    if listed is not None:
+        blocks = _with_listed_ids(blocks, listed)
     replies = (
         blocks.mapInArrow(send, f"{_ADDRESS}, count bigint, keys binary, amounts binary")
         .repartitionById(partitions, "bucket")
@@ -111,8 +117,32 @@ def _packed(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
             yield pa.record_batch({"block": [so_far.intdigest() - 2**63], "rows": [packed]})
 
 
-def _unpacked(packed: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+def _unpacked(packed: pa.Scalar, columns: list[int] | None = None) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False, included_fields=columns)
+    return pa.ipc.open_stream(packed.as_buffer(), options=options).read_next_batch()
+
+
+def _with_listed_ids(blocks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add to each block an array of those of its ids that are listed. The blocks stay in their partitions."""
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch["block"], batch["rows"]):
+                ids = _unpacked(packed, [0])[0].drop_null().unique()
+                yield pa.record_batch({"block": pa.repeat(block, len(ids)), "id": ids})
+
+    found = blocks.mapInArrow(contents, "block bigint, id bigint").join(listed.toDF("id").distinct(), "id", "left_semi")
+    by_block = found.groupBy("block").agg(F.collect_list("id").alias("listed"))
+    return blocks.join(by_block.hint("shuffle_hash"), "block", "left")
+
+
+def _opened(blocks: pa.RecordBatch | pa.Table, place: int) -> pa.RecordBatch:
+    """The rows of one of the blocks."""
+    rows = _unpacked(blocks["rows"][place])
+    if "listed" not in blocks.column_names:
+        return rows
+    ids = pa.array(blocks["listed"][place].as_py() or [], pa.int64())
+    return rows.append_column("listed", pc.is_in(rows[0], ids))
 
 
 def _messages(block: pa.Scalar, request: Request, buckets: int) -> pa.RecordBatch:

@@ -48,9 +48,16 @@ class Smoothing:
             raise ValueError(f"order, prior and pseudo_count must be positive: {self}")
 
 
+@dataclass(frozen=True)
+class Listed:
+    """The documents whose ids are in a table, which may be of any size. Null and unknown ids name no document."""
+
+    ids: DataFrame
+
+
 def cross_entropy_difference(
     docs: DataFrame,
-    target: Column | DataFrame,
+    target: Column | Listed | DataFrame,
     smoothing: Smoothing = Smoothing(),
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -59,7 +66,8 @@ def cross_entropy_difference(
     """Each document's mean loss under both models, in bits per token; see `SCORES`.
 
     ``score`` is target loss minus background loss, so the lower it is, the more the document is like the target. The
-    background is all of `docs`. The `target` is a condition on `docs`, where null means no, or a table of other texts.
+    background is all of `docs`. The `target` is a condition on `docs`, where null means no, or those of them that are
+    `Listed`, or a table of other texts.
 
     Tokens are the words, with A to Z in lower case, and the end mark; a null or empty text is scored on that mark
     alone. Texts of any length are scored whole. Every row is counted and returned, repeated rows and null ids included,
@@ -74,10 +82,9 @@ def cross_entropy_difference(
             utf8(text_column).alias("text"),
         )
 
+    rows = sides(docs, F.col(id_column), target if isinstance(target, Column) else F.lit(False), True)
     if isinstance(target, DataFrame):
-        rows = sides(docs, F.col(id_column), F.lit(False), True).union(sides(target, F.lit(None), F.lit(True), False))
-    else:
-        rows = sides(docs, F.col(id_column), target, True)
+        rows = rows.union(sides(target, F.lit(None), F.lit(True), False))
     vocabulary = _vocabulary_size(rows, block_bytes)
     metrics.record("cross_entropy.vocabulary", vocabulary)
     return join_by_blocks(
@@ -88,6 +95,7 @@ def cross_entropy_difference(
         SCORES,
         _BLOCKS_PER_BUCKET,
         block_bytes,
+        target.ids.select(F.col(id_column).cast("bigint")) if isinstance(target, Listed) else None,
     )
 
 
@@ -117,6 +125,8 @@ class _Grams:
         words = _words(block["text"])
         self.bounds = words.bounds + 2 * np.arange(len(words.bounds))
         self.members = [block[side].to_numpy(zero_copy_only=False) for side in ("in_target", "in_background")]
+        if "listed" in block.column_names:
+            self.members[0] = block["listed"].to_numpy(zero_copy_only=False)
         marks = np.tile(np.array([_BEGIN, _END], np.uint64), len(block))
         tokens = np.insert(hashes(words.distinct)[words.slots], np.repeat(words.bounds, 2)[1:-1], marks)
 

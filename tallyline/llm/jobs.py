@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import quality_classifier, quality_rules, sentence_pieces, token_counts, warc
 from tallyline.llm.byte_network import ByteNetwork
-from tallyline.llm.cross_entropy import cross_entropy_difference
+from tallyline.llm.cross_entropy import Listed, cross_entropy_difference
 from tallyline.llm.mixing import Mixture, assign_copies
 from tallyline.llm.simhash import SimHash, near_duplicate_groups
 from tallyline.llm.token_files import read_token_files, write_token_files
 from tallyline.llm.top_k_search import quantize, top_inner_products
 from tallyline.llm.vocabularies import tokenizer_file
-from tallyline.operators.joins import broadcast_if_small
 from tallyline.sinks.outputs import Output, output_folder
-from tallyline.storage.scratch import materialize_measuring
 
 MIXTURE = Mixture(weights=(5, 2, 1), total_share=1.5, max_repeats=2)
 NEAR_DUPLICATES = SimHash(shingle_words=3, radius=3)
@@ -97,9 +95,7 @@ def repetition_verdicts(spark: SparkSession, inputs: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, inputs: str) -> DataFrame:
     """Score every document by how much more it is like the well-labelled documents than like the corpus."""
     good = read_table(spark, inputs, "labels").where((F.col("quality") == 1) & ~held_out())
-    ids, figures = materialize_measuring(good.selectExpr("doc_id", "true AS good").distinct(), rows=F.count("*"))
-    docs = read_table(spark, inputs, "documents").select("doc_id", "text")
-    return cross_entropy_difference(docs.join(broadcast_if_small(ids, **figures), "doc_id", "left"), F.col("good"))
+    return cross_entropy_difference(read_table(spark, inputs, "documents"), Listed(good))
 
 
 def source_mix(spark: SparkSession, inputs: str) -> DataFrame:

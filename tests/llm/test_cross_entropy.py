@@ -1,6 +1,7 @@
 """Cross-entropy difference, against models that are built anew without each document."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm import jobs
-from tallyline.llm.cross_entropy import Smoothing, cross_entropy_difference
+from tallyline.llm.cross_entropy import Listed, Smoothing, cross_entropy_difference
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, prose, table
 
@@ -70,6 +71,25 @@ def test_losses_of_odd_documents(odd_docs, order, block_bytes):
     assert all(row.score == row.target_entropy - row.background_entropy for row in scored)
 
 
+@pytest.mark.parametrize("ids", [[], [None, 10**15, *(doc_id for doc_id, _ in 2 * ODD_DOCS[::3])]])
+def test_a_target_listed_by_id(spark, odd_docs, ids):
+    listed = Listed(table(spark, [(doc_id, "ignored") for doc_id in ids]))
+    scored = cross_entropy_difference(odd_docs, listed, block_bytes=20_000).collect()
+    flagged = [(doc_id, text, doc_id is not None and doc_id in ids) for doc_id, text in ODD_DOCS]
+    assert_same_rows(in_order(row[:4] for row in scored), in_order(brute_force(flagged, [], Smoothing())))
+
+
+def test_texts_are_shuffled_once_even_if_the_labels_are_too_many_to_broadcast(spark, medium):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    scored = jobs.cross_entropy_scores(session, medium)
+    assert len(scored.collect()) == jobs.read_table(spark, medium, "documents").count()
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((\w+)#[^)]*\), (\w+), \[plan_id=(\d+)", plan)
+    assert plan.count("documents.parquet") == 1
+    assert [(key, reason) for key, reason, _ in set(shuffles)].count(("block", "REPARTITION_BY_NUM")) == 1
+
+
 @pytest.mark.parametrize("outside", [[], ["the cat sat on the mat", None, "the cat"]])
 def test_a_target_outside_the_corpus(spark, outside):
     docs = [(1, "The cat sat"), (2, "dogs bark at dogs"), (3, "dogs sat")]

@@ -1,10 +1,13 @@
 """Exact search for the largest inner products, pruned by vector lengths (Li and others, 2017).
 
-Candidates and queries are hashed into blocks, and a task searches one block of each. It takes the candidates by
-descending length and drops a query once the product of lengths cannot reach its k-th best score. It also rotates the
-vectors onto the candidates' singular vectors, which moves most of each product into the leading coordinates. The
-partial sum over those, plus the product of the remaining lengths, bounds the score (Cauchy-Schwarz). Only pairs whose
-bound reaches the k-th best are multiplied out, in integers, so the result is exact.
+Candidates are cut into blocks by descending length. All queries search the first block, which gives each a score to
+reach. A query is then sent only to those further blocks whose vectors are long enough to reach it.
+
+Within a block, a task again takes the candidates by descending length, and drops a query once the product of lengths
+cannot reach its k-th best score. It also rotates the vectors onto the candidates' singular vectors, which moves most of
+each product into the leading coordinates. The partial sum over those, plus the product of the remaining lengths, bounds
+the score (Cauchy-Schwarz). Only pairs whose bound reaches the k-th best are multiplied out, in integers, so the result
+is exact.
 """
 
 import math
@@ -14,12 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline import metrics
+from tallyline.operators.joins import attach
 from tallyline.operators.ranking import top_per_group
 from tallyline.session import shuffle_partitions
+from tallyline.storage.scratch import materialize, materialize_measuring
 
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 32768
 
+# Lengths are graded into classes. No array of 64-bit integers is longer than 2**79, so there are fewer than 1,300.
+_CLASSES_PER_DOUBLING = 16
+
 # The leading coordinates are as many as carry this share of the candidates' squared length.
 LEADING_ENERGY = 0.85
 
@@ -56,27 +65,73 @@ def top_inner_products(
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
-    candidate_blocks = max(1, math.ceil(candidates.count() / candidates_per_block))
-    tasks = query_blocks * candidate_blocks
-
-    def dealt(rows: DataFrame, its_tasks: str) -> DataFrame:
-        typed = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>"))
-        usable = typed.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-        copies = usable.selectExpr("id", "vector", f"explode({its_tasks}) AS task")
+    asked, offered = (materialize(_usable(rows, id_column, vector_column)) for rows in (queries, candidates))
+    firsts, stops = _blocks_by_class(offered, candidates_per_block)
+    first, stop = (F.get(ends, _length_class(F.col("length"))) for ends in (firsts, stops))
+    offered = offered.withColumn("block", first + F.pmod(F.xxhash64("id"), stop - first))
+
+    def searched(visits: DataFrame, blocks: DataFrame) -> DataFrame:
+        """A task takes one block of candidates, and one share of the queries that visit it."""
+        sides = (
+            visits.selectExpr("id", "vector", "to_reach", "block", f"pmod(xxhash64(id), {query_blocks}) AS share"),
+            blocks.selectExpr("id", "vector", "block", f"explode(sequence(0L, {query_blocks - 1})) AS share"),
+        )
         # A fixed number of partitions, because adaptive coalescing goes by the bytes and not by the work.
-        return copies.repartition(shuffle_partitions(rows.sparkSession), "task").groupBy("task")
-
-    # The tasks form a grid. A query goes to all of its row, and a candidate to all of its column.
-    row, column = f"pmod(xxhash64(id), {query_blocks}) * {candidate_blocks}", f"pmod(xxhash64(id), {candidate_blocks})"
-    by_row = dealt(queries, f"sequence({row}, {row} + {candidate_blocks - 1})")
-    by_column = dealt(candidates, f"sequence({column}, {tasks - 1}, {candidate_blocks})")
-    found = by_row.cogroup(by_column).applyInArrow(
-        lambda asked, offered: _search(asked, offered, k, exclude_own), "query_id bigint, vec_id bigint, score bigint"
+        task, partitions = ("block", "share"), shuffle_partitions(visits.sparkSession)
+        left, right = (rows.repartition(partitions, *task).groupBy(*task) for rows in sides)
+        return left.cogroup(right).applyInArrow(
+            lambda some, block: _search(some, block, k, exclude_own), "query_id bigint, vec_id bigint, score bigint"
+        )
+
+    openings = asked.selectExpr("*", "bigint(NULL) AS to_reach", "0L AS block")
+    leading = materialize(searched(openings, offered.where("block = 0")))
+    asked, figures = materialize_measuring(
+        _with_depth(asked, leading, k, stops), deepest=F.max("depth"), visits=F.sum("depth")
     )
-    best = top_per_group(found, ["query_id"], k, F.desc("score"), "vec_id")
+    metrics.record("top_k_search.block_visits", figures["visits"] or 0)
+    further = searched(
+        asked.where("depth > 1").withColumn("block", F.expr("explode(sequence(1L, depth - 1))")),
+        offered.where(F.col("block").between(1, (figures["deepest"] or 0) - 1)),
+    )
+    best = top_per_group(leading.union(further), ["query_id"], k, F.desc("score"), "vec_id")
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """(id, vector, length) for the rows that take part."""
+    typed = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>"))
+    complete = typed.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return complete.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"))
+
+
+def _length_class(length: Column) -> Column:
+    return F.floor(F.log2(length + 1) * _CLASSES_PER_DOUBLING).cast("int")
+
+
+def _blocks_by_class(candidates: DataFrame, per_block: int) -> tuple[Column, Column]:
+    """Two arrays that give each length class its first block, and the one after its last. Block 0 has the longest.
+
+    Sparse classes share their blocks with their neighbours, and a crowded class has as many as it needs.
+    """
+    sizes = dict(candidates.groupBy(_length_class(F.col("length"))).count().collect())
+    firsts, stops, first, classes, held = [], [], 0, 0, 0
+    for length_class in range(max(sizes, default=0), -1, -1):
+        classes, held = classes + 1, held + sizes.get(length_class, 0)
+        if held >= per_block or length_class == 0:
+            stop = first + math.ceil(held / per_block)
+            firsts, stops = [first] * classes + firsts, [stop] * classes + stops
+            first, classes, held = stop, 0, 0
+    return F.lit(firsts), F.lit(stops)
+
+
+def _with_depth(queries: DataFrame, found: DataFrame, k: int, stops: Column) -> DataFrame:
+    """Add ``to_reach``, the k-th best score found if there is one, and ``depth``, how many blocks may hold as much."""
+    filled = found.groupBy("query_id").agg(F.expr(f"IF(count(*) >= {k}, min(score), NULL)")).toDF("id", "to_reach")
+    needed_length = F.when(F.col("to_reach") > 0, F.try_divide("to_reach", F.col("length") * (1 + _SLACK))).otherwise(0)
+    depth = F.coalesce(F.get(stops, _length_class(needed_length)), F.lit(1))
+    return attach(queries, filled, ["id"], "left").withColumn("depth", depth)
+
+
 class NormSortedBlock:
     """Candidates by descending length. `multiplied` counts the pairs that no bound has ruled out."""
 
@@ -90,12 +145,14 @@ class NormSortedBlock:
         self._summaries = self._summarised(real)
         self.multiplied = 0
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_own: bool) -> tuple[np.ndarray, ...]:
-        """The best `k` for each query, as three arrays: the query's id, the candidate's id and the score."""
+    def search(
+        self, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_own: bool, at_least: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, ...]:
+        """Each query's best `k` that score `at_least` so much, as arrays of query ids, candidate ids and scores."""
         lengths, summaries = np.linalg.norm(vectors, axis=1) * (1 + _SLACK), self._summarised(vectors)
         if lengths.max() * self._lengths[0] >= 2**63:
             raise OverflowError("the vectors are too long for scores of 64 bits")
-        best, to_reach = (np.empty(0, np.int64),) * 3, np.full(len(ids), _NO_SCORE)
+        best, to_reach = (np.empty(0, np.int64),) * 3, np.full(len(ids), at_least)
         start = 0
         while start < len(self._ids) and len(alive := np.flatnonzero(lengths * self._lengths[start] >= to_reach)):
             # Strips start narrow, so that there are scores to reach before most candidates come up.
@@ -129,9 +186,10 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int, exclude_own: bool)
     if len(queries) and len(candidates):
         asked, offered = _matrices(queries["vector"].combine_chunks(), candidates["vector"].combine_chunks())
         block, ids = NormSortedBlock(candidates["id"].to_numpy(), offered), queries["id"].to_numpy()
+        to_reach = queries["to_reach"].fill_null(_NO_SCORE).to_numpy()
         for start in range(0, len(ids), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
-            found.append(block.search(ids[part], asked[part], k, exclude_own))
+            found.append(block.search(ids[part], asked[part], k, exclude_own, to_reach[part]))
     return pa.table(list(_best(*map(np.concatenate, zip(*found)), k)), ["query_id", "vec_id", "score"])
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from tallyline import metrics
 from tallyline.llm import jobs
 from tallyline.llm.top_k_search import NormSortedBlock, quantize, top_inner_products
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -69,5 +70,23 @@ def test_the_bounds_spare_most_products():
     assert block.multiplied < 0.05 * 40 * 5000
 
 
+def test_queries_are_not_sent_to_blocks_of_short_vectors(spark):
+    random = np.random.default_rng(1)
+    vectors = (random.normal(size=(3000, 8)) * random.lognormal(4, 1, (3000, 1))).astype(np.int64)
+    rows = list(enumerate(vectors.tolist()))
+    queries, candidates = table(spark, rows[::50], VECTORS), table(spark, rows, VECTORS)
+    with metrics.collect() as figures:
+        found = top_inner_products(queries, candidates, 5, candidates_per_block=100)
+    assert_same_rows(found, brute_force(rows[::50], rows, 5))
+    assert figures["top_k_search.block_visits"] < 0.2 * 60 * 30
+
+
+def test_a_tie_or_a_less_negative_score_is_found_in_the_last_block(spark):
+    queries = [(1, [3, 0]), (2, [-1, -1]), (3, [0, 0])]
+    rows = [(10, [1, 0]), *((100 + step, [1, 2**step]) for step in range(1, 20))]
+    found = top_inner_products(table(spark, queries, VECTORS), table(spark, rows, VECTORS), 1, candidates_per_block=2)
+    assert_same_rows(found, [(1, 1, 10, 3), (2, 1, 10, -1), (3, 1, 10, 0)])
+
+
 def test_neighbours_in_a_whole_table(spark, small):
     assert_matches_sql(jobs.nearest_embeddings(spark, small), jobs.NEAREST_EMBEDDINGS_SQL, small)

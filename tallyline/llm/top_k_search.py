@@ -26,6 +26,9 @@ from tallyline.storage.scratch import materialize, materialize_measuring
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 32768
 
+# Blocks shrink, down to this many rows, if there would otherwise be fewer of them than partitions.
+_SMALLEST_BLOCK = 128
+
 # Lengths are graded into classes. No array of 64-bit integers is longer than 2**79, so there are fewer than 1,300.
 _CLASSES_PER_DOUBLING = 16
 
@@ -64,27 +67,31 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
     asked, offered = (materialize(_usable(rows, id_column, vector_column)) for rows in (queries, candidates))
-    firsts, stops = _blocks_by_class(offered, candidates_per_block)
+    n_queries, partitions = max(1, asked.count()), shuffle_partitions(queries.sparkSession)
+
+    def block_size(rows: int, largest: int) -> int:
+        return min(largest, max(_SMALLEST_BLOCK, math.ceil(rows / partitions)))
+
+    firsts, stops = _blocks_by_class(offered, block_size(offered.count(), candidates_per_block))
     first, stop = (F.get(ends, _length_class(F.col("length"))) for ends in (firsts, stops))
     offered = offered.withColumn("block", first + F.pmod(F.xxhash64("id"), stop - first))
 
-    def searched(visits: DataFrame, blocks: DataFrame) -> DataFrame:
+    def searched(visits: DataFrame, blocks: DataFrame, queries_per_share: int) -> DataFrame:
         """A task takes one block of candidates, and one share of the queries that visit it."""
+        task, shares = ("block", "share"), math.ceil(n_queries / queries_per_share)
         sides = (
-            visits.selectExpr("id", "vector", "to_reach", "block", f"pmod(xxhash64(id), {query_blocks}) AS share"),
-            blocks.selectExpr("id", "vector", "block", f"explode(sequence(0L, {query_blocks - 1})) AS share"),
+            visits.selectExpr("id", "vector", "to_reach", "block", f"pmod(xxhash64(id), {shares}) AS share"),
+            blocks.selectExpr("id", "vector", "block", f"explode(sequence(0L, {shares - 1})) AS share"),
         )
         # A fixed number of partitions, because adaptive coalescing goes by the bytes and not by the work.
-        task, partitions = ("block", "share"), shuffle_partitions(visits.sparkSession)
         left, right = (rows.repartition(partitions, *task).groupBy(*task) for rows in sides)
         return left.cogroup(right).applyInArrow(
             lambda some, block: _search(some, block, k, exclude_own), "query_id bigint, vec_id bigint, score bigint"
         )
 
     openings = asked.selectExpr("*", "bigint(NULL) AS to_reach", "0L AS block")
-    leading = materialize(searched(openings, offered.where("block = 0")))
+    leading = materialize(searched(openings, offered.where("block = 0"), block_size(n_queries, queries_per_block)))
     asked, figures = materialize_measuring(
         _with_depth(asked, leading, k, stops), deepest=F.max("depth"), visits=F.sum("depth")
     )
@@ -92,6 +99,7 @@ def top_inner_products(
     further = searched(
         asked.where("depth > 1").withColumn("block", F.expr("explode(sequence(1L, depth - 1))")),
         offered.where(F.col("block").between(1, (figures["deepest"] or 0) - 1)),
+        queries_per_block,
     )
     best = top_per_group(leading.union(further), ["query_id"], k, F.desc("score"), "vec_id")
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")

@@ -14,8 +14,11 @@ from tallyline.storage.scratch import LoopState
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the classifier accepts. A null text counts as empty, and without labels everything is kept."""
-    return quality_classifier.keep_accepted(docs, jobs.trained_network(docs, sf_dir))
+    """Keep what the classifier accepts. A null text counts as empty, and without labels everything is kept.
+
+    It learns from the stored documents that the labels describe, so `docs` may be any other batch of texts.
+    """
+    return quality_classifier.keep_accepted(docs, jobs.trained_network(spark, sf_dir))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class Listed:
-    """The documents whose ids are in a table, which may be of any size. Null and unknown ids name no document."""
+    """The documents that a table of any size names in its id column. Null and unknown ids name no document."""
 
     ids: DataFrame
 

@@ -72,15 +72,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def trained_network(docs: DataFrame, inputs: str) -> ByteNetwork:
-    """The quality classifier, fitted on those of `docs` that have a label and are not held out."""
-    return quality_classifier.train(docs, read_table(docs.sparkSession, inputs, "labels").where(~held_out()))
+def trained_network(spark: SparkSession, inputs: str) -> ByteNetwork:
+    """The quality classifier, fitted on the stored documents that have a label and are not held out."""
+    labels = read_table(spark, inputs, "labels").where(~held_out())
+    return quality_classifier.train(read_table(spark, inputs, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, inputs: str) -> DataFrame:
     """Learn quality from the labels and score every document."""
     docs = read_table(spark, inputs, "documents")
-    score = quality_classifier.score(trained_network(docs, inputs))
+    score = quality_classifier.score(trained_network(spark, inputs))
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality_classifier.ACCEPTED_SCORE).cast("int"))
 

@@ -34,10 +34,23 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.ids == library.encode(clean[row.doc_id]) and row.n_tokens == len(row.ids) for row in result)
 
 
+def test_the_classifier_judges_a_new_batch_by_its_texts_and_not_by_its_ids(spark, tmp_path):
+    def batch(first_seed: int, good: int) -> list[tuple]:
+        texts = enumerate(prose(first_seed + step, 200) for step in range(40))
+        return [(doc_id, text if doc_id % 2 == good else "@@ ".join(text.split())) for doc_id, text in texts]
+
+    table(spark, batch(0, good=1)).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(doc_id, doc_id % 2) for doc_id in range(40)]
+    table(spark, labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.classify_quality(spark, table(spark, batch(100, good=0)), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 40, 2))
+
+
 @side_by_side(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_copes_with_odd_and_empty_tables(spark, odd_docs, tmp_path, name, stage):
     table(spark, [(100, 1), (101, None)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = odd_docs.withColumn("source", F.expr("IF(doc_id % 2 = 0, 'even', NULL)"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     result = stage(spark, docs, str(tmp_path))
     rows = result.collect()
     assert rows and stage(spark, docs.limit(0), str(tmp_path)).isEmpty()

@@ -209,3 +209,40 @@ def zone_flows(trips: DataFrame) -> DataFrame:
     return flows.join(opposite, route, "left").selectExpr(
         *route, "trips", "nvl(back, 0) AS return_trips", AVG_TIP, "timed", "median_seconds", "p90_seconds"
     )
+
+
+def zone_balance(trips: DataFrame) -> DataFrame:
+    """Per zone and hour of the week: ``pickups``, ``dropoffs``, and the ``surplus`` of taxis that they leave there.
+
+    Each end of a trip counts at its own time, provided that this time and its zone are known.
+    """
+    ends = trips.selectExpr(
+        "stack(2, pickup_zone, pickup_ts, -1, dropoff_zone, dropoff_ts, 1) AS (zone, moment, change)"
+    ).dropna()
+    return ends.groupBy("zone", clock.weekday_name("moment").alias("weekday"), F.hour("moment").alias("hour")).agg(
+        F.expr("count_if(change < 0) AS pickups"),
+        F.expr("count_if(change > 0) AS dropoffs"),
+        F.expr("sum(change) AS surplus"),
+    )
+
+
+def delivery_lags(trips: DataFrame) -> DataFrame:
+    """Per vendor, the exact median, 99th percentile and maximum of the calendar days from drop-off to delivery.
+
+    Trips that end on a later date than their delivery are counted as ``dated_ahead`` and have no lag. A vendor's trips
+    meet in one task only as one count for each number of days.
+    """
+    lag = F.date_diff(clock.date_of("delivered_at"), clock.date_of("dropoff_ts"))
+    histogram = trips.groupBy("vendor", F.when(lag >= 0, lag).alias("days")).count()
+    vendor, lagging = Window.partitionBy("vendor"), F.sum(F.expr("nvl2(days, count, 0)"))
+    return (
+        histogram.withColumns({"so_far": lagging.over(vendor.orderBy("days")), "total": lagging.over(vendor)})
+        .groupBy("vendor")
+        .agg(
+            F.expr("sum(count) AS trips"),
+            F.expr("sum(count) - max(total) AS dated_ahead"),
+            value_at("days", Fraction(1, 2)).alias("median_days"),
+            value_at("days", Fraction(99, 100)).alias("p99_days"),
+            F.max("days").alias("max_days"),
+        )
+    )

@@ -87,3 +87,13 @@ def approx_tip_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def zone_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give the trips, return trips, average tip and travel times between every two zones."""
     return trips.zone_flows(TRIPS.read(spark, inputs, *_TIPS, "pickup_ts", "pickup_zone", "dropoff_zone"))
+
+
+def zone_taxi_balance(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show in which zones and hours of the week empty taxis pile up, and where they run short."""
+    return trips.zone_balance(TRIPS.read(spark, inputs, *_TIPS, "pickup_ts", "pickup_zone", "dropoff_zone"))
+
+
+def vendor_delivery_lags(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Measure how late each vendor delivers its trips, and so for how long a day's tip figures may still change."""
+    return trips.delivery_lags(TRIPS.read(spark, inputs, *_TIPS))

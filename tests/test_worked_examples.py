@@ -167,6 +167,21 @@ def test_zone_flows(spark, tmp_path):
     assert_same_rows(trips.zone_flows(spark, write_text(tmp_path, trip_lines=lines)), expected)
 
 
+def test_zone_taxi_balance(spark, tmp_path):
+    # The first ride runs from Sunday into Monday. The third has no pickup time, and the last no drop-off zone.
+    rides = [("2023-03-05 23:50:00", 1, 2), ("2023-03-06 0:05:00", 2, 2), ("", 1, 2), ("2023-03-06 0:01:00", 1, "")]
+    lines = [trip("2023-03-06 0:10:00", 0, start, zone, to=to) for start, zone, to in rides]
+    expected = [(1, "Sunday", 23, 1, 0, -1), (1, "Monday", 0, 1, 0, -1), (2, "Monday", 0, 1, 3, 2)]
+    assert_same_rows(trips.zone_taxi_balance(spark, write_text(tmp_path, trip_lines=lines)), expected)
+
+
+def test_vendor_delivery_lags(spark, tmp_path):
+    rows = delivered((days, trip("2023-03-01 23:59:59", 1)) for days in [-1, -3, *[0] * 49, *[1] * 49, 5, 20])
+    inputs = write_tables(tmp_path, {"trip_lines": from_vendor(None, rows[:1]) + from_vendor("a", rows[1:])})
+    expected = [(None, 1, 1, None, None, None), ("a", 101, 1, 1, 5, 20)]
+    assert_same_rows(trips.vendor_delivery_lags(spark, inputs), expected)
+
+
 def test_building_peak_occupancy(spark, tmp_path):
     # The second stay is sent twice, the third begins as it ends, and the last is longer than a day.
     stays = [("1/2022 22:00", "2/2022 1:00"), *[("1/2022 22:30", "1/2022 23:00")] * 2]

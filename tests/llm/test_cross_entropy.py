@@ -107,6 +107,7 @@ def test_the_probabilities_after_any_context_add_up_to_one():
 
 def test_an_empty_corpus_and_a_single_document(spark, no_docs):
     assert cross_entropy_difference(no_docs, F.lit(True)).isEmpty()
+    assert cross_entropy_difference(no_docs, Listed(table(spark, [(1, "absent")]))).isEmpty()
     alone = cross_entropy_difference(table(spark, [(1, "word")]), F.lit(True))
     assert_same_rows(alone, [(1, 2, 1.0, 1.0, 0.0)])
 

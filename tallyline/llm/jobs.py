@@ -1,17 +1,20 @@
 """Each operator applied to its whole table with the production settings.
 
 `inputs` is a folder that holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files are taken from
-the folder `tokenizers`, by default the one that ``TOKENIZER_DIR`` names. The operators' docstrings say what becomes of
-nulls, empty texts and repeated rows.
+(doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label). Tokenizer files are
+taken from the folder `tokenizers`, by default the one that ``TOKENIZER_DIR`` names. The operators' docstrings say what
+becomes of nulls, empty texts and repeated rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import quality_classifier, quality_rules, sentence_pieces, token_counts, warc
+from tallyline import metrics
+from tallyline.llm import quality_classifier, quality_rules, sentence_pieces, token_counts, warc, whitening
 from tallyline.llm.byte_network import ByteNetwork
 from tallyline.llm.cross_entropy import Listed, cross_entropy_difference
+from tallyline.llm.embedding_duplicates import CosineSearch, duplicate_groups
+from tallyline.llm.hard_negatives import mine
 from tallyline.llm.mixing import Mixture, assign_copies
 from tallyline.llm.simhash import SimHash, near_duplicate_groups
 from tallyline.llm.token_files import read_token_files, write_token_files
@@ -154,6 +157,28 @@ def piece_round_trip(spark: SparkSession, inputs: str, *, tokenizers: str | None
     )
 
 
+def embedding_duplicates(
+    spark: SparkSession, inputs: str, *, threshold: float = CosineSearch.threshold, recall: float = CosineSearch.recall
+) -> DataFrame:
+    """Count each embedding's near duplicates by cosine, and keep the first of each group. A `recall` of 1 is exact."""
+    return duplicate_groups(read_table(spark, inputs, "embeddings"), CosineSearch(threshold, recall))
+
+
+def hard_negatives(spark: SparkSession, inputs: str, *, anchor_every: int = 100) -> DataFrame:
+    """Mine positives and hard negatives, among all embeddings, for those whose id is a multiple of `anchor_every`."""
+    rows = read_table(spark, inputs, "embeddings").withColumn("vector", quantize("embedding", 256))
+    return mine(rows, F.col("vec_id") % anchor_every == 0)
+
+
+def whitened_embeddings(spark: SparkSession, inputs: str, *, components: int = 32) -> DataFrame:
+    """Turn every embedding onto the leading principal components of them all, each with a variance of 1."""
+    rows = read_table(spark, inputs, "embeddings")
+    fitted = whitening.fit(rows, components)
+    metrics.record("whitening.explained", sum(fitted.explained))
+    metrics.record("whitening.identity_error", fitted.identity_error(rows))
+    return rows.select("vec_id", fitted.apply("embedding").alias("whitened"))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -167,5 +192,8 @@ JOBS = {
         section_token_counts,
         nearest_embeddings,
         piece_round_trip,
+        embedding_duplicates,
+        hard_negatives,
+        whitened_embeddings,
     )
 }

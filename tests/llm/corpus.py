@@ -15,7 +15,8 @@ DOCS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "id size score target copies band lot document row fingerprint first label measures kept shard place payload "
-    "digest original ids block sections name task rank position expected before source_key in_target"
+    "digest original ids block sections name task rank position expected before source_key in_target home probes "
+    "list cell window part component_id n_links is_anchor"
 ).split()
 
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu an er".split()

@@ -8,18 +8,27 @@ from tallyline.sources.layouts import LINKS
 from tallyline.storage.tables import Change, Table
 
 LINK_LISTS = Table(
-    "link_lists", "page bigint, delivered_at timestamp_ntz, line_id bigint, targets array<bigint>", key=("page",)
+    "link_lists",
+    "page bigint, delivered_at timestamp_ntz, line_id bigint, targets array<bigint>",
+    key=("page",),
+    place="page",
 )
 DEGREES = Table(
     "degrees",
     "page bigint, in_degree bigint, out_degree bigint, delivered_at timestamp_ntz, line_id bigint",
     key=("page",),
+    place="page",
 )
 
 
+def merge_link_lists(change: Change, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep each page's latest link list. Returns the lists of the pages in the batch as they were, and as they are."""
+    return change.merge(LINK_LISTS, LINKS.records(lines, "page", "targets"), _latest_lists)
+
+
 def merge_crawl(change: Change, lines: DataFrame) -> None:
     """Keep each page's latest link list, and move the degrees by the difference between the old and the new lists."""
-    before, after = change.merge(LINK_LISTS, LINKS.records(lines, "page", "targets"), _latest_lists)
+    before, after = merge_link_lists(change, lines)
     moves = _degrees(after, 1).union(_degrees(before, -1))
     change.merge(DEGREES, moves, _summed_degrees, keep="in_degree > 0 OR line_id IS NOT NULL")
 

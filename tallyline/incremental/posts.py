@@ -15,6 +15,7 @@ CURRENT_POSTS = Table(
     "post_id bigint, post_type bigint, accepted_answer_id bigint, parent_id bigint, score bigint, tag string, "
     "line_id bigint, first_delivered_at timestamp_ntz, delivered_at timestamp_ntz",
     key=("post_id",),
+    place="post_id",
 )
 
 
@@ -27,12 +28,16 @@ def merge_posts(change: Change, lines: DataFrame) -> None:
 _STATE = "post_type bigint, accepted_answer_id bigint, parent_id bigint, score bigint, tag string"
 
 POST_STATES = Table(
-    "post_states", f"post_id bigint, {_STATE}, line_id bigint, delivered_at timestamp_ntz", key=("post_id",)
+    "post_states",
+    f"post_id bigint, {_STATE}, line_id bigint, delivered_at timestamp_ntz",
+    key=("post_id",),
+    place="post_id",
 )
 POST_HISTORY = Table(
     "post_history",
     f"post_id bigint, version int, {_STATE}, line_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz",
     key=("post_id",),
+    place="post_id",
 )
 
 
@@ -51,6 +56,7 @@ THREADS = Table(
     "question_id bigint, question struct<delivered_at timestamp_ntz, line_id bigint, tag string, accepted boolean>, "
     "answers bigint",
     key=("question_id",),
+    place="question_id",
 )
 TAG_TOTALS = Table("tag_totals", "tag string, solved bigint, unsolved bigint, answers bigint", key=("tag",))
 

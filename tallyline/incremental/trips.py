@@ -22,6 +22,7 @@ TIP_TOTALS = Table(
     "tip_totals",
     "dropoff_date date, hour int, trips bigint, tip_sum decimal(38,6), late_trips bigint",
     key=("dropoff_date", "hour"),
+    place="unix_date(dropoff_date)",
 )
 
 
@@ -53,6 +54,7 @@ ZONE_PERIODS = Table(
     "periods",
     "pickup_zone bigint, period_start timestamp_ntz, trips bigint, tip_sum decimal(38,6)",
     key=("pickup_zone", "period_start"),
+    place="unix_date(date(period_start))",
 )
 UNTIMELY_TRIPS = Table(
     "untimely_trips", "line_id bigint, delivered_at timestamp_ntz, dropoff_ts timestamp_ntz, reason string, line string"

@@ -1,6 +1,6 @@
 """Stored visitor histories and host sessions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
@@ -43,15 +43,20 @@ SESSION_GAP = 30
 # A host's spells are joined by a different task in each stretch of this many seconds.
 STRETCH = 7 * clock.DAY
 
+# A session is filed under the stretch in which it begins.
 SESSIONS = Table(
-    "sessions", "host string, first_arrival timestamp_ntz, last_arrival timestamp_ntz, arrivals bigint", key=("host",)
+    "sessions",
+    "host string, first_arrival timestamp_ntz, last_arrival timestamp_ntz, arrivals bigint, week bigint",
+    key=("host", "week"),
+    place="week",
 )
 
 
 def merge_sessions(change: Change, lines: DataFrame) -> None:
     """Keep each host's busy spells. An arrival may extend a stored one or bridge several, however late it comes.
 
-    Arrivals within one slot of the gap's length always share a session, so they are aggregated first.
+    Arrivals within one slot of the gap's length always share a session, so they are aggregated first. Only the weeks
+    in which a session that they touch can have begun are read, going by the longest session so far.
     """
     slots = (
         VISITS.records(lines, "host", "arrival_ts")
@@ -63,7 +68,22 @@ def merge_sessions(change: Change, lines: DataFrame) -> None:
             F.count("*").alias("arrivals"),
         )
     )
-    change.merge(SESSIONS, slots, joined_spells)
+    longest, gap = change.remarks.get("longest_session", 0), SESSION_GAP * clock.MINUTE
+
+    def filed(spells: DataFrame) -> DataFrame:
+        return joined_spells(spells).withColumn("week", _stretch("first_arrival"))
+
+    def weeks_in_reach(spells: DataFrame) -> DataFrame:
+        weeks = F.sequence(_stretch("first_arrival", -gap - longest), _stretch("last_arrival", gap))
+        return spells.select("host", F.explode(weeks).alias("week")).distinct()
+
+    _, sessions = change.merge(SESSIONS, slots, filed, reach=weeks_in_reach)
+    length = F.max(clock.seconds_between("first_arrival", "last_arrival"))
+    change.remarks["longest_session"] = max(longest, sessions.agg(length).first()[0] or 0)
+
+
+def _stretch(reading: str, later: int = 0) -> Column:
+    return F.floor((clock.to_seconds(reading) + later) / STRETCH)
 
 
 def joined_spells(spells: DataFrame) -> DataFrame:
@@ -72,8 +92,7 @@ def joined_spells(spells: DataFrame) -> DataFrame:
     A spell goes to every stretch that it or the gap after it reaches into, and its arrivals count in the first. Only
     what then still touches the edge of its stretch, at most two rows of each, meets in one task for the host.
     """
-    first = F.floor(clock.to_seconds("first_arrival") / STRETCH)
-    last = F.floor((clock.to_seconds("last_arrival") + SESSION_GAP * clock.MINUTE) / STRETCH)
+    first, last = _stretch("first_arrival"), _stretch("last_arrival", SESSION_GAP * clock.MINUTE)
     spread = spells.withColumn("stretch", F.explode(F.sequence(first, last)))
     counted = spread.withColumn("arrivals", F.when(F.col("stretch") == first, F.col("arrivals")).otherwise(0))
     edges_together = _joined_in_stretches(counted).withColumn("stretch", F.when(first == last, F.col("stretch")))

@@ -63,7 +63,7 @@ def stream_host_sessions(
     """Keep each host's busy spells: runs of arrivals that are at most half an hour apart."""
     store = Store(spark, output_folder(spark, output, "stream_host_sessions"))
     _follow(store, inputs, "visit_lines", batches, live, into_store(store, visits.merge_sessions))
-    return store.read(visits.SESSIONS)
+    return store.read(visits.SESSIONS).drop("week")
 
 
 def stream_tag_totals(

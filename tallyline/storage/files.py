@@ -106,6 +106,11 @@ class TemporaryFolder:
         self.path = f"{parent}/{self._name}"
         return self
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        file_system, location = _resolve(self._spark, self.path)
+        return file_system.getContentSummary(location).getLength()
+
     def remove(self) -> None:
         """Delete the folder with its content."""
         file_system, location = _resolve(self._spark, self.path)

@@ -103,3 +103,7 @@ class LoopState:
             self._folder.remove()
         self._folder, self.figures = folder, observation.get if aggregates else {}
         return saved
+
+    def size(self) -> int:
+        """The bytes that the newest state takes on disk."""
+        return self._folder.size()

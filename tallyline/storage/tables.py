@@ -1,31 +1,48 @@
 """Parquet tables that are changed one batch at a time.
 
 A batch's files and its commit note appear together as the next folder ``batch-<n>`` of the store, so all tables change
-at once or not at all. A keyed table is partitioned by a hash of its key: a batch reads and rewrites only the parts that
-it touches, and the note says which batch wrote each part last. To other tables, a batch only adds files.
+at once or not at all. A keyed table is cut into parts by ranges of ids or times: a batch reads and rewrites only the
+parts that it touches, and the note says which batch wrote each part last. To other tables, a batch only adds files.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.session import shuffle_partitions
+from tallyline import metrics
+from tallyline.functions.draws import lot
+from tallyline.functions.search import constant_array, range_of
 from tallyline.storage import files
-from tallyline.storage.scratch import cleaned, materialize_measuring, write_table
+from tallyline.storage.scratch import LoopState, cleaned, materialize_measuring, write_table
 from tallyline.storage.versions import COMMIT_NOTE
 
+# A part is meant to hold this share of its table, but at least so many rows and at most so many bytes. It is cut up
+# when it has grown to twice that.
+PART_SHARE = 1 / 100
+MIN_PART_ROWS = 1024
+MAX_PART_BYTES = 128 * 2**20
+
+_SAMPLES_PER_PART = 32
+
 # Turns the rows of one batch into changes to a store.
 Merge = Callable[["Change", DataFrame], object]
 
+_Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a store. Rows with the same `key` lie in one part and are replaced together.
 
+    Parts are ranges of `place`, an integer expression of the key. It should be close for keys that arrive together, as
+    a time or a serial id is. By default, it is a hash.
+
     Without a key, rows are only ever appended. The files are then sorted by `date_column`, if there is one, so that
     Parquet statistics skip the dates a batch does not need.
     """
@@ -33,6 +50,7 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    place: str | None = None
     date_column: str | None = None
 
     def scan(self, spark: SparkSession, *paths: str) -> DataFrame:
@@ -45,17 +63,61 @@ class Table:
         """The table's columns of `rows`, with the table's types."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.scan(rows.sparkSession).schema))
 
+    def places(self) -> Column:
+        """Each row's place."""
+        return F.expr(self.place).cast("bigint") if self.place else F.xxhash64(*self.key)
 
-class Store:
-    """The tables under one folder. One writer at a time is assumed.
 
-    Keyed tables have so many `parts`, by default the session's shuffle partitions. The first batch fixes that number.
+@dataclass(frozen=True)
+class Parts:
+    """How a keyed table of so many `rows` lies on disk.
+
+    Part i + 1 begins at the place ``cuts[i]``. `homes` has for each part the batch that wrote it and its folder's name
+    there, or None if it is empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str, parts: int | None = None):
+    cuts: Sequence[int] = ()
+    homes: Sequence[tuple[int, str] | None] = (None,)
+    rows: int = 0
+    bytes_per_row: float = 0.0
+
+    def number(self, table: Table) -> Column:
+        """The part that a row belongs to."""
+        return range_of(table.places(), constant_array(json.dumps(self.cuts), "bigint"), len(self.cuts))
+
+
+class Snapshot:
+    """A store's keyed tables after one batch, and the `remarks` that merges have kept beside them."""
+
+    def __init__(self, store: "Store", note: dict):
+        self.store, self.batch, self.remarks, self._tables = store, note["batch"], note["remarks"], note["tables"]
+
+    def parts(self, table: Table) -> Parts:
+        """How the table lies on disk."""
+        return Parts(**self._tables.get(table.name, {}))
+
+    def read(self, table: Table, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
+        homes = self.parts(table).homes
+        wanted = filter(None, homes if numbers is None else (homes[number] for number in numbers))
+        return table.scan(self.store.spark, *(f"{self._folder(batch)}/{table.name}/{name}" for batch, name in wanted))
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the `keys`, from the parts that may hold them. `keys` is read twice."""
+        numbers = keys.agg(F.collect_set(self.parts(table).number(table))).first()[0]
+        return _having(self.read(table, numbers), keys.select(*table.key))
+
+    def _folder(self, batch: int) -> str:
+        return self.store.folder(batch)
+
+
+class Store:
+    """The tables under one folder. One writer at a time is assumed. `part_rows` overrides the size of new parts."""
+
+    def __init__(self, spark: SparkSession, root: str, part_rows: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._parts = parts or shuffle_partitions(spark)
+        self.part_rows = part_rows
 
     def folder(self, batch: int) -> str:
         """Where the files of a batch lie. Batches count from 1."""
@@ -65,46 +127,51 @@ class Store:
         """The number of batches committed so far."""
         return files.count_numbered(self.spark, self.folder)
 
-    def note(self) -> dict:
-        """The last commit note. Under ``written``, it has the batch that holds each part of each keyed table."""
-        if last := self.batches():
-            return json.loads(files.read_note(self.spark, f"{self.folder(last)}/{COMMIT_NOTE}"))
-        return {"batch": 0, "parts": self._parts, "written": {}}
-
-    def read(self, table: Table, parts: set[str] | None = None) -> DataFrame:
-        """The current rows of a table, or of some of its parts."""
-        if not table.key:
-            appended = f"{self.root}/batch-*/{table.name}"
-            return table.scan(self.spark, appended) if files.any_match(self.spark, appended) else table.scan(self.spark)
-        written = self.note()["written"].get(table.name, {})
-        wanted = written if parts is None else parts & written.keys()
-        return table.scan(self.spark, *(f"{self.folder(written[part])}/{table.name}/{part}" for part in wanted))
+    def snapshot(self, batch: int | None = None) -> Snapshot:
+        """The state after the last batch, or after an earlier one whose `superseded` parts are still there."""
+        return Snapshot(self, self._note(self.batches() if batch is None else batch))
+
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of a table."""
+        if table.key:
+            return self.snapshot().read(table)
+        appended = f"{self.root}/batch-*/{table.name}"
+        return table.scan(self.spark, appended) if files.any_match(self.spark, appended) else table.scan(self.spark)
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """The next batch, which is committed if the block succeeds. Otherwise the tables stay as they were."""
-        note = self.note()
+        note = self._note(self.batches())
         note["batch"] += 1
         with files.staged(self.spark, self.folder(note["batch"])) as draft, cleaned():
-            yield Change(self, draft, note)
+            yield Change(self, note, draft)
             files.write_note(self.spark, f"{draft}/{COMMIT_NOTE}", json.dumps(note))
 
     def superseded(self) -> list[str]:
         """The folders of the parts that later batches have replaced, for whoever looks after retention."""
+        last = self.batches()
+        tables = self._note(last)["tables"]
+        current = {(table, *home) for table, parts in tables.items() for home in parts["homes"] if home}
         return [
-            f"{self.folder(batch)}/{table}/{part}"
-            for table, written in self.note()["written"].items()
-            for batch in range(1, self.batches())
-            for part in _parts_in(self.spark, f"{self.folder(batch)}/{table}")
-            if written.get(part) != batch
+            f"{self.folder(batch)}/{table}/{name}"
+            for table in tables
+            for batch in range(1, last)
+            for name in _parts_in(self.spark, f"{self.folder(batch)}/{table}")
+            if (table, batch, name) not in current
         ]
 
+    def _note(self, batch: int) -> dict:
+        if not batch:
+            return {"batch": 0, "tables": {}, "remarks": {}}
+        return json.loads(files.read_note(self.spark, f"{self.folder(batch)}/{COMMIT_NOTE}"))
+
 
-class Change:
-    """One batch, which writes each table at most once. Its `store` still has the tables as they were before."""
+class Change(Snapshot):
+    """One batch, which writes each table at most once and reads what it has written. Its `store` is still as before."""
 
-    def __init__(self, store: Store, draft: str, note: dict):
-        self.store, self._draft, self._note = store, draft, note
+    def __init__(self, store: Store, note: dict, draft: str):
+        super().__init__(store, note)
+        self._draft = draft
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key. Returns them as written, so that they need not be computed again."""
@@ -114,43 +181,92 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that have one of their keys."""
-        key = list(table.key)
-        self._rewrite(table, rows, lambda stored, arrived: stored.join(arrived, key, "left_anti").unionByName(arrived))
+        self._revise(table, rows, lambda _, arrived: arrived)
 
     def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], keep: str = "true"
+        self, table: Table, rows: DataFrame, combine: _Transform, keep: str = "true", reach: _Transform | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """Combine `rows` with the stored ones, and keep those of the outcome for which `keep` holds.
+        """Combine `rows` with the stored rows of their keys, and keep those of the outcome for which `keep` holds.
 
-        `combine` reduces the table's rows key by key, and is applied to the batch on its own first. Returns the rows of
-        the touched keys as they were before, and as they are now.
+        `combine` reduces the table's rows key by key, and is applied to the batch on its own first. If it also joins
+        rows of different keys, `reach` must give all the keys that the batch can affect. Returns the rows of the
+        touched keys as they were before, and as they are now.
         """
-        return self._rewrite(table, combine(rows), lambda stored, arrived: combine(stored.union(arrived)).where(keep))
+        return self._revise(table, combine(rows), lambda old, arrived: combine(old.union(arrived)).where(keep), reach)
 
     def add_up(self, table: Table, amounts: DataFrame, keep: str = "true") -> None:
         """`merge` for a table whose columns, apart from the key, are all sums."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.key]
         self.merge(table, amounts, lambda rows: rows.groupBy(*table.key).agg(*sums), keep)
 
-    def _rewrite(
-        self, table: Table, rows: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame]
+    def _revise(
+        self,
+        table: Table,
+        rows: DataFrame,
+        revise: Callable[[DataFrame, DataFrame], DataFrame],
+        reach: _Transform | None = None,
     ) -> tuple[DataFrame, DataFrame]:
-        spark, folder = self.store.spark, f"{self._draft}/{table.name}"
-        arrived, figures = materialize_measuring(table.conform(rows), parts=F.collect_set(self._part(table)))
-        touched = {f"part={number}" for number in figures["parts"]}
-        stored = self.store.read(table, touched)
-        revised = table.conform(revise(stored, arrived)).withColumn("part", self._part(table))
-        revised.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-
-        filled, earlier = _parts_in(spark, folder), self._note["written"].get(table.name, {})
-        untouched = {part: batch for part, batch in earlier.items() if part not in touched}
-        self._note["written"][table.name] = untouched | dict.fromkeys(filled, self._note["batch"])
-        written = table.scan(spark, *(f"{folder}/{part}" for part in filled))
-        keys = arrived.select(*table.key).distinct()
-        return stored.join(keys, keys.columns, "left_semi"), written.join(keys, keys.columns, "left_semi")
-
-    def _part(self, table: Table) -> Column:
-        return F.pmod(F.xxhash64(*table.key), F.lit(self._note["parts"]))
+        parts, saved = self.parts(table), LoopState()
+        touched = F.collect_set(parts.number(table))
+        arrived = saved.save(table.conform(rows), touched=touched, rows=F.count("*"))
+        keys, figures = materialize_measuring(reach(arrived), touched=touched) if reach else (arrived, saved.figures)
+        keys, stored = keys.select(*table.key), self.read(table, figures["touched"])
+        if not figures["touched"]:
+            return stored, stored
+
+        all_rows = parts.rows + saved.figures["rows"]
+        bytes_per_row = (parts.rows * parts.bytes_per_row + saved.size()) / all_rows
+        part_rows = min(max(PART_SHARE * all_rows, MIN_PART_ROWS), MAX_PART_BYTES / bytes_per_row)
+        cuts, stored_rows = _with_new_cuts(table, parts.cuts, stored, arrived, self.store.part_rows or part_rows)
+
+        before = _having(stored, keys)
+        revised = _having(stored, keys, "left_anti").union(table.conform(revise(before, arrived)))
+        filled, written_rows = self._write(table, revised.withColumn("part", Parts(cuts).number(table)))
+
+        emptied = set(figures["touched"])
+        former = (0, *(bisect_right(parts.cuts, cut) for cut in cuts))
+        homes = [filled.get(new) if old in emptied else parts.homes[old] for new, old in enumerate(former)]
+        self._tables[table.name] = asdict(Parts(cuts, homes, parts.rows + written_rows - stored_rows, bytes_per_row))
+        metrics.record(f"{table.name}.rewritten_share", stored_rows / max(1, parts.rows))
+        return before, _having(self.read(table, filled), keys)
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[int, tuple[int, str]], int]:
+        """Write rows that have their ``part``. Returns the homes of the parts that got any, and how many there were."""
+        folder, counted = f"{self._draft}/{table.name}", Observation()
+        rows.hint("rebalance", "part").observe(counted, F.count("*").alias("rows")).write.parquet(folder, None, "part")
+        names = _parts_in(self.store.spark, folder)
+        return {int(name.removeprefix("part=")): (self.batch, name) for name in names}, counted.get["rows"]
+
+    def _folder(self, batch: int) -> str:
+        return self._draft if batch == self.batch else self.store.folder(batch)
+
+
+def _having(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    sought = keys.toDF(*(f"_{name}" for name in keys.columns))
+    return rows.join(sought, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], how)
+
+
+def _with_new_cuts(
+    table: Table, cuts: Sequence[int], stored: DataFrame, arrived: DataFrame, part_rows: float
+) -> tuple[list[int], int]:
+    """The cuts after overfull parts have been cut up, going by a sample of the keys; and the number of stored rows."""
+    one_in = max(1, int(part_rows / _SAMPLES_PER_PART))
+    drawn = F.when(F.pmod(lot(1, *table.key), F.lit(one_in)) == 0, table.places())
+    keys = stored.selectExpr(*table.key, "true AS _old").union(arrived.selectExpr(*table.key, "false"))
+    tallies = keys.select(drawn, "_old").toDF("place", "old").groupBy("place")
+    tallies = tallies.agg(F.count_if("old"), F.count_if(~F.col("old"))).collect()
+
+    sample = sorted((place, one_in * max(old, new)) for place, old, new in tallies if place is not None)
+    added = []
+    for _, entries in groupby(sample, lambda entry: bisect_right(cuts, entry[0])):
+        entries = list(entries)
+        held, left = 0, sum(rows for _, rows in entries)
+        for place, rows in entries:
+            if min(held, left) >= part_rows:
+                added.append(place)
+                held = 0
+            held, left = held + rows, left - rows
+    return sorted([*cuts, *added]), sum(old for _, old, _ in tallies)
 
 
 def _parts_in(spark: SparkSession, folder: str) -> list[str]:

@@ -26,6 +26,7 @@ PAGE_STATES = Table(
     "pages",
     "page bigint, declared_at timestamp_ntz, linked_at timestamp_ntz, in_degree bigint, is_orphan boolean",
     key=("page",),
+    place="page",
 )
 
 
@@ -47,6 +48,7 @@ PUNCTUALITY = Table(
     "punctuality",
     "hour_start timestamp_ntz, planned bigint, late bigint, early bigint, mean_abs_error double",
     key=("hour_start",),
+    place="unix_date(date(hour_start))",
 )
 
 

@@ -4,22 +4,23 @@ import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyline import metrics
 from tallyline.incremental import links, posts, trips, visits
 from tallyline.incremental.batches import apply_unseen
 from tallyline.plans import merges, ranks, streams
 from tallyline.plans.catalog import JOBS
 from tallyline.plans.definitions import sql_definition
-from tallyline.sources.feeds import read_feed
+from tallyline.sources.feeds import SCHEMAS, read_feed
 from tallyline.storage.tables import Store
 from tallyline.storage.versions import VersionedFolder
 from tests.comparison import assert_matches_sql, assert_same_rows, database
-from tests.feeds import delivered, from_vendor, report_lines, trip, write_tables, write_text
+from tests.feeds import delivered, frame, from_vendor, report_lines, trip, visit, write_tables, write_text
 from tests.parallel import side_by_side
 
 MERGES = [
@@ -43,6 +44,29 @@ def test_batches_that_ignore_delivery_order_give_the_same_table(spark, awkward,
     assert_same_rows(store.read(table).select(*expected.columns), expected.fetchall())
 
 
+def test_a_days_export_rewrites_a_small_share_of_the_posts(spark, data_root, tmp_path):
+    store, lines = Store(spark, tmp_path), read_feed(spark, data_root / "sf0.1", "post_lines")
+    apply_unseen(store, lines.where("delivered_at < '2023-12-01'"), posts.merge_posts)
+    with metrics.collect() as figures:
+        assert apply_unseen(store, lines.where("delivered_at < '2023-12-02'"), posts.merge_posts)
+    assert 0 < figures["posts.rewritten_share"] < 0.1
+
+
+def test_a_late_arrival_joins_sessions_that_began_weeks_apart_and_leaves_other_weeks_alone(spark, tmp_path):
+    def arrive(*minutes: int) -> dict:
+        lines = delivered(visit(arrival=f"{start + timedelta(minutes=minute):%m/%d/%Y %H:%M}") for minute in minutes)
+        with metrics.collect() as figures, store.change() as change:
+            visits.merge_sessions(change, frame(spark, lines, SCHEMAS["visit_lines"]))
+        return figures
+
+    store, start, week = Store(spark, tmp_path, part_rows=1), datetime(2022, 1, 1), 7 * 24 * 60
+    arrive(*range(0, 3 * week, 30), 3 * week + 30, *range(10 * week, 30 * week, week))
+    assert arrive(3 * week)["sessions.rewritten_share"] == 2 / 22
+    sessions = store.read(visits.SESSIONS).orderBy("first_arrival").collect()
+    assert len(sessions) == 21
+    assert sessions[0][1:4] == (start, start + timedelta(minutes=3 * week + 30), 3 * week // 30 + 2)
+
+
 def trips_delivered_on(days):
     return {"trip_lines": from_vendor("a", delivered((day, trip("2023-03-01 08:00:00", "0.1")) for day in days))}
 

@@ -1,6 +1,7 @@
 """Scratch space and stored tables."""
 
 import os
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -89,8 +90,8 @@ def test_a_failed_batch_changes_no_table_and_can_be_run_again(spark, tmp_path, m
 
 
 def test_a_batch_with_one_key_reads_and_rewrites_only_its_part(spark, tmp_path, monkeypatch):
-    stock = [(f"item{number}", 1) for number in range(200)]
-    book(Store(spark, tmp_path, parts=16), *stock)
+    stock = [(f"item{number}", 1) for number in range(192)]
+    book(Store(spark, tmp_path, part_rows=12), *stock)
     store, scanned, scan = Store(spark, tmp_path), [], Table.scan
     with monkeypatch.context() as patch:
         patch.setattr(Table, "scan", lambda table, spark, *paths: scanned.extend(paths) or scan(table, spark, *paths))
@@ -99,5 +100,36 @@ def test_a_batch_with_one_key_reads_and_rewrites_only_its_part(spark, tmp_path,
     (part,) = (folder.name for folder in (tmp_path / "batch-000002" / "stock").glob("part=*"))
     assert [path.split("/")[-3:] for path in scanned] == [[f"batch-00000{batch}", "stock", part] for batch in (1, 2)]
     assert store.superseded() == scanned[:1]
-    assert len(store.note()["written"]["stock"]) == 16
+    assert len(store.snapshot().parts(STOCK).homes) == 16
     assert_same_rows(store.read(STOCK), [("item0", 5), *stock[1:]])
+    assert_same_rows(store.snapshot(1).read(STOCK), stock)
+
+
+def test_parts_are_cut_as_they_grow_and_keep_every_row(spark, tmp_path):
+    table = Table("counts", "id bigint, amount bigint", key=("id",), place="id")
+    store, expected = Store(spark, tmp_path, part_rows=20), Counter()
+    batches = [
+        dict.fromkeys(range(0, 1000, 10), 1),
+        dict.fromkeys([*range(400, 500), None, -(2**63), 2**63 - 1], 2),
+        dict.fromkeys(range(600, 800, 10), -1),
+        {},
+        dict.fromkeys([*range(2000, 2100), 700, None], 3),
+    ]
+    for amounts in batches:
+        with store.change() as change:
+            change.add_up(table, frame(spark, amounts.items(), table.schema), keep="amount != 0")
+        expected.update(amounts)
+        assert_same_rows(store.read(table), (+expected).items())
+        assert store.snapshot().parts(table).rows == len(+expected)
+    sizes = [count for _, count in store.read(table).groupBy("_metadata.file_path").count().collect()]
+    assert max(sizes) < 40 and len(sizes) < 16
+    assert_same_rows(store.snapshot().lookup(table, frame(spark, [410, 610, None], "id bigint")), [(410, 3), (None, 5)])
+
+
+def test_only_the_rows_of_touched_keys_are_combined(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    book(store, ("nut", 1), ("bolt", 1))
+    with store.change() as change:
+        tenfold = (10 * F.sum("amount")).alias("amount")
+        change.merge(STOCK, frame(spark, [("nut", 2)], STOCK.schema), lambda rows: rows.groupBy("item").agg(tenfold))
+    assert_same_rows(store.read(STOCK), [("nut", 210), ("bolt", 1)])

@@ -4,7 +4,10 @@ A ledger has an entry for every line that has been taken. So a line is found whe
 delivery time, and none is taken twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import digest
@@ -32,17 +35,23 @@ def pending_batches(
     """
     if count < 1:
         raise ValueError(f"the number of batches must be positive, not {count}")
-    lines, by_id = _with_ledger_entries(spark, inputs, feed)
-    if not ledger.isEmpty():
-        lines = materialize(_with_unseen_ids(lines, ledger) if by_id else _added_copies(lines, ledger))
+    lines = _pending_lines(spark, inputs, feed, ledger)
     if "delivered_at" in lines.columns:
         quantiles = F.percentile_approx("delivered_at", [step / count for step in range(1, count + 1)])
         ends = lines.select("delivered_at").distinct().agg(quantiles).first()[0] or []
         batch = sum((F.expr(f"int(delivered_at > TIMESTAMP_NTZ '{end}')") for end in ends[:-1]), F.lit(0))
     else:
         batch = F.pmod(F.xxhash64("known_content"), F.lit(count))
-    lines.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
-    return [path for number in range(count) if files.exists(spark, path := f"{folder}/batch={number}")]
+    return list(_written_batches(lines, batch, count, folder).values())
+
+
+def pending_periods(
+    spark: SparkSession, inputs: Inputs, feed: str, ledger: DataFrame, cut_offs: Sequence[datetime], folder: str
+) -> dict[int, str]:
+    """Like `pending_batches`, with a batch for each period that has lines. Period n is from the nth cut-off on."""
+    passed = (F.expr(f"int(delivered_at >= TIMESTAMP_NTZ '{cut_off}')") for cut_off in cut_offs)
+    lines = _pending_lines(spark, inputs, feed, ledger)
+    return _written_batches(lines, sum(passed, F.lit(0)), len(cut_offs) + 1, folder)
 
 
 def apply_batch(store: Store, batch: DataFrame, merge: Merge) -> None:
@@ -62,6 +71,19 @@ def apply_unseen(store: Store, lines: DataFrame, merge: Merge) -> bool:
     return bool(figures["lines"])
 
 
+def _pending_lines(spark: SparkSession, inputs: Inputs, feed: str, ledger: DataFrame) -> DataFrame:
+    lines, by_id = _with_ledger_entries(spark, inputs, feed)
+    if ledger.isEmpty():
+        return lines
+    return materialize(_with_unseen_ids(lines, ledger) if by_id else _added_copies(lines, ledger))
+
+
+def _written_batches(lines: DataFrame, batch: Column, count: int, folder: str) -> dict[int, str]:
+    lines.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+    paths = {number: f"{folder}/batch={number}" for number in range(count)}
+    return {number: path for number, path in paths.items() if files.exists(lines.sparkSession, path)}
+
+
 def _with_ledger_entries(spark: SparkSession, inputs: Inputs, feed: str) -> tuple[DataFrame, bool]:
     """A feed's rows with the ledger's columns, and whether they are known by their ids."""
     lines = read_feed(spark, inputs, feed, file_column="known_file")

@@ -4,16 +4,21 @@ Each applies, in so many `batches`, the lines that it has not applied to the sam
 delivered. So the same call backfills a new table, finishes an interrupted run, and takes in the latest deliveries.
 """
 
+from datetime import datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.incremental import links, posts, trips, visits
-from tallyline.incremental.batches import LEDGER, apply_batch, pending_batches
+from tallyline import metrics
+from tallyline.incremental import links, posts, ranks, trips, visits
+from tallyline.incremental.batches import LEDGER, apply_batch, pending_batches, pending_periods
+from tallyline.operators.graph.residual_push import PushSettings
 from tallyline.operators.trips import AVG_TIP
 from tallyline.sinks.outputs import Output, output_folder
 from tallyline.sources.feeds import Inputs
 from tallyline.storage.files import TemporaryFolder
 from tallyline.storage.scratch import cleaned, shared_folder
-from tallyline.storage.tables import Merge, Store
+from tallyline.storage.tables import Change, Merge, Store
 
 
 def _catch_up(store: Store, inputs: Inputs, feed: str, batches: int, merge: Merge, newest_first: bool = False) -> None:
@@ -48,6 +53,44 @@ def link_recrawl_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3,
     return store.read(links.DEGREES).drop("delivered_at")
 
 
+def pagerank_refresh(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    cut_offs: str = "2023-05-01,2023-06-01",
+    damping: float = PushSettings.damping,
+    tolerance: float = PushSettings.tolerance,
+    max_rounds: int = PushSettings.max_rounds,
+    output: Output = None,
+) -> DataFrame:
+    """Keep PageRank current as pages are crawled and recrawled, by correcting the stored ranks where links changed.
+
+    The new lines are taken in stages, which end at the comma-separated `cut_offs`; the last is open. Returns the ranks
+    as stored after each stage, each within a relative `tolerance` of its true value. A line that turns up after a later
+    stage has begun counts from that one on. A refresh that needs more than `max_rounds` fails and changes nothing.
+    """
+    settings = PushSettings(damping, tolerance, max_rounds)
+    ends = sorted(datetime.fromisoformat(end.strip()) for end in cut_offs.split(",") if end)
+    store = Store(spark, output_folder(spark, output, "pagerank_refresh"))
+
+    def refresh(stage: int, change: Change, lines: DataFrame) -> None:
+        for name, value in ranks.merge_ranks(change, lines, settings).items():
+            metrics.record(f"pagerank_refresh.stage_{stage}.{name}", value)
+        closed = change.remarks.setdefault("last_batches_of_stages", [])
+        closed.extend([change.batch - 1] * (stage - 1 - len(closed)))
+
+    with TemporaryFolder(spark, shared_folder(spark)) as staging, cleaned():
+        pending = pending_periods(spark, inputs, "link_lines", store.read(LEDGER), ends, f"{staging.path}/batches")
+        for period, batch in pending.items():
+            apply_batch(store, spark.read.parquet(batch), partial(refresh, period + 1))
+    closed = dict(enumerate(store.snapshot().remarks.get("last_batches_of_stages", [])[: len(ends)], 1))
+    stages = (
+        ranks.stored_ranks(store.snapshot(closed.get(stage))).selectExpr(f"{stage} AS stage", "*")
+        for stage in range(1, len(ends) + 2)
+    )
+    return reduce(DataFrame.union, stages)
+
+
 def visitor_history_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep the visitor histories, counting a line once however often it is sent."""
     store = Store(spark, output_folder(spark, output, "visitor_history_merge"))

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
+from tallyline.operators.as_of import as_of_join
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import first_rows, top_per_group, value_at
 from tallyline.operators.versions import versions
-from tallyline.storage.scratch import materialize_measuring
+from tallyline.storage.scratch import materialize, materialize_measuring
 
 # The two post types that make up a thread.
 QUESTION = 1
@@ -193,3 +194,23 @@ def tag_monthly_questions(posts: DataFrame) -> DataFrame:
         .where("questions > 0")
         .selectExpr("tag", "explode(sequence(month, until, INTERVAL 1 MONTH)) AS month_start", "questions", "accepted")
     )
+
+
+def answers_with_question_state(posts: DataFrame) -> DataFrame:
+    """Every answer line with its question's latest line of the same or an earlier delivery.
+
+    ``status`` is ``known`` if there is one, ``early`` if the question only came later, and ``orphan`` if it never did.
+    """
+    state = ["tag", "score", "accepted_answer_id"]
+    thread = f"IF(post_type = {QUESTION}, post_id, parent_id) AS question_id"
+    lines = materialize(posts.selectExpr("post_type", thread, "delivered_at", "line_id", "post_id", *state))
+    answers = lines.where(f"post_type = {ANSWER}").drop("post_type", *state)
+    questions = lines.where(f"post_type = {QUESTION}").drop("post_type", "post_id")
+    return as_of_join(answers, questions, ["question_id"], "delivered_at", tie_break=["line_id"]).selectExpr(
+        "line_id AS answer_line_id",
+        "post_id AS answer_id",
+        "question_id",
+        "CASE WHEN before IS NOT NULL THEN 'known' WHEN after IS NOT NULL THEN 'early' ELSE 'orphan' END AS status",
+        "before.line_id AS question_line_id",
+        *(f"before.{name}" for name in state),
+    )

@@ -28,15 +28,15 @@ class Adjacency:
     """Each page's neighbours in one direction, as stored rows (page, targets).
 
     `hubs` is (page, shards) for the pages whose list is cut up, or None if there are none. With hubs, the rows also
-    have a ``shard``. `link_count` is roughly the number of entries.
+    have a ``shard``. `link_count` is roughly the number of entries; without it, the rows stay partitioned as they are.
     """
 
-    def __init__(self, lists: DataFrame, hubs: DataFrame | None, link_count: int):
+    def __init__(self, lists: DataFrame, hubs: DataFrame | None, link_count: int = 0):
         self.lists = lists
-        self._hubs = hubs
-        self._key = ["page"] if hubs is None else ["page", "shard"]
+        self.hubs = hubs
+        self.key = ["page"] if hubs is None else ["page", "shard"]
         tasks = shuffle_partitions(lists.sparkSession)
-        spread = lists.repartition(tasks, *self._key) if link_count >= tasks * LINKS_WORTH_A_TASK else lists
+        spread = lists.repartition(tasks, *self.key) if link_count >= tasks * LINKS_WORTH_A_TASK else lists
         # A merge join keeps the partitioning of the previous hop's aggregate, so a hop takes a single shuffle.
         self._join_side = spread.hint("merge")
 
@@ -56,7 +56,7 @@ class Adjacency:
     def gather(self, state: DataFrame, senders: str = "true") -> DataFrame:
         """Like `send` for the rows where `senders` holds, and every page also gets its own row, with ``own`` set."""
         payload = [name for name in state.columns if name != "page"]
-        first_shard = "true" if self._hubs is None else "shard = 0"
+        first_shard = "true" if self.hubs is None else "shard = 0"
         receivers = f"IF({senders} AND targets IS NOT NULL, concat(array(page), targets), array(page))"
         return (
             self._with_targets(state, "left")
@@ -66,10 +66,10 @@ class Adjacency:
         )
 
     def _with_targets(self, state: DataFrame, how: str) -> DataFrame:
-        if self._hubs is not None:
+        if self.hubs is not None:
             every_shard = F.expr("explode(sequence(0, nvl(shards, 1) - 1))")
-            state = state.join(self._hubs, "page", "left").withColumn("shard", every_shard).drop("shards")
-        return state.join(self._join_side, self._key, how)
+            state = state.join(self.hubs, "page", "left").withColumn("shard", every_shard).drop("shards")
+        return state.join(self._join_side, self.key, how)
 
 
 class LinkGraph:
@@ -100,6 +100,11 @@ class LinkGraph:
         """(page, declared, in_degree, out_degree) for every id seen."""
         return self._census[0]
 
+    @property
+    def totals(self) -> dict[str, int]:
+        """The numbers of ``pages``, ``declared`` pages and ``links``, and of the hubs in each direction."""
+        return self._census[1]
+
     @property
     def page_count(self) -> int:
         """The number of ids seen."""

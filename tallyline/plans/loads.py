@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.fields import digest
 from tallyline.operators import deliveries
-from tallyline.sinks.outputs import Output, output_folder
+from tallyline.operators.graph.bucketed import link_profiles, store_graph
+from tallyline.sinks.outputs import Output, new_output_folder, output_folder
 from tallyline.sinks.quarantine import RECORDS, write_with_quarantine
 from tallyline.sources.feeds import Inputs, read_feed
+from tallyline.sources.graphs import read_graph
 from tallyline.sources.layouts import LINKS, NAMED_LINKS, POSTS, TRIPS, VISITS, Layout
 from tallyline.storage import files
-from tallyline.storage.scratch import write_table
+from tallyline.storage.scratch import cleaned, write_table
 
 CURRENT = "current"
 
@@ -68,6 +70,19 @@ def load_link_graph(spark: SparkSession, inputs: Inputs, *, text_ids: bool = Fal
     return stored.union(unlinked.selectExpr("line_id", "0", "page", "NULL"))
 
 
+def store_link_graph(
+    spark: SparkSession, inputs: Inputs, *, buckets: int | None = None, output: Output = None, strict: bool = False
+) -> DataFrame:
+    """Store ``link_lines`` in a new folder as bucketed, sorted tables, which graph jobs then join without a shuffle.
+
+    Give such a job the folder as its ``link_lines``. Returns each page's degrees and distinct sources, targets and
+    neighbours, joined from the stored tables.
+    """
+    folder = new_output_folder(spark, output, "store_link_graph")
+    with cleaned():
+        return link_profiles(store_graph(read_graph(spark, inputs, strict=strict), folder, buckets))
+
+
 def _verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The lines of the four delivered feeds with their verdicts. A digest stands in for the text."""
     feeds = (

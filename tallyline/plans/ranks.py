@@ -1,5 +1,7 @@
 """Jobs that rank pages by iteration: PageRank in its forms, and hubs and authorities."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallyline import metrics
 from tallyline.incremental.pagerank import run_or_resume
 from tallyline.operators.graph import pagerank as ranking
 from tallyline.operators.graph.adjacency import LinkGraph
+from tallyline.operators.graph.bucketed import BucketedGraph, store_graph
 from tallyline.operators.words import titles_by_page
 from tallyline.plans import report_formats
 from tallyline.sinks.outputs import Output, new_output_folder, output_folder
@@ -85,6 +88,24 @@ def pagerank_converged(
     return ranks
 
 
+def pagerank_damping_sweep(
+    spark: SparkSession, inputs: Inputs, *, percentages: str = "50,80,100", iterations: int = 10, output: Output = None
+) -> DataFrame:
+    """Rank ``link_lines`` under several dampings, given as `percentages`, to show whose rank hinges on that choice.
+
+    All runs join the same stored graph (see `store_link_graph`). Unless the feed is one, it is written to `output`.
+    """
+    chosen = sorted({int(percent) for percent in percentages.split(",")})
+    graph = read_graph(spark, inputs)
+    if not isinstance(graph, BucketedGraph):
+        graph = store_graph(graph, new_output_folder(spark, output, "pagerank_damping_sweep"))
+    runs = (
+        ranking.pagerank(graph, iterations, percent / 100).selectExpr("page", f"{percent} AS damping_percent", "rank")
+        for percent in chosen
+    )
+    return reduce(DataFrame.union, runs)
+
+
 def league_pagerank(spark: SparkSession, inputs: Inputs, *, iterations: int = 10, damping: float = 0.8) -> DataFrame:
     """Rank all pages for a reader who always starts again from a page of the league."""
     return ranking.personalized_pagerank(read_graph(spark, inputs), read_league(spark, inputs), iterations, damping)

@@ -5,11 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 SETTINGS = {
     # Adaptive execution sizes shuffles, broadcasts the sides it has measured as small and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join need not sort the buckets of a stored graph again.
+    SORTED_BUCKETS: "true",
     # Recording a Python call site for every column expression makes iterative plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets the iterations of a loop share their generated code, which is then compiled and warmed up only once.

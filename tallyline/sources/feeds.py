@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
+from tallyline.operators.graph.bucketed import holds_graph
 from tallyline.sources.numbering import places, with_line_numbers
 from tallyline.storage import files
 
@@ -66,6 +67,8 @@ def read_feed(spark: SparkSession, inputs: Inputs, feed: str, *, file_column: st
     if is_table(spark, path):
         rows = spark.read.schema(SCHEMAS[feed]).parquet(path)
         return rows.withColumn(file_column, F.lit("")) if file_column else rows
+    if holds_graph(spark, path):
+        raise ValueError(f"{path} is a stored graph, but this job needs the lines of {feed}")
     names, derived = [column.split()[0] for column in SCHEMAS[feed].split(",")], _columns_from_files()
     if path.endswith(".tsv") and feed == "title_lines":
         derived["page"], derived["line"] = _key_and_value()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.graph.adjacency import LinkGraph
+from tallyline.operators.graph.bucketed import BucketedGraph, holds_graph
 from tallyline.sources.checked import CheckedScan
-from tallyline.sources.feeds import Inputs
+from tallyline.sources.feeds import Inputs, locate
 from tallyline.sources.layouts import LINKS, Layout
 
 
@@ -19,6 +20,11 @@ def scan_lists(spark: SparkSession, inputs: Inputs, layout: Layout = LINKS, *, s
 
 
 def read_graph(spark: SparkSession, inputs: Inputs, layout: Layout = LINKS, *, strict: bool = False) -> LinkGraph:
-    """Parse the lines once and store them, for work that passes over the graph several times."""
+    """Parse the lines once and store them, for work that passes over the graph several times.
+
+    If the feed's path is that of a stored graph, nothing is parsed and the graph is read where it lies.
+    """
+    if holds_graph(spark, path := locate(spark, inputs, layout.feed)):
+        return BucketedGraph(spark, path)
     scan = scan_lists(spark, inputs, layout, strict=strict)
     return LinkGraph(scan.finish(scan.records.select("page", "targets")))

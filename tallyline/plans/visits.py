@@ -4,10 +4,13 @@ A visitor is the last, first and middle name, and a host the last and first name
 spaces. Unless a job says otherwise, a line that was sent twice counts twice.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import names, sampling, visits
+from tallyline.operators import audiences, names, sampling, visits
+from tallyline.operators.routes import frequent_routes
 from tallyline.plans import report_formats
 from tallyline.sinks.outputs import Output, new_output_folder
 from tallyline.sources.checked import CheckedScan
@@ -17,6 +20,7 @@ from tallyline.storage.scratch import write_table
 
 _RAW_TIMES = ("arrival_raw", "appointment_raw")
 _TIMES = ("arrival_ts", "appointment_ts")
+_APPOINTMENT = ("visitor", "host", "appointment_ts")
 
 
 def visit_sample(
@@ -98,6 +102,15 @@ def co_visitors(spark: SparkSession, inputs: Inputs, *, min_bookings: int = 2) -
     return visits.co_visitors(VISITS.read(spark, inputs, "visitor", "booking"), min_bookings)
 
 
+def visitor_routes(spark: SparkSession, inputs: Inputs, *, min_visitors: int = 5, one_in: int = 2000) -> DataFrame:
+    """Find the routes from host to host that at least `min_visitors`, and `one_in` so many of all visitors, follow.
+
+    Appointments count whether or not the visitor came, and other appointments may lie between those of a route.
+    """
+    calls = VISITS.read(spark, inputs, *_APPOINTMENT).select(*_APPOINTMENT)
+    return frequent_routes(calls, min_visitors, Fraction(1, one_in)).withColumnRenamed("followers", "visitors")
+
+
 def building_peak_occupancy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find when each building was fullest on each day, and how many visitors were inside."""
     return visits.peak_occupancy(VISITS.read(spark, inputs, "building", "arrival_ts", "exit_ts"))
@@ -132,3 +145,29 @@ def approx_distinct_visitors(spark: SparkSession, inputs: Inputs, *, output: Out
     log = VISITS.read(spark, inputs, "visitor", "host", "appointment_ts")
     sketches = write_table(visits.monthly_visitor_sketches(log), folder)
     return visits.distinct_visitors(sketches, F.expr("left(string(month_start), 7)"), F.lit("all"))
+
+
+def approx_shared_visitors(
+    spark: SparkSession, inputs: Inputs, *, hosts: int = 20, precision: int = 14, output: Output = None
+) -> DataFrame:
+    """Store a visitor sketch per host and per month, and estimate the visitors that two of them share or have alone.
+
+    Every two months and every two of the busiest `hosts` are compared. `compare_audiences` does so for any others.
+    """
+    folder = new_output_folder(spark, output, "approx_shared_visitors")
+    sketches = audiences.audience_sketches(VISITS.read(spark, inputs, *_APPOINTMENT), precision)
+    stored = write_table(sketches.sortWithinPartitions("kind", "name"), folder)
+    return audiences.overlaps(stored, audiences.leading_pairs(stored, hosts))
+
+
+def compare_audiences(
+    spark: SparkSession, inputs: str, *, kind: str = audiences.HOST, group_a: str = "", group_b: str = ""
+) -> DataFrame:
+    """Compare the visitors of two hosts, or of two months such as 2022-03, without reading the log.
+
+    `inputs` is the folder of sketches that `approx_shared_visitors` wrote.
+    """
+    if kind not in (audiences.HOST, audiences.MONTH):
+        raise ValueError(f"kind must be {audiences.HOST} or {audiences.MONTH}, not {kind!r}")
+    pair = spark.range(1).select(*map(F.lit, (kind, group_a, group_b))).toDF("kind", "group_a", "group_b")
+    return audiences.overlaps(spark.read.parquet(str(inputs)).where(F.col("name").isin(group_a, group_b)), pair)

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
+from tallyline.operators.bootstrap import win_chances
+from tallyline.operators.change_points import steady_periods
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import running_total, value_at
 from tallyline.storage.scratch import materialize
 
 AVG_TIP = "double(tip_sum) / trips AS avg_tip"
 _SLOT = ("weekday", "hour")
+_AS_TRIPS = {"count": "trips", "mean": "avg_tip"}
 
 
 def tip_totals() -> tuple[Column, Column]:
@@ -246,3 +249,14 @@ def delivery_lags(trips: DataFrame) -> DataFrame:
             F.max("days").alias("max_days"),
         )
     )
+
+
+def best_day_confidence(trips: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """(hour, weekday, trips, avg_tip, std_error, win_chance): how likely each weekday is to be its hour's best."""
+    return win_chances(_with_slot(trips), ["hour"], "weekday", "tip", resamples, seed).withColumnsRenamed(_AS_TRIPS)
+
+
+def zone_tip_periods(trips: DataFrame, min_dates: int, penalty: float) -> DataFrame:
+    """(pickup_zone, period, first_date, last_date, trips, avg_tip): the periods in which a zone's tips were steady."""
+    periods = steady_periods(trips, "pickup_zone", clock.date_of("dropoff_ts"), "tip", min_dates, penalty)
+    return periods.withColumnsRenamed(_AS_TRIPS)

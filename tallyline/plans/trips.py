@@ -54,6 +54,16 @@ def best_tip_day(spark: SparkSession, inputs: Inputs, *, strict: bool = False) -
     return scan.finish(best).orderBy("vendor", "hour")
 
 
+def best_tip_day_confidence(spark: SparkSession, inputs: Inputs, *, resamples: int = 1000, seed: int = 0) -> DataFrame:
+    """Tell how sure each hour's best weekday is: every weekday's chance of coming first, and its standard error."""
+    return trips.best_day_confidence(TRIPS.read(spark, inputs, *_TIPS), resamples, seed)
+
+
+def zone_tip_shifts(spark: SparkSession, inputs: Inputs, *, min_dates: int = 7, penalty: float = 2.0) -> DataFrame:
+    """Find the dates on which a pickup zone's average tip shifted. A higher `penalty` asks for clearer shifts."""
+    return trips.zone_tip_periods(TRIPS.read(spark, inputs, *_TIPS, "pickup_zone"), min_dates, penalty)
+
+
 def tip_cube(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give trips and average tips by vendor, weekday and hour, with every subtotal."""
     return trips.tip_cube(TRIPS.read(spark, inputs, *_TIPS))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.graph import connectivity, degrees, similarity
+from tallyline.operators.graph.betweenness import bridge_pages
 from tallyline.operators.graph.communities import communities
+from tallyline.operators.graph.cores import core_numbers
 from tallyline.operators.joins import attach
 from tallyline.plans import report_formats
 from tallyline.sinks.outputs import Output, new_output_folder
@@ -116,6 +118,16 @@ def league_distance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return connectivity.distances_to(read_graph(spark, inputs), read_league(spark, inputs))
 
 
+def league_bridge_pages(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the pages that the shortest paths between league pages pass through, and their share of those paths."""
+    return bridge_pages(read_graph(spark, inputs), read_league(spark, inputs))
+
+
+def page_core_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give each page its core number, which tells the densely linked heart from pages that only collect links."""
+    return core_numbers(read_graph(spark, inputs))
+
+
 def approx_page_reach(spark: SparkSession, inputs: Inputs, *, hops: int = 3) -> DataFrame:
     """Estimate from how many pages each page is at most `hops` clicks away."""
     return connectivity.approx_reach(read_graph(spark, inputs), hops)

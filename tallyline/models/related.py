@@ -1,55 +1,106 @@
 """The books that are closest to each book in vocabulary, by the cosine of their TF-IDF vectors.
 
-Books are never all compared with each other. Each word has a few champions, the books in which it weighs most. A book
-adds up its products with the champions of its words, and the most promising of them are then compared with it exactly.
-Some books are also compared with all others, and the search is widened until it does nearly as well on those.
+Each word has a few champions, the books in which it weighs most. A book adds up its products with the champions of its
+words, and the most promising of them are then compared with it exactly. Some books are also compared with all others,
+and the search is widened until it finds enough of their true neighbours.
+
+For the exact result, one such search tells each book what similarity a neighbour must reach. The book then meets all
+books that use any of its words, except the commonest words, which together are too light to reach that.
 """
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import metrics
 from tallyline.functions.draws import lot
-from tallyline.operators.joins import attach
+from tallyline.operators.joins import attach, tiled_join
 from tallyline.operators.ranking import top_per_group
 from tallyline.storage.scratch import materialize
 
-# The champions of a word, and a book's exact comparisons, per recommendation; and the factor by which they are raised.
+# At first, a word has so many champions per recommendation, and a book so many exact comparisons.
 FIRST_BREADTH = 3
-WIDENING = 4
 
-AUDITED_BOOKS = 64
+AUDITED_BOOKS = 128
 
-# The share of the audited books' best possible similarities that the search must reach.
+# The share of the audited books' best possible similarities that the search must reach, whatever the wanted recall.
 REQUIRED_QUALITY = 0.96
 
+# Similarities within this distance may round to the same six decimals.
+_TIE = 2e-6
+
 _PAIR = ("book_id", "related_book_id")
 
 
-def related_books(scores: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
+def related_books(scores: DataFrame, n: int = 5, recall: float = 0.95, seed: int = 0) -> DataFrame:
     """(book_id, related_book_id, similarity, position), from the `scores` (book_id, word, books, score).
 
     A book that shares a word of positive score with another gets 1 to `n` rows, with exact similarities. Those that
-    agree to six decimals tie, and the greater id wins.
+    agree to six decimals tie, and the greater id wins. The audited books get at least the share `recall` of their true
+    neighbours, or of books that tie with them. With a `recall` of 1, every book gets exactly its true neighbours.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError(f"recall must lie between 0 and 1, not {recall}")
     telling = materialize(scores.where("score > 0"))
     norm = F.expr("sqrt(sum(score * score)) AS norm")
     sizes = materialize(telling.groupBy("book_id").agg(norm, F.count("*").alias("size")))
     shared = attach(telling.where("books > 1"), sizes, ["book_id"])
-    entries = materialize(shared.selectExpr("book_id", "word", "score / norm AS weight"))
+    entries = materialize(shared.selectExpr("book_id", "word", "score / norm AS weight", "books"))
 
-    audited = materialize(entries.select("book_id").distinct().orderBy(lot(seed, "book_id")).limit(AUDITED_BOOKS))
-    possible = _total(_best(_products(entries.join(audited, "book_id", "left_semi"), entries), n))
-    breadth = FIRST_BREADTH * n
-    while True:
-        champions = top_per_group(entries, ["word"], breadth, F.desc("weight"), lot(seed, "book_id", "word"))
+    def searched(widening: int) -> DataFrame:
+        breadth = FIRST_BREADTH * n * widening
+        champions = top_per_group(entries, ["word"], breadth * widening, F.desc("weight"), lot(seed, "book_id", "word"))
         promising = _best(_products(entries, champions), breadth)
-        found = materialize(_best(_cosines(promising.select(*_PAIR), entries, sizes), n))
-        quality = _total(found.join(audited, "book_id", "left_semi")) / possible if possible else 1.0
-        if quality >= REQUIRED_QUALITY:
+        return materialize(_best(_cosines(promising.select(*_PAIR), entries, sizes), n))
+
+    if recall == 1:
+        return _best(_cosines(_contenders(searched(1), entries, n), entries, sizes), n)
+
+    audited = materialize(entries.select("book_id").distinct().orderBy(lot(seed, "book_id")).limit(AUDITED_BOOKS))
+    truth = materialize(_best(_products(entries.join(audited, "book_id", "left_semi"), entries), n))
+    for doublings in itertools.count():
+        found = searched(2**doublings)
+        recalled, quality = _audit(found, truth)
+        if recalled >= recall and quality >= REQUIRED_QUALITY:
+            metrics.record("related_books.audited_recall", recalled)
             metrics.record("related_books.audited_quality", quality)
             return found
-        breadth *= WIDENING
+
+
+def _audit(found: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The shares that were `found` of the audited books' true neighbours, and of the sum of their similarities."""
+    possible = truth.groupBy("book_id").agg(F.count("*"), F.sum("similarity"), F.min(F.round("similarity", 6)))
+    per_book = found.join(possible.toDF("book_id", "neighbours", "best", "last"), "book_id")
+    per_book = per_book.groupBy("book_id", "neighbours", "best").agg(
+        F.expr("count_if(round(similarity, 6) >= last) AS hits"), F.expr("sum(similarity) AS reached")
+    )
+    return tuple(per_book.selectExpr("nvl(sum(hits) / sum(neighbours), 1)", "nvl(sum(reached) / sum(best), 1)").first())
+
+
+def _contenders(found: DataFrame, entries: DataFrame, n: int) -> DataFrame:
+    """All pairs whose similarity may reach that of the book's nth one `found`.
+
+    Words whose weights have the norm x add at most x to any similarity. A book leaves out its commonest words, in
+    classes by powers of two, for as long as that stays below half of what it needs.
+    """
+    needs = found.where(f"position = {n}").selectExpr("book_id", f"similarity - {_TIE} AS needed")
+    classed = entries.withColumn("commonness", F.floor(F.log2("books")))
+    commonest_first = Window.partitionBy("book_id").orderBy(F.desc("commonness"))
+    left_out = materialize(
+        classed.groupBy("book_id", "commonness")
+        .agg(F.sqrt(F.sum(F.expr("sum(weight * weight)")).over(commonest_first)).alias("norm"))
+        .join(needs, "book_id")
+        .where("norm < needed / 2")
+        .groupBy("book_id")
+        .agg(F.min("commonness").alias("left_out_from"), F.max("norm").alias("norm"))
+    )
+    own = attach(classed, left_out, ["book_id"], "left").where("left_out_from IS NULL OR commonness < left_out_from")
+    sides = own.select(*entries.columns), entries.toDF("related_book_id", "word", "other_weight", "books")
+    met = tiled_join(*sides, ["word"], ids=_PAIR, sizes=("books", "books")).where("book_id != related_book_id")
+    partial = met.groupBy(*_PAIR).agg(F.expr("sum(weight * other_weight) AS similarity"))
+    limits = needs.join(left_out, "book_id", "left").selectExpr("book_id", "needed - nvl(norm, 0) AS needed")
+    return attach(partial, limits, ["book_id"], "left").where("similarity >= nvl(needed, 0)").select(*_PAIR)
 
 
 def _products(own: DataFrame, others: DataFrame) -> DataFrame:
@@ -69,8 +120,9 @@ def _cosines(pairs: DataFrame, entries: DataFrame, sizes: DataFrame) -> DataFram
         f"IF({in_order}, book_id, related_book_id) AS shorter",
         f"IF({in_order}, related_book_id, book_id) AS longer",
     )
-    wanted = directed.join(entries.toDF("shorter", "word", "weight"), "shorter")
-    met = attach(wanted, entries.toDF("longer", "word", "other_weight"), ["longer", "word"])
+    weights = entries.drop("books")
+    wanted = directed.join(weights.toDF("shorter", "word", "weight"), "shorter")
+    met = attach(wanted, weights.toDF("longer", "word", "other_weight"), ["longer", "word"])
     return met.groupBy(*_PAIR).agg(F.expr("sum(weight * other_weight) AS similarity"))
 
 

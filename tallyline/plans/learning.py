@@ -74,10 +74,13 @@ def book_topics(
     return described.select("book_id", "topic", "share", "leading_words")
 
 
-def related_books(spark: SparkSession, inputs: Inputs, *, n: int = 5, seed: int = 0) -> DataFrame:
-    """Recommend for each book up to `n` others that use the same uncommon words."""
+def related_books(spark: SparkSession, inputs: Inputs, *, n: int = 5, recall: float = 0.95, seed: int = 0) -> DataFrame:
+    """Recommend for each book up to `n` others that use the same uncommon words.
+
+    The share `recall` of the truly closest books is found, as measured on a sample. With 1, the result is exact.
+    """
     words = read_word_rules(spark, inputs).words(read_feed(spark, inputs, "book_lines"), "book_id")
-    return related.related_books(tf_idf(words), n, seed)
+    return related.related_books(tf_idf(words), n, recall, seed)
 
 
 def zone_demand_forecast(

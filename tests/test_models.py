@@ -271,6 +271,34 @@ def test_the_search_for_related_books_widens_until_its_audit_passes(spark, tmp_p
     assert_same_rows(found, [(book, float(best)) for book, best in zip(books, exact.max(axis=1)) if book < 12])
 
 
+def zipf_library(folder, books: int):
+    """Made-up books without any subject, which leaves the search little to go by; one has many copies."""
+    random_words = np.random.default_rng(books).zipf(1.15, (books, 40)) % 5000
+    lines = [(book, " ".join(f"w{word}" for word in random_words[max(book, 8)])) for book in range(books)]
+    lines += [(-1, "alone"), (-2, "two"), (-3, "two")]
+    return write_tables(folder, {"book_lines": in_books(lines), **WORD_RULES})
+
+
+def true_neighbours(inputs) -> list[tuple]:
+    books, exact = cosines(inputs)
+    closest = np.lexsort((np.broadcast_to(books, exact.shape), exact.round(6)))[:, :-6:-1]
+    ranked = ((own, other, place) for own, others in enumerate(closest) for place, other in enumerate(others, 1))
+    return [(books[a], books[b], float(exact[a, b]), place) for a, b, place in ranked if exact[a, b]]
+
+
+def test_related_books_can_be_exact(spark, tmp_path):
+    inputs = zipf_library(tmp_path, 600)
+    assert_same_rows(learning.related_books(spark, inputs, recall=1), true_neighbours(inputs))
+
+
+def test_related_books_report_their_recall_and_reach_it_in_a_large_library(spark, tmp_path):
+    inputs = zipf_library(tmp_path, 2500)
+    with metrics.collect() as figures:
+        found = {row[:2] for row in learning.related_books(spark, inputs).collect()}
+    recall = np.mean([row[:2] in found for row in true_neighbours(inputs)])
+    assert recall >= 0.9 and figures["related_books.audited_recall"] == pytest.approx(recall, abs=0.04)
+
+
 def test_pickups_are_forecast_much_better_than_by_repeating_last_week(spark, data_root):
     hourly = "SELECT pickup_zone, date_trunc('hour', pickup_ts), count(*) FROM trips WHERE {} GROUP BY ALL"
     counts = sql_rows(data_root / "sf0.1", "trips", hourly.format("pickup_zone IS NOT NULL AND pickup_ts IS NOT NULL"))

@@ -6,7 +6,7 @@ documents. Scoring covers every byte of every document, in the scan and without
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyline import metrics
@@ -14,6 +14,7 @@ from tallyline.functions.draws import lot
 from tallyline.llm.byte_network import ByteNetwork, fit
 from tallyline.llm.texts import text_ranges, utf8
 from tallyline.operators.joins import broadcast_if_small
+from tallyline.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 6_000
 MAX_TRAINING_BYTES = 32 * 2**20
@@ -21,6 +22,7 @@ MAX_TRAINING_BYTES = 32 * 2**20
 # A document is accepted from this score on.
 ACCEPTED_SCORE = 0.3
 
+_LONG_SHARE = 256
 _BYTES_SCORED_AT_ONCE = 2**21
 
 
@@ -37,36 +39,59 @@ def train(
 ) -> ByteNetwork:
     """Fit the network on a random sample of at most `max_rows` whole labelled texts and `max_bytes` bytes.
 
+    Examples are chosen by id, label and length, and only the chosen texts are gathered. A text that does not fit into
+    the bytes that are left is skipped, and the choice goes on. Texts of more than a 256th of `max_bytes` come last, so
+    a few very long ones cannot crowd out the rest. One of more than `max_bytes` is never learned from, though it is
+    scored like any other. Raises ValueError if both labels occur but the bounds leave room for only one of them.
+
     `labels` has the id and a label of 0 or 1. Other labels, null ids and ids whose labels disagree are not learned
-    from, and repeated rows count once. Without examples of both labels, the network gives every text their smoothed
-    share, which is 0.5 if there are none. The same rows and seed give the same network, however they are partitioned.
+    from, and repeated rows count once. Unless both labels occur, the network gives every text their smoothed share,
+    which is 0.5 for an empty table. The same rows and seed give the same network, however they are partitioned.
     """
     doc_id, label = F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label")
-    by_lot = [lot(seed, "doc_id"), "doc_id"]
-    chosen = (
+    labelled = (
         labels.select(doc_id, label)
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
-        .where("label IN (0, 1)")
         .join(docs.select(doc_id).distinct(), "doc_id", "left_semi")
-        .orderBy(*by_lot)
-        .limit(max_rows)
     )
-    texts = docs.select(doc_id, utf8(text_column).alias("text")).where(F.octet_length("text") <= max_bytes)
-    examples = texts.join(broadcast_if_small(chosen, max_rows), "doc_id").distinct()
-    in_order = Window.orderBy(*by_lot, "text")
-    sample = (
-        examples.select("text", "label", F.row_number().over(in_order), F.sum(F.octet_length("text")).over(in_order))
-        .toDF("text", "label", "rows", "bytes")
-        .where(f"rows <= {max_rows} AND bytes <= {max_bytes}")
-        .toArrow()
-        .sort_by("rows")
+    drawn = _first_of_each_label(materialize(labelled).withColumn("lot", lot(seed, "doc_id")), max_rows, "lot")
+    texts = docs.select(doc_id, utf8(text_column).alias("text"))
+    examples = texts.join(broadcast_if_small(drawn, 2 * max_rows), "doc_id").selectExpr(
+        "lot", "xxhash64(lot, text) AS example", "label", "octet_length(text) AS bytes", "text"
     )
+    examples = materialize(examples)
+    offered = _first_of_each_label(examples.drop("text").distinct(), max_rows, "lot", "example").collect()
+
+    chosen = _within_bounds(sorted(offered), max_rows, max_bytes)
+    if len({row.label for row in chosen}) < 2 == len({row.label for row in offered}):
+        raise ValueError(f"{max_rows} rows and {max_bytes} bytes are too few for an example of each label")
+    wanted = pa.table({"example": pa.array([row.example for row in chosen], pa.int64())})
+    wanted = broadcast_if_small(docs.sparkSession.createDataFrame(wanted), max_rows)
+    sample = examples.join(wanted, "example").dropDuplicates(["example"])
+    sample = sample.toArrow().sort_by([("lot", "ascending"), ("example", "ascending")])
     metrics.record("quality_classifier.training_rows", len(sample))
+    metrics.record("quality_classifier.oversized_texts", sum(row.bytes > max_bytes for row in offered))
     return fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
 
 
+def _first_of_each_label(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    bad, good = (rows.where(F.col("label") == label).orderBy(*order).limit(count) for label in (0, 1))
+    return bad.union(good)
+
+
+def _within_bounds(offered: list[Row], max_rows: int, max_bytes: int) -> list[Row]:
+    """Take what fits: each label's shortest example, then the ordinary ones in their order, then the long ones."""
+    shortest = {row.label: row for row in sorted(offered, key=lambda row: -row.bytes)}
+    chosen, room = [], max_bytes
+    for row in sorted(offered, key=lambda row: (row != shortest[row.label], max(row.bytes, max_bytes // _LONG_SHARE))):
+        if row.bytes <= room and len(chosen) < max_rows:
+            chosen.append(row)
+            room -= row.bytes
+    return chosen
+
+
 def score(network: ByteNetwork, text: Column | str = "text") -> Column:
     """The probability of label 1 for a whole text of any length, to nine decimals. Null scores like the empty text."""
 
@@ -81,5 +106,8 @@ def score(network: ByteNetwork, text: Column | str = "text") -> Column:
 def keep_accepted(
     docs: DataFrame, network: ByteNetwork, threshold: float = ACCEPTED_SCORE, text_column: str = "text"
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that score at least `threshold`. Repeated rows share their fate."""
+    """The rows of `docs`, unchanged, that score at least `threshold`; none for an empty table.
+
+    Texts of any length are scored whole, null like the empty one. Repeated rows share their fate.
+    """
     return docs.where(score(network, text_column) >= threshold)

@@ -48,7 +48,9 @@ def test_the_classifier_judges_a_new_batch_by_its_texts_and_not_by_its_ids(spark
 
 @side_by_side(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_copes_with_odd_and_empty_tables(spark, odd_docs, tmp_path, name, stage):
-    table(spark, [(100, 1), (101, None)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    # The prose is good, and the short odd texts are bad.
+    labels = [*((doc_id, int(doc_id >= 100)) for doc_id in (*range(17), *range(100, 111))), (111, None)]
+    table(spark, labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = odd_docs.withColumn("source", F.expr("IF(doc_id % 2 = 0, 'even', NULL)"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     result = stage(spark, docs, str(tmp_path))
@@ -56,3 +58,7 @@ def test_a_stage_copes_with_odd_and_empty_tables(spark, odd_docs, tmp_path, name
     assert rows and stage(spark, docs.limit(0), str(tmp_path)).isEmpty()
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
+    if name == "quality_classifier":
+        # Odd text 6 is plain prose but for its spacing, and may go either way.
+        kept = Counter(row.doc_id for row in rows if row.doc_id != 6)
+        assert kept == Counter([*range(100, 112), 2**62 + 1, -7, -7, -7, 200, 200, None])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline import metrics
+from tallyline.functions.draws import lot
 from tallyline.llm import jobs
 from tallyline.llm.byte_network import CHUNK_BYTES, FILTER_WIDTH, ByteNetwork, Chunks
 from tallyline.llm.quality_classifier import keep_accepted, score, train
@@ -56,6 +57,27 @@ def test_every_run_of_bytes_under_a_filter_lies_in_a_chunk(length):
         assert any(bytes(range(start, start + FILTER_WIDTH)) in chunk for chunk in own)
 
 
+def plain_probability(network: ByteNetwork, text: bytes) -> float:
+    symbols = [*text, *[256] * (CHUNK_BYTES - len(text))]
+    last, features = len(symbols) - CHUNK_BYTES, []
+    for start in [*range(0, last, CHUNK_BYTES - FILTER_WIDTH + 1), last]:
+        responses = [
+            sum(network.embedding[symbols[at + tap]] @ network.filters[tap] for tap in range(FILTER_WIDTH))
+            for at in range(start, start + CHUNK_BYTES - FILTER_WIDTH + 1)
+        ]
+        features.append(np.tanh(np.max(responses, axis=0) @ network.dense + network.dense_bias))
+    pooled = np.concatenate([np.mean(features, axis=0), np.max(features, axis=0)])
+    return 1 / (1 + np.exp(-(pooled @ network.output + network.output_bias[0])))
+
+
+def test_the_forward_pass_equals_plain_loops(network):
+    gentle = network._replace(output=network.output / 10)
+    mixed = (prose(1, 40) + "𠀋é\x00" + garbled(2, 60)).encode()
+    texts = [mixed[:length] for length in (0, 1, 127, 128, 129, 252, 253, 700)]
+    expected = [plain_probability(gentle, text) for text in texts]
+    assert np.ptp(expected) > 0.1 and gentle.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_end_of_a_very_long_text_counts(network):
     long = prose(1000, 100_000)
     clean, spoilt = network.probabilities(pa.array([long.encode(), (long + garbled(1, 40)).encode()]))
@@ -93,6 +115,36 @@ def test_the_training_sample_is_bounded(spark, bounds, rows):
     assert figures["quality_classifier.training_rows"] == rows
 
 
+def test_very_long_texts_at_the_head_of_the_draw_displace_no_other_example(spark, examples):
+    docs, labels = examples
+    first = [row.doc_id for row in labels.where("quality = 1").orderBy(lot(0, "doc_id")).limit(4).collect()]
+    sizes = F.map_from_arrays(F.lit(first), F.lit([size * 2**20 for size in (17, 17, 15, 33)]))
+    grown = docs.withColumn("text", F.coalesce(F.rpad("text", sizes[F.col("doc_id")], F.col("text")), "text"))
+    with metrics.collect() as figures:
+        network = train(grown, labels, steps=150)
+    assert (figures["quality_classifier.training_rows"], figures["quality_classifier.oversized_texts"]) == (117, 1)
+    unseen = table(spark, [(n, (garbled, prose)[n % 2](n, 60)) for n in range(500, 540)])
+    assert_same_rows(keep_accepted(unseen, network), unseen.where("doc_id % 2 = 1").collect())
+
+
+def test_a_rare_label_is_in_the_sample_or_else_training_fails(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "space(IF(id = 7, 100, 10)) AS text", "id != 7 AS quality")
+    assert train(docs, docs, max_rows=5, steps=1).output.any()
+    with pytest.raises(ValueError, match="each label"):
+        train(docs, docs, max_bytes=99)
+
+
+def test_held_out_labels_have_no_effect(spark, examples, tmp_path):
+    docs, labels = examples
+    scores = []
+    for quality in (F.col("quality"), F.abs(F.col("quality") - jobs.held_out().cast("int"))):
+        folder = f"{tmp_path}/{len(scores)}"
+        docs.write.parquet(f"{folder}/documents.parquet")
+        labels.withColumn("quality", quality).write.parquet(f"{folder}/labels.parquet")
+        scores.append(sorted(jobs.quality_scores(spark, folder).collect()))
+    assert scores[0] == scores[1] and any(row.held_out for row in scores[0])
+
+
 @pytest.mark.parametrize(("labelled", "share"), [([], 0.5), ([(0, 1), (4, 1)], 0.75)])
 def test_without_both_labels_every_text_gets_their_share(spark, odd_docs, labelled, share):
     network = train(odd_docs, table(spark, labelled, LABELS))

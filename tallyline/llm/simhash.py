@@ -1,17 +1,16 @@
 """Near-duplicate detection by SimHash (Charikar, 2002), with an exact tiled comparison of the fingerprints.
 
-Equal fingerprints are merged first. The distinct ones are put into tiles by their population count, the number of their
-set bits. Two fingerprints differ in at least as many bits as their population counts do, so pairs of tiles whose counts
-differ by more than the radius are skipped. A task compares each other pair in full, by exclusive-or and bit count, and
-passes on only enough of the links to connect what they connect.
+Equal fingerprints are merged first. The distinct ones are dealt into cells, a few times over and in such a way that any
+two within the radius share a cell. A crowded cell is cut up among tasks.
 
-That alone is quadratic. So once it saves work, the fingerprints are first dealt into cells of a fixed size, several
-times over and in such a way that any two within the radius share a cell. Tiles are then paired within their cell.
+A task puts its fingerprints into tiles by their population count, the number of their set bits. Two fingerprints differ
+in at least as many bits as their population counts do, so pairs of tiles whose counts differ by more than the radius
+are skipped. Each other pair is compared in full, by exclusive-or and bit count. The task passes on only enough of the
+links to connect what they connect. The steps are the same for a corpus of any size.
 """
 
 import itertools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import utf8
+from tallyline.llm.forests import united
+from tallyline.llm.texts import bounds_of, utf8
+from tallyline.llm.vectors import meet_in_tiles
 from tallyline.operators.graph.adjacency import LinkGraph
 from tallyline.operators.graph.connectivity import components
 from tallyline.operators.joins import attach
@@ -31,6 +32,9 @@ from tallyline.storage.scratch import materialize, materialize_measuring
 BITS = 64
 HASH_SEED = 42
 
+# A cell that has grown to more than so many times its intended size is cut up.
+_CELLS_AT_ONCE = 4
+
 _SHINGLES_AT_ONCE = 2**15
 _COMPARISONS_AT_ONCE = 2**16
 
@@ -39,17 +43,22 @@ _COMPARISONS_AT_ONCE = 2**16
 class SimHash:
     """The words in a shingle, and the most bits in which linked fingerprints differ.
 
-    `tile_size` and `cell_size` are the fingerprints aimed at in a tile and in a cell. No result depends on them.
+    The other settings steer the work and change no result. The bits are cut into `radius` + `agreeing_parts` parts, so
+    that linked fingerprints agree in `agreeing_parts` of them, and are dealt into cells once for every such choice. At
+    a radius of 3, 1 means four times by 16 bits, and 2, which pays from some billions of fingerprints on, ten times by
+    25 bits. With 0, all share one cell. `cell_size` is the fingerprints aimed at in a cell.
     """
 
     shingle_words: int = 3
     radius: int = 3
-    tile_size: int = 4096
-    cell_size: int = 2**16
+    agreeing_parts: int = 1
+    cell_size: int = 4096
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.tile_size, self.cell_size) < 1 or not 0 <= self.radius < BITS:
+        if min(self.shingle_words, self.cell_size) < 1 or not 0 <= self.radius < BITS:
             raise ValueError(f"sizes must be positive and the radius from 0 to {BITS - 1}: {self}")
+        if not 0 <= self.agreeing_parts <= BITS - self.radius:
+            raise ValueError(f"the bits cannot be cut into so many parts: {self}")
 
 
 def fingerprint(text: Column | str, shingle_words: int = SimHash.shingle_words) -> Column:
@@ -72,7 +81,7 @@ def near_duplicate_groups(
     """(doc_id, fingerprint, component_id, component_size) for every row, repeated rows included.
 
     A component holds the documents that chains of links connect, and its id is their smallest id that is not null.
-    Texts without words are linked like any others. Other columns are ignored.
+    Texts without words are linked like any others. Other columns are ignored, and an empty table gives no rows.
     """
     printed = materialize(_printed(docs, settings, id_column, text_column))
     return attach(printed, _groups(printed, settings), ["fingerprint"]).selectExpr(
@@ -122,7 +131,7 @@ def _groups(printed: DataFrame, settings: SimHash) -> DataFrame:
         printed.groupBy("fingerprint").agg(F.min("document").alias("document"), F.count("*").alias("copies")),
         count=F.count("*"),
     )
-    links = _links(_tile_pairs(distinct.select("fingerprint"), figures["count"], settings), settings.radius)
+    links = connecting_links(distinct, figures["count"], settings)
     linked = components(LinkGraph.of_edges(links)).selectExpr("page AS fingerprint", "component_id AS label")
     labelled = materialize(distinct.join(linked, "fingerprint", "left"))
     members = labelled.where("label IS NOT NULL")
@@ -134,83 +143,52 @@ def _groups(printed: DataFrame, settings: SimHash) -> DataFrame:
     )
 
 
-def cell_masks(count: int, settings: SimHash) -> list[int]:
-    """Bit masks such that fingerprints within the radius agree under one of them, chosen for the fewest comparisons.
-
-    If the bits are cut into radius + k parts, such fingerprints agree in some k parts. For k = 0, that is one empty
-    mask.
-    """
-
-    def comparisons(agreeing: int) -> float:
-        parts = settings.radius + agreeing
-        alike = count / 2 ** (BITS // parts * agreeing) if agreeing else count
-        return math.comb(parts, agreeing) * max(alike, min(count, settings.cell_size))
-
-    agreeing = min(range(BITS - settings.radius + 1), key=comparisons)
-    parts = settings.radius + agreeing
+def cell_masks(settings: SimHash) -> list[int]:
+    """Bit masks such that any two fingerprints within the radius agree under one of them."""
+    parts = settings.radius + settings.agreeing_parts
     bits = [sum(1 << bit for bit in range(part, BITS, parts)) for part in range(parts)]
-    return [int(np.uint64(sum(chosen)).view(np.int64)) for chosen in itertools.combinations(bits, agreeing)]
+    chosen = itertools.combinations(bits, settings.agreeing_parts)
+    return [int(np.uint64(sum(agreeing)).view(np.int64)) for agreeing in chosen]
 
 
-def _tile_pairs(distinct: DataFrame, count: int, settings: SimHash) -> DataFrame:
-    """(left, right): the fingerprints of each two tiles of a cell whose population counts are within the radius."""
-    masks, partitions = cell_masks(count, settings), shuffle_partitions(distinct.sparkSession)
-    dealt = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")).selectExpr(
-        "fingerprint",
-        f"xxhash64(mask, pmod(xxhash64(fingerprint & mask), {max(1, count // settings.cell_size)})) AS cell",
-        "bit_count(fingerprint) AS population",
-    )
-    shelf = ["cell", "population"]
-    needed = dealt.groupBy(*shelf).agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
-    tiles = materialize(
-        attach(dealt, needed, shelf)
-        .groupBy(*shelf, F.expr("pmod(xxhash64(fingerprint, cell), tiles) AS tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+def connecting_links(distinct: DataFrame, count: int, settings: SimHash) -> DataFrame:
+    """Edges (src, dst) that connect exactly what the links among `count` stored, distinct fingerprints connect."""
 
-    # Pairs are listed by their tiles' names. Each tile is then sent to its pairs, which are spread over the tasks.
-    named = tiles.selectExpr("struct(cell, population, tile) AS name", "members")
-    reach = f"explode(sequence(name.population, name.population + {settings.radius})) AS population"
-    pairs = (
-        named.selectExpr("name AS left", "name.cell", reach)
-        .join(named.selectExpr("name AS right", "name.cell", "name.population"), shelf)
-        .where("left <= right")
-        .selectExpr("struct(left, right) AS pair", "explode(array_distinct(array(left, right))) AS name")
-    )
-    sides = [F.expr(f"first(IF(name = pair.{side}, members, NULL), true) AS {side}") for side in ("left", "right")]
-    return pairs.join(named, "name").repartition(partitions, "pair").groupBy("pair").agg(*sides).drop("pair")
-
-
-def _links(tile_pairs: DataFrame, radius: int) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["left"], batch["right"]):
-                src, dst = compare_tiles(left.values.to_numpy(), right.values.to_numpy(), radius)
-                if len(src):
-                    yield pa.record_batch({"src": src, "dst": dst})
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        edges = compare_tiles(left["id"].to_numpy(), right["id"].to_numpy(), settings.radius)
+        return pa.table(list(edges), ["src", "dst"])
 
-    return tile_pairs.mapInArrow(compare, "src bigint, dst bigint").distinct()
+    cells = max(math.ceil(count / settings.cell_size), shuffle_partitions(distinct.sparkSession))
+    masks = F.posexplode(F.lit(cell_masks(settings)).cast("array<bigint>")).alias("deal", "mask")
+    dealt = distinct.select("fingerprint", masks).selectExpr(
+        "fingerprint AS id", f"deal * {cells}L + pmod(xxhash64(fingerprint & mask, deal), {cells}) AS cell"
+    )
+    at_once = _CELLS_AT_ONCE * settings.cell_size
+    return meet_in_tiles(dealt, dealt, "cell", (at_once, at_once), compare, "src bigint, dst bigint").distinct()
 
 
 def compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Edges, at most one per fingerprint, that connect exactly what the links between two tiles connect."""
+    """Edges, at most one per fingerprint of a side, that connect exactly what the links found between the sides do.
+
+    A tile of `left` meets the tiles of `right` with as many set bits, or up to `radius` more. Those with fewer meet it
+    when the sides are the other way round.
+    """
+    (left, left_tiles), (right, right_tiles) = _in_tiles(left), _in_tiles(right)
     members = np.concatenate([left, right])
     roots = np.arange(len(members))
-    rows = max(1, _COMPARISONS_AT_ONCE // len(right))
-    for start in range(0, len(left), rows):
-        distances = np.bitwise_count((left[start : start + rows, None] ^ right).view(np.uint64))
-        if distances.min() <= radius:
-            one, other = np.divmod(np.flatnonzero(distances <= radius), len(right))
-            roots = _united(roots, one + start, other + len(left))
+    for population in np.flatnonzero(np.diff(left_tiles)):
+        first, stop = right_tiles[population], right_tiles[min(population + radius, BITS) + 1]
+        tile, rows = left[: left_tiles[population + 1]], max(1, _COMPARISONS_AT_ONCE // max(1, stop - first))
+        for start in range(left_tiles[population], len(tile), rows):
+            distances = np.bitwise_count((tile[start : start + rows, None] ^ right[first:stop]).view(np.uint64))
+            if distances.min(initial=BITS) <= radius:
+                one, other = np.nonzero(distances <= radius)
+                roots = united(roots, one + start, other + first + len(left))
     moved = members != members[roots]
     return members[moved], members[roots[moved]]
 
 
-def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Each item's root after the sets of ``one[i]`` and ``other[i]`` have been merged, for every i."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(further := roots[roots], roots):
-            roots = further
-    return roots
+def _in_tiles(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints by population count, and where those of each count begin."""
+    populations = np.bitwise_count(fingerprints.view(np.uint64))
+    return fingerprints[np.argsort(populations, kind="stable")], bounds_of(np.bincount(populations, minlength=BITS + 1))

@@ -8,7 +8,15 @@ import pytest
 import xxhash
 
 from tallyline.llm import jobs
-from tallyline.llm.simhash import SimHash, cell_masks, compare_tiles, drop_near_duplicates, near_duplicate_groups
+from tallyline.llm.forests import united
+from tallyline.llm.simhash import (
+    SimHash,
+    cell_masks,
+    compare_tiles,
+    connecting_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, prose, table
 from tests.parallel import side_by_side
@@ -46,7 +54,7 @@ def test_groups_of_odd_documents(odd_docs):
     assert_same_rows(unsigned(near_duplicate_groups(odd_docs)), brute_force(ODD_DOCS, SimHash()))
 
 
-@side_by_side("settings", [SimHash(tile_size=8), SimHash(2, radius=4, tile_size=4, cell_size=16)], ids=str)
+@side_by_side("settings", [SimHash(cell_size=2), SimHash(2, radius=4, agreeing_parts=2, cell_size=16)], ids=str)
 def test_chains_of_edits_are_found_across_tiles_and_cells(spark, settings):
     draw, texts = random.Random(5), []
     for family in range(12):
@@ -86,9 +94,26 @@ def test_a_dense_tile_gives_one_edge_per_fingerprint():
     assert len(set(zip(src, dst))) == len(tile) - 1 and len(set(dst)) == 1
 
 
-@pytest.mark.parametrize(("count", "copies"), [(0, 1), (10**5, 1), (10**7, 4), (10**11, 10)])
-def test_close_fingerprints_always_agree_under_a_mask(count, copies):
-    masks, draw = cell_masks(count, SimHash()), random.Random(1)
+@side_by_side("agreeing_parts", [0, 1, 2])
+def test_no_link_is_lost_among_skewed_fingerprints(spark, agreeing_parts):
+    # A third share all bits of the first mask, a third have few bits set, and many are a few flips from another.
+    draw, mask = random.Random(2), cell_masks(SimHash())[0]
+    kinds = (lambda: draw.getrandbits(64) | mask, lambda: draw.getrandbits(18), lambda: draw.getrandbits(64))
+    prints = [kind() for kind in kinds for _ in range(300)] + [2**64 - 1]
+    for _ in range(900):
+        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 4))))
+    prints = sorted({(bits + 2**63) % 2**64 - 2**63 for bits in prints})
+
+    distinct = table(spark, zip(prints), "fingerprint bigint")
+    edges = connecting_links(distinct, len(prints), SimHash(agreeing_parts=agreeing_parts, cell_size=30)).collect()
+    found = united(np.arange(len(prints)), *np.searchsorted(prints, np.array(edges).T))
+    expected = plain_labels([bits % 2**64 for bits in prints], 3)
+    assert 500 < len(set(expected)) == len(set(found)) == len(set(zip(found, expected))) < 1200
+
+
+@pytest.mark.parametrize(("agreeing_parts", "copies"), [(0, 1), (1, 4), (2, 10)])
+def test_close_fingerprints_always_agree_under_a_mask(agreeing_parts, copies):
+    masks, draw = cell_masks(SimHash(agreeing_parts=agreeing_parts)), random.Random(1)
     assert len(masks) == copies
     for _ in range(2000):
         flipped = sum(1 << bit for bit in draw.sample(range(64), 3))

@@ -63,7 +63,8 @@ def top_inner_products(
     Vectors are arrays of integers; see `quantize`. Ties go to the smaller id. With `exclude_own`, a query does not find
     the candidate that has its id. Rows whose id, vector or any component is null take no part. Shorter vectors are
     filled up with zeros. If an id is repeated, a pair of ids counts once, with its best score. Other columns are
-    ignored. The job fails if vectors are so long that a score might not fit into 64 bits.
+    ignored, and if either table is empty there are no rows. The job fails if vectors are so long that a score might not
+    fit into 64 bits.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -101,7 +102,9 @@ def top_inner_products(
         offered.where(F.col("block").between(1, (figures["deepest"] or 0) - 1)),
         queries_per_block,
     )
-    best = top_per_group(leading.union(further), ["query_id"], k, F.desc("score"), "vec_id")
+    # The vectors of a repeated id may lie in different blocks.
+    once = leading.union(further).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = top_per_group(once, ["query_id"], k, F.desc("score"), "vec_id")
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 

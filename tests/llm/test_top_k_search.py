@@ -48,6 +48,15 @@ def test_odd_rows(spark):
     assert top_inner_products(vectors.where("vec_id = 2"), vectors.where("vec_id = 2"), 3).isEmpty()
 
 
+def test_an_id_with_vectors_in_different_blocks_is_ranked_once(spark):
+    random = np.random.default_rng(2)
+    rows = list(enumerate(random.integers(-50, 50, (600, 3)).tolist()))
+    rows += [(7000, [900, 0, 0]), (7000, [60, 0, 0]), (7000, [55, 1, 1])]
+    queries = [(-1, [1, 0, 0]), (-2, [3, 1, 0]), (-2, [1, 0, 2])]
+    found = top_inner_products(table(spark, queries, VECTORS), table(spark, rows, VECTORS), 5, candidates_per_block=50)
+    assert_same_rows(found, brute_force(queries, rows, 5))
+
+
 def test_only_finite_vectors_are_quantized(spark):
     rows = [[0.5, -0.001, 0.999], [], None, [1.0, None], [math.nan], [1.0, math.inf], [-math.inf]]
     quantized = table(spark, [(row,) for row in rows], "x array<float>").select(quantize("x", 256))

@@ -93,7 +93,8 @@ def repetition_verdicts(spark: SparkSession, inputs: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = quality_rules.judge(read_table(spark, inputs, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "repeat_chars", "longest_repeat")
+    repeats = "repeat_chars", "longest_repeat", "unspaced_repeat_chars", "longest_unspaced_repeat"
+    return judged.select("doc_id", *counts, "base_failed", "kept", *repeats)
 
 
 def cross_entropy_scores(spark: SparkSession, inputs: str) -> DataFrame:

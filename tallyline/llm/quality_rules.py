@@ -1,10 +1,12 @@
 """Rejecting documents that are too short or that repeat themselves.
 
 A suffix array over a document's words finds its maximal repeated passages, however long and far apart. Their spans are
-united, and the rules limit the share of the document that they cover and the length of the longest one. Every document
-is judged on its own, in the scan and without a shuffle.
+united, and the rules limit the share of the document that they cover and the length of the longest one. Long runs
+without white space, as in Chinese or Japanese, get a second suffix array over their characters, under the same limits.
+Every document is judged on its own, in the scan and without a shuffle.
 """
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +21,14 @@ SYMBOLS = b"#*$%&|<>"
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "repeat_chars bigint, longest_repeat bigint, repeats array<struct<start bigint, end bigint>>"
+    "repeat_chars bigint, longest_repeat bigint, repeats array<struct<start bigint, end bigint>>, "
+    "unspaced_repeat_chars bigint, longest_unspaced_repeat bigint"
 )
 
+# A word of so many characters is taken for text without spaces. There, so many characters count as a word.
+UNSPACED_CHARS = 100
+CHARS_PER_WORD = 6
+
 _BYTES_AT_ONCE = 2**18
 
 
@@ -42,8 +49,10 @@ class Rules:
 
     def kept(self, measures: Column) -> Column:
         """Whether it passes those rules, its repeats cover few enough characters, and none of them is too long."""
-        covered = measures["repeat_chars"] > self.max_covered_fraction * measures["word_chars"]
-        return ~(self.base_failed(measures) | covered | (measures["longest_repeat"] > self.max_longest_repeat))
+        repeated = measures["repeat_chars"] + measures["unspaced_repeat_chars"]
+        covered = repeated > self.max_covered_fraction * measures["word_chars"]
+        longest = F.greatest(measures["longest_repeat"], measures["longest_unspaced_repeat"] / CHARS_PER_WORD)
+        return ~(self.base_failed(measures) | covered | (longest > self.max_longest_repeat))
 
 
 def measure(text: Column | str, shortest_repeat: int = Rules.shortest_repeat) -> Column:
@@ -52,7 +61,8 @@ def measure(text: Column | str, shortest_repeat: int = Rules.shortest_repeat) ->
     ``word_chars`` counts the code points in words, ``n_symbols`` those in `SYMBOLS`, and ``n_dup_lines`` the lines that
     hold a word and equal an earlier line. ``repeats`` are the united spans of all occurrences, the first included, of
     passages of at least `shortest_repeat` words that occur twice; they count words from 0 and exclude their end.
-    ``n_repeat_words`` and ``repeat_chars`` say how much they cover.
+    ``n_repeat_words`` and ``repeat_chars`` say how much they cover. The two ``unspaced`` measures count the characters
+    of such passages within the overlong words that those spans leave uncovered.
     """
     if shortest_repeat < 1:
         raise ValueError(f"shortest_repeat must be positive, not {shortest_repeat}")
@@ -67,7 +77,7 @@ def measure(text: Column | str, shortest_repeat: int = Rules.shortest_repeat) ->
 def judge(docs: DataFrame, rules: Rules = Rules(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, `MEASURES`, base_failed, kept) for every row, repeated rows and null ids included.
 
-    Null and empty texts fail for having too few words. Other columns are ignored.
+    Null and empty texts fail for having too few words. Other columns are ignored, and an empty table gives no rows.
     """
     measures = F.col("measures")
     measured = docs.select(id_column, measure(text_column, rules.shortest_repeat)).toDF("doc_id", "measures")
@@ -102,6 +112,7 @@ def _measure(texts: pa.Array, shortest_repeat: int) -> pa.StructArray:
         bounds_of(np.diff(bounds_of(counted)[places])[words.slots])
         for counted in (data & 0xC0 != 0x80, np.isin(data, list(SYMBOLS)))
     )
+    unspaced = _unspaced(words, np.diff(chars_before), starts, ends, shortest_repeat * CHARS_PER_WORD)
     measures = {
         "n_words": np.diff(words.bounds),
         "word_chars": np.diff(chars_before[words.bounds]),
@@ -111,10 +122,27 @@ def _measure(texts: pa.Array, shortest_repeat: int) -> pa.StructArray:
         "repeat_chars": np.diff(bounds_of(chars_before[ends] - chars_before[starts])[span_bounds]),
         "longest_repeat": longest,
         "repeats": pa.ListArray.from_arrays(span_bounds, spans),
+        "unspaced_repeat_chars": unspaced[0],
+        "longest_unspaced_repeat": unspaced[1],
     }
     return pa.record_batch(measures).to_struct_array()
 
 
+def _unspaced(words: Words, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray, shortest: int) -> np.ndarray:
+    """For each text, the characters in repeats and the longest repeat, among its overlong words outside the spans."""
+    overlong = np.flatnonzero(chars >= UNSPACED_CHARS)
+    overlong = overlong[starts.searchsorted(overlong, "right") == ends.searchsorted(overlong, "right")]
+    owners, figures = words.bounds.searchsorted(overlong, "right") - 1, np.zeros((2, len(words.bounds) - 1), np.int64)
+    for text in np.unique(owners):
+        runs = words.distinct.take(words.slots[overlong[owners == text]]).to_pylist()
+        symbols = np.frombuffer(b" ".join([*runs, b""]).decode(errors="replace").encode("utf-32-le"), "<i4").copy()
+        # Each run ends in a symbol of its own, so no repeat reaches from one into the next.
+        symbols[symbols == ord(" ")] = sys.maxunicode + 1 + np.arange(len(runs))
+        spans = maximal_repeats(symbols, shortest)
+        figures[:, text] = np.diff(union(*spans), axis=0).sum(), np.diff(spans, axis=0).max(initial=0)
+    return figures
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

@@ -52,6 +52,7 @@ def base_measures(text: str | None) -> tuple:
 
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeat_chars", "base_failed")
+UNSPACED = ("unspaced_repeat_chars", "longest_unspaced_repeat")
 
 
 def test_measures_of_odd_documents(odd_docs, no_docs):
@@ -94,6 +95,31 @@ def test_each_limit_rejects_on_its_own(spark):
     }
 
 
+def test_repeats_are_also_found_where_there_are_no_spaces(spark):
+    def signs(start: int, count: int) -> str:
+        return "".join(chr(0x4E00 + start + step) for step in range(count))
+
+    passage = f"a b c d {signs(0, 100)}"
+    endings = {
+        "one phrase again and again": signs(0, 8) * 2000,
+        "no repeat": f"{signs(0, 3000)} {signs(3000, 100)}",
+        "too short to count": signs(0, 29) + signs(100, 100) + signs(0, 29),
+        "across two runs": f"{signs(0, 600)} and {signs(1000, 9000)}{signs(0, 600)}",
+        "too long": f"{signs(0, 601)} and {signs(1000, 9000)}{signs(0, 601)}",
+        "covered by words already": f"{passage} {signs(1000, 2000)} {passage}",
+    }
+    docs = table(spark, [(name, prose(1, 60) + end) for name, end in endings.items()], "doc_id string, text string")
+    judged = judge(docs.coalesce(1)).where("NOT base_failed")
+    assert {row[0]: row[1:] for row in judged.select("doc_id", *UNSPACED, "kept").collect()} == {
+        "one phrase again and again": (16_000, 15_992, False),
+        "no repeat": (0, 0, True),
+        "too short to count": (0, 0, True),
+        "across two runs": (1200, 600, True),
+        "too long": (1202, 601, False),
+        "covered by words already": (0, 0, True),
+    }
+
+
 def test_passing_rows_come_back_unchanged(odd_docs):
     assert_same_rows(keep_passing(odd_docs), [row for row in odd_docs.collect() if not base_measures(row.text)[-1]])
 

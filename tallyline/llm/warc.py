@@ -9,7 +9,7 @@ import hashlib
 import itertools
 import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,13 +50,14 @@ class ArchiveSettings:
     """How pages are archived.
 
     Among equal payloads of at least `min_revisit_bytes`, the page with the largest id is stored as a response and the
-    others as revisits of it. `date` is every record's date, as pages have none. A file exceeds `max_file_bytes` only if
-    a single record does. `shard_bytes` is the payload aimed at for one task.
+    others as revisits of it. `date` is every record's date, as pages have none. `shard_bytes` is the payload aimed at
+    for one task, which grows for corpora of terabytes. A file exceeds `max_file_bytes` only if a single record does. By
+    default, that is an eighth of a task's payload, so that files roll at every scale, but at most a gibibyte.
     """
 
     min_revisit_bytes: int = 1000
     date: str = "1970-01-01T00:00:00Z"
-    max_file_bytes: int = 128 * 2**20
+    max_file_bytes: int | None = None
     shard_bytes: int = shards.SHARD_BYTES
     compression_level: int = 6
 
@@ -82,6 +83,9 @@ def write_archives(
     url = F.coalesce(F.nullif(F.make_valid_utf8(url_column), F.lit("")), F.concat_ws(":", F.lit("urn:page"), page_id))
     rows = pages.select(page_id, F.unhex(F.sha1(payload)), url, payload).toDF("id", "digest", "url", "payload")
     index = materialize(rows.selectExpr("id", "digest", "url", "octet_length(payload) AS bytes"))
+    if settings.max_file_bytes is None:
+        per_task = max(settings.shard_bytes, (index.agg(F.sum("bytes")).first()[0] or 0) // shards.MAX_SHARDS)
+        settings = replace(settings, max_file_bytes=min(per_task // 8, 2**30))
 
     # A revisit's note travels to the page's shard beside the page, and the two meet when the shard is sorted.
     notes = _revisits(index, settings.min_revisit_bytes)

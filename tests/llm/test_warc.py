@@ -88,6 +88,13 @@ def test_files_roll_by_compressed_size(archive):
     assert {path.name for path in folder.iterdir()} == {"manifest", *(entry.file for entry in manifest)}
 
 
+def test_files_roll_under_the_default_settings(spark, tmp_path):
+    html = "array_join(transform(sequence(1, 50), line -> sha2(concat(id, ' ', line), 256)), ' ') AS html"
+    manifest = write_archives(spark.range(3000).selectExpr("id AS page_id", "'' AS url", html), str(tmp_path)).collect()
+    assert sorted(entry.file for entry in manifest) == ["pages-00000-00000.warc.gz", "pages-00000-00001.warc.gz"]
+    assert 4 * 2**20 - 5000 < max(entry.bytes for entry in manifest) <= 4 * 2**20
+
+
 def test_another_run_over_a_failed_one_gives_the_same_bytes(spark, archive, tmp_path, settings):
     _, manifest = archive
     for name in (manifest[0].file, "pages-99999-00000.warc.gz"):

@@ -4,15 +4,16 @@ Texts are grouped into compressed blocks. A block sends each of its distinct key
 key's range of hashes. A bucket so sees all uses of its keys in the corpus, works out its part of the table and answers
 in the order in which it was asked. The answers are grouped with their block again and matched by position.
 
-The most frequent key reaches its bucket only once per block, and the buckets grow in number with the blocks. So a task
-holds a few blocks' worth of keys at most, whatever the size and skew of the corpus, and nothing is broadcast. The more
-buckets there are, the fewer keys share a message, down to the one row per key of a plain join. Larger blocks put that
-off.
+The buckets grow in number with the blocks, so each owns a few blocks' worth of distinct keys at most. The bucket of a
+very frequent key still hears from every block, once. So a task never holds a bucket's messages: they pass through it a
+bounded number at a time, first to be heard and then to be answered. Nothing is broadcast. The more buckets there are,
+the fewer keys share a message, down to the one row per key of a plain join. Larger blocks put that off.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ BLOCK_BYTES = 8 * 2**20
 # Up to this many, each block brings a bucket of its own, so that small corpora are spread over many tasks too.
 _FIRST_BUCKETS = 256
 _MAX_BLOCKS_PER_TASK = 256
+_MESSAGES_AT_ONCE = 2**16
 
 _ZSTD_LEVEL = 6
 _WORTH_COMPRESSING = 512
@@ -47,10 +49,20 @@ class Request(NamedTuple):
     amounts: pa.Array | None = None
 
 
+class Bucket(Protocol):
+    """One part of the corpus-wide table. Keys and amounts come as the bytes of some messages, back to back."""
+
+    def hear(self, keys: np.ndarray, amounts: np.ndarray) -> None:
+        """Take note of some amounts. All are heard before anything is answered; keys without amounts are not heard."""
+
+    def answer(self, keys: np.ndarray) -> pa.Array:
+        """One binary item for each key."""
+
+
 def join_by_blocks(
     rows: DataFrame,
     ask: Callable[[pa.RecordBatch], Request],
-    answer: Callable[[np.ndarray, np.ndarray], pa.Array],
+    new_bucket: Callable[[], Bucket],
     finish: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
     schema: str,
     blocks_per_bucket: int,
@@ -59,9 +71,9 @@ def join_by_blocks(
 ) -> DataFrame:
     """Run the three steps over `rows`, which have a binary column ``text``.
 
-    `ask` lists a block's keys. `answer` gets the bytes of all keys and all amounts sent to a bucket, and returns one
-    binary item per key. `finish` gets a block with the bytes of its answers, and returns rows of `schema`.
-    `blocks_per_bucket` is how many blocks' worth of keys `answer` can take at once.
+    `ask` lists a block's keys. Each bucket is made by `new_bucket` and answers those that it owns. `finish` gets a
+    block with the bytes of its answers, and returns rows of `schema`. `blocks_per_bucket` is how many blocks' worth of
+    distinct keys a bucket can hold.
 
     `listed` is a table of any size with one column of ids. If it is given, the first column of `rows` must be a bigint
     id, and blocks get a further column ``listed`` that says which ids are in the table. Only ids are shuffled for that.
@@ -76,10 +88,16 @@ def join_by_blocks(
             for place, block in enumerate(batch["block"]):
                 yield _messages(block, ask(_opened(batch, place)), buckets)
 
-    def reply(messages: pa.Table) -> pa.Table:
-        answers = answer(_bytes_in(messages["keys"]), _bytes_in(messages["amounts"]))
-        bounds = bounds_of(messages["count"].to_numpy())
-        return messages.select(["block", "bucket", "siblings"]).append_column("answers", _compressed(answers, bounds))
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in itertools.groupby(_runs(batches), lambda run: run["bucket"][0].as_py()):
+            bucket = new_bucket()
+            for run in runs:
+                if run["answering"][0].as_py():
+                    answers = _compressed(bucket.answer(_bytes_in(run["keys"])), bounds_of(run["count"].to_numpy()))
+                    addressed = run.select(["block", "bucket", "siblings"])
+                    yield from addressed.append_column("answers", answers).to_batches()
+                else:
+                    bucket.hear(_bytes_in(run["keys"]), _bytes_in(run["amounts"]))
 
     def rejoin(block: pa.Table, replies: pa.Table) -> pa.Table:
         if len(block) != 1 or not len(replies) or replies["siblings"][0].as_py() != len(replies):
@@ -97,12 +115,29 @@ def join_by_blocks(
     replies = (
         blocks.mapInArrow(send, f"{_ADDRESS}, count bigint, keys binary, amounts binary")
         .repartitionById(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(reply, f"{_ADDRESS}, answers binary")
+        .selectExpr("*", "explode(IF(amounts IS NULL, array(true), array(false, true))) AS answering")
+        .withColumn("amounts", F.expr("IF(answering, NULL, amounts)"))
+        .sortWithinPartitions("bucket", "answering")
+        .mapInArrow(reply, f"{_ADDRESS}, answers binary")
     )
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(rejoin, schema)
 
 
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted messages in bounded runs, each of one bucket and either to be heard or to be answered."""
+    held, kind = [], None
+    for batch in batches:
+        kinds = 2 * batch["bucket"].to_numpy().astype(np.int64) + batch["answering"].to_numpy(zero_copy_only=False)
+        cuts = np.union1d(np.flatnonzero(np.diff(kinds)) + 1, np.arange(0, len(batch), _MESSAGES_AT_ONCE))
+        for start, stop in itertools.pairwise([*cuts, len(batch)]):
+            if held and (kinds[start] != kind or sum(map(len, held)) + stop - start > _MESSAGES_AT_ONCE):
+                yield pa.Table.from_batches(held)
+                held = []
+            held, kind = [*held, batch[start:stop]], kinds[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _packed(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """One row per block. Its id is a hash of its place and content, so it can never get another block's answers."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL), use_threads=False)

@@ -72,6 +72,7 @@ def cross_entropy_difference(
     Tokens are the words, with A to Z in lower case, and the end mark; a null or empty text is scored on that mark
     alone. Texts of any length are scored whole. Every row is counted and returned, repeated rows and null ids included,
     and other columns are ignored. A model that has no text besides the document's own gives all words the same chance.
+    An empty table gives no rows.
     """
 
     def sides(rows: DataFrame, doc_id: Column, in_target: Column, in_background: bool) -> DataFrame:
@@ -90,7 +91,7 @@ def cross_entropy_difference(
     return join_by_blocks(
         rows,
         lambda block: _Grams(block, smoothing.order).counts(),
-        _add_up,
+        _Counts,
         lambda block, answers: _score(block, unpack(answers).reshape(-1, 2), vocabulary, smoothing),
         SCORES,
         _BLOCKS_PER_BUCKET,
@@ -161,13 +162,21 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _add_up(keys: np.ndarray, amounts: np.ndarray) -> pa.Array:
-    """Answer each block's two counts of a key with the two counts of the whole corpus."""
-    slots = pa.array(keys.view(np.uint64)).dictionary_encode().indices.to_numpy()
-    counts = unpack(amounts).reshape(-1, 2)
-    for side in range(2):
-        counts[:, side] = np.bincount(slots, counts[:, side])[slots]
-    return pack(counts.ravel(), 2 * np.arange(len(slots) + 1))
+class _Counts:
+    """The whole corpus's two counts of the n-grams that one bucket owns."""
+
+    def __init__(self) -> None:
+        self._keys, self._counts = np.empty(0, np.uint64), np.empty((0, 2), np.int64)
+
+    def hear(self, keys: np.ndarray, amounts: np.ndarray) -> None:
+        coded = pa.array(np.concatenate([self._keys, keys.view(np.uint64)])).dictionary_encode()
+        slots, counts = coded.indices.to_numpy(), np.vstack([self._counts, unpack(amounts).reshape(-1, 2)])
+        self._keys = coded.dictionary.to_numpy()
+        self._counts = np.column_stack([np.bincount(slots, side).astype(np.int64) for side in counts.T])
+
+    def answer(self, keys: np.ndarray) -> pa.Array:
+        slots = pc.index_in(keys.view(np.uint64), pa.array(self._keys)).to_numpy()
+        return pack(self._counts[slots].ravel(), 2 * np.arange(len(slots) + 1))
 
 
 def _score(block: pa.RecordBatch, totals: np.ndarray, vocabulary: int, smoothing: Smoothing) -> pa.Table:

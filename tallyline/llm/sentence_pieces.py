@@ -48,8 +48,8 @@ def encode(
     With `round_trip`, the same task also adds what `decode` makes of them, as ``decoded``.
 
     There is one row per input row, repeated rows and null ids included. Null and empty texts have no ids, and a text
-    longer than a block is a block of its own. Other columns are ignored. Raises ValueError for a model whose pieces can
-    cross markers.
+    longer than a block is a block of its own. Other columns are ignored, and an empty table gives no rows. Raises
+    ValueError for a model whose pieces can cross markers.
     """
     _require_separable(SentencePieceProcessor(model_proto=Path(model).read_bytes()))
     normaliser = on_workers(docs.sparkSession, model, _processor)
@@ -61,12 +61,6 @@ def encode(
         order = np.argsort(hashed, kind="stable")
         return Request(hashed[order], pc.binary_join_element_wise(chunks.take(order), b"", _CUT))
 
-    def segment(keys: np.ndarray, _: np.ndarray) -> pa.Array:
-        asked = pc.split_pattern(pa.array([keys.tobytes()]), _CUT).flatten()[:-1].dictionary_encode()
-        parts = (asked.dictionary[part] for part in text_ranges(asked.dictionary, _BYTES_SEGMENTED_AT_ONCE))
-        table = pa.chunked_array([_segmented(chunks, segmenter()) for chunks in parts], pa.binary())
-        return table.combine_chunks().take(asked.indices)
-
     def assemble(block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
         chunks, raised = _chunks(block["text"], normaliser()), unpack(answers).astype(np.int32)
         ends = np.flatnonzero(raised == 0)
@@ -78,7 +72,9 @@ def encode(
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), utf8(text_column).alias("text"))
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
-    return join_by_blocks(rows, list_chunks, segment, assemble, schema, _BLOCKS_PER_BUCKET, block_bytes)
+    return join_by_blocks(
+        rows, list_chunks, lambda: _ChunkTable(segmenter()), assemble, schema, _BLOCKS_PER_BUCKET, block_bytes
+    )
 
 
 def decode(spark: SparkSession, ids: Column | str, model: str | os.PathLike) -> Column:
@@ -87,6 +83,21 @@ def decode(spark: SparkSession, ids: Column | str, model: str | os.PathLike) ->
     return F.arrow_udf(lambda lists: _decoded(lists, processor()), "string")(ids)
 
 
+class _ChunkTable:
+    """The ids of the distinct chunks that one bucket owns. Each is segmented when it is first asked for."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self._model, self._chunks, self._ids = model, pa.array([], pa.binary()), pa.array([], pa.binary())
+
+    def answer(self, keys: np.ndarray) -> pa.Array:
+        asked = pc.split_pattern(pa.array([keys.tobytes()]), _CUT).flatten()[:-1]
+        known, coded = len(self._chunks), pa.concat_arrays([self._chunks, asked]).dictionary_encode()
+        new = coded.dictionary[known:]
+        added = (_segmented(new[part], self._model) for part in text_ranges(new, _BYTES_SEGMENTED_AT_ONCE))
+        self._chunks, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *added])
+        return self._ids.take(coded.indices[known:])
+
+
 def _segmented(chunks: pa.Array, model: SentencePieceProcessor) -> pa.Array:
     """Each chunk's ids as varints, raised by one and followed by a zero."""
     table = [[*ids, -1] for ids in model.encode(chunks.to_pylist(), num_threads=1)]

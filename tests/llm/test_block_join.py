@@ -15,23 +15,31 @@ from tallyline.llm.texts import Words, binary_array, hashes
 from tests.comparison import assert_same_rows
 
 
-def blocks_per_word(rows):
-    """(word, blocks, load): how many blocks asked for each word, and how many keys its bucket was sent."""
+def blocks_per_word(rows, block_bytes: int = 50_000):
+    """(word, blocks, load, held): the blocks that asked for a word, and its bucket's keys in all and at one time."""
 
     def ask(block):
         keys = np.sort(hashes(Words.of(block["text"]).distinct))
-        return Request(keys, binary_array(keys.view(np.uint8), 8 * np.arange(len(keys) + 1)))
+        return Request(keys, binary_array(keys.view(np.uint8), 8 * np.arange(len(keys) + 1)), pa.repeat(b"", len(keys)))
 
-    def answer(keys, _):
-        asked = keys.view(np.uint64).tolist()
-        blocks = Counter(asked)
-        return pa.array([np.array([blocks[key], len(asked)]).tobytes() for key in asked], pa.binary())
+    class Bucket:
+        def __init__(self):
+            self.blocks, self.held = Counter(), 0
+
+        def hear(self, keys, _):
+            self.blocks.update(keys.view(np.uint64).tolist())
+            self.held = max(self.held, len(keys) // 8)
+
+        def answer(self, keys):
+            figures = self.blocks.total(), max(self.held, len(keys) // 8)
+            return pa.array([np.array([self.blocks[key], *figures]).tobytes() for key in keys.view(np.uint64).tolist()])
 
     def finish(block, answers):
-        words, figures = Words.of(block["text"]).distinct, answers.view(np.int64).reshape(-1, 2).T.copy()
-        return pa.table({"word": words.take(np.argsort(hashes(words))), "blocks": figures[0], "load": figures[1]})
+        words, figures = Words.of(block["text"]).distinct, answers.view(np.int64).reshape(-1, 3).T.copy()
+        return pa.table([words.take(np.argsort(hashes(words))), *figures], ["word", "blocks", "load", "held"])
 
-    return join_by_blocks(rows, ask, answer, finish, "word binary, blocks bigint, load bigint", 2, block_bytes=50_000)
+    schema = "word binary, blocks bigint, load bigint, held bigint"
+    return join_by_blocks(rows, ask, Bucket, finish, schema, 2, block_bytes)
 
 
 @pytest.fixture
@@ -47,6 +55,13 @@ def test_a_hot_key_comes_once_per_block_and_buckets_stay_even(rows, monkeypatch)
     assert 800 < min(row.load for row in answers) <= max(row.load for row in answers) < 1200
 
 
+def test_the_bucket_of_a_key_that_every_block_sends_is_never_held_whole(spark, monkeypatch, settings):
+    monkeypatch.setattr(block_join, "_MESSAGES_AT_ONCE", 50)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    answers = blocks_per_word(spark.range(0, 1000, 1, 2).selectExpr("binary('the') AS text"), block_bytes=1).collect()
+    assert len(answers) == 1000 and all(row.blocks == row.load == 1000 and row.held <= 50 for row in answers)
+
+
 def test_a_partition_that_is_computed_again_in_another_order_gives_the_same_blocks(rows, settings):
     settings({"spark.sql.exchange.reuse": "false"})
 

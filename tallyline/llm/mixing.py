@@ -61,8 +61,10 @@ def assign_copies(
     """(document, size, source_size, target, copies) for every row; the struct ``document`` has its `carried` columns.
 
     Sizes and targets are in words. Null is a source like any other. A null or empty text has size 0 and gets no copy.
-    Repeated rows and rows with a null id are documents of their own. The same rows and seed give the same copies,
-    however they are partitioned.
+    A text of any length is counted and copied whole, so one very long text can take its source off target by its own
+    size. Repeated rows and rows with a null id are documents of their own. Documents of equal size are lined up by a
+    hash of id and text, so the same rows and seed give the same copies, however they are partitioned. Carried columns
+    may have any names, also those of the result. An empty table gives no rows.
     """
     salts = max(1, math.ceil(math.sqrt(docs.count()) / 32))
     # The key of a source is never null, and sorts the null source last.

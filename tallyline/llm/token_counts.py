@@ -67,7 +67,8 @@ def count_section_tokens(
     characters instead. Both add up to ``doc_tokens``.
 
     A null text is empty, and a document without sections gets one unnamed, empty section. Documents of any length are
-    encoded whole. Repeated rows and null ids are counted like any others, and other columns are ignored.
+    encoded whole. Repeated rows and null ids are counted like any others, and other columns are ignored. An empty table
+    gives no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}, not {rule}")

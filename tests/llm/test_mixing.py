@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.functions.draws import lot
 from tallyline.llm import jobs
 from tallyline.llm.mixing import Mixture, assign_copies, mix
 from tests.comparison import assert_same_rows
@@ -41,6 +42,20 @@ def test_targets_share_out_the_excess_of_full_sources(spark, mixture, targets):
     assert {row.document.source: row.target for row in rows} == pytest.approx(targets)
 
 
+def test_the_copies_are_those_of_one_plain_prefix_sum_per_source(spark):
+    texts = [(doc_id, "w " * (doc_id**2 % 97), ("a", "b", None)[doc_id % 7 % 3]) for doc_id in range(900)]
+    docs = table(spark, texts, SOURCED).withColumn("lot", lot(3, "doc_id", "text"))
+    docs = docs.withColumn("offset", lot(3, F.expr("nvl(concat('0', source), '1')")))
+    rows = assign_copies(docs, Mixture((5, 2, 1), 1.1, seed=3)).select("document.*", "*").collect()
+    for own in by_source(rows).values():
+        # Expectations and offsets are multiples of 2**-24, so these sums are exact.
+        expected, reached = round(own[0].target / own[0].source_size * 2**24) / 2**24, own[0].offset % 2**24 / 2**24
+        for row in sorted(own, key=lambda row: (row.size, row.lot)):
+            before, reached = reached, reached + expected * (row.size > 0)
+            assert row.copies == math.floor(reached) - math.floor(before)
+    assert {row.copies for row in rows} == {0, 1, 2}
+
+
 def test_every_source_of_a_whole_table_comes_near_its_target(spark, medium):
     result = jobs.source_mix(spark, medium).collect()
     sizes = [(row.doc_id, len(words_of(row.text))) for row in jobs.read_table(spark, medium, "documents").collect()]

@@ -26,6 +26,7 @@ def audience_sketches(visits: DataFrame, precision: int = 14) -> DataFrame:
         .select("visitor", groups)
         .groupBy("kind", "name")
         .agg(F.count("*").alias("lines"), F.theta_sketch_agg("visitor", precision).alias("sketch"))
+        # A union keeps just the smallest hashes, so the result does not depend on the order of the lines.
         .withColumn("sketch", F.theta_union("sketch", "sketch", precision))
     )
 

@@ -40,7 +40,7 @@ def frequent_routes(calls: DataFrame, min_followers: int, min_share: Fraction =
         counted = candidates.groupBy("route").agg(F.count("*").alias("followers")).where(f"followers >= {needed}")
         frequent, figures = materialize_measuring(counted, routes=F.count("*"))
         levels.append(frequent)
-        # A frequent route of n + 1 stops has as many frequent ones of n stops within it.
+        # A frequent route of n + 1 stops has n + 1 frequent routes of n stops within it.
         if figures["routes"] <= len(levels):
             break
         followers = attach(candidates, frequent, ["route"], "left_semi")

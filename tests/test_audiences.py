@@ -27,7 +27,9 @@ def test_small_audiences_are_exact_and_any_two_can_be_compared_later(spark, awkw
     hosts = sorted(sizes, key=lambda host: (sizes[host], host))
     chosen = {"host": hosts[-20:], "month": [name for kind, name in sets if kind == "month"]}
     expected = [compared(kind, *pair) for kind, names in chosen.items() for pair in combinations(sorted(names), 2)]
-    assert_same_rows(approx_shared_visitors(spark, awkward, output=tmp_path / "sketches"), expected)
+    result = approx_shared_visitors(spark, awkward, output=tmp_path / "sketches").collect()
+    assert_same_rows(result, expected)
+    assert_same_rows(result, sql_rows(awkward, "shared_visitors", "FROM shared_visitors"))
     for a, b in ((hosts[-1], hosts[0]), ("NOBODY", hosts[-1]), (hosts[-2], hosts[-2])):
         answer = compare_audiences(spark, tmp_path / "sketches", group_a=a, group_b=b)
         assert_same_rows(answer, [compared("host", a, b)])

@@ -12,6 +12,7 @@ from tallyline.operators.graph.residual_push import PushSettings
 from tallyline.plans.merges import pagerank_refresh
 from tallyline.sources.feeds import SCHEMAS
 from tallyline.storage.tables import Store
+from tests.comparison import sql_rows
 from tests.feeds import delivered, frame, write_tables
 
 # Days after 1 March 2023 on which the second and the third stage begin.
@@ -54,6 +55,8 @@ def test_every_stage_is_within_the_tolerance_and_a_second_run_changes_nothing(sp
     for stage, end in enumerate((MAY, JUNE, 1000), 1):
         assert stage_of(result, stage) == pytest.approx(true_ranks([row for row in lines if row[0] < end]), rel=1e-4)
         assert min(figures[f"pagerank_refresh.stage_{stage}.{name}"] for name in ("changed_pages", "rounds")) > 0
+    settled = {(stage, page): rank for stage, page, rank in sql_rows(inputs, "staged_ranks", "FROM staged_ranks")}
+    assert {(stage, page): rank for stage, page, rank in result.collect()} == pytest.approx(settled, rel=1e-4)
     assert -9 in stage_of(result, 1) and -9 not in stage_of(result, 2)
 
     assert sorted(pagerank_refresh(spark, inputs, output=tmp_path / "store").collect()) == sorted(result.collect())

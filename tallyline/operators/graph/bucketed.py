@@ -26,7 +26,7 @@ _VIEWS = {"as_written": "outbound", "forward": "outbound", "backward": "inbound"
 
 def holds_graph(spark: SparkSession, folder: str) -> bool:
     """Whether `store_graph` has written to this folder."""
-    return files.exists(spark, f"{folder}/{GRAPH_NOTE}")
+    return files.is_folder(spark, folder) and files.exists(spark, f"{folder}/{GRAPH_NOTE}")
 
 
 def store_graph(graph: LinkGraph, folder: str, buckets: int | None = None) -> "BucketedGraph":

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join need not sort the buckets of a stored graph again.
     SORTED_BUCKETS: "true",
+    # A stored table has a hundred parts or so, which are listed faster without a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a Python call site for every column expression makes iterative plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets the iterations of a loop share their generated code, which is then compiled and warmed up only once.

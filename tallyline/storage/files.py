@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     file_system, location = _resolve(spark, pattern)

@@ -2,7 +2,8 @@
 
 A breadth-first search from all members at once counts the shortest paths from each to every page. The shares then flow
 back from the members that were reached, level by level, so no path and no pair's own subgraph is ever listed. Each step
-handles only the pages of one level, and there are as many as the searches go deep.
+handles only the pages of one level. From time to time, the searches give up the pages that lead to no member that they
+still lack, so they do not follow a long chain to its end for nothing.
 """
 
 from functools import reduce
@@ -10,13 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline import metrics
 from tallyline.operators.graph.adjacency import LinkGraph
+from tallyline.operators.graph.connectivity import distances_to
 from tallyline.operators.joins import attach
 from tallyline.operators.ranking import numbered_in_order
 from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
-# So many stored levels are read side by side before they are copied into one table.
-_LEVELS_PER_MERGE = 16
+# So many stored levels are read side by side before they are copied into one table, and the searches are pruned.
+_LEVELS_PER_MERGE = 12
 
 _SEARCHED = ["page", "source"]
 
@@ -51,8 +54,9 @@ def _levels(graph: LinkGraph, members: DataFrame) -> list[DataFrame]:
     levels = [members.selectExpr("page", "page AS source", "1D AS paths")]
     seen, merged, steps, count = levels.copy(), LoopState(), LoopState(), members.count()
     is_member, unfound, deepest = members.selectExpr("page", "true AS is_member"), count * (count - 1), 0
+    frontier = levels[0]
     while unfound:
-        reached = steps.save(graph.forward.send(levels[-1]).groupBy(*_SEARCHED).agg(F.sum("paths").alias("paths")))
+        reached = steps.save(graph.forward.send(frontier).groupBy(*_SEARCHED).agg(F.sum("paths").alias("paths")))
         # Narrowed first, what was seen need not be shuffled when few pages are reached.
         seen_before = reduce(DataFrame.union, seen).join(reached, _SEARCHED, "left_semi")
         new = attach(reached.join(seen_before, _SEARCHED, "left_anti"), is_member, ["page"], "left")
@@ -61,14 +65,26 @@ def _levels(graph: LinkGraph, members: DataFrame) -> list[DataFrame]:
             break
         if figures["most"] == float("inf"):
             raise OverflowError("there are more shortest paths than a double can count")
-        levels.append(new.drop("is_member"))
-        seen.append(levels[-1])
+        frontier = new.drop("is_member")
+        levels.append(frontier)
+        seen.append(frontier)
         unfound, deepest = unfound - figures["members"], len(levels) - 1 if figures["members"] else deepest
         if len(seen) > _LEVELS_PER_MERGE:
             seen = [merged.save(reduce(DataFrame.union, seen))]
+            frontier = _promising(graph, members, seen[0], frontier)
+    metrics.record("bridge_pages.levels", len(levels))
     return levels[: deepest + 1]
 
 
+def _promising(graph: LinkGraph, members: DataFrame, seen: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The rows of `frontier` whose page leads to a member that one of the running searches has not seen."""
+    running = materialize(frontier.select("source").distinct())
+    arrivals = attach(seen.join(members, "page", "left_semi"), running, ["source"], "left_semi")
+    seen_by_all = arrivals.groupBy("page").count().where(F.col("count") == running.count())
+    upstream = distances_to(graph, members.join(seen_by_all, "page", "left_anti")).where("distance IS NOT NULL")
+    return attach(frontier, upstream, ["page"], "left_semi")
+
+
 def _totals(found: list[DataFrame]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("pairs", "betweenness"))
     return reduce(DataFrame.union, found).groupBy("page").agg(*sums)

@@ -66,3 +66,13 @@ def test_bridges_with_repeats_hubs_unreachable_members_and_more_members_than_a_w
     group = frame(spark, [*members, 0], "page bigint")
     found = betweenness.bridge_pages(graph_of(spark, links + links[:40], links_per_shard=10), group)
     assert_same_rows(found, listed_bridges(set(links), members))
+
+
+def test_a_long_way_to_a_member_is_followed_and_an_endless_archive_is_not(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "_LEVELS_PER_MERGE", 4)
+    archive = list(pairwise([1, *range(100, 3000)]))
+    links = [(0, 1), *archive, *(link[::-1] for link in archive), *pairwise([1, *range(10, 15), 2]), (11, 20), (20, 13)]
+    with metrics.collect() as figures:
+        found = betweenness.bridge_pages(graph_of(spark, links), frame(spark, [0, 1, 2], "page bigint"))
+    assert_same_rows(found, [(1, 1, 1.0), (12, 2, 1.0), (20, 2, 1.0), *((page, 2, 2.0) for page in (10, 11, 13, 14))])
+    assert figures["bridge_pages.levels"] < 10

@@ -1,8 +1,9 @@
 """Groups of embeddings that point nearly the same way, found through a product-quantised index.
 
-Equal vectors are merged first. Every distinct one is coded into its home list and sent to the lists that it probes (see
-`product_index`). A task shortlists a list's members by table look-ups, and links those whose exact cosine is high
-enough. It passes on a count for each vector and a spanning forest, never the pairs.
+Equal vectors are merged first. Every distinct one goes to its home list, and only its code to the lists that it probes
+(see `product_index`). Table look-ups there tell which vectors have a candidate, and in which lists. Those alone meet
+again in full, and are linked if their exact cosine is high enough. A task passes on a mark or a count for each vector
+and a spanning forest, never the pairs.
 
 Some vectors are also compared with all others. If they have lost too many links, the search is widened.
 """
@@ -19,7 +20,15 @@ from pyspark.sql import functions as F
 
 from tallyline import metrics
 from tallyline.llm.forests import united
-from tallyline.llm.product_index import CODEWORDS, SUBSPACE_WIDTH, InvertedLists, ProductCodes, directions, scaled
+from tallyline.llm.product_index import (
+    CODEWORDS,
+    SUBSPACE_WIDTH,
+    CodedVectors,
+    InvertedLists,
+    ProductCodes,
+    directions,
+    scaled,
+)
 from tallyline.llm.texts import binary_array, flat_bytes
 from tallyline.llm.vectors import draw, finite, marked_columns, matrix, meet_in_tiles, steps
 from tallyline.operators.graph.adjacency import LinkGraph
@@ -98,12 +107,14 @@ def _search(distinct: DataFrame, count: int, width: int, search: CosineSearch) -
     while True:
         indexed = _indexed(distinct, lists, codes, reach)
         indexed, figures = materialize_measuring(indexed, probes=F.avg(F.size("probes")))
-        found = materialize(_links(indexed, lists, codes, search).union(_within_crowds(indexed, lists)))
+        marks, marked = materialize_measuring(_screened(indexed, lists, codes, search), reranked=F.count("*"))
+        candidates = materialize(indexed.drop("probes").join(marks, "id"))
+        found = materialize(_links(candidates, lists, codes, search).union(_within_crowds(indexed, lists)))
         recall = _recall(found, true_links)
         if recall >= search.min_audited_recall or reach >= lists.lossless_reach:
             break
         reach = min(2 * reach, lists.lossless_reach)
-    figures |= {"lists": len(lists.centroids), "crowds": len(lists.crowds), "audited_recall": recall}
+    figures |= marked | {"lists": len(lists.centroids), "crowds": len(lists.crowds), "audited_recall": recall}
     for name, value in figures.items():
         metrics.record(f"embedding_duplicates.{name}", value)
     return found
@@ -129,43 +140,68 @@ def _indexed(distinct: DataFrame, lists: InvertedLists, codes: ProductCodes, rea
     return given.mapInArrow(index, f"{given.schema.toDDL()}, home int, probes array<int>, code binary, error double")
 
 
-def _links(indexed: DataFrame, lists: InvertedLists, codes: ProductCodes, search: CosineSearch) -> DataFrame:
-    centres, radius = lists.centres, 2 * lists.lossless_reach
+def _shortlists(
+    visitors: pa.Table, members: pa.Table, lists: InvertedLists, codes: ProductCodes
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Ranges of the members, and whether each visitor (rows) may be linked with each, going by the visitor's code."""
+    centres, visitor_ids, member_ids = lists.centres, visitors["id"].to_numpy(), members["id"].to_numpy()
+    numbers = flat_bytes(visitors["code"].combine_chunks())[0].reshape(len(visitors), -1)
+    coded = CodedVectors(codes, centres, visitors["home"].to_numpy(), numbers, visitors["error"].to_numpy())
+    for part in steps(len(members), max(len(visitors), CODEWORDS, centres.shape[1])):
+        units = directions(matrix(members["vector"][part], centres.shape[1]))
+        yield part, coded.within(2 * lists.lossless_reach, units) & (visitor_ids[:, None] != member_ids[part])
 
-    def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
+
+def _screened(indexed: DataFrame, lists: InvertedLists, codes: ProductCodes, search: CosineSearch) -> DataFrame:
+    """(id, probes) for the vectors that are in a shortlisted pair, with only those lists in which they found one."""
+
+    def screen(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        finding, found = np.zeros(len(visitors), bool), np.zeros(len(members), bool)
+        for part, near in _shortlists(visitors, members, lists, codes):
+            finding |= near.any(axis=1)
+            found[part] = near.any(axis=0)
+        marks = visitors.select(["id", "list"]).filter(finding), members.select(["id"]).filter(found)
+        return pa.concat_tables(marks, promote_options="default")
+
+    visitors = indexed.selectExpr("explode(probes) AS list", "id", "home", "code", "error")
+    members = indexed.selectExpr("home AS list", "id", "vector")
+    marks = meet_in_tiles(visitors, members, "list", search.tile, screen, "id bigint, list int")
+    return marks.groupBy("id").agg(F.collect_set("list").alias("probes"))
+
+
+def _links(candidates: DataFrame, lists: InvertedLists, codes: ProductCodes, search: CosineSearch) -> DataFrame:
+    list_count, width = lists.centres.shape
+
+    def rerank(visitors: pa.Table, members: pa.Table) -> pa.Table:
         both = pa.concat_tables([side.select(["id", "copies", "vector"]) for side in (visitors, members)])
-        ids, copies = both["id"].to_numpy(), both["copies"].to_numpy()
-        vectors = scaled(matrix(both["vector"], centres.shape[1]))
-        residuals = directions(vectors[: len(visitors)]) - centres[members["list"][0].as_py()]
-        coded = flat_bytes(members["code"].combine_chunks())[0].reshape(len(members), -1)
-        errors, homes, probes = members["error"].to_numpy(), visitors["home"].to_numpy(), members["probes"]
-        probed = pc.list_parent_indices(probes).to_numpy() * len(centres) + pc.list_flatten(probes).to_numpy()
+        ids, copies, vectors = both["id"].to_numpy(), both["copies"].to_numpy(), scaled(matrix(both["vector"], width))
+        homes, probes, squares = visitors["home"].to_numpy(), members["probes"], np.vecdot(vectors, vectors)
+        probed = pc.list_parent_indices(probes).to_numpy() * list_count + pc.list_flatten(probes).to_numpy()
 
         links, roots = np.zeros(len(both), np.int64), np.arange(len(both))
-        for part in steps(len(visitors), max(len(members), CODEWORDS)):
-            one, other = codes.shortlist(residuals[part], coded, errors, radius)
+        for part, near in _shortlists(visitors, members, lists, codes):
+            one, other = np.nonzero(near)
             # A pair that also meets in the visitor's home counts where the visitor has the smaller id.
-            meets_twice = np.isin(other * len(centres) + homes[part][one], probed)
-            one, other = one + part.start, other + len(visitors)
+            meets_twice = np.isin((other + part.start) * list_count + homes[one], probed)
+            other = other + part.start + len(visitors)
             counts_here = ~meets_twice | (ids[one] < ids[other])
             one, other = one[counts_here], other[counts_here]
-            linked = _cosines(vectors, one, other) >= search.threshold
+            linked = _products(vectors, one, other) / np.sqrt(squares[one] * squares[other]) >= search.threshold
             one, other = one[linked], other[linked]
             np.add.at(links, np.append(one, other), copies[np.append(other, one)])
             roots = united(roots, one, other)
         return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
-    visitors = indexed.selectExpr("explode(probes) AS list", "id", "copies", "vector", "home")
-    members = indexed.withColumnRenamed("home", "list")
-    return meet_in_tiles(visitors, members, "list", search.tile, compare, "id bigint, links bigint, root bigint")
+    visitors = candidates.withColumn("list", F.explode("probes")).drop("probes")
+    members = candidates.selectExpr("home AS list", "id", "copies", "vector", "probes")
+    return meet_in_tiles(visitors, members, "list", search.tile, rerank, "id bigint, links bigint, root bigint")
 
 
-def _cosines(vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    cosines = np.empty(len(one))
+def _products(vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    products = np.empty(len(one))
     for part in steps(len(one), vectors.shape[1]):
-        left, right = vectors[one[part]], vectors[other[part]]
-        cosines[part] = np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
-    return cosines
+        products[part] = np.vecdot(vectors[one[part]], vectors[other[part]])
+    return products
 
 
 def _within_crowds(indexed: DataFrame, lists: InvertedLists) -> DataFrame:

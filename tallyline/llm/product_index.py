@@ -118,8 +118,11 @@ class ProductCodes:
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A byte per subspace for each residual, and how far the residual is from what those bytes stand for."""
         codes = np.column_stack([_nearest(piece, book) for piece, book in zip(_pieces(residuals), self.codebooks)])
-        decoded = self.codebooks[np.arange(len(self.codebooks)), codes].reshape(residuals.shape)
-        return codes.astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
+        return codes.astype(np.uint8), np.linalg.norm(residuals - self.decode(codes), axis=1)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """The residuals that the codes stand for."""
+        return self.codebooks[np.arange(len(self.codebooks)), codes].reshape(len(codes), -1)
 
     def squared_distances(self, residuals: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """From each coded vector (rows) to each exact residual (columns), by one table look-up per subspace."""
@@ -128,13 +131,27 @@ class ProductCodes:
             total += _squared_distances(book, piece)[column]
         return total
 
-    def shortlist(
-        self, residuals: np.ndarray, codes: np.ndarray, errors: np.ndarray, radius: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs (residual, coded vector) that may be within `radius`, given each code's error. None is lost."""
-        limits = (radius + errors[:, None]) ** 2 + _SLACK
-        coded, exact = np.nonzero(self.squared_distances(residuals, codes) <= limits)
-        return exact, coded
+
+class CodedVectors:
+    """Vectors that are known only by the centres of their `homes`, their `codes` and those codes' `errors`.
+
+    With c a centre and d a decoded residual, |x - c - d|² is |x - d|² - 2 x·c + c·(c + 2d). So the same tables of x
+    serve the codes of all homes, with one more look-up for the home.
+    """
+
+    def __init__(
+        self, quantiser: ProductCodes, centres: np.ndarray, homes: np.ndarray, codes: np.ndarray, errors: np.ndarray
+    ):
+        used, self._homes = np.unique(homes, return_inverse=True)
+        self._quantiser, self._centres, self._codes, self._errors = quantiser, centres[used], codes, errors
+        self._constants = np.vecdot(centres[homes], centres[homes] + 2 * quantiser.decode(codes))
+
+    def within(self, radius: float, units: np.ndarray) -> np.ndarray:
+        """Whether each of these vectors (rows) may be within `radius` of each of `units`. No such pair is lost."""
+        squares = self._quantiser.squared_distances(units, self._codes)
+        squares -= (2 * self._centres @ units.T).astype(np.float32)[self._homes]
+        limits = (radius + self._errors) ** 2 + _SLACK - self._constants
+        return squares <= limits.astype(np.float32)[:, None]
 
 
 def _pieces(residuals: np.ndarray) -> np.ndarray:

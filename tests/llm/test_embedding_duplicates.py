@@ -9,7 +9,7 @@ import pytest
 from tallyline import metrics
 from tallyline.llm import jobs
 from tallyline.llm.embedding_duplicates import CosineSearch, duplicate_groups
-from tallyline.llm.product_index import InvertedLists, ProductCodes, directions
+from tallyline.llm.product_index import CodedVectors, InvertedLists, ProductCodes, directions
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
 from tests.parallel import side_by_side
@@ -67,6 +67,13 @@ def test_a_few_probes_find_nearly_all_of_the_hardest_links(spark, pairs):
     assert figures["probes"] < 0.2 * figures["lists"]
 
 
+def test_only_the_vectors_with_a_candidate_are_compared_in_full(spark, pairs):
+    vectors = pairs[:1050]
+    found, figures = groups(spark, vectors, CosineSearch(recall=1))
+    assert found == brute_force(vectors)
+    assert 100 <= figures["reranked"] < 110
+
+
 def test_the_audit_widens_a_search_that_loses_links(spark, pairs):
     careless = CosineSearch(recall=0.01, min_audited_recall=0.01, audited_rows=len(pairs))
     recalls = []
@@ -117,10 +124,23 @@ def test_table_look_ups_give_the_distances_to_the_decoded_vectors_and_shortlist_
     decoded = np.array([np.concatenate([book[at] for book, at in zip(quantiser.codebooks, code)]) for code in codes])
     plain = np.sum((decoded[:, None] - residuals[:20]) ** 2, axis=2)
     assert quantiser.squared_distances(residuals[:20], codes) == pytest.approx(plain, abs=1e-5)
-    one, other = quantiser.shortlist(residuals[:1000], codes, errors, 2 * lists.lossless_reach)
+    coded = CodedVectors(quantiser, lists.centres, np.zeros(1000, int), codes, errors)
+    one, other = np.nonzero(coded.within(2 * lists.lossless_reach, units[:1000]))
     assert np.count_nonzero(one == other) == 1000 and len(one) < 1100
 
 
+@pytest.mark.parametrize("radius", [0.3, 1.1])
+def test_codes_of_different_homes_are_measured_with_the_same_tables(pairs, radius):
+    random, units = np.random.default_rng(4), directions(pairs)
+    lists = InvertedLists.fit(units, 40, math.acos(0.95), random)
+    quantiser, homes = ProductCodes.fit(units, lists, random), lists.assign(units, 0)[0]
+    codes, errors = quantiser.encode(units - lists.centres[homes])
+    decoded = lists.centres[homes] + quantiser.decode(codes)
+    nearest = np.linalg.norm(decoded[:, None] - units[:50], axis=2) - errors[:, None]
+    near = CodedVectors(quantiser, lists.centres, homes, codes, errors).within(radius, units[:50])
+    assert near[nearest <= radius].all() and not near[nearest > radius + 1e-3].any()
+
+
 def test_settings_are_checked():
     for wrong in ({"threshold": 0}, {"recall": 1.5}, {"training_rows": 1}, {"tile": (0, 1)}):
         with pytest.raises(ValueError):

@@ -6,10 +6,12 @@ from a sample. Few keys are cut. Each of their pieces also gets the nearest vers
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tallyline.functions.search import constant_array, range_of
 from tallyline.session import shuffle_partitions
@@ -26,6 +28,8 @@ def as_of_join(
     time: str,
     tie_break: Sequence[str] = (),
     inclusive: bool = True,
+    within: float | timedelta | None = None,
+    names: tuple[str, str] = ("before", "after"),
 ) -> DataFrame:
     """Every one of `rows` with the structs ``before`` and ``after``: its key's last version so far, and the next one.
 
@@ -33,28 +37,55 @@ def as_of_join(
     and its `time`, or are null if there is no such version. A version of the row's own time comes before it if
     `inclusive`, and else after it. Versions of the same time are ordered by `tie_break`, then by their other columns. A
     null key or time matches nothing. Both tables are read several times, so they should be stored.
+
+    With `within`, a version whose time differs from the row's by more than that counts as none. `names` renames the two
+    structs, so that joins can be chained; raises ValueError if `rows` already has such a column.
     """
+    if taken := {name.lower() for name in names} & {name.lower() for name in rows.columns}:
+        raise ValueError(f"the rows already have the columns {sorted(taken)}; choose other names")
     values = [time, *tie_break, *(name for name in versions.columns if name not in (*on, time, *tie_break))]
     shared = F.struct(F.struct(*on), F.isnull(time)).alias("key"), F.col(time).alias("time")
     asking = rows.select(*shared, F.lit(1).alias("turn"), F.struct("*").alias("row"))
     for name in (*on, time):
         versions = versions.where(F.col(name).isNotNull())
     offered = versions.select(*shared, F.lit(0 if inclusive else 2).alias("turn"), F.struct(*values).alias("version"))
-    place = "struct(shiftright(xxhash64(key), 1) AS key_hash, time, turn, xxhash64(key, row, version) AS salt)"
-    line = asking.unionByName(offered, allowMissingColumns=True).withColumn("place", F.expr(place))
+    line = asking.unionByName(offered, allowMissingColumns=True)
+    key_hash, version_order = F.expr("shiftright(xxhash64(key), 1) AS key_hash"), _comparable(line, "version")
+    salt = F.xxhash64("key", _comparable(line, "row"), version_order).alias("salt")
+    line = line.withColumn("place", F.struct(key_hash, "time", "turn", salt))
 
     cuts, count = _cuts(line)
     line = line.withColumn("piece", range_of(F.col("place"), cuts, count))
     borders = _borders(line.where("turn != 1"), cuts["key_hash"], count)
-    in_piece = "IGNORE NULLS OVER (PARTITION BY key, piece ORDER BY time, turn, version)"
+    in_piece = Window.partitionBy("key", "piece").orderBy("time", "turn", version_order)
+    before, after = (F.expr(f"{shift}(version) IGNORE NULLS").over(in_piece) for shift in ("lag", "lead"))
+
+    def if_near(version: Column) -> Column:
+        return version if within is None else F.when(F.abs(version[time] - F.col("time")) <= F.lit(within), version)
+
     return (
         line.unionByName(borders.withColumn("time", F.col("version")[time]), allowMissingColumns=True)
-        .selectExpr("turn", "row", f"lag(version) {in_piece} AS before", f"lead(version) {in_piece} AS after")
+        .select("turn", "time", "row", before.alias("before"), after.alias("after"))
         .where("turn = 1")
-        .select("row.*", "before", "after")
+        .select("row.*", if_near(F.col("before")).alias(names[0]), if_near(F.col("after")).alias(names[1]))
     )
 
 
+def _comparable(rows: DataFrame, name: str) -> Column:
+    """A struct column in a form that can be sorted and hashed: fields that hold maps or variants become JSON."""
+    struct, kind = F.col(name), rows.schema[name].dataType
+    if _has_order(kind):
+        return struct
+    fields = ((struct[field.name], _has_order(field.dataType)) for field in kind)
+    return F.struct(*(value if has_order else F.to_json(value) for value, has_order in fields))
+
+
+def _has_order(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_order(field.dataType) for field in kind)
+    return _has_order(kind.elementType) if isinstance(kind, ArrayType) else not isinstance(kind, MapType | VariantType)
+
+
 def _cuts(line: DataFrame) -> tuple[Column, int]:
     """The places at which pieces begin, and their number."""
     pieces = PIECES_PER_PARTITION * shuffle_partitions(line.sparkSession)
@@ -67,22 +98,23 @@ def _cuts(line: DataFrame) -> tuple[Column, int]:
 
 def _borders(offered: DataFrame, cut_keys: Column, count: int) -> DataFrame:
     """For the keys that are cut, copies (key, turn, piece, version) of the versions just outside each piece."""
-    key_hash = F.col("place.key_hash")
+    key_hash, rank = F.col("place.key_hash"), _comparable(offered, "version")
     ends = {"first_piece": range_of(key_hash - 1, cut_keys, count), "last_piece": range_of(key_hash, cut_keys, count)}
     summaries = (
         offered.withColumns(ends)
         .where("first_piece < last_piece")
         .groupBy("key", "turn", "piece", *ends)
-        .agg(F.min("version").alias("earliest"), F.max("version").alias("latest"))
+        .agg(F.min_by("version", rank).alias("earliest"), F.max_by("version", rank).alias("latest"))
     )
 
-    def handed(version: Column, order: Column, end: str) -> Column:
+    def handed(extreme_by: Callable[[str, Column], Column], name: str, order: Column, end: str) -> Column:
         """The version goes on up to the next piece that has versions of its own."""
         along = Window.partitionBy("key").orderBy(order)
         receivers = F.sequence("piece", F.coalesce(F.lead("piece").over(along), end))
-        return F.struct(version.over(along).alias("version"), receivers.alias("receivers"))
+        version = extreme_by(name, _comparable(summaries, name)).over(along)
+        return F.struct(version.alias("version"), receivers.alias("receivers"))
 
-    onward = handed(F.max("latest"), F.asc("piece"), "last_piece")
-    back = handed(F.min("earliest"), F.desc("piece"), "first_piece")
+    onward = handed(F.max_by, "latest", F.asc("piece"), "last_piece")
+    back = handed(F.min_by, "earliest", F.desc("piece"), "first_piece")
     both = summaries.select("key", "turn", F.array(onward, back).alias("both"))
     return both.selectExpr("*", "inline(both)").selectExpr("key", "turn", "explode(receivers) AS piece", "version")

@@ -16,6 +16,8 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<bigint>": pa.list_(pa.int64()),
 }

@@ -3,7 +3,9 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators.as_of import as_of_join
@@ -57,6 +59,39 @@ def test_either_side_may_be_empty(spark):
     assert as_of_join(one.limit(0), one, ["key"], "time").isEmpty()
 
 
+@side_by_side(
+    ["kind", "start", "unit"],
+    [("int", 0, 1), ("date", date(2023, 3, 1), timedelta(1)), ("timestamp_ntz", datetime(2023, 3, 1), timedelta(1))],
+)
+def test_versions_beyond_the_tolerance_count_as_none(spark, kind, start, unit):
+    def at(times) -> list[tuple]:
+        return [(1, start + time * unit, time) for time in times]
+
+    sides = (frame(spark, at(times), f"key int, time {kind}, step int") for times in (range(6, 18), (10, 13)))
+    joined = as_of_join(*sides, ["key"], "time", within=2 * unit)
+    before, after = {10: 10, 11: 10, 12: 10, 13: 13, 14: 13, 15: 13}, {8: 10, 9: 10, 11: 13, 12: 13}
+    expected = [(time, before.get(time), after.get(time)) for time in range(6, 18)]
+    assert_same_rows(joined.select("step", "before.step", "after.step"), expected)
+
+
+def test_maps_and_variants_are_carried_along_and_break_ties_across_the_pieces_of_one_timeline(spark):
+    rows = spark.range(3000).selectExpr("id AS time", "array(map('id', id)) AS tags", "parse_json(string(id)) AS extra")
+    versions = spark.range(1000, 4000).selectExpr("id % 3 * 1000 AS time", "map('serial', id) AS settings")
+    joined = as_of_join(rows, versions, [], "time")
+    found = joined.selectExpr("tags[0].id", "int(extra)", "before.settings.serial", "after.settings.serial")
+    serials = [(3999, 1000), (3997, 1001), (3998, None)]
+    assert_same_rows(found, [(time, time, *serials[time // 1000]) for time in range(3000)])
+
+
+def test_joins_are_chained_under_other_names(spark):
+    orders, prices, rates = (frame(spark, [(1, time)], "key int, time int") for time in (5, 4, 6))
+    priced = as_of_join(orders, prices, ["key"], "time")
+    with pytest.raises(ValueError, match="other names"):
+        as_of_join(priced, rates, ["key"], "time")
+    rated = as_of_join(priced, rates, ["key"], "time", names=("rate", "next_rate"))
+    assert_same_rows(rated.select("before.time", "after.time", "rate.time", "next_rate.time"), [(4, None, None, 6)])
+
+
 def test_answers_see_their_question_as_it_was(spark, tmp_path):
     lines = [
         (0, "2,11,,1,0,"),

@@ -7,8 +7,13 @@ tolerance * (1 - damping), every page is owed its true score to within a relativ
 
 Only pages beyond that bound push. The state of a page and its links are fetched when a push first reaches it, so the
 work follows the change and not the graph.
+
+A change that adds rank to the graph soon leaves residuals everywhere, which all shrink by the same factor per round.
+Pages that see this *leap*: they pass on the whole geometric series at once. The bound holds whatever is passed on, so a
+leap can cost rounds but no accuracy.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,14 +30,21 @@ WIDESPREAD = 0.1
 # The rounds between two fetches, while pushes keep reaching new pages.
 _ROUNDS_WHILE_SPREADING = 2
 
+# Factors of decay count as the same if they differ by less than this share of their distance from 1.
+_SAME_DECAY = 0.25
+
 
 @dataclass(frozen=True)
 class PushSettings:
-    """The `damping`, the relative `tolerance` of every rank, and the rounds after which a refresh fails."""
+    """The `damping`, the relative `tolerance` of every rank, and the rounds after which a refresh fails.
+
+    Without `leaps`, a page never passes on more than its residual.
+    """
 
     damping: float = 0.8
     tolerance: float = 1e-4
     max_rounds: int = 1000
+    leaps: bool = True
 
     def __post_init__(self) -> None:
         if not (0 < self.damping < 1 and self.tolerance > 0):
@@ -55,10 +67,12 @@ def settle(
         "unfetched": F.expr("count_if(out_degree IS NULL)"),
         "pushing": F.expr(f"count_if({pushing})"),
         "pushes": F.expr("nvl(sum(pushes), 0)"),
+        "unsettled": F.expr("sum(abs(residual))"),
+        "decays": F.expr(f"percentile_approx(IF({pushing}, try_divide(residual, latest), NULL), array(.25, .5, .75))"),
     }
-    start = "bigint(NULL) AS out_degree", "inflow AS residual", "0D AS passed", "0L AS pushes", "true AS reached"
-    loop, fetches, region, rounds = LoopState(), LoopState(), None, 0
-    state = loop.save(inflows.selectExpr("page", "inflow", *start), **measures)
+    start = "bigint(NULL) AS out_degree", "inflow AS residual", "0D AS passed", "0D AS latest", "0L AS pushes"
+    loop, fetches, region, rounds, leap_below = LoopState(), LoopState(), None, 0, math.inf if settings.leaps else 0
+    state = loop.save(inflows.selectExpr("page", "inflow", *start, "true AS reached"), **measures)
     while loop.figures["unfetched"] or loop.figures["pushing"]:
         if rounds >= settings.max_rounds:
             raise NotSettledError(f"the ranks still move after {rounds} rounds")
@@ -69,9 +83,14 @@ def settle(
             region = fetches.save(fetched, links=F.expr("nvl(sum(array_size(targets)), 0)"))
             links = Adjacency(region.select("page", "targets"), None, fetches.figures["links"])
             state = _with_stored_residuals(state, region, damping)
+        amount = "residual"
+        # The residuals must halve from leap to leap, so leaps that go wrong cannot keep the ranks from settling.
+        if loop.figures["unsettled"] < leap_below and (leap := _leap(loop.figures["decays"], damping)):
+            amount, leap_below = leap, loop.figures["unsettled"] / 2
         at_once = _ROUNDS_WHILE_SPREADING if spreading else ITERATIONS_PER_SAVE
         for _ in range(min(at_once, settings.max_rounds - rounds)):
-            state, rounds = _pushed(state, links, pushing, damping), rounds + 1
+            state = _pushed(state, links, f"IF({pushing}, {amount}, 0)", damping)
+            amount, rounds = "residual", rounds + 1
         state = loop.save(state, **measures)
     figures = {"rounds": rounds, **{name: loop.figures[name] for name in ("pushes", "reached_pages")}}
     return state.where("reached").select("page", "inflow", "passed"), figures
@@ -91,15 +110,27 @@ def _with_stored_residuals(state: DataFrame, region: DataFrame, damping: float)
     )
 
 
-def _pushed(state: DataFrame, links: Adjacency, pushing: str, damping: float) -> DataFrame:
-    """The state after one round, in which all pages that are `pushing` do so at once."""
-    share = f"{damping!r}D * residual / out_degree"
+def _leap(quartiles: list[float] | None, damping: float) -> str | None:
+    """What a page passes on in a leap, given the quartiles of the last round's decays; None unless they agree."""
+    low, decay, high = quartiles or (0, 0, 0)
+    decay = min(decay, damping)
+    margin = _SAME_DECAY * (1 - decay)
+    if decay <= 0 or high - low >= margin:
+        return None
+    return f"residual / IF(abs(try_divide(residual, latest) - {decay!r}D) < {margin!r}D, {1 - decay!r}D, 1)"
+
+
+def _pushed(state: DataFrame, links: Adjacency, amount: str, damping: float) -> DataFrame:
+    """The state after one round, in which all pages pass on their `amount` at once. It is kept as ``latest``."""
+    share = f"{damping!r}D * amount / out_degree"
     sums = (
         f"sum(IF(own, inflow, {share})) AS inflow",
         "max(IF(own, out_degree, NULL)) AS out_degree",
-        f"sum(IF(own, IF({pushing}, 0, residual), {share})) AS residual",
-        f"sum(IF(own, passed + IF({pushing}, residual, 0), 0)) AS passed",
-        f"sum(IF(own, pushes + int({pushing}), 0)) AS pushes",
-        f"any(reached OR {pushing}) AS reached",
+        f"sum(IF(own, residual - amount, {share})) AS residual",
+        "sum(IF(own, passed + amount, 0)) AS passed",
+        "sum(IF(own, amount, 0)) AS latest",
+        "sum(IF(own, pushes + int(amount != 0), 0)) AS pushes",
+        "any(reached OR amount != 0) AS reached",
     )
-    return links.gather(state, senders=pushing).groupBy("page").agg(*map(F.expr, sums))
+    pushes = links.gather(state.selectExpr("*", f"{amount} AS amount"), senders="amount != 0")
+    return pushes.groupBy("page").agg(*map(F.expr, sums))

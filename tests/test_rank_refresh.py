@@ -7,8 +7,9 @@ import pytest
 
 from tallyline import metrics
 from tallyline.incremental.ranks import merge_ranks, stored_ranks
+from tallyline.operators.graph import residual_push
 from tallyline.operators.graph.pagerank import NotSettledError
-from tallyline.operators.graph.residual_push import PushSettings
+from tallyline.operators.graph.residual_push import PushSettings, settle
 from tallyline.plans.merges import pagerank_refresh
 from tallyline.sources.feeds import SCHEMAS
 from tallyline.storage.tables import Store
@@ -83,6 +84,29 @@ def test_the_work_follows_the_change(spark, tmp_path):
     assert (again["changed_pages"], again["rounds"]) == (0, 0) and "rank_flows.rewritten_share" not in again
 
 
+def pushes_to_settle(spark, lists: list[list[int]], settings: PushSettings) -> int:
+    """Rank the graph in which page i links to ``lists[i]`` from nothing, and check the ranks."""
+    rows = [(page, targets, 0.0, 0.0) for page, targets in enumerate(lists)]
+    graph = frame(spark, rows, "page bigint, targets array<bigint>, inflow double, passed double")
+    flows, figures = settle(graph.select("page", "inflow"), lambda _: graph, len(lists), settings)
+    ranks = {row.page: (1 - settings.damping + row.inflow) / len(lists) for row in flows.collect()}
+    lines = [(0, " ".join(map(str, [page, *targets]))) for page, targets in enumerate(lists)]
+    assert ranks == pytest.approx(true_ranks(lines, settings.damping), rel=settings.tolerance)
+    return figures["pushes"]
+
+
+def test_leaps_spare_most_pushes_where_all_residuals_shrink_alike(spark):
+    lists = np.random.default_rng(5).integers(500, size=(500, 8)).tolist()
+    leaping, plain = (pushes_to_settle(spark, lists, PushSettings(leaps=leaps)) for leaps in (True, False))
+    assert leaping < plain / 3
+
+
+def test_leaps_that_overshoot_do_not_keep_the_ranks_from_settling(spark, monkeypatch):
+    # On this ring, such a leap before every ten rounds would make the residuals grow without end.
+    monkeypatch.setattr(residual_push, "_leap", lambda *_: "3000 * residual")
+    assert pushes_to_settle(spark, [[1], [2], [0]], PushSettings(0.5, tolerance=0.01, max_rounds=60))
+
+
 def test_stages_may_be_empty_and_late_lines_leave_closed_stages_alone(spark, tmp_path):
     lines, options = [(MAY, "1: 2"), (JUNE, "3: 1"), (0, "4: 1")], {"damping": QUICK, "output": tmp_path / "store"}
     result = pagerank_refresh(spark, crawl(tmp_path / "early", lines[:1]), **options)

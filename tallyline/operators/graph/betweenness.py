@@ -1,9 +1,8 @@
 """The pages that carry the shortest paths between the pages of a group (Brandes, 2001 and 2008).
 
-A breadth-first search from all members at once counts the shortest paths from each to every page. The shares then flow
-back from the members that were reached, level by level, so no path and no pair's own subgraph is ever listed. Each step
-handles only the pages of one level. From time to time, the searches give up the pages that lead to no member that they
-still lack, so they do not follow a long chain to its end for nothing.
+Only the searches of `shortest_paths` see the whole graph. Among the pages that they find, the shortest paths from each
+member are counted level by level. The shares then flow back from the members that were reached, so no path and no
+pair's own subgraph is ever listed.
 """
 
 from functools import reduce
@@ -13,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyline import metrics
 from tallyline.operators.graph.adjacency import LinkGraph
-from tallyline.operators.graph.connectivity import distances_to
+from tallyline.operators.graph.shortest_paths import numbered_members, on_shortest_paths
 from tallyline.operators.joins import attach
-from tallyline.operators.ranking import numbered_in_order
 from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
-# So many stored levels are read side by side before they are copied into one table, and the searches are pruned.
+# After so many levels, the searches are pruned and the shares found so far are added up.
 _LEVELS_PER_MERGE = 12
 
 _SEARCHED = ["page", "source"]
@@ -30,17 +28,19 @@ def bridge_pages(graph: LinkGraph, group: DataFrame) -> DataFrame:
     ``pairs`` counts such ordered pairs, and ``betweenness`` sums the shares of their shortest paths that pass the page.
     Repeated links count once.
     """
-    members = numbered_in_order(graph.pages.select("page").join(group, "page", "left_semi"), "page")
-    # A set of members is kept as bits, 64 to a row.
-    as_bit = "position DIV 64 AS word", "shiftleft(1L, int(position % 64)) AS goals"
-    members = materialize(members.selectExpr("page", *as_bit))
-    levels = _levels(graph, members)
+    members = numbered_members(graph, group)
+    places, hops = on_shortest_paths(graph, members, _LEVELS_PER_MERGE)
+    places, figures = materialize_measuring(places, places=F.count("*"), deepest=F.expr("nvl(max(distance), 0)"))
+    metrics.record("bridge_pages.levels", hops + 1)
+    metrics.record("bridge_pages.path_counts", figures["places"])
+    ways = _among(graph, materialize(places.select("page").distinct()))
+    levels, goals = _levels(ways, places, figures["deepest"]), members.selectExpr("page", "word", "bit AS goals")
 
     bridged, carriers = LoopState(), None
     found = [members.selectExpr("page", "0L AS pairs", "0D AS betweenness").limit(0)]
     for distance in range(len(levels) - 1, 1, -1):
-        ends = attach(levels[distance], members, ["page"]).selectExpr(*_SEARCHED, "word", "goals", "1 / paths AS share")
-        sent = graph.backward.send(ends if carriers is None else ends.unionByName(carriers.drop("paths")))
+        ends = attach(levels[distance], goals, ["page"]).selectExpr(*_SEARCHED, "word", "goals", "1 / paths AS share")
+        sent = ways.backward.send(ends if carriers is None else ends.unionByName(carriers.drop("paths")))
         heard = sent.groupBy(*_SEARCHED, "word").agg(F.bit_or("goals").alias("goals"), F.sum("share").alias("share"))
         carriers = materialize(heard.join(levels[distance - 1], _SEARCHED))
         found.append(carriers.selectExpr("page", "bit_count(goals)", "paths * share"))
@@ -49,40 +49,23 @@ def bridge_pages(graph: LinkGraph, group: DataFrame) -> DataFrame:
     return _totals(found)
 
 
-def _levels(graph: LinkGraph, members: DataFrame) -> list[DataFrame]:
-    """(page, source, paths) for each distance, up to the greatest at which one member is reached from another."""
-    levels = [members.selectExpr("page", "page AS source", "1D AS paths")]
-    seen, merged, steps, count = levels.copy(), LoopState(), LoopState(), members.count()
-    is_member, unfound, deepest = members.selectExpr("page", "true AS is_member"), count * (count - 1), 0
-    frontier = levels[0]
-    while unfound:
-        reached = steps.save(graph.forward.send(frontier).groupBy(*_SEARCHED).agg(F.sum("paths").alias("paths")))
-        # Narrowed first, what was seen need not be shuffled when few pages are reached.
-        seen_before = reduce(DataFrame.union, seen).join(reached, _SEARCHED, "left_semi")
-        new = attach(reached.join(seen_before, _SEARCHED, "left_anti"), is_member, ["page"], "left")
-        new, figures = materialize_measuring(new, pages=F.count("*"), members=F.count("is_member"), most=F.max("paths"))
-        if not figures["pages"]:
-            break
+def _among(graph: LinkGraph, pages: DataFrame) -> LinkGraph:
+    """The graph of the links from one of `pages` to another."""
+    sent = graph.forward.send(pages.selectExpr("page", "page AS src"))
+    return LinkGraph.of_edges(attach(sent, pages, ["page"], "left_semi").selectExpr("src", "page AS dst"))
+
+
+def _levels(graph: LinkGraph, places: DataFrame, deepest: int) -> list[DataFrame]:
+    """(page, source, paths) for the `places` at each distance."""
+    levels = [places.where("distance = 0").selectExpr(*_SEARCHED, "1D AS paths")]
+    for distance in range(1, deepest + 1):
+        reached = graph.forward.send(levels[-1]).groupBy(*_SEARCHED).agg(F.sum("paths").alias("paths"))
+        reached = reached.join(places.where(F.col("distance") == distance), _SEARCHED, "left_semi")
+        level, figures = materialize_measuring(reached, most=F.max("paths"))
         if figures["most"] == float("inf"):
             raise OverflowError("there are more shortest paths than a double can count")
-        frontier = new.drop("is_member")
-        levels.append(frontier)
-        seen.append(frontier)
-        unfound, deepest = unfound - figures["members"], len(levels) - 1 if figures["members"] else deepest
-        if len(seen) > _LEVELS_PER_MERGE:
-            seen = [merged.save(reduce(DataFrame.union, seen))]
-            frontier = _promising(graph, members, seen[0], frontier)
-    metrics.record("bridge_pages.levels", len(levels))
-    return levels[: deepest + 1]
-
-
-def _promising(graph: LinkGraph, members: DataFrame, seen: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The rows of `frontier` whose page leads to a member that one of the running searches has not seen."""
-    running = materialize(frontier.select("source").distinct())
-    arrivals = attach(seen.join(members, "page", "left_semi"), running, ["source"], "left_semi")
-    seen_by_all = arrivals.groupBy("page").count().where(F.col("count") == running.count())
-    upstream = distances_to(graph, members.join(seen_by_all, "page", "left_anti")).where("distance IS NOT NULL")
-    return attach(frontier, upstream, ["page"], "left_semi")
+        levels.append(level)
+    return levels
 
 
 def _totals(found: list[DataFrame]) -> DataFrame:

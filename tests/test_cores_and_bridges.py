@@ -76,3 +76,13 @@ def test_a_long_way_to_a_member_is_followed_and_an_endless_archive_is_not(spark,
         found = betweenness.bridge_pages(graph_of(spark, links), frame(spark, [0, 1, 2], "page bigint"))
     assert_same_rows(found, [(1, 1, 1.0), (12, 2, 1.0), (20, 2, 1.0), *((page, 2, 2.0) for page in (10, 11, 13, 14))])
     assert figures["bridge_pages.levels"] < 10
+
+
+def test_paths_are_counted_only_at_the_pages_between_members(spark):
+    # All members reach the hub's 2,000 other targets, which lead back to it.
+    members, others = range(1, 65), range(100, 2100)
+    links = [link for page in (*members, *others) for link in ((page, 0), (0, page))]
+    with metrics.collect() as figures:
+        found = betweenness.bridge_pages(graph_of(spark, links), frame(spark, members, "page bigint"))
+    assert_same_rows(found, [(0, 64 * 63, 64 * 63.0)])
+    assert figures["bridge_pages.path_counts"] == 64 * 65

@@ -4,11 +4,15 @@ Routes grow by one stop per level (Srikant and Agrawal, 1996; Zaki, 2001). For e
 row with the earliest time by which they have completed it. A longer route can be frequent only if it is so without its
 first stop and without its last, so a traveller's candidates are their pairs of routes that overlap in that way.
 
+If the time between two stops is limited, the earliest completion may be too long ago for the next stop. A follower then
+has a row for every call that completes the route.
+
 No history is ever gathered into one row or cut short. A traveller with very many routes is paired in tiles, and the
 next call at a stop is found by an as-of join, which splits long histories.
 """
 
 import math
+from datetime import timedelta
 from fractions import Fraction
 from functools import reduce
 
@@ -20,37 +24,77 @@ from tallyline.operators.joins import attach, tiled_join
 from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
 
-def frequent_routes(calls: DataFrame, min_followers: int, min_share: Fraction = Fraction(0)) -> DataFrame:
+def frequent_routes(
+    calls: DataFrame, min_followers: int, min_share: Fraction = Fraction(0), max_gap: float | timedelta | None = None
+) -> DataFrame:
     """(route, stops, followers, share) for all routes of two or more different stops that enough travellers follow.
 
     `calls` is (traveller, stop, time); rows with a null are ignored, and repeats do not matter. A traveller follows a
-    route if they call at its stops in order, at strictly increasing times, whatever lies between. Enough is
-    `min_followers`, and also `min_share` of all travellers.
+    route if they call at its stops in order, at strictly increasing times, whatever lies between. With `max_gap`, each
+    of those calls must come at most that long after the one before. Enough is `min_followers`, and also `min_share` of
+    all travellers.
     """
     if min_followers < 1:
         raise ValueError(f"min_followers must be positive, not {min_followers}")
     calls = materialize(calls.toDF("traveller", "stop", "time").dropna().distinct())
     travellers = calls.agg(F.count_distinct("traveller")).first()[0]
     needed = max(min_followers, math.ceil(min_share * travellers))
+    levels = _levels(calls, needed) if max_gap is None else _levels_with_short_gaps(calls, needed, max_gap)
+    routes = reduce(DataFrame.union, levels).selectExpr("route", "size(route) AS stops", "followers")
+    return routes.where("stops > 1").withColumn("share", F.col("followers") / travellers)
+
 
-    stays = calls.groupBy("traveller", "stop").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+def _levels(calls: DataFrame, needed: int) -> list[DataFrame]:
+    """(route, followers) for the frequent routes of one stop, of two, and so on."""
     levels, candidate_loop, follower_loop, call_loop = [], LoopState(), LoopState(), LoopState()
-    candidates = candidate_loop.save(stays.withColumn("route", F.array("stop")))
+    candidates = candidate_loop.save(_spans(calls, "stop").withColumn("route", F.array("stop")))
     while True:
-        counted = candidates.groupBy("route").agg(F.count("*").alias("followers")).where(f"followers >= {needed}")
-        frequent, figures = materialize_measuring(counted, routes=F.count("*"))
+        frequent, count = _frequent(candidates, needed)
         levels.append(frequent)
         # A frequent route of n + 1 stops has n + 1 frequent routes of n stops within it.
-        if figures["routes"] <= len(levels):
-            break
+        if count <= len(levels):
+            return levels
         followers = attach(candidates, frequent, ["route"], "left_semi")
         if len(levels) == 1:
             followers = follower_loop.save(followers.withColumn("time", F.col("first")))
         else:
             followers, calls = _arrived(followers, calls, follower_loop, call_loop)
         candidates = candidate_loop.save(_extended(followers))
-    routes = reduce(DataFrame.union, levels).selectExpr("route", "size(route) AS stops", "followers")
-    return routes.where("stops > 1").withColumn("share", F.col("followers") / travellers)
+
+
+def _levels_with_short_gaps(calls: DataFrame, needed: int, max_gap: float | timedelta) -> list[DataFrame]:
+    """Like `_levels`. A call completes a route if it completes the route without its first stop, and the route without
+    its last stop was completed shortly before. The latest such completion decides that, so no two calls are paired.
+    """
+    levels, completion_loop, follower_loop, attempt_loop = [], LoopState(), LoopState(), LoopState()
+    completions = calls.selectExpr("traveller", "array(stop) AS route", "time")
+    while True:
+        followers = follower_loop.save(_spans(completions, "route"))
+        frequent, count = _frequent(followers, needed)
+        levels.append(frequent)
+        # Leaving out an inner stop makes a longer gap, so only two routes within a frequent one need be frequent.
+        if count < 2:
+            return levels
+        earliest = followers.selectExpr("*", "element_at(route, -1) AS stop", "first AS time")
+        candidates = _extended(attach(earliest, frequent, ["route"], "left_semi")).selectExpr(
+            "traveller", "route AS longer", f"slice(route, 2, {len(levels)}) AS route"
+        )
+        attempts = attach(completions, attempt_loop.save(candidates), ["traveller", "route"])
+        attempts = attempt_loop.save(attempts.withColumn("route", F.slice("longer", 1, len(levels))))
+        judged = as_of_join(attempts, completions, ["traveller", "route"], "time", inclusive=False, within=max_gap)
+        in_time = judged.where("before IS NOT NULL").selectExpr("traveller", "longer AS route", "time")
+        completions = completion_loop.save(in_time)
+
+
+def _spans(calls: DataFrame, of: str) -> DataFrame:
+    return calls.groupBy("traveller", of).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+
+
+def _frequent(followers: DataFrame, needed: int) -> tuple[DataFrame, int]:
+    """The stored rows (route, followers) of the routes that have enough, and their number."""
+    counted = followers.groupBy("route").agg(F.count("*").alias("followers")).where(f"followers >= {needed}")
+    frequent, figures = materialize_measuring(counted, routes=F.count("*"))
+    return frequent, figures["routes"]
 
 
 def _extended(followers: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ angle between them grows, so a window of scores is an annulus around the anchor,
 
 The top of that tree is grown from a sample, and its ranges are measured on all rows. An anchor is sent only to those of
 its leaves, the *cells*, that the ranges do not rule out. A task grows the rest of the tree from a cell's rows, and
-multiplies out in integers the leaves that are left. Positives are found in the same way, in a tree of their label.
+multiplies out in integers the leaves that are left. Positives are found in the same way among the rows of the anchor's
+label, in a window that begins at the last positive which the anchor's own cell has to offer.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyline import metrics
 from tallyline.llm.gnat import FAN_OUT, Gnat, angles
 from tallyline.llm.vectors import draw, marked_columns, matrix, meet_in_tiles, steps
+from tallyline.operators.joins import attach
 from tallyline.operators.ranking import top_per_group
 from tallyline.session import shuffle_partitions
 from tallyline.storage.scratch import materialize, materialize_measuring
@@ -79,22 +81,14 @@ def mine(
     if figures["radius"] >= 2**31:
         raise OverflowError("the vectors are too long for scores of 64 bits")
     sphere = Sphere(figures["width"], figures["radius"])
-    anchors, members = usable.where("is_anchor").drop("is_anchor"), usable.drop("is_anchor")
-
-    any_score = anchors.withColumns({"lowest": F.lit([-_BEYOND]), "highest": F.lit([_BEYOND])})
-    positives = materialize(
-        _first_in_windows(any_score, members, "label", sphere, settings, same_label=True).selectExpr(
-            "id", "position - 1 AS window", "found_id AS positive_id", "score AS positive_score"
-        )
-    )
-
+    anchors = usable.where("is_anchor").drop("is_anchor")
+    members, figures = materialize_measuring(_without_surplus_copies(usable, settings), count=F.count("*"))
     cells, top = _cells(members, figures["count"], sphere, settings)
-    routed, figures = materialize_measuring(
-        _routed(anchors.join(_windows(positives, settings), "id"), top, sphere), visits=F.avg(F.size("cells"))
-    )
+    metrics.record("hard_negatives.searched_rows", figures["count"])
     metrics.record("hard_negatives.cells", top.leaf_count)
-    metrics.record("hard_negatives.cells_per_anchor", figures["visits"] or 0.0)
-    visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
+
+    positives = materialize(_positives(anchors, cells, top, sphere, settings))
+    visits = _visits(anchors.join(_windows(positives, settings), "id"), top, sphere, "cells_per_anchor")
     negatives = _first_in_windows(visits, cells, "cell", sphere, settings, same_label=False)
     return negatives.join(positives, ["id", "window"]).selectExpr(
         "id AS anchor_id",
@@ -116,6 +110,12 @@ def _usable(rows: DataFrame, is_anchor: Column, id_column: str, label_column: st
     return once.toDF("id", "row", "is_anchor").select("id", "row.*", "is_anchor")
 
 
+def _without_surplus_copies(usable: DataFrame, settings: Mining) -> DataFrame:
+    """(id, label, vector) of the rows that can be found. Copies always tie, so only their first few ids can."""
+    findable = max(settings.positives + 1, settings.negatives)
+    return top_per_group(usable, ["label", "vector"], findable, "id").select("id", "label", "vector")
+
+
 def _windows(positives: DataFrame, settings: Mining) -> DataFrame:
     """(id, lowest, highest): the ends of an anchor's windows, in the order of its positives."""
     exact = "CAST(positive_score AS decimal(19, 0))"
@@ -238,31 +238,52 @@ def _first_in_windows(
     return top_per_group(found, ["id", "window"], k, F.desc("score"), "found_id")
 
 
+def _positives(anchors: DataFrame, cells: DataFrame, top: Gnat, sphere: Sphere, settings: Mining) -> DataFrame:
+    """(id, window, positive_id, positive_score). An anchor whose own cell has too few visits all cells of its label."""
+
+    def first_of_own_label(visits: DataFrame) -> DataFrame:
+        # No two cells of a label share a part. If two labels do, the search tells them apart.
+        sides = (side.selectExpr("*", "xxhash64(label) ^ cell AS part") for side in (visits, cells))
+        return _first_in_windows(*sides, "part", sphere, settings, same_label=True)
+
+    unbounded = anchors.withColumns({"lowest": F.lit([-_BEYOND]), "highest": F.lit([_BEYOND])})
+    nearby = first_of_own_label(materialize(unbounded.withColumn("cell", _own_cell(top, sphere))))
+    floors = materialize(nearby.where(F.col("position") == settings.positives).select("id", "score"))
+    bounded = unbounded.join(floors, "id").withColumn("lowest", F.array("score")).drop("score")
+    roaming = attach(unbounded.join(floors, "id", "left_anti"), cells.select("label", "cell").distinct(), ["label"])
+    found = first_of_own_label(_visits(bounded, top, sphere, "cells_for_positives").unionByName(roaming))
+    return found.selectExpr("id", "position - 1 AS window", "found_id AS positive_id", "score AS positive_score")
+
+
+def _own_cell(top: Gnat, sphere: Sphere) -> Column:
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(top.leaves(sphere.points(matrix(vectors, sphere.width))))
+
+    return cell_of("vector")
+
+
 def _cells(members: DataFrame, count: int, sphere: Sphere, settings: Mining) -> tuple[DataFrame, Gnat]:
     """The stored rows with their ``cell``, and the top of the tree with the ranges of all of them."""
     sample = sphere.points(sphere.integers(draw(members, count, settings.sample_rows, 0, "id")))
     per_cell = min(settings.tile[1], max(settings.leaf_size, count // shuffle_partitions(members.sparkSession)))
     top = Gnat(sample, max(FAN_OUT, len(sample) * per_cell // max(1, count)))
 
-    @F.arrow_udf("int")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(top.leaves(sphere.points(matrix(vectors, sphere.width))))
-
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             top.cover(sphere.points(sphere.integers(batch)), batch["cell"].to_numpy())
         met = np.flatnonzero(np.isfinite(top.low))
         yield pa.record_batch({"range": met, "low": top.low.flat[met], "high": top.high.flat[met]})
 
-    cells = materialize(members.withColumn("cell", cell_of("vector")))
+    cells = materialize(members.withColumn("cell", _own_cell(top, sphere)))
     ranges = cells.select("vector", "cell").mapInArrow(measure, "range bigint, low double, high double")
     met, low, high = (ends.to_numpy() for ends in ranges.groupBy("range").agg(F.min("low"), F.max("high")).toArrow())
     top.low.flat[met], top.high.flat[met] = low, high
     return cells, top
 
 
-def _routed(anchors: DataFrame, top: Gnat, sphere: Sphere) -> DataFrame:
-    """Add ``cells``, those in which a row may lie in one of the anchor's windows."""
+def _visits(anchors: DataFrame, top: Gnat, sphere: Sphere, figure: str) -> DataFrame:
+    """Each anchor with every ``cell`` that may have a row in one of its windows. `figure` names their mean number."""
 
     @F.arrow_udf("array<int>")
     def cells_to_visit(vectors: pa.Array, lowest: pa.Array, highest: pa.Array) -> pa.Array:
@@ -275,4 +296,7 @@ def _routed(anchors: DataFrame, top: Gnat, sphere: Sphere) -> DataFrame:
             cells.append(marked_columns(visited))
         return pa.concat_arrays(cells)
 
-    return anchors.withColumn("cells", cells_to_visit("vector", "lowest", "highest"))
+    routed = anchors.withColumn("cells", cells_to_visit("vector", "lowest", "highest"))
+    routed, figures = materialize_measuring(routed, visits=F.avg(F.size("cells")))
+    metrics.record(f"hard_negatives.{figure}", figures["visits"] or 0.0)
+    return routed.withColumn("cell", F.explode("cells")).drop("cells")

@@ -84,6 +84,16 @@ def test_anchors_are_not_sent_to_cells_that_the_ranges_rule_out(spark):
         mined = mine(table(spark, rows, ROWS), F.col("vec_id") % 100 == 0, Mining(sample_rows=1000, tile=(99, 150)))
     assert_same_rows(mined, brute_force(rows, 100))
     assert figures["hard_negatives.cells_per_anchor"] < 0.2 * figures["hard_negatives.cells"]
+    assert 1 <= figures["hard_negatives.cells_for_positives"] < 0.2 * figures["hard_negatives.cells"]
+
+
+def test_only_the_first_few_of_many_copies_are_searched(spark):
+    others = np.random.default_rng(2).integers(0, 9, (100, 4)).tolist()
+    rows = [(row, row % 2, vector) for row, vector in enumerate([*[[9] * 4] * 2000, *others])]
+    with metrics.collect() as figures:
+        mined = mine(table(spark, rows, ROWS), F.col("vec_id") % 50 == 0)
+    assert_same_rows(mined, brute_force(rows, 50))
+    assert figures["hard_negatives.searched_rows"] == 2 * 6 + len(others)
 
 
 def test_the_ranges_spare_most_products_within_a_task():

@@ -1,4 +1,4 @@
-"""Stored visitor histories and host sessions."""
+"""Stored visitor histories, audience sketches and host sessions."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import clock
 from tallyline.functions.fields import digest
 from tallyline.incremental.appends import append_unseen
+from tallyline.operators import audiences
 from tallyline.operators.visits import visitor_history
 from tallyline.sources.layouts import VISITS
 from tallyline.storage.tables import Change, Table
@@ -37,6 +38,17 @@ def _combined_histories(histories: DataFrame) -> DataFrame:
     )
 
 
+AUDIENCES = Table("audiences", "kind string, name string, lines bigint, sketch binary", key=("kind", "name"))
+
+
+def merge_audiences(change: Change, lines: DataFrame, precision: int = audiences.PRECISION) -> None:
+    """Keep a visitor sketch of every host and month. Raises ValueError if the store has another precision."""
+    if change.remarks.setdefault("precision", precision) != precision:
+        raise ValueError(f"{change.store.root} holds sketches of the precision {change.remarks['precision']}")
+    sketches = audiences.audience_sketches(VISITS.records(lines, "visitor", "host", "appointment_ts"), precision)
+    change.merge(AUDIENCES, sketches, lambda rows: audiences.combined(rows, precision))
+
+
 # Arrivals at most this many minutes apart belong to one session.
 SESSION_GAP = 30
 

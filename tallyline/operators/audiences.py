@@ -2,19 +2,24 @@
 
 A sketch holds the smallest hashes of a set's members. Unlike HyperLogLog, two sketches can also be intersected and
 subtracted. With k hashes, an estimate x among U visitors in both sets together has a standard error of about
-sqrt(x * U / k), and sets of up to k members are held exactly.
+sqrt(x * U / k), and sets of up to k members are held exactly. The union of two sketches is the sketch of the union of
+their sets, so releases of the log can be added one by one, and months can be joined into longer periods.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import clock
 from tallyline.operators.joins import attach
 
 HOST, MONTH = "host", "month"
+PRECISION = 14
 
+# Where stored sketches are only read, their union may hold this many hashes, as a power of two.
+_READING_PRECISION = 18
 
-def audience_sketches(visits: DataFrame, precision: int = 14) -> DataFrame:
+
+def audience_sketches(visits: DataFrame, precision: int = PRECISION) -> DataFrame:
     """(kind, name, lines, sketch) for every host and every month with appointments, from one pass and one shuffle.
 
     A sketch has at most 2**`precision` hashes of eight bytes. Each task sends one for a group, however hot that is.
@@ -31,6 +36,46 @@ def audience_sketches(visits: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
+def combined(sketches: DataFrame, precision: int = PRECISION) -> DataFrame:
+    """The `audience_sketches` of several parts of a log as those of the whole."""
+    united = F.theta_union_agg("sketch", precision).alias("sketch")
+    return sketches.groupBy("kind", "name").agg(F.sum("lines").alias("lines"), united)
+
+
+def pooled(sketches: DataFrame, members: Column, name: str) -> DataFrame:
+    """(kind, name, sketch) of everyone in the groups for which `members` holds, under a new `name`; no row if none."""
+    united = F.theta_union_agg("sketch", _READING_PRECISION).alias("sketch")
+    return sketches.where(members).groupBy("kind").agg(F.lit(name).alias("name"), united)
+
+
+def turnover(sketches: DataFrame) -> DataFrame:
+    """(month, visitors, newcomers, stayed, returned, lapsed, seen_so_far), estimated for each month with appointments.
+
+    A month's visitors are newcomers, stayed from the calendar month before, or returned after a pause. Those of the
+    month before who did not stay have lapsed. The window holds one sketch per month, however large the log is.
+    """
+    months = sketches.where(F.col("kind") == MONTH)
+    numbered = months.withColumn("number", F.expr("12 * int(left(name, 4)) + int(right(name, 2))"))
+    calendar, nobody = Window.partitionBy("kind").orderBy("number"), F.theta_difference("sketch", "sketch")
+    past = {
+        "previous": F.coalesce(F.first("sketch").over(calendar.rangeBetween(-1, -1)), nobody),
+        "so_far": F.theta_union_agg("sketch", _READING_PRECISION).over(calendar),
+    }
+    return (
+        numbered.withColumns(past)
+        .withColumn("earlier", F.coalesce(F.lag("so_far").over(calendar), nobody))
+        .selectExpr(
+            "name AS month",
+            "theta_sketch_estimate(sketch) AS visitors",
+            "theta_sketch_estimate(theta_difference(sketch, earlier)) AS newcomers",
+            "theta_sketch_estimate(theta_intersection(sketch, previous)) AS stayed",
+            "theta_sketch_estimate(theta_difference(theta_intersection(sketch, earlier), previous)) AS returned",
+            "theta_sketch_estimate(theta_difference(previous, sketch)) AS lapsed",
+            "theta_sketch_estimate(so_far) AS seen_so_far",
+        )
+    )
+
+
 def leading_pairs(sketches: DataFrame, hosts: int) -> DataFrame:
     """(kind, group_a, group_b), in order of name, for every two months and every two of the busiest `hosts`."""
     groups = sketches.select("kind", "name", "lines")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline import metrics
 from tallyline.incremental import links, posts, ranks, trips, visits
 from tallyline.incremental.batches import LEDGER, apply_batch, pending_batches, pending_periods
+from tallyline.operators import audiences
 from tallyline.operators.graph.residual_push import PushSettings
 from tallyline.operators.trips import AVG_TIP
 from tallyline.sinks.outputs import Output, output_folder
@@ -98,6 +99,23 @@ def visitor_history_merge(spark: SparkSession, inputs: Inputs, *, batches: int =
     return store.read(visits.HISTORY)
 
 
+def audience_turnover(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    batches: int = 3,
+    precision: int = audiences.PRECISION,
+    output: Output = None,
+) -> DataFrame:
+    """Keep a visitor sketch per host and month, and estimate who was new, stayed, returned or lapsed in each month.
+
+    No visitor's name is stored, and no old line is parsed again. `compare_audiences` also reads the `output`.
+    """
+    store = Store(spark, output_folder(spark, output, "audience_turnover"))
+    _catch_up(store, inputs, "visit_lines", batches, partial(visits.merge_audiences, precision=precision))
+    return audiences.turnover(store.read(visits.AUDIENCES))
+
+
 def tip_totals_merge(spark: SparkSession, inputs: Inputs, *, batches: int = 3, output: Output = None) -> DataFrame:
     """Keep tip totals per date and hour, from which averages follow without reading old trips again."""
     store = Store(spark, output_folder(spark, output, "tip_totals_merge"))

@@ -4,11 +4,14 @@ A visitor is the last, first and middle name, and a host the last and first name
 spaces. Unless a job says otherwise, a line that was sent twice counts twice.
 """
 
+from datetime import timedelta
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.incremental.visits import AUDIENCES
 from tallyline.operators import audiences, names, sampling, visits
 from tallyline.operators.routes import frequent_routes
 from tallyline.plans import report_formats
@@ -17,6 +20,7 @@ from tallyline.sources.checked import CheckedScan
 from tallyline.sources.feeds import Inputs, read_for_sampling
 from tallyline.sources.layouts import VISITS
 from tallyline.storage.scratch import write_table
+from tallyline.storage.tables import Store
 
 _RAW_TIMES = ("arrival_raw", "appointment_raw")
 _TIMES = ("arrival_ts", "appointment_ts")
@@ -111,6 +115,20 @@ def visitor_routes(spark: SparkSession, inputs: Inputs, *, min_visitors: int = 5
     return frequent_routes(calls, min_visitors, Fraction(1, one_in)).withColumnRenamed("followers", "visitors")
 
 
+def visitor_journeys(
+    spark: SparkSession, inputs: Inputs, *, max_days: int = 90, min_visitors: int = 3, one_in: int = 5000
+) -> DataFrame:
+    """Find the frequent routes from host to host on which each appointment is at most `max_days` after the one before.
+
+    Unlike `visitor_routes`, this tells where a visit leads to the next from hosts that are merely seen years apart.
+    """
+    if max_days < 1:
+        raise ValueError(f"max_days must be positive, not {max_days}")
+    calls = VISITS.read(spark, inputs, *_APPOINTMENT).select(*_APPOINTMENT)
+    routes = frequent_routes(calls, min_visitors, Fraction(1, one_in), timedelta(days=max_days))
+    return routes.withColumnRenamed("followers", "visitors")
+
+
 def building_peak_occupancy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find when each building was fullest on each day, and how many visitors were inside."""
     return visits.peak_occupancy(VISITS.read(spark, inputs, "building", "arrival_ts", "exit_ts"))
@@ -148,7 +166,7 @@ def approx_distinct_visitors(spark: SparkSession, inputs: Inputs, *, output: Out
 
 
 def approx_shared_visitors(
-    spark: SparkSession, inputs: Inputs, *, hosts: int = 20, precision: int = 14, output: Output = None
+    spark: SparkSession, inputs: Inputs, *, hosts: int = 20, precision: int = audiences.PRECISION, output: Output = None
 ) -> DataFrame:
     """Store a visitor sketch per host and per month, and estimate the visitors that two of them share or have alone.
 
@@ -163,11 +181,18 @@ def approx_shared_visitors(
 def compare_audiences(
     spark: SparkSession, inputs: str, *, kind: str = audiences.HOST, group_a: str = "", group_b: str = ""
 ) -> DataFrame:
-    """Compare the visitors of two hosts, or of two months such as 2022-03, without reading the log.
+    """Compare the visitors of two hosts, or of two periods such as 2022-03 and 2023-01..2023-06, without the log.
 
-    `inputs` is the folder of sketches that `approx_shared_visitors` wrote.
+    `inputs` is the folder of sketches that `approx_shared_visitors` wrote, or that `audience_turnover` keeps current.
     """
     if kind not in (audiences.HOST, audiences.MONTH):
         raise ValueError(f"kind must be {audiences.HOST} or {audiences.MONTH}, not {kind!r}")
     pair = spark.range(1).select(*map(F.lit, (kind, group_a, group_b))).toDF("kind", "group_a", "group_b")
-    return audiences.overlaps(spark.read.parquet(str(inputs)).where(F.col("name").isin(group_a, group_b)), pair)
+    store = Store(spark, inputs)
+    sketches = store.read(AUDIENCES) if store.batches() else spark.read.parquet(str(inputs))
+
+    def pooled(group: str) -> DataFrame:
+        ends = group.split("..") if kind == audiences.MONTH else [group]
+        return audiences.pooled(sketches, (F.col("kind") == kind) & F.col("name").between(ends[0], ends[-1]), group)
+
+    return audiences.overlaps(reduce(DataFrame.union, map(pooled, {group_a, group_b})), pair)

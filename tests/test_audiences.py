@@ -7,9 +7,11 @@ from itertools import combinations
 import pytest
 
 from tallyline.operators import audiences
+from tallyline.plans.merges import audience_turnover
 from tallyline.plans.visits import approx_shared_visitors, compare_audiences
+from tallyline.storage.tables import Store
 from tests.comparison import assert_same_rows, sql_rows
-from tests.feeds import frame
+from tests.feeds import delivered, frame, visit, write_tables
 
 
 def test_small_audiences_are_exact_and_any_two_can_be_compared_later(spark, awkward, tmp_path):
@@ -54,5 +56,45 @@ def test_large_audiences_are_estimated_from_bounded_sketches_whatever_the_partit
 
 def test_an_empty_log_and_an_unknown_kind(spark, empty, tmp_path):
     assert approx_shared_visitors(spark, empty, output=tmp_path / "sketches").isEmpty()
+    assert audience_turnover(spark, empty).isEmpty()
     with pytest.raises(ValueError, match="kind"):
         compare_audiences(spark, tmp_path / "sketches", kind="building")
+
+
+def test_the_turnover_of_small_audiences_is_exact(spark, awkward):
+    assert_same_rows(audience_turnover(spark, awkward), sql_rows(awkward, "monthly_turnover", "FROM monthly_turnover"))
+
+
+def test_a_late_release_restates_the_later_months_and_periods_can_be_compared(spark, tmp_path):
+    came = [("A", "12/1/2022"), ("B", "12/9/2022"), ("A", "1/2/2023"), ("C", "1/3/2023"), ("B", "3/4/2023")]
+    late = [("C", "12/31/2022"), ("A", "1/2/2023"), ("D", "3/5/2023")]
+    lines, store = [visit(f"{name},X,", "", f"{day} 9:00") for name, day in came + late], tmp_path / "store"
+    first = write_tables(tmp_path / "first", {"visit_lines": delivered(lines[: len(came)])})
+    expected = [("2022-12", 2, 2, 0, 0, 0, 2), ("2023-01", 2, 1, 1, 0, 1, 3), ("2023-03", 1, 0, 0, 1, 0, 3)]
+    assert_same_rows(audience_turnover(spark, first, output=store), expected)
+
+    both = write_tables(tmp_path / "both", {"visit_lines": delivered(lines)})
+    expected = [("2022-12", 3, 3, 0, 0, 0, 3), ("2023-01", 2, 0, 2, 0, 1, 3), ("2023-03", 2, 1, 0, 1, 0, 4)]
+    with pytest.raises(ValueError, match="precision"):
+        audience_turnover(spark, both, precision=10, output=store)
+    for _ in range(2):
+        assert_same_rows(audience_turnover(spark, both, output=store), expected)
+        assert Store(spark, store).batches() == 2
+    compared = compare_audiences(spark, store, kind="month", group_a="2023-01..2023-12", group_b="2022-12")
+    assert_same_rows(compared, [("month", "2023-01..2023-12", "2022-12", 3, 1, 0)])
+
+
+def test_large_audiences_can_be_sketched_release_by_release(spark):
+    spans = [(1, 0, 200_000), (2, 150_000, 300_000), (3, 100_000, 400_000)]
+    log = frame(spark, spans, "month int, low int, high int").selectExpr(
+        "'desk' AS host",
+        "make_timestamp_ntz(2022, month, 1, 0, 0, 0) AS appointment_ts",
+        "explode(sequence(low, high - 1)) AS visitor",
+    )
+    one, other = (audiences.audience_sketches(log.where(f"visitor % 3 != {left_out}")) for left_out in (0, 1))
+    months = sorted(audiences.turnover(audiences.combined(one.union(other))).collect())
+    assert months == sorted(audiences.turnover(audiences.audience_sketches(log)).collect())
+    in_thousands = [(200, 200, 0, 0, 0, 200), (150, 100, 50, 0, 150, 300), (300, 100, 150, 50, 0, 400)]
+    for (_, *estimates), true in zip(months, in_thousands, strict=True):
+        for estimate, size in zip(estimates, true, strict=True):
+            assert abs(estimate / 1000 - size) <= 4 * math.sqrt(size * true[-1] / 2**14)

@@ -1,34 +1,36 @@
 """Frequent routes, against trying every route on every history."""
 
+import math
 import random
+from bisect import bisect_left
 from collections import defaultdict
 from fractions import Fraction
 from itertools import permutations
 
+import pytest
+
 from tallyline.operators import joins
 from tallyline.operators.routes import frequent_routes
-from tallyline.plans.visits import visitor_routes
+from tallyline.plans.visits import visitor_journeys, visitor_routes
 from tests.comparison import assert_same_rows
 from tests.feeds import frame, visit, write_text
 
 CALLS = "who int, place string, moment int"
 
 
-def follows(history: list[tuple], route: tuple) -> bool:
-    reached = -1
-    for stop in route:
-        reached = min((time for place, time in history if place == stop and time > reached), default=None)
-        if reached is None:
-            return False
-    return True
+def follows(history: list[tuple], route: tuple, max_gap: float) -> bool:
+    reached, *later = (sorted(time for place, time in history if place == stop) for stop in route)
+    for times in later:
+        reached = [time for time in times if bisect_left(reached, time - max_gap) < bisect_left(reached, time)]
+    return bool(reached)
 
 
-def brute_force(calls: list[tuple], needed: int) -> list[tuple]:
+def brute_force(calls: list[tuple], needed: int, max_gap: float = math.inf) -> list[tuple]:
     histories, stops = defaultdict(list), {stop for _, stop, _ in calls}
     for who, *call in calls:
         histories[who].append(call)
     routes = (route for length in range(2, len(stops) + 1) for route in permutations(stops, length))
-    counts = {route: sum(follows(history, route) for history in histories.values()) for route in routes}
+    counts = {route: sum(follows(history, route, max_gap) for history in histories.values()) for route in routes}
     return [(list(route), len(route), n, n / len(histories)) for route, n in counts.items() if n >= needed]
 
 
@@ -55,3 +57,32 @@ def test_appointments_at_the_same_time_do_not_follow_each_other(spark, tmp_path)
     routes = visitor_routes(spark, write_text(tmp_path, visit_lines=lines), min_visitors=2)
     expected = [["B ", "A "], ["A ", " "], ["B ", " "], ["B ", "A ", " "]]
     assert_same_rows(routes, [(route, len(route), 2, 2 / 3) for route in expected])
+
+
+def test_supports_are_exact_when_the_gaps_are_limited(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 2)
+    draw = random.Random(5)
+    calls = [(who, draw.choice("aabcd"), draw.randrange(16)) for who in range(60) for _ in range(draw.randint(1, 14))]
+    # The regular goes on to the last stop only from the very last of their other calls.
+    calls += [(99, draw.choice("abc"), time) for time in range(3000)] + [(99, "d", 3001)]
+    expected = brute_force(calls, needed=2, max_gap=2)
+    assert {row[1] for row in expected} == {2, 3, 4} and len(expected) < len(brute_force(calls, needed=2))
+    with_nulls = frame(spark, [*calls, *calls[:50], (None, "a", 1), (100, None, 1), (101, "a", None)], CALLS)
+    assert_same_rows(frequent_routes(with_nulls, 2, max_gap=2), expected)
+
+
+def test_a_journey_may_need_a_later_visit_and_its_gaps_go_by_the_wall_clock(spark, tmp_path):
+    histories = {
+        # Only the second visit to B is near enough to C, by exactly two days, in which the clocks go back.
+        "ONE": [("A", "11/3/2022 9:00"), ("B", "11/4/2022 9:00"), ("B", "11/5/2022 9:00"), ("C", "11/7/2022 9:00")],
+        # Both halves are followed, but by different visits to B.
+        "TWO": [("A", "1/1/2022 9:00"), ("B", "1/2/2022 9:00"), ("B", "6/1/2022 9:00"), ("C", "6/2/2022 9:00")],
+        "THREE": [("A", "1/1/2022 9:00"), ("B", "1/3/2022 9:01")],
+        "FOUR": [("A", "1/1/2022 9:00"), ("B", "1/1/2022 9:00")],
+    }
+    lines = [visit(f"{name},X,", "", time, f"{host},") for name, calls in histories.items() for host, time in calls]
+    log = write_text(tmp_path, visit_lines=lines)
+    expected = [(["A ", "B "], 2, 2, 0.5), (["B ", "C "], 2, 2, 0.5), (["A ", "B ", "C "], 3, 1, 0.25)]
+    assert_same_rows(visitor_journeys(spark, log, max_days=2, min_visitors=1), expected)
+    with pytest.raises(ValueError, match="max_days"):
+        visitor_journeys(spark, log, max_days=0)

@@ -10,7 +10,7 @@ WITH RECURSIVE
         WHERE appointment_ts > reached AND appointment_ts <= reached + INTERVAL 90 DAY
             AND NOT list_contains(route, host)
         GROUP BY visitor, route, host, appointment_ts
-        QUALIFY count(DISTINCT visitor) OVER (PARTITION BY route, host) >= (SELECT greatest(3, n / 5000) FROM everyone)
+        QUALIFY count(DISTINCT visitor) OVER (PARTITION BY route, host) >= (SELECT greatest(5, n / 2000) FROM everyone)
     )
 SELECT
     route,

@@ -116,11 +116,11 @@ def visitor_routes(spark: SparkSession, inputs: Inputs, *, min_visitors: int = 5
 
 
 def visitor_journeys(
-    spark: SparkSession, inputs: Inputs, *, max_days: int = 90, min_visitors: int = 3, one_in: int = 5000
+    spark: SparkSession, inputs: Inputs, *, max_days: int = 90, min_visitors: int = 5, one_in: int = 2000
 ) -> DataFrame:
     """Find the frequent routes from host to host on which each appointment is at most `max_days` after the one before.
 
-    Unlike `visitor_routes`, this tells where a visit leads to the next from hosts that are merely seen years apart.
+    These are the `visitor_routes` that stay frequent when appointments far apart do not count as following each other.
     """
     if max_days < 1:
         raise ValueError(f"max_days must be positive, not {max_days}")

@@ -1 +1,8 @@
 """The analyses, as functions from DataFrames to DataFrames. They know nothing of paths or line formats."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The functions that tasks run travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

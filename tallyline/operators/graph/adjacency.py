@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.graph.blocks import LinkBlocks
 from tallyline.operators.graph.degrees import links, page_degrees
 from tallyline.operators.joins import attach, broadcast_if_small
 from tallyline.session import shuffle_partitions
@@ -78,6 +79,7 @@ class LinkGraph:
     def __init__(self, lists: DataFrame, links_per_shard: int = LINKS_PER_SHARD):
         self.lists = lists
         self.links_per_shard = links_per_shard
+        self._blocks: dict[str, LinkBlocks] = {}
 
     @classmethod
     def of(cls, lists: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> "LinkGraph":
@@ -143,6 +145,13 @@ class LinkGraph:
         both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
         return self._collect(links(self.lists).where("src != dst").selectExpr(both_ways), "both")
 
+    def blocks(self, view: str) -> LinkBlocks:
+        """The view of this name in blocks, for many passes over all its links."""
+        if view not in self._blocks:
+            entries = self.totals["links"] * (2 if view == "undirected" else 1)
+            self._blocks[view] = LinkBlocks(getattr(self, view).lists, self.pages, entries + self.page_count)
+        return self._blocks[view]
+
     def _adjacency(self, lists: DataFrame, hubs: DataFrame | None) -> Adjacency:
         return Adjacency(lists, hubs, self._census[1]["links"])
 

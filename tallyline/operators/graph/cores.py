@@ -3,35 +3,30 @@
 A page's bound starts at its number of neighbours, and falls to the greatest h for which h of them have a bound of h or
 more. When no bound falls any more, each is the page's core number.
 
-A page keeps a histogram of its neighbours' bounds, so only the pages whose bound fell say anything, and a hub hears
-partial counts and not each neighbour. Along a chain or a ladder, the fall would move on by one page per round. So pages
-that have no neighbour to spare are grouped into connected components, each of which falls as a whole.
+In a round, each block of pages follows the falls among its own pages to their end, and then publishes its bounds. The
+blocks of a split hub exchange histograms of its neighbours' bounds. Along a chain or a ladder that runs to and fro
+between blocks, the fall would move on by one page per round. So pages that have no neighbour to spare are grouped into
+connected components, each of which falls as a whole.
 """
 
 import itertools
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline import metrics
 from tallyline.operators.graph.adjacency import Adjacency, LinkGraph
+from tallyline.operators.graph.blocks import Block, figure, narrowed, spans
 from tallyline.operators.graph.connectivity import components
 from tallyline.operators.joins import attach
-from tallyline.storage.scratch import LoopState, materialize
+from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
 ROUNDS_PER_SAVE = 6
 
-# Most graphs settle within a few saves. Chains are looked for only after every so many.
+# Most graphs settle within a few saves. Chains are looked for only after so many, and less often while none is long.
 SAVES_BETWEEN_COLLAPSES = 5
 
-_H_INDEX = """aggregate(
-    levels,
-    struct(0L AS seen, 0L AS h),
-    (so_far, next) -> struct(
-        so_far.seen + next.count AS seen, greatest(so_far.h, least(next.level, so_far.seen + next.count)) AS h
-    )
-).h"""
-
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
     """(page, neighbours, core_number), exactly and however many rounds it takes. Direction and self-links are ignored.
@@ -39,59 +34,103 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     The core number is the greatest k for which the page is in a set whose pages all have k or more neighbours in it.
     """
     links, loop = graph.undirected, LoopState()
-    neighbours = materialize(links.sizes().toDF("page", "neighbours"))
-    no_levels = "CAST(array() AS array<struct<level bigint, count bigint>>) AS levels"
-    state = neighbours.selectExpr("page", "neighbours AS bound", "bigint(NULL) AS announced", no_levels)
-    for saves in itertools.count(1):
-        for _ in range(ROUNDS_PER_SAVE):
-            state = _lowered(links, state)
-        state = loop.save(state, fallen=F.expr("count_if(bound < announced)"))
-        if not loop.figures["fallen"]:
-            break
-        if saves % SAVES_BETWEEN_COLLAPSES == 0:
-            state = _collapsed(links, state)
+    gap = due = SAVES_BETWEEN_COLLAPSES
+    with graph.blocks("undirected").cached() as blocks:
+        state = blocks.step(blocks.pack(links.sizes()), _start)
+        for saves in itertools.count(1):
+            for _ in range(ROUNDS_PER_SAVE):
+                state = blocks.step(state, _lower)
+            state = loop.save(state, fallen=F.sum(figure("fallen")))
+            if not loop.figures["fallen"]:
+                break
+            if saves == due:
+                brittle = materialize(blocks.rows(state, _brittle, "bound bigint, falling boolean"))
+                doomed, sizes = materialize_measuring(_doomed(links, brittle), largest=F.max("component_size"))
+                state = state.union(blocks.pack(doomed.selectExpr("page", "true AS doomed")))
+                gap = SAVES_BETWEEN_COLLAPSES if (sizes["largest"] or 0) > 4 * gap * ROUNDS_PER_SAVE else 2 * gap
+                due += gap
     metrics.record("core_numbers.rounds", saves * ROUNDS_PER_SAVE)
-    found = graph.pages.join(neighbours, "page", "left").join(state, "page", "left")
-    return found.selectExpr("page", "nvl(neighbours, 0) AS neighbours", "nvl(bound, 0) AS core_number")
-
-
-def _lowered(links: Adjacency, state: DataFrame) -> DataFrame:
-    """The rows (page, bound, announced, levels) one round later.
-
-    ``announced`` is the bound that the page's neighbours know of, and ``levels`` counts what they have announced, from
-    the highest down. Levels above a page's own bound are all the same to it, so they are merged.
-    """
-    remembered = "transform(levels, entry -> struct(least(entry.level, bound) AS level, entry.count AS count))"
-    # A page's own bound travels with its histogram, as the count of level 0.
-    own = f"array_append({remembered}, struct(0L AS level, bound AS count))"
-    heard = "array(struct(announced AS level, -1L AS count), struct(bound AS level, 1L AS count))"
-    return (
-        links.gather(state.withColumn("levels", F.expr(own)), senders="NOT bound <=> announced")
-        .selectExpr("page", f"inline(IF(own, levels, {heard}))")
-        .where("level IS NOT NULL")
-        .groupBy("page", "level")
-        .agg(F.sum("count").alias("count"))
-        .where("count != 0")
-        .groupBy("page")
-        .agg(
-            F.expr("max(IF(level = 0, count, NULL)) AS announced"),
-            F.expr("sort_array(collect_list(IF(level > 0, struct(level, count), NULL)), false) AS levels"),
-        )
-        .selectExpr("page", f"least(announced, {_H_INDEX}) AS bound", "announced", "levels")
-    )
-
-
-def _collapsed(links: Adjacency, state: DataFrame) -> DataFrame:
-    """Lower at once the bounds that would fall one after another.
-
-    A page with the bound k and no more than k neighbours that high falls as soon as one of them does.
-    """
-    support = "aggregate(levels, 0L, (total, entry) -> total + IF(entry.level >= announced, entry.count, 0))"
-    brittle = materialize(state.where(f"{support} <= announced").drop("levels"))
-    sent = links.send(brittle.selectExpr("page", "page AS src", "announced")).where("src < page")
-    edges = attach(sent, brittle, ["page", "announced"], "left_semi").selectExpr("src", "page AS dst")
+    return blocks.rows(state, _settled, "neighbours bigint, core_number bigint")
+
+
+def _start(block: Block) -> None:
+    sizes = narrowed(block["size"])
+    block.keep(size=sizes, bound=sizes, falls=np.ones(1))
+    block.publish("announced", sizes)
+
+
+def _settled(block: Block) -> dict[str, np.ndarray]:
+    return {"neighbours": block["size"].astype(np.int64), "core_number": block["bound"].astype(np.int64)}
+
+
+def _lower(block: Block) -> None:
+    """One round. A split page hears of a fall one round late, so ``fallen`` counts the falls of the last two."""
+    bounds, heard = block["bound"].astype(np.int64), block.of_targets("announced")
+    starts = np.cumsum(block.sizes) - block.sizes
+
+    def histogram(page: int) -> np.ndarray:
+        levels = np.minimum(heard[block.ends[starts[page] :][: block.sizes[page]]], bounds[page])
+        return np.column_stack(np.unique(levels, return_counts=True)).ravel()
+
+    if "doomed" in block:
+        bounds -= block["doomed"]
+    for page in block.split if "levels" in block else ():
+        entries = np.concatenate([histogram(page), *block.shared("levels", page)]).reshape(-1, 2)
+        levels, counts = entries[np.argsort(-entries[:, 0])].T
+        bounds[page] = min(bounds[page], np.minimum(levels, counts.cumsum()).max(initial=0))
+    _follow_falls(block, bounds, heard, starts)
+    block.share("levels", histogram)
+    falls, bounds = np.count_nonzero(bounds != block["bound"]), narrowed(bounds)
+    block.keep(size=block["size"], bound=bounds, falls=np.array([falls]))
+    block.publish("announced", bounds)
+    block.report(fallen=falls + block["falls"])
+
+
+def _support(block: Block, bounds: np.ndarray, heard: np.ndarray) -> np.ndarray:
+    """For each page, how many neighbours have a bound as high as its own."""
+    so_far = np.r_[0, np.cumsum(heard[block.ends] >= np.repeat(bounds, block.sizes))]
+    return np.diff(so_far[np.r_[0, np.cumsum(block.sizes)]])
+
+
+def _follow_falls(block: Block, bounds: np.ndarray, heard: np.ndarray, starts: np.ndarray) -> None:
+    """Lower `bounds` and `heard` in place, reading only the lists of the pages that lack support."""
+    pages_of = block.own_targets()
+    inner = np.flatnonzero(pages_of >= 0)
+    targets_of, whole = np.full(len(bounds), -1), np.ones(len(bounds), bool)
+    targets_of[pages_of[inner]], heard[inner], whole[block.split] = inner, bounds[pages_of[inner]], False
+    support = _support(block, bounds, heard)
+    weak = np.flatnonzero(whole & (support < bounds))
+    while len(weak):
+        sizes = block.sizes[weak]
+        firsts, owners = np.cumsum(sizes) - sizes, np.repeat(weak, sizes)
+        ends, before = block.ends[spans(starts[weak], sizes)], bounds[owners]
+        levels, offsets = np.minimum(heard[ends], before), owners * (before.max() + 1)
+        descending = offsets - np.sort(offsets - levels)
+        bounds[weak] = np.maximum.reduceat(np.minimum(descending, spans(1, sizes)), firsts)
+        after = bounds[owners]
+        support[weak] = np.add.reduceat(levels >= after, firsts)
+        listed = weak[targets_of[weak] >= 0]
+        heard[targets_of[listed]] = bounds[listed]
+        others = pages_of[ends]
+        let_down = (others >= 0) & (after < bounds[others]) & (bounds[others] <= before)
+        others, losses = np.unique(others[let_down], return_counts=True)
+        support[others] -= losses
+        weak = others[whole[others] & (support[others] < bounds[others])]
+
+
+def _brittle(block: Block) -> dict[str, np.ndarray]:
+    """The pages with a bound k and no more than k neighbours that high. Those with fewer are ``falling``."""
+    bounds = block["bound"].astype(np.int64)
+    spare = _support(block, bounds, block.of_targets("announced")) - bounds
+    pages = np.setdiff1d(np.flatnonzero(spare <= 0), block.split, assume_unique=True)
+    return {"page": pages, "bound": bounds[pages], "falling": spare[pages] < 0}
+
+
+def _doomed(links: Adjacency, brittle: DataFrame) -> DataFrame:
+    """The pages that would fall one after another, with their components: a `brittle` page falls with any neighbour."""
+    brittle = materialize(attach(brittle, brittle.where("falling").select("bound").distinct(), ["bound"], "left_semi"))
+    sent = links.send(brittle.selectExpr("page", "page AS src", "bound")).where("src < page")
+    edges = attach(sent, brittle, ["page", "bound"], "left_semi").selectExpr("src", "page AS dst")
     groups = materialize(components(LinkGraph.of_edges(edges)))
-    falling = groups.join(brittle.where("bound < announced"), "page").select("component_id").distinct()
-    doomed = attach(groups, falling, ["component_id"], "left_semi").selectExpr("page", "1 AS drop")
-    lower = F.expr("least(bound, announced - drop)")
-    return state.join(doomed, "page", "left").withColumn("bound", lower).drop("drop")
+    falling = groups.join(brittle.where("falling"), "page").select("component_id").distinct()
+    return attach(groups, falling, ["component_id"], "left_semi")

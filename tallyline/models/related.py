@@ -4,20 +4,21 @@ Each word has a few champions, the books in which it weighs most. A book adds up
 words, and the most promising of them are then compared with it exactly. Some books are also compared with all others,
 and the search is widened until it finds enough of their true neighbours.
 
-For the exact result, one such search tells each book what similarity a neighbour must reach. The book then meets all
-books that use any of its words, except the commonest words, which together are too light to reach that.
+The search shuffles a row for each word of each pair, so a wide one costs more than multiplying all vectors in tiles. If
+it comes to that before the audit is passed, or if the exact result is asked for, all books are compared that way.
 """
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline import metrics
 from tallyline.functions.draws import lot
-from tallyline.operators.joins import attach, tiled_join
+from tallyline.operators.joins import attach
 from tallyline.operators.ranking import top_per_group
-from tallyline.storage.scratch import materialize
+from tallyline.operators.sparse_products import greatest_products
+from tallyline.storage.scratch import materialize, materialize_measuring
 
 # At first, a word has so many champions per recommendation, and a book so many exact comparisons.
 FIRST_BREADTH = 3
@@ -27,8 +28,9 @@ AUDITED_BOOKS = 128
 # The share of the audited books' best possible similarities that the search must reach, whatever the wanted recall.
 REQUIRED_QUALITY = 0.96
 
-# Similarities within this distance may round to the same six decimals.
-_TIE = 2e-6
+# A row of the search costs about as much as so many pairs of books in a tile. A search of few rows is always tried.
+PAIRS_PER_ROW = 200
+FEW_ROWS = 20_000_000
 
 _PAIR = ("book_id", "related_book_id")
 
@@ -44,7 +46,8 @@ def related_books(scores: DataFrame, n: int = 5, recall: float = 0.95, seed: int
         raise ValueError(f"recall must lie between 0 and 1, not {recall}")
     telling = materialize(scores.where("score > 0"))
     norm = F.expr("sqrt(sum(score * score)) AS norm")
-    sizes = materialize(telling.groupBy("book_id").agg(norm, F.count("*").alias("size")))
+    sizes = telling.groupBy("book_id").agg(norm, F.count("*").alias("size"))
+    sizes, census = materialize_measuring(sizes, books=F.count("*"))
     shared = attach(telling.where("books > 1"), sizes, ["book_id"])
     entries = materialize(shared.selectExpr("book_id", "word", "score / norm AS weight", "books"))
 
@@ -54,18 +57,35 @@ def related_books(scores: DataFrame, n: int = 5, recall: float = 0.95, seed: int
         promising = _best(_products(entries, champions), breadth)
         return materialize(_best(_cosines(promising.select(*_PAIR), entries, sizes), n))
 
+    vectors, truth = entries.drop("books"), None
+
+    def compared_with_all(own: DataFrame) -> DataFrame:
+        return _best(greatest_products(own, vectors, n).toDF(*_PAIR, "similarity"), n)
+
     if recall == 1:
-        return _best(_cosines(_contenders(searched(1), entries, n), entries, sizes), n)
+        return compared_with_all(vectors)
 
-    audited = materialize(entries.select("book_id").distinct().orderBy(lot(seed, "book_id")).limit(AUDITED_BOOKS))
-    truth = materialize(_best(_products(entries.join(audited, "book_id", "left_semi"), entries), n))
     for doublings in itertools.count():
+        if _search_rows(entries, n, 2**doublings) > max(FEW_ROWS, census["books"] ** 2 / PAIRS_PER_ROW):
+            found, recalled, quality = compared_with_all(vectors), 1.0, 1.0
+            break
+        if truth is None:
+            audited = entries.select("book_id").distinct().orderBy(lot(seed, "book_id")).limit(AUDITED_BOOKS)
+            own = materialize(vectors.join(F.broadcast(audited), "book_id", "left_semi"))
+            truth = materialize(compared_with_all(own))
         found = searched(2**doublings)
         recalled, quality = _audit(found, truth)
         if recalled >= recall and quality >= REQUIRED_QUALITY:
-            metrics.record("related_books.audited_recall", recalled)
-            metrics.record("related_books.audited_quality", quality)
-            return found
+            break
+    metrics.record("related_books.audited_recall", recalled)
+    metrics.record("related_books.audited_quality", quality)
+    return found
+
+
+def _search_rows(entries: DataFrame, n: int, widening: int) -> float:
+    """About how many rows a search makes: each entry meets its word's champions, and the books compared exactly."""
+    breadth = FIRST_BREADTH * n * widening
+    return entries.selectExpr(f"nvl(sum(least(books, {breadth * widening}D) + {breadth}D), 0)").first()[0]
 
 
 def _audit(found: DataFrame, truth: DataFrame) -> tuple[float, float]:
@@ -78,31 +98,6 @@ def _audit(found: DataFrame, truth: DataFrame) -> tuple[float, float]:
     return tuple(per_book.selectExpr("nvl(sum(hits) / sum(neighbours), 1)", "nvl(sum(reached) / sum(best), 1)").first())
 
 
-def _contenders(found: DataFrame, entries: DataFrame, n: int) -> DataFrame:
-    """All pairs whose similarity may reach that of the book's nth one `found`.
-
-    Words whose weights have the norm x add at most x to any similarity. A book leaves out its commonest words, in
-    classes by powers of two, for as long as that stays below half of what it needs.
-    """
-    needs = found.where(f"position = {n}").selectExpr("book_id", f"similarity - {_TIE} AS needed")
-    classed = entries.withColumn("commonness", F.floor(F.log2("books")))
-    commonest_first = Window.partitionBy("book_id").orderBy(F.desc("commonness"))
-    left_out = materialize(
-        classed.groupBy("book_id", "commonness")
-        .agg(F.sqrt(F.sum(F.expr("sum(weight * weight)")).over(commonest_first)).alias("norm"))
-        .join(needs, "book_id")
-        .where("norm < needed / 2")
-        .groupBy("book_id")
-        .agg(F.min("commonness").alias("left_out_from"), F.max("norm").alias("norm"))
-    )
-    own = attach(classed, left_out, ["book_id"], "left").where("left_out_from IS NULL OR commonness < left_out_from")
-    sides = own.select(*entries.columns), entries.toDF("related_book_id", "word", "other_weight", "books")
-    met = tiled_join(*sides, ["word"], ids=_PAIR, sizes=("books", "books")).where("book_id != related_book_id")
-    partial = met.groupBy(*_PAIR).agg(F.expr("sum(weight * other_weight) AS similarity"))
-    limits = needs.join(left_out, "book_id", "left").selectExpr("book_id", "needed - nvl(norm, 0) AS needed")
-    return attach(partial, limits, ["book_id"], "left").where("similarity >= nvl(needed, 0)").select(*_PAIR)
-
-
 def _products(own: DataFrame, others: DataFrame) -> DataFrame:
     """The sum of the products of the weights that each two books have on either side."""
     others = others.selectExpr("word", "book_id AS related_book_id", "weight AS other_weight")

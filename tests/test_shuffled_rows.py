@@ -6,8 +6,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from tallyline.models import related
+from tallyline.operators import sparse_products
 from tallyline.operators.graph import blocks, cores
 from tests.comparison import assert_same_rows
+from tests.feeds import frame
 from tests.test_cores_and_bridges import graph_of, peeled
 from tests.work import shuffled
 
@@ -51,3 +54,21 @@ def test_a_chain_that_runs_to_and_fro_between_blocks_falls_at_once(spark, monkey
     chain = [*combinations(range(4), 2), *pairwise([0, *(10 + n + n % 2 * 1000 for n in range(200))])]
     assert_same_rows(cores.core_numbers(graph_of(spark, chain)), peeled(chain))
     assert len(steps) < 20
+
+
+def test_related_books_are_multiplied_in_tiles_where_a_search_would_cost_more(spark, monkeypatch):
+    monkeypatch.setattr(related, "FEW_ROWS", 1000)
+    monkeypatch.setattr(sparse_products, "VECTORS_PER_BLOCK", 120)
+    draw = np.random.default_rng(4)
+    scores = draw.random((300, 900)) * (draw.random((300, 900)) < 8 / np.arange(10, 910))
+    scores[:9] = scores[0]
+    uses = np.count_nonzero(scores, axis=0).tolist()
+    rows = [(book, f"w{word}", uses[word], float(scores[book, word])) for book, word in np.argwhere(scores).tolist()]
+    units = scores / np.linalg.norm(scores, axis=1, keepdims=True)
+    exact = units @ units.T * (1 - np.eye(300))
+    closest = np.argsort(exact.round(6), kind="stable")[:, :-6:-1].tolist()
+    expected = [(a, b, float(exact[a, b]), place) for a in range(300) for place, b in enumerate(closest[a], 1)]
+    with shuffled(spark) as work:
+        found = related.related_books(frame(spark, rows, "book_id bigint, word string, books bigint, score double"))
+        assert_same_rows(found, expected)
+    assert work.rows < 3 * len(rows)

@@ -6,7 +6,8 @@ passes it on: the damped residual, which may be negative, is split over the page
 tolerance * (1 - damping), every page is owed its true score to within a relative `tolerance`.
 
 Only pages beyond that bound push. The state of a page and its links are fetched when a push first reaches it, so the
-work follows the change and not the graph.
+work follows the change and not the graph. A change that has spread widely is settled on the whole graph in `blocks`,
+where a round shuffles a few numbers for each page instead of a row for each link.
 
 A change that adds rank to the graph soon leaves residuals everywhere, which all shrink by the same factor per round.
 Pages that see this *leap*: they pass on the whole geometric series at once. The bound holds whatever is passed on, so a
@@ -16,11 +17,14 @@ leap can cost rounds but no accuracy.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.graph.adjacency import Adjacency
+from tallyline.operators.graph.blocks import Block, LinkBlocks, figure
 from tallyline.operators.graph.pagerank import ITERATIONS_PER_SAVE, NotSettledError
 from tallyline.storage.scratch import LoopState
 
@@ -33,6 +37,9 @@ _ROUNDS_WHILE_SPREADING = 2
 # Factors of decay count as the same if they differ by less than this share of their distance from 1.
 _SAME_DECAY = 0.25
 
+# The blocks sum up their factors of decay in about so many evenly spaced ones altogether.
+_REPORTED_DECAYS = 50_000
+
 
 @dataclass(frozen=True)
 class PushSettings:
@@ -50,6 +57,11 @@ class PushSettings:
         if not (0 < self.damping < 1 and self.tolerance > 0):
             raise ValueError(f"damping must lie strictly between 0 and 1, and the tolerance above 0: {self}")
 
+    @property
+    def bound(self) -> float:
+        """The residual beyond which a page pushes."""
+        return self.tolerance * (1 - float(self.damping))
+
 
 def settle(
     inflows: DataFrame, fetch: Callable[[DataFrame | None], DataFrame], page_count: int, settings: PushSettings
@@ -61,7 +73,7 @@ def settle(
     is missing or null counts as nothing. Raises NotSettledError if the rounds run out.
     """
     damping = float(settings.damping)
-    pushing = f"(out_degree IS NOT NULL AND abs(residual) > {settings.tolerance * (1 - damping)!r}D)"
+    pushing = f"(out_degree IS NOT NULL AND abs(residual) > {settings.bound!r}D)"
     measures = {
         "reached_pages": F.expr("count_if(reached)"),
         "unfetched": F.expr("count_if(out_degree IS NULL)"),
@@ -71,31 +83,112 @@ def settle(
         "decays": F.expr(f"percentile_approx(IF({pushing}, try_divide(residual, latest), NULL), array(.25, .5, .75))"),
     }
     start = "bigint(NULL) AS out_degree", "inflow AS residual", "0D AS passed", "0D AS latest", "0L AS pushes"
-    loop, fetches, region, rounds, leap_below = LoopState(), LoopState(), None, 0, math.inf if settings.leaps else 0
+    loop, fetches, region, pace = LoopState(), LoopState(), None, _Pace(settings)
     state = loop.save(inflows.selectExpr("page", "inflow", *start, "true AS reached"), **measures)
     while loop.figures["unfetched"] or loop.figures["pushing"]:
-        if rounds >= settings.max_rounds:
-            raise NotSettledError(f"the ranks still move after {rounds} rounds")
         spreading = loop.figures["unfetched"] and loop.figures["reached_pages"] < WIDESPREAD * page_count
+        amount, rounds = pace.next_rounds(loop.figures, _ROUNDS_WHILE_SPREADING if spreading else ITERATIONS_PER_SAVE)
         if loop.figures["unfetched"]:
             fetched = fetch(state.where("out_degree IS NULL").select("page") if spreading else None)
             fetched = region.unionByName(fetched) if spreading and region is not None else fetched
-            region = fetches.save(fetched, links=F.expr("nvl(sum(array_size(targets)), 0)"))
+            region = fetches.save(fetched, links=F.expr("nvl(sum(array_size(targets)), 0)"), pages=F.count("*"))
             links = Adjacency(region.select("page", "targets"), None, fetches.figures["links"])
             state = _with_stored_residuals(state, region, damping)
-        amount = "residual"
-        # The residuals must halve from leap to leap, so leaps that go wrong cannot keep the ranks from settling.
-        if loop.figures["unsettled"] < leap_below and (leap := _leap(loop.figures["decays"], damping)):
-            amount, leap_below = leap, loop.figures["unsettled"] / 2
-        at_once = _ROUNDS_WHILE_SPREADING if spreading else ITERATIONS_PER_SAVE
-        for _ in range(min(at_once, settings.max_rounds - rounds)):
-            state = _pushed(state, links, f"IF({pushing}, {amount}, 0)", damping)
-            amount, rounds = "residual", rounds + 1
+            if not spreading:
+                pushes, state = loop.figures["pushes"], loop.save(state)
+                blocks = LinkBlocks(links.lists, state, fetches.figures["links"] + fetches.figures["pages"])
+                stride = fetches.figures["pages"] // _REPORTED_DECAYS + 1
+                return _settle_everywhere(state, blocks, pace, (amount, rounds), pushes, stride)
+        for _ in range(rounds):
+            state, amount = _pushed(state, links, f"IF({pushing}, {amount}, 0)", damping), "residual"
         state = loop.save(state, **measures)
-    figures = {"rounds": rounds, **{name: loop.figures[name] for name in ("pushes", "reached_pages")}}
+    figures = {"rounds": pace.rounds, **{name: loop.figures[name] for name in ("pushes", "reached_pages")}}
     return state.where("reached").select("page", "inflow", "passed"), figures
 
 
+class _Pace:
+    """Counts the rounds, and says when to leap."""
+
+    def __init__(self, settings: PushSettings):
+        self.settings, self.rounds = settings, 0
+        self._leap_below = math.inf if settings.leaps else 0
+
+    def next_rounds(self, figures: dict, wanted: int) -> tuple[str, int]:
+        """What a page passes on in the first of the next rounds, and their number, given the last save's `figures`."""
+        if self.rounds >= self.settings.max_rounds:
+            raise NotSettledError(f"the ranks still move after {self.rounds} rounds")
+        amount, rounds = "residual", min(wanted, self.settings.max_rounds - self.rounds)
+        # The residuals must halve from leap to leap, so leaps that go wrong cannot keep the ranks from settling.
+        if figures["unsettled"] < self._leap_below and (leap := _leap(figures["decays"], float(self.settings.damping))):
+            amount, self._leap_below = leap, figures["unsettled"] / 2
+        self.rounds += rounds
+        return amount, rounds
+
+
+def _settle_everywhere(
+    state: DataFrame, blocks: LinkBlocks, pace: _Pace, first: tuple[str, int], pushes: int, stride: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """Finish `settle` from the stored `state` of all pages after so many `pushes`, starting with the `first` rounds."""
+    measures = {name: F.sum(figure(name)) for name in ("reached_pages", "pushing", "pushed", "unsettled")}
+    measures["decays"] = F.percentile_approx(figure("decays"), [0.25, 0.5, 0.75])
+    (amount, rounds), loop = first, LoopState()
+    parcels = blocks.pack(state.selectExpr("page", "residual", "0D AS passed", "reached", f"{amount} AS amount"))
+    with blocks.cached():
+        while True:
+            for done in range(rounds):
+                parcels = blocks.step(parcels, partial(_push, pace.settings, done == rounds - 1))
+            parcels = loop.save(blocks.step(parcels, partial(_take_stock, pace.settings, stride)), **measures)
+            pushes += int(loop.figures["pushed"])
+            if not loop.figures["pushing"]:
+                break
+            amount, rounds = pace.next_rounds(loop.figures, ITERATIONS_PER_SAVE)
+            if amount != "residual":
+                decays = _columns(blocks, parcels, residual="double", latest="double")
+                parcels = parcels.union(blocks.pack(decays.selectExpr("page", f"{amount} AS amount")))
+    ends = _columns(blocks, parcels, residual="double", passed="double", reached="boolean").where("reached")
+    flows = state.join(ends.selectExpr("page", "residual AS rest", "passed AS more"), "page").selectExpr(
+        "page", "inflow + (more + rest - residual) AS inflow", "passed + more AS passed"
+    )
+    return flows, {"rounds": pace.rounds, "pushes": pushes, "reached_pages": int(loop.figures["reached_pages"])}
+
+
+def _columns(blocks: LinkBlocks, parcels: DataFrame, **kinds: str) -> DataFrame:
+    schema = ", ".join(map(" ".join, kinds.items()))
+    return blocks.rows(parcels.where(F.col("name").isin(*kinds)), lambda block: {n: block[n] for n in kinds}, schema)
+
+
+def _push(settings: PushSettings, last: bool, block: Block) -> None:
+    """One round in a block, which first takes in the previous round's shares unless it starts from a save."""
+    inflow, pushes = (block.summed("shares"), block["pushes"]) if "pushes" in block else (0.0, np.zeros(1, np.int64))
+    residuals = block["residual"] + inflow
+    amounts = np.where(np.abs(residuals) > settings.bound, block["amount"] if "amount" in block else residuals, 0)
+    block.push("shares", settings.damping * amounts / np.maximum(block.sizes, 1))
+    block.keep(
+        residual=residuals - amounts,
+        passed=block["passed"] + amounts,
+        reached=block["reached"] | (inflow != 0) | (amounts != 0),
+        pushes=pushes + np.count_nonzero(amounts),
+    )
+    if last:
+        block.keep(latest=amounts)
+
+
+def _take_stock(settings: PushSettings, stride: int, block: Block) -> None:
+    """Take in the last round's shares, and report what is left and one in `stride` of the sorted factors of decay."""
+    inflow, latest = block.summed("shares"), block["latest"]
+    residuals, reached = block["residual"] + inflow, block["reached"] | (inflow != 0)
+    pushing = np.abs(residuals) > settings.bound
+    again = pushing & (latest != 0)
+    block.keep(residual=residuals, passed=block["passed"], reached=reached, latest=latest)
+    block.report(
+        reached_pages=reached.sum(),
+        pushing=pushing.sum(),
+        pushed=block["pushes"],
+        unsettled=np.abs(residuals).sum(),
+        decays=np.sort(residuals[again] / latest[again])[stride // 2 :: stride],
+    )
+
+
 def _with_stored_residuals(state: DataFrame, region: DataFrame, damping: float) -> DataFrame:
     """Give the pages that have no ``out_degree`` yet their own, and the residual that earlier refreshes left them."""
     stored = region.selectExpr("page", "array_size(targets) AS links", "inflow - passed AS balance")
@@ -105,6 +198,7 @@ def _with_stored_residuals(state: DataFrame, region: DataFrame, damping: float)
         "coalesce(out_degree, links, 0) AS out_degree",
         f"nvl(residual, 0) + nvl2(out_degree, 0, {1 - damping!r}D + nvl(balance, 0)) AS residual",
         "nvl(passed, 0) AS passed",
+        "nvl(latest, 0) AS latest",
         "nvl(pushes, 0) AS pushes",
         "nvl(reached, false) AS reached",
     )

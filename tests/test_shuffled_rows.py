@@ -8,10 +8,11 @@ import pytest
 
 from tallyline.models import related
 from tallyline.operators import sparse_products
-from tallyline.operators.graph import blocks, cores
+from tallyline.operators.graph import blocks, cores, residual_push
 from tests.comparison import assert_same_rows
 from tests.feeds import frame
 from tests.test_cores_and_bridges import graph_of, peeled
+from tests.test_rank_refresh import pushes_to_settle
 from tests.work import shuffled
 
 PAGES = 600
@@ -72,3 +73,10 @@ def test_related_books_are_multiplied_in_tiles_where_a_search_would_cost_more(sp
         found = related.related_books(frame(spark, rows, "book_id bigint, word string, books bigint, score double"))
         assert_same_rows(found, expected)
     assert work.rows < 3 * len(rows)
+
+
+def test_a_widespread_refresh_shuffles_no_row_per_page_and_round(spark):
+    lists = np.random.default_rng(6).integers(PAGES, size=(PAGES, 8)).tolist()
+    with shuffled(spark) as work:
+        assert pushes_to_settle(spark, lists, residual_push.PushSettings(leaps=False)) > 30 * PAGES
+    assert work.rows < 12 * PAGES

@@ -8,7 +8,7 @@ import pytest
 
 from tallyline.models import related
 from tallyline.operators import sparse_products
-from tallyline.operators.graph import blocks, cores, residual_push
+from tallyline.operators.graph import blocks, communities, cores, residual_push
 from tests.comparison import assert_same_rows
 from tests.feeds import frame
 from tests.test_cores_and_bridges import graph_of, peeled
@@ -80,3 +80,10 @@ def test_a_widespread_refresh_shuffles_no_row_per_page_and_round(spark):
     with shuffled(spark) as work:
         assert pushes_to_settle(spark, lists, residual_push.PushSettings(leaps=False)) > 30 * PAGES
     assert work.rows < 12 * PAGES
+
+
+def test_communities_are_the_same_with_split_hubs_and_shuffle_few_rows(spark, graph, links):
+    with shuffled(spark) as work:
+        found = communities.communities(graph).collect()
+    assert_same_rows(communities.communities(graph_of(spark, links)), found)
+    assert work.rows < 4 * len(links)

@@ -8,7 +8,7 @@ import pytest
 
 from tallyline.models import related
 from tallyline.operators import sparse_products
-from tallyline.operators.graph import blocks, communities, cores, residual_push
+from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push
 from tests.comparison import assert_same_rows
 from tests.feeds import frame
 from tests.test_cores_and_bridges import graph_of, peeled
@@ -87,3 +87,12 @@ def test_communities_are_the_same_with_split_hubs_and_shuffle_few_rows(spark, gr
         found = communities.communities(graph).collect()
     assert_same_rows(communities.communities(graph_of(spark, links)), found)
     assert work.rows < 4 * len(links)
+
+
+def test_converging_ranks_shuffle_no_row_per_page_and_iteration(spark, graph, matrix):
+    shares = matrix.T / np.maximum(matrix.sum(axis=1), 1)
+    solved = np.linalg.solve(np.eye(PAGES) - 0.8 * shares, np.ones(PAGES))
+    with shuffled(spark) as work:
+        ranks, used = pagerank.converged_pagerank(graph)
+        assert dict(ranks.collect()) == pytest.approx(dict(enumerate(solved / solved.sum())), rel=1e-4)
+    assert used > 30 and work.rows < 6 * PAGES

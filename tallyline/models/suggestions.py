@@ -9,6 +9,9 @@ from tallyline.operators.joins import attach
 from tallyline.operators.ranking import running_total, top_per_group
 from tallyline.storage.scratch import materialize
 
+# A page that needs no more than so many places of its ranking gets them as one array.
+SHORT_RANKING = 128
+
 
 def suggest_links(graph: LinkGraph, n: int = 10, seed: int = 0) -> DataFrame:
     """(page, target, position): up to `n` new targets for each page that has a link, best first.
@@ -22,13 +25,34 @@ def suggest_links(graph: LinkGraph, n: int = 10, seed: int = 0) -> DataFrame:
         .join(graph.forward.sizes(), "page")
         .selectExpr("page", "community_id", f"size + {n + 1} AS depth")
     )
-    ranking = _ranked_targets(graph, members, n)
+    ranking = materialize(_ranked_targets(graph, members, n))
+    is_short = F.col("depth") <= SHORT_RANKING
+    return _from_heads(graph, members.where(is_short), ranking, n).union(
+        _from_tiers(graph, materialize(members.where(~is_short)), ranking, n)
+    )
+
+
+def _from_heads(graph: LinkGraph, members: DataFrame, ranking: DataFrame, n: int) -> DataFrame:
+    """The suggestions for pages with few links, each worked out within one row."""
+    heads = ranking.where(f"place <= {SHORT_RANKING}").groupBy("community_id")
+    heads = heads.agg(F.expr("sort_array(collect_list(struct(place, target))).target AS head"))
+    known = attach(graph.forward.lists, members, ["page"])
+    if graph.forward.hubs is not None:
+        known = known.groupBy("page", "community_id", "depth").agg(F.expr("flatten(collect_list(targets)) AS targets"))
+    lacking = f"slice(array_except(slice(head, 1, int(depth)), array_append(targets, page)), 1, {n})"
+    placed = attach(known, heads, ["community_id"]).selectExpr("page", f"posexplode({lacking}) AS (place, target)")
+    return placed.selectExpr("page", "target", "place + 1 AS position")
+
+
+def _from_tiers(graph: LinkGraph, members: DataFrame, ranking: DataFrame, n: int) -> DataFrame:
+    """The suggestions for pages with any number of links, from one row for each place that they need."""
     offered = attach(
         members.withColumn("tier", F.expr(f"explode(sequence(0, {_tier('depth')}))")),
         ranking.withColumn("tier", F.expr(_tier("place"))),
         ["community_id", "tier"],
     ).where("place <= depth AND target != page")
-    lacking = offered.join(graph.forward.edges().toDF("page", "target"), ["page", "target"], "left_anti")
+    known = attach(graph.forward.lists, members, ["page"], "left_semi").selectExpr("page", "explode(targets) AS target")
+    lacking = offered.join(known, ["page", "target"], "left_anti")
     return top_per_group(lacking, ["page"], n, "place").select("page", "target", "position")
 
 

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tallyline.models import related
+from tallyline.models import related, suggestions
 from tallyline.operators import sparse_products
 from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push
 from tests.comparison import assert_same_rows
@@ -96,3 +96,14 @@ def test_converging_ranks_shuffle_no_row_per_page_and_iteration(spark, graph, ma
         ranks, used = pagerank.converged_pagerank(graph)
         assert dict(ranks.collect()) == pytest.approx(dict(enumerate(solved / solved.sum())), rel=1e-4)
     assert used > 30 and work.rows < 6 * PAGES
+
+
+def test_short_lists_get_the_same_suggestions_without_a_row_per_place(spark, graph, monkeypatch):
+    groups = graph.pages.selectExpr("page", "page DIV 30 AS community_id")
+    monkeypatch.setattr(suggestions, "communities", lambda *_, **__: groups)
+    with shuffled(spark) as within_rows:
+        found = suggestions.suggest_links(graph).collect()
+    monkeypatch.setattr(suggestions, "SHORT_RANKING", 0)
+    with shuffled(spark) as by_place:
+        assert_same_rows(suggestions.suggest_links(graph), found)
+    assert within_rows.rows < by_place.rows

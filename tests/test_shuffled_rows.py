@@ -107,3 +107,14 @@ def test_short_lists_get_the_same_suggestions_without_a_row_per_place(spark, gra
     with shuffled(spark) as by_place:
         assert_same_rows(suggestions.suggest_links(graph), found)
     assert within_rows.rows < by_place.rows
+
+
+def test_runs_under_several_dampings_share_the_blocks(spark, graph, matrix):
+    shares, declared = matrix.T / np.maximum(matrix.sum(axis=1), 1), matrix.any(axis=1)
+    with shuffled(spark) as work:
+        for damping in (0.5, 1.0):
+            ranks = declared / declared.sum()
+            for _ in range(12):
+                ranks = (1 - damping) / declared.sum() + damping * shares @ ranks
+            assert_same_rows(pagerank.pagerank(graph, 12, damping), list(enumerate(ranks.tolist())))
+    assert work.rows < 8 * PAGES

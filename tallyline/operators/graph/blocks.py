@@ -85,6 +85,21 @@ class Block:
         parts = [np.empty(0), *(self._heard[name][sender] for sender in self._inward)]
         return np.bincount(self._slots, np.concatenate(parts), len(self.sizes)).astype(float, copy=False)
 
+    def push_bits(self, name: str, bits: np.ndarray) -> None:
+        """Send each page's 64 bits along all its links, to be `united` in the next step."""
+        sent, unions = np.repeat(bits, self.sizes), np.zeros(self._target_count, np.int64)
+        links = np.flatnonzero(sent)
+        np.bitwise_or.at(unions, self.ends[links], sent[links])
+        for receiver, span in self._outward.items():
+            self._send(receiver, name, unions[span])
+
+    def united(self, name: str) -> np.ndarray:
+        """For each page, all bits that were pushed to it."""
+        bits = np.zeros(len(self.sizes), np.int64)
+        for sender, span in self._inward.items():
+            bits[self._slots[span]] |= self._heard[name][sender]
+        return bits
+
     def publish(self, name: str, values: np.ndarray) -> None:
         """Tell each page's value to the blocks that link to it, for their next step's `of_targets`."""
         for receiver, span in self._inward.items():

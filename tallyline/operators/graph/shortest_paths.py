@@ -1,21 +1,23 @@
-"""Where the shortest paths between the members of a group run, by searches that share rows (Then and others, 2014).
+"""Where the shortest paths between the members of a group run, by searches that share work (Then and others, 2014).
 
-Each member's breadth-first search is one bit, and a page has one row for each ``word`` of 64 searches. The searches
-that arrive at a page together go on as a single message. A page's distances are bit-sliced: ``digit_<n>`` holds, for
-every search, the nth binary digit of its distance. The same rows then carry marks back from the members.
+Each member's breadth-first search is one bit, and a ``word`` of 64 searches runs at once on the graph's blocks. The
+searches that arrive at a page together go on as a single number. A page's distances are bit-sliced: ``digit_<n>``
+holds, for every search, the nth binary digit of its distance. The same blocks then carry marks back from the members.
 
 From time to time, the searches give up the pages that lead to no member that they still lack, so they do not follow a
 long chain to its end for nothing.
 """
 
 import itertools
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.graph.adjacency import Adjacency, LinkGraph
+from tallyline.operators.graph.adjacency import LinkGraph
+from tallyline.operators.graph.blocks import Block, LinkBlocks, figure
 from tallyline.operators.graph.connectivity import distances_to
-from tallyline.operators.joins import attach
 from tallyline.operators.ranking import numbered_in_order
 from tallyline.storage.scratch import LoopState, materialize, materialize_measuring
 
@@ -34,74 +36,101 @@ def on_shortest_paths(graph: LinkGraph, members: DataFrame, hops_per_pruning: in
 
     `members` are the `numbered_members`. Both ends of a path count as its pages.
     """
-    loop = LoopState()
-    state, hops = _searched(graph, members, loop, hops_per_pruning)
-    at_members = state.join(members.selectExpr("page", "true AS is_member"), "page", "left")
-    state = at_members.withColumn("marked", F.expr("IF(is_member, seen, 0)")).drop("is_member")
-    deepest = _marked_searches(state, hops).agg(F.max("distance")).first()[0] or 0
-    for done, distance in enumerate(range(deepest, 1, -1), 1):
-        heard = _heard(graph.backward, state.withColumn("fresh", F.expr(f"marked & {_at(distance, hops)}")))
-        state = heard.withColumn("marked", F.expr(f"marked | (heard & {_at(distance - 1, hops)})")).drop("heard")
-        if done % HOPS_PER_SAVE == 0:
-            state = loop.save(state)
-    return _marked_searches(state, hops), hops
-
-
-def _searched(graph: LinkGraph, members: DataFrame, loop: LoopState, hops_per_pruning: int) -> tuple[DataFrame, int]:
-    """The rows (page, word, seen, digit_0, ...) when no search goes on, and the hops that this took."""
-    state, frontier = members.selectExpr("page", "word", "bit AS seen", "bit AS fresh"), F.expr("count_if(fresh != 0)")
+    found, longest = [], 0
+    with graph.blocks("forward").cached() as blocks:
+        for word in range((members.agg(F.max("word")).first()[0] or 0) + 1):
+            loop = LoopState()
+            state, hops = _searched(graph, members, word, loop, hops_per_pruning)
+            deepest = _marked_searches(blocks, state, word, hops).agg(F.max("distance")).first()[0] or 0
+            for done, distance in enumerate(range(deepest, 0, -1)):
+                state = blocks.step(state, partial(_mark, distance, hops, done > 0))
+                if blocks.has_split_pages:
+                    state = blocks.step(state, partial(_mark, distance, hops, False))
+                if (done + 1) % (2 * HOPS_PER_SAVE) == 0:
+                    state = loop.save(state)
+            found.append(loop.save(_marked_searches(blocks, state, word, hops)))
+            longest = max(longest, hops)
+    return reduce(DataFrame.union, found), longest
+
+
+def _searched(
+    graph: LinkGraph, members: DataFrame, word: int, loop: LoopState, hops_per_pruning: int
+) -> tuple[DataFrame, int]:
+    """The parcels (member, seen, digit_0, ...) when no search of the `word` goes on, and the hops that this took."""
+    blocks, frontier = graph.blocks("forward"), F.sum(figure("frontier"))
+    bits = (f"IF(word = {word}, bit, 0) AS {name}" for name in ("seen", "fresh"))
+    state = blocks.step(blocks.pack(members.selectExpr("page", "true AS member", *bits)), partial(_hop, 0, False))
     for hops in itertools.count(1):
-        state, pruning = _one_hop_on(graph.forward, state, hops), hops % hops_per_pruning == 0
+        state, pruning = blocks.step(state, partial(_hop, hops, True)), hops % hops_per_pruning == 0
         if pruning or hops % HOPS_PER_SAVE == 0:
             state = loop.save(state, frontier=frontier)
             if pruning and loop.figures["frontier"]:
-                state = loop.save(_without_vain_searches(graph, members, state), frontier=frontier)
+                state = state.union(blocks.pack(_worth_searching(graph, state)))
+                state = loop.save(blocks.step(state, partial(_hop, hops, False)), frontier=frontier)
             if not loop.figures["frontier"]:
                 return state, hops
 
 
-def _one_hop_on(links: Adjacency, state: DataFrame, distance: int) -> DataFrame:
-    """The state once the searches have gone so far. ``fresh`` are those that have just arrived."""
-    changes = {"fresh": "heard & ~seen", "seen": "seen | heard"}
+def _hop(distance: int, arriving: bool, block: Block) -> None:
+    """Take in the searches `arriving` at this distance, and send on these ``fresh`` ones where they are of use."""
+    fresh = block.united("searches") & ~block["seen"] if arriving else block["fresh"]
     for place, digit in enumerate(_digits(distance)):
-        if distance >> place & 1:
-            changes[digit] = f"{digit if digit in state.columns else 0} | (heard & ~seen)"
-    return _heard(links, state).withColumns({name: F.expr(value) for name, value in changes.items()}).drop("heard")
+        so_far = block[digit] if digit in block else 0
+        block.keep(**{digit: so_far | fresh if distance >> place & 1 else so_far})
+    onward = fresh * block["useful"] if "useful" in block else fresh
+    block.keep(member=block["member"], seen=block["seen"] | fresh, fresh=onward)
+    block.push_bits("searches", onward)
+    block.report(frontier=np.count_nonzero(onward))
 
 
-def _heard(links: Adjacency, state: DataFrame) -> DataFrame:
-    """Send the ``fresh`` bits along the links, to be ``heard``. A page keeps its other bits; a new one has none."""
-    kept = (name for name in state.columns if name not in ("page", "word", "fresh"))
-    bits = "bit_or(IF(own, 0, fresh)) AS heard", *(f"bit_or(IF(own, {name}, 0)) AS {name}" for name in kept)
-    return links.gather(state, senders="fresh != 0").groupBy("page", "word").agg(*map(F.expr, bits))
+def _mark(distance: int, hops: int, listening: bool, block: Block) -> None:
+    """Mark the pages at this distance that link to a marked one, or else those that their other blocks have marked."""
+    here, marked = block["seen"], _marks(block).copy()
+    for place, digit in enumerate(_digits(hops)):
+        here = here & (block[digit] if distance >> place & 1 else ~block[digit])
+    if listening:
+        heard = block.of_targets("marks")[block.ends] & np.repeat(here, block.sizes)
+        links = np.flatnonzero(heard)
+        np.bitwise_or.at(marked, block.sources()[links], heard[links])
+    for page in block.split if "parts" in block else ():
+        marked[page] |= np.bitwise_or.reduce(np.concatenate(block.shared("parts", page)))
+    block.keep(marked=marked, **{name: block[name] for name in ("seen", *_digits(hops))})
+    block.share("parts", lambda page: marked[page : page + 1])
+    block.publish("marks", marked & here)
 
 
-def _without_vain_searches(graph: LinkGraph, members: DataFrame, state: DataFrame) -> DataFrame:
-    """Stop at the pages that lead only to members which all running searches have seen."""
-    running = state.groupBy("word").agg(F.bit_or("fresh").alias("running"))
-    running, figures = materialize_measuring(running, searches=F.sum(F.bit_count("running")))
-    arrivals = attach(state.join(members, "page", "left_semi"), running, ["word"])
-    arrivals = arrivals.groupBy("page").agg(F.expr("sum(bit_count(seen & running)) AS searches"))
-    lacking = members.join(arrivals.where(F.col("searches") == figures["searches"]), "page", "left_anti")
-    upstream = distances_to(graph, lacking).select("page", "distance")
-    return state.join(upstream, "page", "left").withColumn("fresh", F.expr("nvl2(distance, fresh, 0)")).drop("distance")
+def _marks(block: Block) -> np.ndarray:
+    """At first, the searches are marked at the members that they have seen."""
+    return block["marked"] if "marked" in block else block["seen"] * block["member"]
+
+
+def _worth_searching(graph: LinkGraph, state: DataFrame) -> DataFrame:
+    """(page, useful) for the pages that lead to a member which some running search has not seen."""
+
+    def watched(block: Block) -> dict[str, np.ndarray]:
+        pages = np.flatnonzero(block["member"] | (block["fresh"] != 0))
+        return {"page": pages, **{name: block[name][pages] for name in ("member", "seen", "fresh")}}
+
+    rows = graph.blocks("forward").rows(state, watched, "member boolean, seen bigint, fresh bigint")
+    rows, figures = materialize_measuring(rows, running=F.bit_or("fresh"))
+    lacking = rows.where(F.col("member") & (F.bitwise_not("seen").bitwiseAND(figures["running"]) != 0))
+    upstream = distances_to(graph, lacking.select("page")).where("distance IS NOT NULL")
+    return upstream.selectExpr("page", "true AS useful")
 
 
 def _digits(hops: int) -> list[str]:
     return [f"digit_{place}" for place in range(hops.bit_length())]
 
 
-def _at(distance: int, hops: int) -> str:
-    """The searches that have reached a page at this distance."""
-    matching = (digit if distance >> place & 1 else f"~{digit}" for place, digit in enumerate(_digits(hops)))
-    return " & ".join(["seen", *matching])
-
+def _marked_searches(blocks: LinkBlocks, state: DataFrame, word: int, hops: int) -> DataFrame:
+    def marked(block: Block) -> dict[str, np.ndarray]:
+        pages = np.flatnonzero(marks := _marks(block))
+        return {"page": pages, "marked": marks[pages], **{digit: block[digit][pages] for digit in _digits(hops)}}
 
-def _marked_searches(state: DataFrame, hops: int) -> DataFrame:
     distance = " + ".join(f"{2**place} * getbit({digit}, search)" for place, digit in enumerate(_digits(hops)))
     return (
-        state.where("marked != 0")
+        blocks.rows(state, marked, ", ".join(f"{name} bigint" for name in ("marked", *_digits(hops))))
         .selectExpr("*", "explode(sequence(0, 63)) AS search")
         .where("getbit(marked, search) = 1")
-        .selectExpr("page", "64 * word + search AS source", f"{distance} AS distance")
+        .selectExpr("page", f"{64 * word}L + search AS source", f"{distance} AS distance")
     )

@@ -8,7 +8,7 @@ import pytest
 
 from tallyline.models import related, suggestions
 from tallyline.operators import sparse_products
-from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push
+from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push, shortest_paths
 from tests.comparison import assert_same_rows
 from tests.feeds import frame
 from tests.test_cores_and_bridges import graph_of, peeled
@@ -118,3 +118,20 @@ def test_runs_under_several_dampings_share_the_blocks(spark, graph, matrix):
                 ranks = (1 - damping) / declared.sum() + damping * shares @ ranks
             assert_same_rows(pagerank.pagerank(graph, 12, damping), list(enumerate(ranks.tolist())))
     assert work.rows < 8 * PAGES
+
+
+def test_searches_between_members_shuffle_no_row_per_page_and_hop(spark, graph, matrix):
+    distances, group = np.where(matrix, 1, np.inf), [1, 45, 299, 590]
+    np.fill_diagonal(distances, 0)
+    for via in range(PAGES):
+        distances = np.minimum(distances, distances[:, [via]] + distances[via])
+    expected = [
+        (page, source, int(distances[start, page]))
+        for source, start in enumerate(group)
+        for page in range(PAGES)
+        if any(distances[start, page] + distances[page, end] == distances[start, end] < np.inf for end in group)
+    ]
+    members = shortest_paths.numbered_members(graph, frame(spark, group, "page bigint"))
+    with shuffled(spark) as work:
+        assert_same_rows(shortest_paths.on_shortest_paths(graph, members, 12)[0], expected)
+    assert work.rows < PAGES

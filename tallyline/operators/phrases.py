@@ -1,8 +1,9 @@
 """Finding all places where any of very many phrases, of any length, stands in a text.
 
-Runs of 2, 4, 8 ... words are named by digests, each made of those of its halves (Karp, Miller and Rosenberg, 1972). A
-run of the text that no phrase holds is dropped at once, so after the first step little is left. A phrase stands where
-the longest such runs at its two ends both stand, the right distance apart.
+Runs of 2, 4, 8 ... words get names, each made of those of its halves (Karp, Miller and Rosenberg, 1972). A short run
+is spelt out, and a long one is named by a digest. A phrase's runs are doubled within its row. A run of the text that no
+phrase holds is dropped at once, so after the first step little is left. A phrase stands where the longest such runs at
+its two ends both stand, the right distance apart.
 """
 
 from functools import reduce
@@ -19,6 +20,8 @@ from tallyline.storage.scratch import materialize, materialize_measuring
 # One task numbers the words of at most this many lines of a book.
 LINES_PER_BAND = 1024
 
+_DIGEST_BYTES = 32
+
 
 def title_mentions(books: DataFrame, titles: DataFrame, degrees: DataFrame, rules: WordRules) -> DataFrame:
     """(book_id, page, mentions, first_line_no), for the `titles` (page, line) of two or more words that books contain.
@@ -26,14 +29,16 @@ def title_mentions(books: DataFrame, titles: DataFrame, degrees: DataFrame, rule
     A title that several pages have names the one with the most inbound links, and then the greatest id. A mention may
     run across lines, and overlapping and nested ones all count.
     """
-    claims = (
-        attach(titles.distinct(), degrees.select("page", "in_degree"), ["page"], "left")
-        .groupBy("line")
-        .agg(F.expr("max(struct(nvl(in_degree, 0) AS links, page)) AS label"))
+    claims = attach(titles.select("page", "line"), degrees.select("page", "in_degree"), ["page"], "left")
+    claims = materialize(claims.groupBy("line").agg(F.expr("max(struct(nvl(in_degree, 0) AS links, page)) AS label")))
+    claims = materialize(claims.withColumn("text", F.monotonically_increasing_id()))
+    phrases = (
+        rules.placed_words(claims, "text", "label")
+        .groupBy("text", "label")
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS words"))
     )
-    title_words = rules.placed_words(claims.withColumn("text", digest("line")), "text", "label")
     book_words = rules.placed_words(books.selectExpr("book_id AS text", "line_no AS label", "line"), "text", "label")
-    found = occurrences(_numbered(book_words, F.col("label")), _numbered(title_words, F.lit(0)))
+    found = occurrences(_numbered(book_words, F.col("label")), phrases)
     return found.groupBy(F.col("text").alias("book_id"), "phrase.page").agg(
         F.count("*").alias("mentions"), F.min("label").alias("first_line_no")
     )
@@ -49,39 +54,48 @@ def _numbered(words: DataFrame, line_no: Column) -> DataFrame:
 def occurrences(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """(text, label, phrase) for each place in `texts` where one of the `phrases` of at least two words starts.
 
-    Both are rows (text, position, word, label). ``label`` is that of the place's first word, and ``phrase`` the
-    greatest label among the equal phrases.
+    `texts` are rows (text, position, word, label), and `phrases` rows (words, label). ``label`` is that of the place's
+    first word, and ``phrase`` the greatest label among the equal phrases.
     """
-    texts, phrases = (rows.withColumn("run", digest("word")).drop("word") for rows in (texts, phrases))
+    texts = materialize(texts.withColumn("run", _name(F.col("word"))).drop("word"))
+    phrases = phrases.select("label", F.transform("words", _name).alias("runs"))
     found, width, runs = [], 1, True
     while runs:
-        phrases = materialize(_doubled(phrases, width))
-        promising = attach(_doubled(texts, width), phrases.select("run").distinct(), ["run"], "left_semi")
+        phrases = materialize(_doubled_within_rows(phrases, width))
+        wanted = phrases.select(F.explode("runs").alias("run")).distinct()
+        promising = attach(_doubled(texts, width), wanted, ["run"], "left_semi")
         texts, figures = materialize_measuring(promising, runs=F.count("*"))
         width, runs = 2 * width, figures["runs"]
         found.append(_matches(texts, phrases, width))
     return reduce(DataFrame.union, found)
 
 
+def _name(spelling: Column) -> Column:
+    """The bytes themselves if they are fewer than those of a digest, so the two kinds of name never meet."""
+    return F.when(F.octet_length(spelling) < _DIGEST_BYTES, spelling.cast("binary")).otherwise(digest(spelling))
+
+
+def _joined(first: Column, second: Column) -> Column:
+    """The name of two runs in a row. A leading byte says where the first ends."""
+    return _name(F.concat(F.char(F.octet_length(first)).cast("binary"), first, second))
+
+
 def _doubled(runs: DataFrame, width: int) -> DataFrame:
     second_halves = runs.selectExpr("text", f"position - {width} AS position", "run AS second")
     joined = runs.join(second_halves, ["text", "position"])
-    return joined.select("text", "position", "label", digest(F.concat("run", "second")).alias("run"))
+    return joined.select("text", "position", "label", _joined(F.col("run"), F.col("second")).alias("run"))
+
+
+def _doubled_within_rows(phrases: DataFrame, width: int) -> DataFrame:
+    halves = (F.slice("runs", start, F.size("runs") - width) for start in (1, width + 1))
+    return phrases.where(F.size("runs") > width).withColumn("runs", F.zip_with(*halves, _joined))
 
 
 def _matches(texts: DataFrame, phrases: DataFrame, width: int) -> DataFrame:
     """The occurrences of the phrases that two runs of `width` words cover, and no longer runs."""
-    ends = (
-        phrases.groupBy("text", "label")
-        .agg(
-            F.expr("min_by(run, position) AS run"),
-            F.expr("max_by(run, position) AS tail"),
-            F.expr("count(*) - 1 AS gap"),
-        )
-        .where(f"gap < {width}")
-        .groupBy("run", "gap", "tail")
-        .agg(F.max("label").alias("phrase"))
-    )
+    ends = phrases.selectExpr("label", "runs[0] AS run", "size(runs) - 1 AS gap", "element_at(runs, -1) AS tail")
+    begun = attach(ends.where(f"gap < {width}"), texts.select("run").distinct(), ["run"], "left_semi")
+    ends = materialize(begun.groupBy("run", "gap", "tail").agg(F.max("label").alias("phrase")))
     heads = attach(texts, ends.select("run", "gap").distinct(), ["run"])
     tails = texts.selectExpr("text", "position AS later", "run AS tail")
     spans = heads.withColumn("later", F.expr("position + gap")).join(tails, ["text", "later"])

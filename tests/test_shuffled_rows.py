@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tallyline.models import related, suggestions
-from tallyline.operators import sparse_products
+from tallyline.operators import phrases, sparse_products
 from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push, shortest_paths
+from tallyline.operators.words import WordRules
 from tests.comparison import assert_same_rows
 from tests.feeds import frame
 from tests.test_cores_and_bridges import graph_of, peeled
@@ -135,3 +136,15 @@ def test_searches_between_members_shuffle_no_row_per_page_and_hop(spark, graph,
     with shuffled(spark) as work:
         assert_same_rows(shortest_paths.on_shortest_paths(graph, members, 12)[0], expected)
     assert work.rows < PAGES
+
+
+def test_the_words_of_titles_are_shuffled_once(spark):
+    # The last two titles would be spelt alike if their words were simply run together.
+    lines = [*(" ".join(f"w{page}x{n}" for n in range(20)) for page in range(200)), "ab c", "a bc"]
+    titles = frame(spark, list(enumerate(lines)), "page bigint, line string")
+    prose = [(1, 1, lines[7]), (1, 2, f"{lines[8][:-1]} a bc")]
+    books = frame(spark, prose, "book_id bigint, line_no int, line string")
+    degrees, rules = titles.selectExpr("page", "0L AS in_degree"), WordRules(" ", frame(spark, ["the"], "word string"))
+    with shuffled(spark) as work:
+        assert_same_rows(phrases.title_mentions(books, titles, degrees, rules), [(1, 7, 1, 1), (1, 201, 1, 2)])
+    assert work.rows < 4.5 * 200 * 20

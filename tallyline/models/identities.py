@@ -5,12 +5,12 @@ or one edit apart and their middle names do not conflict. The pair collects poin
 two have in common, and a name joins the one better attested name with which it has the most, if they are enough.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.graph.propagation import chain_heads
 from tallyline.operators.graph.walks import Walks
-from tallyline.operators.joins import suffixed
+from tallyline.operators.joins import attach, suffixed
 from tallyline.operators.names import one_edit_apart
 from tallyline.operators.ranking import top_per_group
 from tallyline.storage.scratch import materialize
@@ -103,33 +103,50 @@ def _comparable_pairs(spellings: DataFrame) -> DataFrame:
 def _with_common_ground(pairs: DataFrame, lines: DataFrame, names: int) -> DataFrame:
     """Add the flag ``shared_booking``, and from 0 to 1 the evidence of common ``hosts`` and of common ``company``.
 
-    Ties are followed only from the given pairs, so the people of a booking are never paired with each other.
+    Ties are followed only from the given pairs, so the people of a booking are never paired with each other. Company
+    is 0 where it cannot change which name is joined.
     """
+    pair = ["name_a", "name_b"]
+    compared = materialize(pairs.selectExpr("explode(array(name_a, name_b)) AS name").distinct())
+
+    def ties(kind: str) -> DataFrame:
+        rows = lines.where(f"trim({kind}) != ''").select("name", F.concat(F.lit(f"{kind} "), kind).alias("tie"))
+        return materialize(rows.distinct())
+
+    def of_compared(rows: DataFrame) -> DataFrame:
+        return attach(rows, compared, ["name"], "left_semi")
+
+    def with_walks(rows: DataFrame, name: str, walks: Walks, length: int, asked: DataFrame) -> DataFrame:
+        return rows.join(walks.between(asked.select(pair), length).toDF(*pair, name), pair, "left")
+
+    visited, seats = ties("host"), ties("booking")
+    hosts = Walks(visited, F.expr(f"log({RARE_HOST_SHARE}, degree / {max(names, 1)})"), of_compared(visited))
+    parties = attach(seats, of_compared(seats).select("tie").distinct(), ["tie"], "left_semi")
+    bookings = Walks(seats, F.expr("1 / greatest(degree - 1, 1)"), parties)
+    known = with_walks(with_walks(pairs, "hosts", hosts, 2, pairs), "bookings", bookings, 2, pairs)
+    evidence = {"shared_booking": F.expr("bookings IS NOT NULL"), "hosts": F.expr("least(nvl(hosts, 0), 1)")}
+    known = materialize(known.withColumns(evidence))
+    # Two who are in one booking have its other people in common anyway.
+    known = with_walks(known, "company", bookings, 4, _undecided(known).where("NOT shared_booking"))
+    return known.withColumn("company", F.expr(f"nvl(company / (company + {HALF_COMPANY}), 0)"))
 
-    def graph(kind: str, weight: str) -> Walks:
-        ties = lines.where(f"trim({kind}) != ''").select("name", F.concat(F.lit(f"{kind} "), kind))
-        return Walks(materialize(ties.distinct()), F.expr(weight))
 
-    hosts = graph("host", f"log({RARE_HOST_SHARE}, degree / {max(names, 1)})")
-    bookings = graph("booking", "1 / greatest(degree - 1, 1)")
-    compared = pairs.select("name_a", "name_b")
-    for name, walks, length in (("hosts", hosts, 2), ("bookings", bookings, 2), ("company", bookings, 4)):
-        pairs = pairs.join(walks.between(compared, length).toDF(*compared.columns, name), compared.columns, "left")
-    # Two who are in one booking have its other people in common anyway.
-    return pairs.withColumns(
-        {
-            "shared_booking": F.expr("bookings IS NOT NULL"),
-            "hosts": F.expr("least(nvl(hosts, 0), 1)"),
-            "company": F.expr(f"IF(bookings IS NULL, nvl(company / (company + {HALF_COMPANY}), 0), 0)"),
-        }
-    )
+def _points(company: str) -> Column:
+    signs = " + ".join(f"IF({sign}, {value}, 0)" for sign, value in POINTS.items())
+    return F.expr(f"round({signs} + {HOST_POINTS} * hosts + {COMPANION_POINTS} * {company}, 6)")
+
+
+def _undecided(pairs: DataFrame) -> DataFrame:
+    """The pairs that company could give enough points, except those of a name whose best match is certain anyway."""
+    hopeful = pairs.withColumns({"fewest": _points("0"), "most": _points("1")}).where(f"most >= {POINTS_NEEDED}")
+    of_name = Window.partitionBy("name_a")
+    rivals = hopeful.withColumn("best", F.max("fewest").over(of_name)).where(f"best < most + {LEAD_NEEDED}")
+    return rivals.withColumn("rivals", F.count("*").over(of_name)).where(f"rivals > 1 OR best < {POINTS_NEEDED}")
 
 
 def _best_matches(pairs: DataFrame) -> DataFrame:
     """(name, joins). A name that fits two others about equally well joins neither."""
-    signs = " + ".join(f"IF({sign}, {value}, 0)" for sign, value in POINTS.items())
-    points = f"round({signs} + {HOST_POINTS} * hosts + {COMPANION_POINTS} * company, 6) AS points"
-    likely = pairs.selectExpr("name_a AS name", "name_b AS joins", points)
+    likely = pairs.select("name_a", "name_b", _points("company")).toDF("name", "joins", "points")
     leaders = top_per_group(likely.where(f"points >= {POINTS_NEEDED}"), ["name"], 2, F.desc("points"), "joins")
     runner_up = F.lead("points", default=0).over(Window.partitionBy("name").orderBy("position"))
     clear = leaders.withColumn("runner_up", runner_up).where(f"position = 1 AND points >= runner_up + {LEAD_NEEDED}")

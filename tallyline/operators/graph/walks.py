@@ -11,15 +11,16 @@ class Walks:
     """An undirected graph of distinct `edges` (node, other), each listed once.
 
     A walk counts for the product of the weights of the nodes that it passes through. `weight` works a node's out from
-    its ``degree``.
+    its ``degree``. If only some edges are `usable` by the walks of interest, the others just count towards the degrees.
     """
 
-    def __init__(self, edges: DataFrame, weight: Column):
+    def __init__(self, edges: DataFrame, weight: Column, usable: DataFrame | None = None):
         both_ways = "inline(array(struct(a AS node, b AS via), struct(b AS node, a AS via)))"
-        ends = edges.toDF("a", "b").selectExpr(both_ways)
+        usable = edges if usable is None else usable
+        ends, ways = (rows.toDF("a", "b").selectExpr(both_ways) for rows in (edges, usable))
         self._degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")))
         onward = self._degrees.select(F.col("node").alias("via"), "degree", weight.alias("weight"))
-        self._steps = materialize(attach(ends, onward, ["via"]))
+        self._steps = materialize(attach(ways, onward, ["via"]))
 
     def between(self, pairs: DataFrame, length: int) -> DataFrame:
         """(a, b, strength): the sum of the walks of `length` edges, for those distinct `pairs` (a, b) that have any.

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tallyline.models import related, suggestions
+from tallyline.models import identities, related, suggestions
 from tallyline.operators import phrases, sparse_products
 from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push, shortest_paths
 from tallyline.operators.words import WordRules
@@ -148,3 +148,20 @@ def test_the_words_of_titles_are_shuffled_once(spark):
     with shuffled(spark) as work:
         assert_same_rows(phrases.title_mentions(books, titles, degrees, rules), [(1, 7, 1, 1), (1, 201, 1, 2)])
     assert work.rows < 4.5 * 200 * 20
+
+
+def test_company_is_looked_up_only_where_it_can_decide(spark):
+    # Made-up names. Without company, their pairs have 6; 6 and 2; 3; 6 and 5; and -3 points.
+    rows = [
+        ("sure", "a", "x", "x", "", "", 1, 9, False),
+        ("far ahead", "b", "x", "x", "", "", 1, 9, False),
+        ("far ahead", "c", "x", "y", "", "k", 1, 9, False),
+        ("short", "d", "x", "y", "", "", 1, 9, False),
+        ("close", "e", "x", "x", "", "", 1, 9, False),
+        ("close", "f", "x", "x", "", "k", 1, 9, False),
+        ("hopeless", "g", "x", "y", "", "", 8, 9, True),
+    ]
+    spelling = ", ".join(f"{part}_{side} string" for part in ("name", "core", "middle") for side in "ab")
+    pairs = frame(spark, rows, f"{spelling}, lines_a bigint, lines_b bigint, shared_booking boolean")
+    asked = identities._undecided(pairs.selectExpr("*", "0D AS hosts"))
+    assert_same_rows(asked.select("name_b"), [("d",), ("e",), ("f",)])

@@ -9,6 +9,7 @@ import pytest
 from tallyline.models import identities, related, suggestions
 from tallyline.operators import phrases, sparse_products
 from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push, shortest_paths
+from tallyline.operators.graph.adjacency import LinkGraph
 from tallyline.operators.words import WordRules
 from tests.comparison import assert_same_rows
 from tests.feeds import frame
@@ -165,3 +166,14 @@ def test_company_is_looked_up_only_where_it_can_decide(spark):
     pairs = frame(spark, rows, f"{spelling}, lines_a bigint, lines_b bigint, shared_booking boolean")
     asked = identities._undecided(pairs.selectExpr("*", "0D AS hosts"))
     assert_same_rows(asked.select("name_b"), [("d",), ("e",), ("f",)])
+
+
+def test_hubs_and_authorities_shuffle_no_row_per_page_and_iteration(spark, graph, matrix):
+    hubs = np.ones(PAGES)
+    for _ in range(10):
+        authorities = matrix.T @ hubs
+        hubs = matrix @ authorities
+    expected = zip(range(PAGES), (hubs / hubs.sum()).tolist(), (authorities / authorities.sum()).tolist())
+    with shuffled(spark) as work:
+        assert_same_rows(pagerank.hubs_and_authorities(graph), list(expected))
+    assert work.rows < 3 * PAGES

@@ -31,9 +31,13 @@ def links() -> list[tuple[int, int]]:
 
 @pytest.fixture(scope="module")
 def graph(spark, links) -> LinkGraph:
-    """The graph of `links`, whose hub lies in several blocks."""
-    graph = graph_of(spark, links, links_per_shard=100)
-    assert all(graph.blocks(view).has_split_pages for view in ("as_written", "forward", "undirected"))
+    """The graph of `links`, in so small shards and blocks that some pages lie in several."""
+    graph = graph_of(spark, links, links_per_shard=2)
+    with pytest.MonkeyPatch.context() as patch:
+        for view, size in {"as_written": 3000, "forward": 3000, "undirected": 6000}.items():
+            patch.setattr(blocks, "LINKS_PER_BLOCK", size)
+            patch.setattr(blocks, "LINKS_WORTH_A_BLOCK", size)
+            assert graph.blocks(view).has_split_pages
     return graph
 
 
@@ -163,7 +167,7 @@ def test_company_is_looked_up_only_where_it_can_decide(spark):
         ("hopeless", "g", "x", "y", "", "", 8, 9, True),
     ]
     spelling = ", ".join(f"{part}_{side} string" for part in ("name", "core", "middle") for side in "ab")
-    pairs = frame(spark, rows, f"{spelling}, lines_a bigint, lines_b bigint, shared_booking boolean")
+    pairs = spark.createDataFrame(rows, f"{spelling}, lines_a bigint, lines_b bigint, shared_booking boolean")
     asked = identities._undecided(pairs.selectExpr("*", "0D AS hosts"))
     assert_same_rows(asked.select("name_b"), [("d",), ("e",), ("f",)])
 

@@ -55,7 +55,9 @@ class Block:
         self._number, self._heard, self._sent = links["block"][0].as_py(), defaultdict(dict), []
         labels = (parcels[name].to_pylist() for name in ("name", "sender", "kind"))
         for name, sender, kind, data in zip(*labels, parcels["data"]):
-            self._heard[name][sender] = np.frombuffer(data.as_py(), kind)
+            names = name.split()
+            for part, values in zip(names, np.split(np.frombuffer(data.as_py(), kind), len(names))):
+                self._heard[part][sender] = values
 
     def __getitem__(self, name: str) -> np.ndarray:
         """An array that was kept by the previous step, or packed from rows."""
@@ -69,6 +71,10 @@ class Block:
         for name, values in arrays.items():
             self._send(self._number, name, values)
 
+    def keep_together(self, **arrays: np.ndarray) -> None:
+        """Like `keep`, in a single parcel. The arrays are equally long, and get their common type."""
+        self._send(self._number, " ".join(arrays), np.stack(list(arrays.values())))
+
     def report(self, **figures: float | np.ndarray) -> None:
         """Add one row for each number, to be aggregated over all blocks as a `figure`."""
         for name, values in figures.items():
@@ -91,13 +97,14 @@ class Block:
         links = np.flatnonzero(sent)
         np.bitwise_or.at(unions, self.ends[links], sent[links])
         for receiver, span in self._outward.items():
-            self._send(receiver, name, unions[span])
+            if unions[span].any():
+                self._send(receiver, name, unions[span])
 
     def united(self, name: str) -> np.ndarray:
         """For each page, all bits that were pushed to it."""
         bits = np.zeros(len(self.sizes), np.int64)
         for sender, span in self._inward.items():
-            bits[self._slots[span]] |= self._heard[name][sender]
+            bits[self._slots[span]] |= self._heard[name].get(sender, 0)
         return bits
 
     def publish(self, name: str, values: np.ndarray) -> None:

@@ -43,9 +43,9 @@ def on_shortest_paths(graph: LinkGraph, members: DataFrame, hops_per_pruning: in
             state, hops = _searched(graph, members, word, loop, hops_per_pruning)
             deepest = _marked_searches(blocks, state, word, hops).agg(F.max("distance")).first()[0] or 0
             for done, distance in enumerate(range(deepest, 0, -1)):
-                state = blocks.step(state, partial(_mark, distance, hops, done > 0))
+                state = blocks.step(state, partial(_mark, distance, hops, done > 0, not blocks.has_split_pages))
                 if blocks.has_split_pages:
-                    state = blocks.step(state, partial(_mark, distance, hops, False))
+                    state = blocks.step(state, partial(_mark, distance, hops, False, True))
                 if (done + 1) % (2 * HOPS_PER_SAVE) == 0:
                     state = loop.save(state)
             found.append(loop.save(_marked_searches(blocks, state, word, hops)))
@@ -74,16 +74,17 @@ def _searched(
 def _hop(distance: int, arriving: bool, block: Block) -> None:
     """Take in the searches `arriving` at this distance, and send on these ``fresh`` ones where they are of use."""
     fresh = block.united("searches") & ~block["seen"] if arriving else block["fresh"]
+    digits = {}
     for place, digit in enumerate(_digits(distance)):
         so_far = block[digit] if digit in block else 0
-        block.keep(**{digit: so_far | fresh if distance >> place & 1 else so_far})
+        digits[digit] = so_far | fresh if distance >> place & 1 else so_far
     onward = fresh * block["useful"] if "useful" in block else fresh
-    block.keep(member=block["member"], seen=block["seen"] | fresh, fresh=onward)
+    block.keep_together(member=block["member"], seen=block["seen"] | fresh, fresh=onward, **digits)
     block.push_bits("searches", onward)
     block.report(frontier=np.count_nonzero(onward))
 
 
-def _mark(distance: int, hops: int, listening: bool, block: Block) -> None:
+def _mark(distance: int, hops: int, listening: bool, complete: bool, block: Block) -> None:
     """Mark the pages at this distance that link to a marked one, or else those that their other blocks have marked."""
     here, marked = block["seen"], _marks(block).copy()
     for place, digit in enumerate(_digits(hops)):
@@ -94,9 +95,10 @@ def _mark(distance: int, hops: int, listening: bool, block: Block) -> None:
         np.bitwise_or.at(marked, block.sources()[links], heard[links])
     for page in block.split if "parts" in block else ():
         marked[page] |= np.bitwise_or.reduce(np.concatenate(block.shared("parts", page)))
-    block.keep(marked=marked, **{name: block[name] for name in ("seen", *_digits(hops))})
+    block.keep_together(marked=marked, **{name: block[name] for name in ("seen", *_digits(hops))})
     block.share("parts", lambda page: marked[page : page + 1])
-    block.publish("marks", marked & here)
+    if complete and distance > 1:
+        block.publish("marks", marked & here)
 
 
 def _marks(block: Block) -> np.ndarray:
@@ -111,9 +113,9 @@ def _worth_searching(graph: LinkGraph, state: DataFrame) -> DataFrame:
         pages = np.flatnonzero(block["member"] | (block["fresh"] != 0))
         return {"page": pages, **{name: block[name][pages] for name in ("member", "seen", "fresh")}}
 
-    rows = graph.blocks("forward").rows(state, watched, "member boolean, seen bigint, fresh bigint")
+    rows = graph.blocks("forward").rows(state, watched, "member bigint, seen bigint, fresh bigint")
     rows, figures = materialize_measuring(rows, running=F.bit_or("fresh"))
-    lacking = rows.where(F.col("member") & (F.bitwise_not("seen").bitwiseAND(figures["running"]) != 0))
+    lacking = rows.where((F.col("member") != 0) & (F.bitwise_not("seen").bitwiseAND(figures["running"]) != 0))
     upstream = distances_to(graph, lacking.select("page")).where("distance IS NOT NULL")
     return upstream.selectExpr("page", "true AS useful")
 

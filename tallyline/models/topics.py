@@ -19,6 +19,10 @@ from tallyline.storage.scratch import materialize, materialize_measuring
 BOOK_LENGTH = 20
 
 ENTRIES_PER_BLOCK = 25_000
+
+# The words get one block for each core, and as many more whenever the blocks would average more entries than this.
+ENTRIES_PER_WORD_BLOCK = 3_000_000
+
 _ID_BANDS = 4096
 
 
@@ -34,17 +38,17 @@ def learn_topics(
     rarities = counts.groupBy("word").agg(F.expr(f"ln({census['n'] + 1} / count(*)) AS rarity"))
     vocabulary = materialize(_with_ids(rarities, "word"))
 
-    book_weights, word_weights = _factorise(_tf_idf(counts, books, vocabulary), topics, iterations, seed)
+    book_factors, word_factors = _factorise(_tf_idf(counts, books, vocabulary), topics, iterations, seed)
     telling = F.expr("weight * rarity").desc()
     leading = (
-        top_per_group(word_weights.join(vocabulary, "id"), ["topic"], leading_words, telling, "word")
+        top_per_group(_weights(word_factors.join(vocabulary, "id")), ["topic"], leading_words, telling, "word")
         .groupBy("topic")
         .agg(F.expr("sort_array(collect_list(struct(position, word))).word AS words"))
         .join(words.sparkSession.range(topics).selectExpr("int(id) AS topic"), "topic", "right")
         .selectExpr("topic", "nvl(words, array()) AS leading_words")
     )
-    masses = word_weights.groupBy("topic").agg(F.sum("weight").alias("mass"))
-    amounts = attach(book_weights, masses, ["topic"]).selectExpr("id", "topic", "weight * mass AS amount")
+    masses = _weights(word_factors).groupBy("topic").agg(F.sum("weight").alias("mass"))
+    amounts = attach(_weights(book_factors), masses, ["topic"]).selectExpr("id", "topic", "weight * mass AS amount")
     share = F.try_divide(F.expr("nvl(amount, 0)"), F.sum("amount").over(Window.partitionBy("id")))
     mixes = (
         books.selectExpr("*", f"explode(sequence(0, {topics - 1})) AS topic")
@@ -70,14 +74,28 @@ def _tf_idf(counts: DataFrame, books: DataFrame, vocabulary: DataFrame) -> DataF
 
 
 def _factorise(entries: DataFrame, topics: int, iterations: int, seed: int) -> list[DataFrame]:
-    """The positive factors of the books and of the words, each as (id, topic, weight)."""
+    """The factors of the books and of the words, each as (id, features) with one feature for every topic."""
+    spark = entries.sparkSession
     matrix, figures = materialize_measuring(entries, entries=F.count("*"))
     if not figures["entries"]:
-        return [matrix.selectExpr(f"{side} AS id", "0 AS topic", "rating AS weight") for side in ("`user`", "item")]
-    blocks = min(math.ceil(figures["entries"] / ENTRIES_PER_BLOCK), shuffle_partitions(entries.sparkSession))
+        return [matrix.selectExpr(f"{side} AS id", "array(rating) AS features") for side in ("`user`", "item")]
+    # The fit starts from the books' factors, which are drawn block by block: their number of blocks shapes the result.
+    book_blocks = min(math.ceil(figures["entries"] / ENTRIES_PER_BLOCK), shuffle_partitions(spark))
+    word_blocks = min(book_blocks, _word_blocks(figures["entries"], spark.sparkContext.defaultParallelism))
     learner = ALS(rank=topics, maxIter=iterations, regParam=1e-3, implicitPrefs=True, nonnegative=True, seed=seed)
-    model = learner.setNumBlocks(blocks).fit(matrix)
-    return [
-        materialize(factors.selectExpr("id", "posexplode(features) AS (topic, weight)").where("weight > 0"))
-        for factors in (model.userFactors, model.itemFactors)
-    ]
+    model = learner.setNumUserBlocks(book_blocks).setNumItemBlocks(word_blocks).fit(matrix)
+    return [materialize(factors) for factors in (model.userFactors, model.itemFactors)]
+
+
+def _word_blocks(entries: int, cores: int) -> int:
+    """As few blocks of words as keep all cores busy and fit in a task.
+
+    Every step sends a message between each block of books and each block of words. A book has words in nearly every
+    block, so its factors are copied about as often as there are blocks of words.
+    """
+    return cores * math.ceil(entries / (cores * ENTRIES_PER_WORD_BLOCK))
+
+
+def _weights(factors: DataFrame) -> DataFrame:
+    """One row for each positive feature, with ``topic`` and ``weight`` in place of ``features``."""
+    return factors.selectExpr("*", "posexplode(features) AS (topic, weight)").drop("features").where("weight > 0")

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tallyline.models import identities, related, suggestions
+from tallyline.models import identities, related, suggestions, topics
 from tallyline.operators import phrases, sparse_products
 from tallyline.operators.graph import blocks, communities, cores, pagerank, residual_push, shortest_paths
 from tallyline.operators.graph.adjacency import LinkGraph
@@ -181,3 +181,23 @@ def test_hubs_and_authorities_shuffle_no_row_per_page_and_iteration(spark, graph
     with shuffled(spark) as work:
         assert_same_rows(pagerank.hubs_and_authorities(graph), list(expected))
     assert work.rows < 3 * PAGES
+
+
+def test_topics_are_the_same_with_few_blocks_of_words_and_take_few_messages(spark, settings, monkeypatch):
+    draw, partitions, iterations = random.Random(3), 24, 5
+    uses = [(book, f"word{book % 3 * 12 + draw.randrange(16)}") for book in range(48) for _ in range(8)]
+    words = spark.createDataFrame(uses, "book_id bigint, word string")
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(topics, "ENTRIES_PER_BLOCK", 1)
+
+    def learn() -> tuple[dict, dict]:
+        leading, mixes = topics.learn_topics(words, 3, iterations=iterations)
+        return dict(leading.collect()), {(book, topic): share for book, topic, share in mixes.collect()}
+
+    with shuffled(spark) as work:
+        leading, shares = learn()
+    assert work.rows < iterations * partitions**2
+
+    monkeypatch.setattr(topics, "ENTRIES_PER_WORD_BLOCK", 1)
+    assert len(shares) == 48 * 3 and learn() == (leading, pytest.approx(shares, abs=1e-6))
